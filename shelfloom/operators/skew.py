@@ -1,0 +1,112 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only when both join inputs come straight from a
+shuffle, which is not so when one of them was just aggregated by the same key. These joins salt
+the hot keys themselves. Salts are hashes of the row, so a retried task repeats them exactly.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfloom.session import shuffle_partitions
+
+# A key is hot once it has more rows than one salt should hold.
+ROWS_PER_SALT = 50_000
+
+# Any key outside this many of the largest holds under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_SALT = 100
+_MAX_SALTS_PER_PARTITION = 4
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The most frequent values of a join key, and over how many salts to spread each.
+
+    The list only steers where rows are processed: joins give the same result with any list.
+    """
+
+    keys: tuple[str, ...]
+    hashes: tuple[int, ...] = ()
+    n_salts: int = 1
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> "HotKeys":
+        """Estimate the hot keys of ``rows`` from a sample."""
+        rows_per_salt = rows_per_salt or ROWS_PER_SALT
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        return cls.of_sizes(counts, F.col("count") / fraction, *keys, rows_per_salt=rows_per_salt)
+
+    @classmethod
+    def of_sizes(
+        cls, groups: DataFrame, size: Column, *keys: str, rows_per_salt: int | None = None
+    ) -> "HotKeys":
+        """Pick the hot keys from a table that already has one row and one ``size`` per key."""
+        load = size / (rows_per_salt or ROWS_PER_SALT)
+        largest = (
+            groups.select(F.xxhash64(*keys).alias("hash"), load.alias("load"))
+            .where(F.col("load") > 1)
+            .orderBy(F.desc("load"))
+            .take(_MAX_HOT_KEYS)
+        )
+        if not largest:
+            return cls(keys)
+        useful = _MAX_SALTS_PER_PARTITION * shuffle_partitions(groups.sparkSession)
+        n_salts = min(math.ceil(largest[0].load), useful)
+        return cls(keys, tuple(row.hash for row in largest), n_salts)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which ``scatter`` and ``replicate`` line up."""
+        return [*self.keys, "_salt"] if self else list(self.keys)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
+    def salt(self, *spread_by: str) -> Column:
+        """0 for an ordinary key; for a hot key, a salt chosen by the ``spread_by`` columns."""
+        if not self:
+            return F.lit(0)
+        salt = F.pmod(F.xxhash64(*spread_by), F.lit(self.n_salts)).cast("int")
+        return F.when(self.is_hot(), salt).otherwise(0)
+
+    def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Give each row one ``_salt``."""
+        return rows.withColumn("_salt", self.salt(*spread_by)) if self else rows
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat the rows of hot keys once for every ``_salt``."""
+        if not self:
+            return table
+        last = F.when(self.is_hot(), self.n_salts - 1).otherwise(0)
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """``rows.join(table, keys, how)`` for inner, left, semi and anti joins.
+
+        The ``spread_by`` columns must vary within a hot key, so aggregate copies of a row first.
+        """
+        scattered = self.scatter(rows, *spread_by)
+        return scattered.join(self.replicate(table), self.salted_keys, how).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Find the hot keys of ``rows``, which should be cheap to scan, and join around them."""
+    return HotKeys.of(rows, *keys).join(rows, table, spread_by, how)
