@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfloom.settings import MAX_PRICE, UNKNOWN_CATEGORY, UNKNOWN_STORE
+from shelfloom.settings import LIKED_RATING, MAX_PRICE, MAX_RATING, UNKNOWN_CATEGORY, UNKNOWN_STORE
 
 
 def clean_price(max_price: float = MAX_PRICE) -> Column:
@@ -30,3 +30,22 @@ def category_name() -> Column:
 def store_name() -> Column:
     """The store under which a product is reported."""
     return F.coalesce("store", F.lit(UNKNOWN_STORE))
+
+
+def rating_signals(damping: float = 5) -> dict[str, Column]:
+    """Finite model inputs from the rating that the shop shows; all 0 where it is unusable."""
+    shown, n_ratings = F.col("average_rating"), F.greatest("rating_number", F.lit(0.0))
+    is_shown = (shown > 0) & (shown <= MAX_RATING)
+    above_liked = F.when(is_shown, shown - LIKED_RATING).otherwise(0.0)
+    return {
+        "has_shown_rating": F.when(is_shown, 1.0).otherwise(0.0),
+        "shown_rating": above_liked,
+        "trusted_rating": above_liked * n_ratings / (n_ratings + damping),
+        "log_rating_number": F.log1p(n_ratings),
+    }
+
+
+def price_signals() -> dict[str, Column]:
+    """Finite model inputs from ``price_clean``; both 0 without a price."""
+    price = F.coalesce("price_clean", F.lit(0.0))
+    return {"has_price": (price > 0).cast("double"), "log_price": F.log1p(price)}

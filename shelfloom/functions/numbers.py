@@ -1,4 +1,4 @@
-"""Text to numbers. Nothing here raises on bad input, whether or not ANSI mode is on."""
+"""Numeric conversions. Nothing here raises on bad input, whether or not ANSI mode is on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def to_integer(text: Column, integer_type: str) -> Column:
     return F.coalesce(
         text.try_cast(integer_type), text.try_cast("decimal(38, 18)").try_cast(integer_type)
     )
+
+
+def clip(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into the range from ``low`` to ``high``; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

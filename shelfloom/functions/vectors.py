@@ -30,7 +30,11 @@ def entries(vector: str) -> Column:
     return F.inline(pairs).alias("bucket", "weight")
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product of two numeric arrays of equal length."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))

@@ -1,0 +1,256 @@
+"""Approximate nearest neighbours by cosine, with an inverted file that tunes itself.
+
+Items are filed in cells around k-means centres, and a query is compared only with the items of
+its closest cells. How many cells that takes depends on the data, so each search first measures
+it: a sample of the queries is scored exactly, and the smallest number of cells that keeps the
+wanted share of their scores is used. Returned scores are always true cosines.
+
+Vectors lie in ``buckets`` and ``weights`` list columns and may have any length but 0.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfloom.functions.sparse_rows import SparseRows, largest, to_lists
+from shelfloom.operators.ranking import top_per_group
+from shelfloom.sources.scratch import materialize, materialize_with
+
+# The centres go to every task, so their size is limited: this many numbers take 64 MB.
+MAX_CENTRE_VALUES = 2**23
+MAX_CELLS = 2**14
+MIN_ITEMS_PER_CELL = 256
+TRAINING_ITEMS_PER_CELL = 32
+TRAINING_PASSES = 6
+TUNING_QUERIES = 256
+
+# A task compares about this many queries with as many items at once; larger cells are cut up.
+TILE_ROWS = 8192
+
+# Items with equal vectors are filed in tiers: this many, this many more, and then all others.
+COPY_TIERS = (32, 1000)
+
+
+@dataclass(frozen=True, eq=False)
+class VectorIndex:
+    """Items (``id``, ``buckets``, ``weights``) with their ``cell`` and ``tier``, and the centres.
+
+    A query reads a tier only if it wants more results than the copies in earlier tiers can supply.
+    A huge group of copies therefore costs no more than a small one, and no result is lost by it.
+    """
+
+    items: DataFrame
+    centres: np.ndarray
+    n_tiers: int
+
+    @classmethod
+    def build(cls, items: DataFrame, width: int) -> "VectorIndex":
+        """File ``items``, which are read several times and should be materialized."""
+        tiers, n_items = _copy_tiers(items)
+        n_cells = min(
+            math.ceil(n_items / MIN_ITEMS_PER_CELL),
+            math.ceil(2 * math.sqrt(n_items)),
+            MAX_CENTRE_VALUES // width,
+            MAX_CELLS,
+        )
+        if n_cells > 1:
+            sample = _sample(tiers[0], n_items, n_cells * TRAINING_ITEMS_PER_CELL)
+            centres = _train_centres(sample, n_cells, width)
+        else:
+            centres = np.zeros((1, width))
+        filed = reduce(DataFrame.union, tiers).withColumn("cell", _closest_cells(centres, 1)[0])
+        return cls(materialize(filed), centres, len(tiers))
+
+    def search(self, queries: DataFrame, k: int, quality: float = 0.96) -> DataFrame:
+        """Candidates (``query``, ``item``, positive ``score``), for the caller to filter and rank.
+
+        Besides its ``id`` and vector, a query has ``n_excluded``: at most how many of its
+        candidates the caller will discard. It gets that many more than ``k`` from every tile.
+        """
+        queries, n_queries = materialize_with(queries, F.count("*"))
+        n_probes = 1
+        if n_queries and len(self.centres) > 1:
+            sample = _sample(queries, n_queries, TUNING_QUERIES)
+            n_probes = self._probes_needed(sample, 2 * k, quality)
+
+        wanted = F.col("n_excluded").cast("bigint") + k
+        copies_before = accumulate(COPY_TIERS[: self.n_tiers - 1])
+        last_tier = sum(((wanted > n).cast("int") for n in copies_before), F.lit(0))
+        routed = queries.select(
+            "id",
+            "buckets",
+            "weights",
+            wanted.alias("wanted"),
+            _closest_cells(self.centres, n_probes).alias("cell"),
+            F.sequence(F.lit(0), last_tier).alias("tier"),
+        )
+        probes = (
+            materialize(routed)
+            .withColumn("cell", F.explode("cell"))
+            .withColumn("tier", F.explode("tier"))
+        )
+        return _compare_in_tiles(probes, self.items, self.centres.shape[1])
+
+    def _probes_needed(self, sample: SparseRows, depth: int, quality: float) -> int:
+        """The fewest cells with which each of the first ``depth`` places keeps its ``quality``."""
+        n_cells, width = self.centres.shape
+        queries = sample.dense(width)
+        choices = np.unique(np.geomspace(1, n_cells, 2 * n_cells.bit_length()).round().astype(int))
+        cell_order = np.argsort(np.argsort(-(queries @ self.centres.T), axis=1), axis=1)
+        first_choice_with_cell = np.searchsorted(choices, cell_order + 1)
+
+        def best_per_choice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = np.zeros((len(queries) * len(choices), depth))
+            for batch in batches:
+                cells = batch["cell"].to_numpy()
+                for positions, chunk in SparseRows.of(batch).normalized().chunks():
+                    slots = first_choice_with_cell[:, cells[positions]]
+                    slots += np.arange(len(queries))[:, None] * len(choices)
+                    _keep_best(best, slots, queries @ chunk.dense(width).T)
+            slots, places = np.nonzero(best)
+            yield pa.record_batch({"slot": slots, "score": best[slots, places]})
+
+        per_task = self.items.select("cell", "buckets", "weights").mapInArrow(
+            best_per_choice, "slot bigint, score double"
+        )
+        found = top_per_group(per_task, ["slot"], [F.desc("score")], depth).toArrow()
+        best = np.zeros((len(queries) * len(choices), depth))
+        best[found["slot"].to_numpy(), found["rank"].to_numpy() - 1] = found["score"].to_numpy()
+        best = best.reshape(len(queries), -1)
+
+        def score_per_place(n_choices: int) -> np.ndarray:
+            return np.sort(best[:, : n_choices * depth], axis=1)[:, -depth:].sum(axis=0)
+
+        target = quality * score_per_place(len(choices))
+        enough = (n for i, n in enumerate(choices, 1) if (score_per_place(i) >= target).all())
+        return int(next(enough, n_cells))
+
+
+def _keep_best(best: np.ndarray, slots: np.ndarray, scores: np.ndarray) -> None:
+    """Merge ``scores`` into the rows of ``best`` named by ``slots``; rows stay sorted downwards."""
+    depth = best.shape[1]
+    better = scores > best[slots, -1]
+    touched = np.unique(slots[better])
+    slots = np.r_[slots[better], np.repeat(touched, depth)]
+    scores = np.r_[scores[better], best[touched].ravel()]
+    order = np.lexsort((-scores, slots))
+    starts = np.searchsorted(slots[order], touched)
+    best[touched] = scores[order][starts[:, None] + np.arange(depth)]
+
+
+def _copy_tiers(items: DataFrame) -> tuple[list[DataFrame], int]:
+    """The items of each tier in use, and the size of the first tier."""
+    tiers, sizes, rest = [], [], items
+    for limit in COPY_TIERS:
+        leading = top_per_group(rest, ["buckets", "weights"], ["id"], limit)
+        extent = F.struct(F.count("*").alias("size"), F.max("rank").alias("deepest"))
+        leading, (size, deepest) = materialize_with(leading, extent)
+        tiers.append(leading)
+        sizes.append(size)
+        if deepest != limit:
+            break
+        rest = rest.join(leading, "id", "left_anti")
+    else:
+        tiers.append(rest)
+    columns = ("id", "buckets", "weights")
+    return [t.select(*columns, F.lit(i).alias("tier")) for i, t in enumerate(tiers)], sizes[0]
+
+
+def _sample(vectors: DataFrame, n_rows: int, size: int) -> SparseRows:
+    """About ``size`` of the vectors, chosen and shuffled by a hash of their unique ids."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(n_rows))
+    drawn = vectors.select(draw.alias("draw"), "id", "buckets", "weights")
+    table = drawn.where(F.col("draw") < size).toArrow()
+    return SparseRows.of(table.sort_by([("draw", "ascending"), ("id", "ascending")])).normalized()
+
+
+def _train_centres(sample: SparseRows, n_cells: int, width: int) -> np.ndarray:
+    """Spherical k-means on a shuffled sample of bounded size, started from its first rows."""
+    row = sample.row_of_entry
+    centres = sample.rows(0, n_cells).dense(width)
+    for _ in range(TRAINING_PASSES):
+        cells = _closest(sample, centres, 1)[:, 0]
+        sums = np.zeros_like(centres)
+        np.add.at(sums, (cells[row], sample.buckets), sample.weights)
+        lengths = np.linalg.norm(sums, axis=1)
+        centres = sums[lengths > 0] / lengths[lengths > 0, None]
+    return centres
+
+
+def _closest(vectors: SparseRows, centres: np.ndarray, n: int) -> np.ndarray:
+    cells = np.empty((len(vectors), n), np.int32)
+    for positions, chunk in vectors.chunks():
+        cells[positions] = largest(chunk.dense(centres.shape[1]) @ centres.T, n)
+    return cells
+
+
+def _closest_cells(centres: np.ndarray, n: int) -> Column:
+    if n == len(centres):
+        return F.sequence(F.lit(0), F.lit(n - 1))
+
+    @F.arrow_udf("array<int>")
+    def closest(buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        return to_lists(_closest(SparseRows.of_lists(buckets, weights), centres, n))
+
+    return closest("buckets", "weights")
+
+
+def _compare_in_tiles(probes: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Score each cell's queries against its items, one tile of bounded size per call."""
+    members = probes.unionByName(items, allowMissingColumns=True)
+    is_query = F.col("wanted").isNotNull()
+    # At most MAX_CELLS rows per tier, so this is safe to broadcast.
+    layout = members.groupBy("cell", "tier").agg(
+        F.ceil(F.count_if(is_query) / TILE_ROWS).alias("query_blocks"),
+        F.ceil(F.count_if(~is_query) / TILE_ROWS).alias("item_blocks"),
+    )
+    layout = layout.where((F.col("query_blocks") > 0) & (F.col("item_blocks") > 0))
+
+    def blocks(n_blocks: str, own_side: Column) -> Column:
+        own, every = F.pmod(F.hash("id"), n_blocks), F.sequence(F.lit(0), F.col(n_blocks) - 1)
+        return F.explode(F.when(own_side, F.array(own)).otherwise(every))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        queries = tile.filter(pc.is_valid(tile["wanted"]))
+        items = tile.filter(pc.is_null(tile["wanted"])).sort_by("id")
+        query, item, score = _best_pairs(
+            SparseRows.of(queries).normalized(),
+            queries["wanted"].to_numpy(),
+            SparseRows.of(items).normalized().dense(width),
+        )
+        return pa.table(
+            {"query": queries["id"].take(query), "item": items["id"].take(item), "score": score}
+        )
+
+    return (
+        members.join(F.broadcast(layout), ["cell", "tier"])
+        .withColumn("query_block", blocks("query_blocks", is_query))
+        .withColumn("item_block", blocks("item_blocks", ~is_query))
+        .drop("query_blocks", "item_blocks")
+        .groupBy("cell", "tier", "query_block", "item_block")
+        .applyInArrow(compare, "query string, item string, score double")
+    )
+
+
+def _best_pairs(
+    queries: SparseRows, wanted: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, item row and score of each query's ``wanted`` best positive matches."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for positions, chunk in queries.chunks() if len(items) else ():
+        scores = chunk.dense(items.shape[1]) @ items.T
+        best = largest(scores, wanted[positions].max())
+        scores = np.take_along_axis(scores, best, axis=1)
+        is_wanted = np.arange(best.shape[1]) < wanted[positions, None]
+        rows, places = np.nonzero(is_wanted & (scores > 0))
+        found.append((rows + positions.start, best[rows, places], scores[rows, places]))
+    query, item, score = map(np.concatenate, zip(*found))
+    return query, item, np.minimum(score, 1.0)

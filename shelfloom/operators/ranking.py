@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfloom.operators.skew import HotKeys
 from shelfloom.sources.scratch import materialize
 
 SCORE_DECIMALS = 9
@@ -35,17 +36,14 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1).drop("rank")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add consecutive numbers from 1 along a total ``order``.
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Add consecutive numbers from 1, which follow the order of ``rows`` if they are sorted.
 
-    Every range partition numbers its own rows; only one size per partition is collected to work
-    out the offsets. The numbers are checkpointed, so a lost executor cannot change them.
+    Every partition numbers its own rows; only one size per partition is collected to work out
+    the offsets. The numbers are checkpointed, so a lost executor cannot change them.
     """
-    stamped = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
+    stamps = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stamped = materialize(rows.withColumns(stamps))
     extents = sorted(stamped.groupBy("_partition").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=1)
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
@@ -53,3 +51,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         shifts[partition] = start - first_stamp
     shift = F.get(F.lit(shifts), F.col("_partition"))
     return stamped.withColumn(name, F.col(name) + shift).drop("_partition")
+
+
+def rank_within_groups(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
+    """Add a ``rank`` from 1 to every row of the groups that ``hot.keys`` form.
+
+    Ordinary groups use a window. Hot ones are sorted across tasks and numbered.
+    """
+    rank = F.row_number().over(Window.partitionBy(*hot.keys).orderBy(*order))
+    if not hot:
+        return rows.withColumn("rank", rank)
+    numbered = number_rows(rows.where(hot.is_hot()).orderBy(*hot.keys, *order), "rank")
+    # One row per hot key, of which there is a limited number.
+    starts = F.broadcast(numbered.groupBy(*hot.keys).agg(F.min("rank").alias("_start")))
+    ranked = numbered.join(starts, list(hot.keys)).select(
+        *rows.columns, (F.col("rank") - F.col("_start") + 1).cast("int").alias("rank")
+    )
+    return rows.where(~hot.is_hot()).withColumn("rank", rank).union(ranked)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions import measures
+from shelfloom.operators.skew import HotKeys
 from shelfloom.settings import HOLDOUT_START, RECENCY_CUTOFF
 
 PAIR = ("user_id", "parent_asin")
@@ -37,6 +38,25 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select(*PAIR).distinct()
 
 
+def with_both_sides(
+    pairs: DataFrame, users: DataFrame, products: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add each pair's rows of ``users`` and ``products`` as the structs ``user`` and ``product``.
+
+    A struct is null for an unknown id. Hot ids are looked for in ``skewed_like``, if that is
+    cheaper to scan than the pairs.
+    """
+    hot_users, hot_products = HotKeys.of_each(pairs if skewed_like is None else skewed_like, *PAIR)
+
+    def packed(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.select(key, F.struct(*table.drop(key).columns).alias(name))
+
+    with_user = hot_users.join(pairs, packed(users, "user_id", "user"), ["parent_asin"], "left")
+    return hot_products.join(
+        with_user, packed(products, "parent_asin", "product"), ["user_id"], "left"
+    )
+
+
 def latest_ratings(reviews: DataFrame) -> DataFrame:
     """Each user's last rating of each product; the highest if several share that instant."""
     return (

@@ -17,7 +17,7 @@ from shelfloom.session import shuffle_partitions
 # A key is hot once it has more rows than one salt should hold.
 ROWS_PER_SALT = 50_000
 
-# Any key outside this many of the largest holds under a thousandth of the rows.
+# Only this many of the largest keys are collected; any other holds a tiny share of the rows.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_SALT = 100
 _MAX_SALTS_PER_PARTITION = 4
@@ -36,29 +36,45 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> "HotKeys":
-        """Estimate the hot keys of ``rows`` from a sample."""
-        rows_per_salt = rows_per_salt or ROWS_PER_SALT
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        return cls.of_sizes(counts, F.col("count") / fraction, *keys, rows_per_salt=rows_per_salt)
+        """Estimate from a sample of ``rows`` which combinations of ``keys`` are hot."""
+        return cls._sampled(rows, [keys], rows_per_salt or ROWS_PER_SALT)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *keys: str) -> list["HotKeys"]:
+        """Estimate the hot values of several separate key columns from one sample."""
+        return cls._sampled(rows, [(key,) for key in keys], ROWS_PER_SALT)
 
     @classmethod
     def of_sizes(
-        cls, groups: DataFrame, size: Column, *keys: str, rows_per_salt: int | None = None
+        cls, groups: DataFrame, size: str, *keys: str, rows_per_salt: int | None = None
     ) -> "HotKeys":
         """Pick the hot keys from a table that already has one row and one ``size`` per key."""
-        load = size / (rows_per_salt or ROWS_PER_SALT)
-        largest = (
-            groups.select(F.xxhash64(*keys).alias("hash"), load.alias("load"))
-            .where(F.col("load") > 1)
-            .orderBy(F.desc("load"))
-            .take(_MAX_HOT_KEYS)
-        )
-        if not largest:
-            return cls(keys)
-        useful = _MAX_SALTS_PER_PARTITION * shuffle_partitions(groups.sparkSession)
-        n_salts = min(math.ceil(largest[0].load), useful)
-        return cls(keys, tuple(row.hash for row in largest), n_salts)
+        load = F.col(size) / (rows_per_salt or ROWS_PER_SALT)
+        loads = groups.select(F.lit(0), F.xxhash64(*keys), load)
+        return cls._heaviest(loads, [keys])[0]
+
+    @classmethod
+    def _sampled(
+        cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], rows_per_salt: int
+    ) -> list["HotKeys"]:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+        sample = rows.sample(fraction, seed=0).select(hashes)
+        load = F.count("*") / (fraction * rows_per_salt)
+        return cls._heaviest(sample.groupBy(*sample.columns).agg(load), key_sets)
+
+    @classmethod
+    def _heaviest(cls, loads: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> list["HotKeys"]:
+        """From rows of key set number, key hash and the number of salts that the key would fill."""
+        overloaded = loads.toDF("key_set", "hash", "load").where(F.col("load") > 1)
+        heaviest = overloaded.orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
+        useful = _MAX_SALTS_PER_PARTITION * shuffle_partitions(loads.sparkSession)
+        found = []
+        for number, keys in enumerate(key_sets):
+            hot = {row.hash: row.load for row in heaviest if row.key_set == number}
+            n_salts = min(math.ceil(max(hot.values(), default=1)), useful)
+            found.append(cls(keys, tuple(hot), n_salts))
+        return found
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -70,7 +86,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(list(self.hashes))
 
     def salt(self, *spread_by: str) -> Column:
         """0 for an ordinary key; for a hot key, a salt chosen by the ``spread_by`` columns."""
@@ -91,14 +107,19 @@ class HotKeys:
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
     def join(
-        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        also_on: Sequence[str] = (),
     ) -> DataFrame:
-        """``rows.join(table, keys, how)`` for inner, left, semi and anti joins.
+        """An inner, left, semi or anti join of ``rows`` with ``table`` on the keys and ``also_on``.
 
         The ``spread_by`` columns must vary within a hot key, so aggregate copies of a row first.
         """
-        scattered = self.scatter(rows, *spread_by)
-        return scattered.join(self.replicate(table), self.salted_keys, how).drop("_salt")
+        on = [*self.salted_keys, *also_on]
+        return self.scatter(rows, *spread_by).join(self.replicate(table), on, how).drop("_salt")
 
 
 def salted_join(

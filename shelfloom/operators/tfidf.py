@@ -142,3 +142,8 @@ def list_vectors(rows: DataFrame, prefix: str = "tfidf_") -> DataFrame:
     ]
     position = rows.columns.index(VECTOR)
     return rows.select(*rows.columns[:position], *lists, *rows.columns[position + 1 :])
+
+
+def unit_lists(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Add each record's vector, scaled to length 1, as the lists ``buckets`` and ``weights``."""
+    return list_vectors(unit_vectors(with_vectors(catalog, num_buckets)), prefix="")

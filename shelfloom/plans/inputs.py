@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfloom.operators.cleaning import clean_decoded_catalog, clean_decoded_reviews
+from shelfloom.operators.cleaning import (
+    clean_decoded_catalog,
+    clean_decoded_reviews,
+    current_products,
+)
 from shelfloom.sources.datasets import read_table
 from shelfloom.sources.json_lines import write_lines
 from shelfloom.sources.scratch import scratch_folder
@@ -18,6 +22,11 @@ def read_catalog(spark: SparkSession, folder: str, table: str = "products") -> D
     return clean_decoded_catalog(read_table(spark, folder, table))
 
 
+def read_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned record per product."""
+    return current_products(read_catalog(spark, folder))
+
+
 def unpack_lines(spark: SparkSession, folder: str, table: str) -> str:
     """Restore an archived table of raw lines as JSON Lines files, and return their folder."""
     path = scratch_folder(spark, table)

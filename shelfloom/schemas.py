@@ -43,6 +43,7 @@ _PRODUCT = _fields(
 _EXPORT_POSITION = _fields(record_no=LongType(), exported_on=DateType())
 
 REVIEWS = StructType(_REVIEW)
+CLEAN_REVIEWS = StructType(_REVIEW + _fields(review_date=DateType()))
 PRODUCTS = StructType(_fields(record_no=LongType()) + _PRODUCT)
 REVIEW_UPDATES = StructType(_EXPORT_POSITION + _REVIEW)
 PRODUCT_UPDATES = StructType(_EXPORT_POSITION + _PRODUCT)

@@ -34,6 +34,9 @@ HOLDOUT_START = 1672531200000
 # The lowest rating that counts as liking a product.
 LIKED_RATING = 4.0
 
+# The rating that models assume when there is nothing to learn from.
+NEUTRAL_RATING = (MIN_RATING + MAX_RATING) / 2
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -4,8 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shelfloom.sources.datasets import write_dataset
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate that is worked out in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, metric.alias("metric")))
+    return stored, observation.get["metric"]
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose true size the planner can see.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a result with
+    itself, that estimate is squared in every pass until computing it stalls the planner.
+    """
+    return write_dataset(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block. Lost blocks are recomputed."""
