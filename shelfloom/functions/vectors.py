@@ -1,4 +1,6 @@
-"""Reading MLlib's sparse vectors with built-in expressions, without making them dense."""
+"""Arrays and MLlib's sparse vectors in built-in expressions, which never make a vector dense."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ def entries(vector: str) -> Column:
     return F.inline(pairs).alias("bucket", "weight")
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array that reaches the JVM in one call; ``lit`` takes several per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

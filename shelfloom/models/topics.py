@@ -1,6 +1,5 @@
 """Topics of catalog text, by online latent Dirichlet allocation."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import combined_text
 from shelfloom.functions.sparse_rows import largest
+from shelfloom.functions.vectors import array_literal
 from shelfloom.operators.terms import word_tokenizer
 from shelfloom.sources.scratch import cached, materialize, materialize_with
 
@@ -74,7 +74,7 @@ def _describe(mixes: DataFrame, terms: list[list[str]]) -> DataFrame:
     top_share = F.array_max("shares")
     has_words = top_share > 0
     main_topic = F.when(has_words, F.array_position("shares", top_share).cast("int") - 1)
-    term_lists = F.from_json(F.lit(json.dumps(terms)), "array<array<string>>")
+    term_lists = array_literal(terms, "array<string>")
     even_mix = F.array_repeat(F.lit(1 / len(terms)), len(terms))
     return mixes.select(
         "parent_asin",

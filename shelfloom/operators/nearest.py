@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by cosine, with an inverted file that tunes itself.
 
-Items are filed in cells around k-means centres, and a query is compared only with the items of
-its closest cells. How many cells that takes depends on the data, so each search first measures
-it: a sample of the queries is scored exactly, and the smallest number of cells that keeps the
-wanted share of their scores is used. Returned scores are always true cosines.
-
-Vectors lie in ``buckets`` and ``weights`` list columns and may have any length but 0.
+Items are filed in *cells* around k-means centres, and a query is compared only with the items of
+its closest cells. How many that takes depends on the data, so each search first scores a sample of
+its queries exactly. Items that many of those want, the *hubs*, move to a cell that every query
+reads, and the fewest further cells that keep the wanted share of the sample's scores are used.
+
+Neighbouring cells are packed into *shards*, and a task compares one shard with one block of the
+queries that read it. Returned scores are always true cosines. Vectors lie in ``buckets`` and
+``weights`` list columns and may have any length but 0.
 """
 
 import math
@@ -17,23 +19,33 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfloom.functions.sparse_rows import SparseRows, largest, to_lists
+from shelfloom.functions.matching import best_matches, closest_centres, keep_best, train_centres
+from shelfloom.functions.sparse_rows import SparseRows, to_lists
+from shelfloom.functions.vectors import array_literal
 from shelfloom.operators.ranking import top_per_group
+from shelfloom.session import shuffle_partitions
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # The centres go to every task, so their size is limited: this many numbers take 64 MB.
 MAX_CENTRE_VALUES = 2**23
 MAX_CELLS = 2**14
 MIN_ITEMS_PER_CELL = 256
+
+# Sizes of the samples that place the centres, tune a search and predict the load of the shards.
 TRAINING_ITEMS_PER_CELL = 32
-TRAINING_PASSES = 6
 TUNING_QUERIES = 256
+SIZING_QUERIES_PER_SHARD = 16
 
-# A task compares about this many queries with as many items at once; larger cells are cut up.
-TILE_ROWS = 8192
+# An item is a hub if it is among the best results of this many tuning queries.
+HUB_QUERIES = 3
+
+# The items and queries that one task holds; whatever is larger is cut into blocks.
+SHARD_ITEMS = 16_384
+MAX_BLOCK_QUERIES = 8192
+MIN_BLOCK_QUERIES = 2048
 
 # Items with equal vectors are filed in tiers: this many, this many more, and then all others.
 COPY_TIERS = (32, 1000)
@@ -41,19 +53,20 @@ COPY_TIERS = (32, 1000)
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """Items (``id``, ``buckets``, ``weights``) with their ``cell`` and ``tier``, and the centres.
+    """Items (``id``, ``buckets``, ``weights``) with their ``cell``, the centres and cell sizes.
 
-    A query reads a tier only if it wants more results than the copies in earlier tiers can supply.
-    A huge group of copies therefore costs no more than a small one, and no result is lost by it.
+    Each tier of copies has its own set of cells, and a query reads a tier only if it wants more
+    results than the copies in earlier tiers can supply. A huge group of copies therefore costs no
+    more than a small one, and no result is lost by it.
     """
 
     items: DataFrame
     centres: np.ndarray
-    n_tiers: int
+    cell_sizes: np.ndarray
 
     @classmethod
     def build(cls, items: DataFrame, width: int) -> "VectorIndex":
-        """File ``items``, which are read several times and should be materialized."""
+        """File ``items``, which have unique ids and should be cheap to read again."""
         tiers, n_items = _copy_tiers(items)
         n_cells = min(
             math.ceil(n_items / MIN_ITEMS_PER_CELL),
@@ -63,87 +76,126 @@ class VectorIndex:
         )
         if n_cells > 1:
             sample = _sample(tiers[0], n_items, n_cells * TRAINING_ITEMS_PER_CELL)
-            centres = _train_centres(sample, n_cells, width)
+            centres = train_centres(sample, n_cells, width)
         else:
             centres = np.zeros((1, width))
-        filed = reduce(DataFrame.union, tiers).withColumn("cell", _closest_cells(centres, 1)[0])
-        return cls(materialize(filed), centres, len(tiers))
+
+        cell = F.col("tier") * len(centres) + _closest_cells(centres, 1)[0]
+        filed = materialize(reduce(DataFrame.union, tiers).withColumn("cell", cell).drop("tier"))
+        cells, sizes = filed.groupBy("cell").count().toArrow()
+        cell_sizes = np.zeros(len(tiers) * len(centres), np.int64)
+        cell_sizes[cells.to_numpy()] = sizes.to_numpy()
+        return cls(filed, centres, cell_sizes)
 
     def search(self, queries: DataFrame, k: int, quality: float = 0.96) -> DataFrame:
         """Candidates (``query``, ``item``, positive ``score``), for the caller to filter and rank.
 
         Besides its ``id`` and vector, a query has ``n_excluded``: at most how many of its
-        candidates the caller will discard. It gets that many more than ``k`` from every tile.
+        candidates the caller will discard. It gets that many more than ``k`` from every shard.
         """
         queries, n_queries = materialize_with(queries, F.count("*"))
-        n_probes = 1
-        if n_queries and len(self.centres) > 1:
-            sample = _sample(queries, n_queries, TUNING_QUERIES)
-            n_probes = self._probes_needed(sample, 2 * k, quality)
-
-        wanted = F.col("n_excluded").cast("bigint") + k
-        copies_before = accumulate(COPY_TIERS[: self.n_tiers - 1])
-        last_tier = sum(((wanted > n).cast("int") for n in copies_before), F.lit(0))
-        routed = queries.select(
-            "id",
-            "buckets",
-            "weights",
-            wanted.alias("wanted"),
-            _closest_cells(self.centres, n_probes).alias("cell"),
-            F.sequence(F.lit(0), last_tier).alias("tier"),
+        hub_cell = len(self.cell_sizes)
+        items_before = np.r_[0, np.cumsum(self.cell_sizes)]
+        _, shard_of_cell = np.unique(items_before // SHARD_ITEMS, return_inverse=True)
+        shard_of_cell[hub_cell] = 0
+
+        sample_size = max(TUNING_QUERIES, SIZING_QUERIES_PER_SHARD * int(shard_of_cell.max()))
+        sample = _sample(queries, n_queries, sample_size)
+        n_probes, hubs = self._tune(sample.rows(0, TUNING_QUERIES), 2 * k, quality)
+
+        items = self.items
+        if len(hubs):
+            moves = pa.table({"id": hubs, "hub_cell": np.full(len(hubs), hub_cell, np.int32)})
+            items = items.join(F.broadcast(items.sparkSession.createDataFrame(moves)), "id", "left")
+            items = items.withColumn("cell", F.coalesce("hub_cell", "cell"))
+        items = items.select("id", "buckets", "weights", F.array("cell").alias("cells"))
+
+        members = self._route(queries, k, n_probes, len(hubs) > 0).unionByName(items, True)
+        readers = self._expected_readers(sample, n_probes, shard_of_cell) * n_queries
+        if len(hubs):
+            readers[0] = n_queries
+        shard_sizes = np.bincount(shard_of_cell[:-1], self.cell_sizes)
+        return _compare(_tiles(members, shard_of_cell, shard_sizes, readers), self.centres.shape[1])
+
+    def _route(self, queries: DataFrame, k: int, n_probes: int, has_hubs: bool) -> DataFrame:
+        """Each query with the number of results ``wanted`` and the ``cells`` that it reads."""
+        wanted, closest = F.col("n_excluded").cast("bigint") + k, F.col("closest")
+        n_cells, hub_cell = len(self.centres), len(self.cell_sizes)
+
+        def in_tier(first_cell: int, copies_before: int) -> Column:
+            cells = F.transform(closest, lambda cell: cell + first_cell)
+            return F.when(wanted > copies_before, cells).otherwise(F.array())
+
+        later_tiers = map(in_tier, range(n_cells, hub_cell, n_cells), accumulate(COPY_TIERS))
+        cells = F.concat(closest, *later_tiers, F.lit([hub_cell] if has_hubs else []))
+        return queries.withColumn("closest", _closest_cells(self.centres, n_probes)).select(
+            "id", "buckets", "weights", cells.alias("cells"), wanted.alias("wanted")
         )
-        probes = (
-            materialize(routed)
-            .withColumn("cell", F.explode("cell"))
-            .withColumn("tier", F.explode("tier"))
+
+    def _expected_readers(
+        self, sample: SparseRows, n_probes: int, shard_of_cell: np.ndarray
+    ) -> np.ndarray:
+        """The share of the queries that read each shard, rounded up by one sampled query."""
+        shards = np.sort(shard_of_cell[closest_centres(sample, self.centres, n_probes)], axis=1)
+        visits = shards[np.diff(shards, axis=1, prepend=-1) > 0]
+        return (np.bincount(visits, minlength=shard_of_cell.max() + 1) + 1) / (len(sample) + 1)
+
+    def _tune(self, sample: SparseRows, depth: int, quality: float) -> tuple[int, pa.Array]:
+        """The hubs, and the fewest cells with which the first ``depth`` places keep ``quality``."""
+        n_cells = len(self.centres)
+        if n_cells == 1 or not len(sample):
+            return 1, pa.array([], pa.string())
+        choices = np.unique(np.geomspace(1, n_cells, 2 * n_cells.bit_length()).round().astype(int))
+        found = self._exact_matches(sample, choices, depth).sort_by([("score", "descending")])
+        query, choice = np.divmod(found["slot"].to_numpy(), len(choices))
+        score, item = found["score"].to_numpy(), found["id"].combine_chunks().dictionary_encode()
+
+        def best_scores(reached: np.ndarray) -> np.ndarray:
+            best = np.zeros((len(sample), depth))
+            keep_best(best, query[reached], score[reached])
+            return best
+
+        exact = best_scores(score > 0)
+        is_wanted, item_number = score >= exact[query, -1], item.indices.to_numpy()
+        demand = np.bincount(item_number, is_wanted)
+        # A query's own demand is left out, or the sample would look better served than the rest.
+        is_hub = demand[item_number] - is_wanted >= HUB_QUERIES
+        enough = (
+            n_probes
+            for last, n_probes in enumerate(choices)
+            if (best_scores(is_hub | (choice <= last)).sum(0) >= quality * exact.sum(0)).all()
         )
-        return _compare_in_tiles(probes, self.items, self.centres.shape[1])
+        return int(next(enough, n_cells)), item.dictionary.filter(demand >= HUB_QUERIES)
+
+    def _exact_matches(self, sample: SparseRows, choices: np.ndarray, depth: int) -> pa.Table:
+        """The best ``depth`` items of every ``slot``, in one pass over the first tier.
 
-    def _probes_needed(self, sample: SparseRows, depth: int, quality: float) -> int:
-        """The fewest cells with which each of the first ``depth`` places keeps its ``quality``."""
+        A slot stands for a sampled query and the first of the ``choices`` of a number of cells
+        with which it would reach the item.
+        """
         n_cells, width = self.centres.shape
         queries = sample.dense(width)
-        choices = np.unique(np.geomspace(1, n_cells, 2 * n_cells.bit_length()).round().astype(int))
         cell_order = np.argsort(np.argsort(-(queries @ self.centres.T), axis=1), axis=1)
-        first_choice_with_cell = np.searchsorted(choices, cell_order + 1)
+        slot_of_cell = np.searchsorted(choices, cell_order + 1)
+        slot_of_cell += np.arange(len(queries))[:, None] * len(choices)
 
-        def best_per_choice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = np.zeros((len(queries) * len(choices), depth))
+        def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best, kept = np.zeros((len(queries) * len(choices), depth)), []
             for batch in batches:
-                cells = batch["cell"].to_numpy()
                 for positions, chunk in SparseRows.of(batch).normalized().chunks():
-                    slots = first_choice_with_cell[:, cells[positions]]
-                    slots += np.arange(len(queries))[:, None] * len(choices)
-                    _keep_best(best, slots, queries @ chunk.dense(width).T)
-            slots, places = np.nonzero(best)
-            yield pa.record_batch({"slot": slots, "score": best[slots, places]})
-
-        per_task = self.items.select("cell", "buckets", "weights").mapInArrow(
-            best_per_choice, "slot bigint, score double"
+                    slots = slot_of_cell[:, batch["cell"][positions].to_numpy()]
+                    scores = queries @ chunk.dense(width).T
+                    entered = keep_best(best, slots, scores)
+                    ids = batch["id"][positions].take(np.nonzero(entered)[1])
+                    columns = {"slot": slots[entered], "score": scores[entered], "id": ids}
+                    kept.append(pa.record_batch(columns))
+            for rows in kept:
+                yield rows.filter(rows["score"].to_numpy() >= best[rows["slot"].to_numpy(), -1])
+
+        per_task = self.items.where(F.col("cell") < n_cells).mapInArrow(
+            contenders, "slot bigint, score double, id string"
         )
-        found = top_per_group(per_task, ["slot"], [F.desc("score")], depth).toArrow()
-        best = np.zeros((len(queries) * len(choices), depth))
-        best[found["slot"].to_numpy(), found["rank"].to_numpy() - 1] = found["score"].to_numpy()
-        best = best.reshape(len(queries), -1)
-
-        def score_per_place(n_choices: int) -> np.ndarray:
-            return np.sort(best[:, : n_choices * depth], axis=1)[:, -depth:].sum(axis=0)
-
-        target = quality * score_per_place(len(choices))
-        enough = (n for i, n in enumerate(choices, 1) if (score_per_place(i) >= target).all())
-        return int(next(enough, n_cells))
-
-
-def _keep_best(best: np.ndarray, slots: np.ndarray, scores: np.ndarray) -> None:
-    """Merge ``scores`` into the rows of ``best`` named by ``slots``; rows stay sorted downwards."""
-    depth = best.shape[1]
-    better = scores > best[slots, -1]
-    touched = np.unique(slots[better])
-    slots = np.r_[slots[better], np.repeat(touched, depth)]
-    scores = np.r_[scores[better], best[touched].ravel()]
-    order = np.lexsort((-scores, slots))
-    starts = np.searchsorted(slots[order], touched)
-    best[touched] = scores[order][starts[:, None] + np.arange(depth)]
+        return top_per_group(per_task, ["slot"], [F.desc("score"), "id"], depth).toArrow()
 
 
 def _copy_tiers(items: DataFrame) -> tuple[list[DataFrame], int]:
@@ -165,92 +217,65 @@ def _copy_tiers(items: DataFrame) -> tuple[list[DataFrame], int]:
 
 
 def _sample(vectors: DataFrame, n_rows: int, size: int) -> SparseRows:
-    """About ``size`` of the vectors, chosen and shuffled by a hash of their unique ids."""
-    draw = F.pmod(F.xxhash64("id"), F.lit(n_rows))
+    """About ``size`` of the vectors at length 1, chosen and shuffled by a hash of their ids."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(max(n_rows, 1)))
     drawn = vectors.select(draw.alias("draw"), "id", "buckets", "weights")
     table = drawn.where(F.col("draw") < size).toArrow()
     return SparseRows.of(table.sort_by([("draw", "ascending"), ("id", "ascending")])).normalized()
 
 
-def _train_centres(sample: SparseRows, n_cells: int, width: int) -> np.ndarray:
-    """Spherical k-means on a shuffled sample of bounded size, started from its first rows."""
-    row = sample.row_of_entry
-    centres = sample.rows(0, n_cells).dense(width)
-    for _ in range(TRAINING_PASSES):
-        cells = _closest(sample, centres, 1)[:, 0]
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (cells[row], sample.buckets), sample.weights)
-        lengths = np.linalg.norm(sums, axis=1)
-        centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    return centres
-
-
-def _closest(vectors: SparseRows, centres: np.ndarray, n: int) -> np.ndarray:
-    cells = np.empty((len(vectors), n), np.int32)
-    for positions, chunk in vectors.chunks():
-        cells[positions] = largest(chunk.dense(centres.shape[1]) @ centres.T, n)
-    return cells
-
-
 def _closest_cells(centres: np.ndarray, n: int) -> Column:
     if n == len(centres):
         return F.sequence(F.lit(0), F.lit(n - 1))
 
     @F.arrow_udf("array<int>")
     def closest(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-        return to_lists(_closest(SparseRows.of_lists(buckets, weights), centres, n))
+        return to_lists(closest_centres(SparseRows.of_lists(buckets, weights), centres, n))
 
     return closest("buckets", "weights")
 
 
-def _compare_in_tiles(probes: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """Score each cell's queries against its items, one tile of bounded size per call."""
-    members = probes.unionByName(items, allowMissingColumns=True)
+def _tiles(
+    members: DataFrame, shard_of_cell: np.ndarray, shard_sizes: np.ndarray, readers: np.ndarray
+) -> GroupedData:
+    """Group queries and items so that each query meets each item of its shards exactly once."""
+    n_partitions = shuffle_partitions(members.sparkSession)
+    block_queries = np.clip(readers.sum() / n_partitions, MIN_BLOCK_QUERIES, MAX_BLOCK_QUERIES)
     is_query = F.col("wanted").isNotNull()
-    # At most MAX_CELLS rows per tier, so this is safe to broadcast.
-    layout = members.groupBy("cell", "tier").agg(
-        F.ceil(F.count_if(is_query) / TILE_ROWS).alias("query_blocks"),
-        F.ceil(F.count_if(~is_query) / TILE_ROWS).alias("item_blocks"),
-    )
-    layout = layout.where((F.col("query_blocks") > 0) & (F.col("item_blocks") > 0))
 
-    def blocks(n_blocks: str, own_side: Column) -> Column:
-        own, every = F.pmod(F.hash("id"), n_blocks), F.sequence(F.lit(0), F.col(n_blocks) - 1)
+    def blocks(per_shard: np.ndarray, own_side: Column) -> Column:
+        counts = np.maximum(per_shard.round(), 1).astype(int)
+        n_blocks = F.get(array_literal(counts.tolist(), "int"), "shard")
+        own, every = F.pmod(F.hash("id"), n_blocks), F.sequence(F.lit(0), n_blocks - 1)
         return F.explode(F.when(own_side, F.array(own)).otherwise(every))
 
+    shard_numbers = array_literal(shard_of_cell.tolist(), "int")
+    shards = F.array_distinct(F.transform("cells", lambda cell: F.get(shard_numbers, cell)))
+    tile = ("shard", "query_block", "item_block")
+    return (
+        members.withColumn("shard", F.explode(shards))
+        .withColumn("query_block", blocks(readers / block_queries, is_query))
+        .withColumn("item_block", blocks(shard_sizes / SHARD_ITEMS, ~is_query))
+        .repartition(n_partitions, *tile)
+        .groupBy(*tile)
+    )
+
+
+def _compare(tiles: GroupedData, width: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         queries = tile.filter(pc.is_valid(tile["wanted"]))
-        items = tile.filter(pc.is_null(tile["wanted"])).sort_by("id")
-        query, item, score = _best_pairs(
-            SparseRows.of(queries).normalized(),
+        items = tile.filter(pc.is_null(tile["wanted"]))
+        items = items.append_column("cell", pc.list_flatten(items["cells"]))
+        items = items.sort_by([("cell", "ascending"), ("id", "ascending")])
+        query, item, score = best_matches(
+            SparseRows.of(queries).normalized().dense(width),
+            queries["cells"].combine_chunks(),
             queries["wanted"].to_numpy(),
-            SparseRows.of(items).normalized().dense(width),
+            SparseRows.of(items).normalized(),
+            items["cell"].to_numpy(),
         )
         return pa.table(
             {"query": queries["id"].take(query), "item": items["id"].take(item), "score": score}
         )
 
-    return (
-        members.join(F.broadcast(layout), ["cell", "tier"])
-        .withColumn("query_block", blocks("query_blocks", is_query))
-        .withColumn("item_block", blocks("item_blocks", ~is_query))
-        .drop("query_blocks", "item_blocks")
-        .groupBy("cell", "tier", "query_block", "item_block")
-        .applyInArrow(compare, "query string, item string, score double")
-    )
-
-
-def _best_pairs(
-    queries: SparseRows, wanted: np.ndarray, items: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, item row and score of each query's ``wanted`` best positive matches."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for positions, chunk in queries.chunks() if len(items) else ():
-        scores = chunk.dense(items.shape[1]) @ items.T
-        best = largest(scores, wanted[positions].max())
-        scores = np.take_along_axis(scores, best, axis=1)
-        is_wanted = np.arange(best.shape[1]) < wanted[positions, None]
-        rows, places = np.nonzero(is_wanted & (scores > 0))
-        found.append((rows + positions.start, best[rows, places], scores[rows, places]))
-    query, item, score = map(np.concatenate, zip(*found))
-    return query, item, np.minimum(score, 1.0)
+    return tiles.applyInArrow(compare, "query string, item string, score double")

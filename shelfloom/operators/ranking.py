@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfloom.functions.vectors import array_literal
 from shelfloom.operators.skew import HotKeys
 from shelfloom.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     for (partition, first_stamp, _), start in zip(extents, starts):
         shifts[partition] = start - first_stamp
-    shift = F.get(F.lit(shifts), F.col("_partition"))
+    shift = F.get(array_literal(shifts, "bigint"), F.col("_partition"))
     return stamped.withColumn(name, F.col(name) + shift).drop("_partition")
 
 
