@@ -11,11 +11,14 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfloom import schemas
 from shelfloom.functions import measures
-from shelfloom.operators import changes
+from shelfloom.operators import changes, cleaning
 from shelfloom.operators.tfidf import TextWeights, document_frequencies
 from shelfloom.settings import DEFAULTS, Settings
+from shelfloom.sources.files import require_inputs
 from shelfloom.sources.versioned import VersionedTable
 
 
@@ -121,3 +124,48 @@ class DocumentFrequencies(Summary):
     def read(self) -> TextWeights:
         """The weights as of the last refresh, equal to a fresh fit on the store."""
         return TextWeights.from_frequencies(self.table.read(), self.settings.num_buckets)
+
+
+def refresh_reviews(
+    spark: SparkSession, initial: str, updates: str, output: str, settings: Settings = DEFAULTS
+) -> ExportStore:
+    """Merge the review exports at ``updates`` into the tables below ``output``.
+
+    These are ``reviews``, ``product_stats`` and ``user_stats``. The first run starts them from the
+    decoded reviews at ``initial``, which later runs do not read.
+    """
+
+    def read(path: str, schema: StructType) -> DataFrame:
+        require_inputs(spark, path)
+        return cleaning.clean_decoded_reviews(spark.read.schema(schema).parquet(path), settings)
+
+    arrivals = read(updates, schemas.REVIEW_UPDATES)
+    store = ExportStore.of_reviews(spark, f"{output}/reviews")
+    if store.table.version is None:
+        store.initialize(read(initial, schemas.REVIEWS))
+    store.merge(arrivals)
+    ProductStats(store, f"{output}/product_stats", settings).refresh()
+    UserStats(store, f"{output}/user_stats", settings).refresh()
+    return store
+
+
+def refresh_catalog(
+    spark: SparkSession, initial: str, updates: str, output: str, settings: Settings = DEFAULTS
+) -> ExportStore:
+    """Merge the catalog exports at ``updates`` into the tables below ``output``.
+
+    These are ``metadata``, with one record per product, and ``document_frequencies``. The first run
+    starts them from the decoded catalog at ``initial``, which later runs do not read.
+    """
+
+    def read(path: str, schema: StructType) -> DataFrame:
+        require_inputs(spark, path)
+        return cleaning.clean_decoded_catalog(spark.read.schema(schema).parquet(path), settings)
+
+    arrivals = read(updates, schemas.PRODUCT_UPDATES)
+    store = ExportStore.of_catalog(spark, f"{output}/metadata")
+    if store.table.version is None:
+        store.initialize(cleaning.current_products(read(initial, schemas.PRODUCTS)))
+    store.merge(arrivals)
+    DocumentFrequencies(store, f"{output}/document_frequencies", settings).refresh()
+    return store

@@ -13,7 +13,7 @@ from shelfloom.operators.skew import HotKeys
 from shelfloom.sources.scratch import materialize
 
 # Users who share a leading product all meet, so such a product is hot early.
-_USERS_PER_SALT = 1000
+USERS_PER_SALT = 1000
 _SIGNATURE_WORDS = 2
 
 
@@ -83,7 +83,7 @@ def _candidates(members: DataFrame, threshold: float, min_products: int) -> Data
     as_larger = fronts.select(
         "parent_asin", F.struct("user_id", "size", "signature", "left").alias("other")
     )
-    crowded = HotKeys.of(fronts, "parent_asin", rows_per_salt=_USERS_PER_SALT)
+    crowded = HotKeys.of(fronts, "parent_asin", rows_per_salt=USERS_PER_SALT)
 
     total_size = size + other["size"]
     needed = overlap_needed(total_size)

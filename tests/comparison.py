@@ -4,11 +4,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfloom.schemas import TABLES
+from shelfloom.settings import NUM_BUCKETS
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
@@ -21,6 +24,14 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def unit_matrix(buckets: pd.Series, weights: pd.Series) -> pd.DataFrame:
+    """Listed vectors as dense rows of length 1, or 0 for an empty list."""
+    matrix = np.zeros((len(buckets), NUM_BUCKETS))
+    for row, positions, values in zip(matrix, buckets, weights):
+        row[positions] = values / np.linalg.norm(values)
+    return pd.DataFrame(matrix, buckets.index)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, folder))
 
