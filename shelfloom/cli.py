@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         arguments.run(spark, arguments)
-    except (FileNotFoundError, RunFailed) as error:
+    except (FileExistsError, FileNotFoundError, RunFailed) as error:
         log.error("%s failed: %s", arguments.command, error)
         return 1
     return 0
@@ -81,17 +81,17 @@ def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _ingest_reviews(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Clean raw reviews into a Parquet dataset."""
+    """Clean raw reviews into the dataset 'reviews'."""
     ingest_reviews(spark, arguments.source, arguments.output, _settings(arguments))
 
 
 def _ingest_catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Clean a raw catalog into a Parquet dataset."""
+    """Clean a raw catalog into the dataset 'metadata'."""
     ingest_catalog(spark, arguments.source, arguments.output, _settings(arguments))
 
 
 def _stream_reviews(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Append the reviews of new JSON Lines files to a Parquet dataset, exactly once."""
+    """Append the reviews of new JSON Lines files to the dataset 'reviews', exactly once."""
     lines, settings = line_feed(spark, arguments.source), _settings(arguments)
     ingest_review_lines(lines, arguments.output, settings, arguments.interval).awaitTermination()
 
@@ -112,7 +112,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of export tables, and store or show its result."""
     result = available_queries()[arguments.name](spark, arguments.tables)
     if arguments.output:
-        write_dataset(result, arguments.output)
+        write_dataset(result, f"{arguments.output}/{arguments.name}")
     else:
         result.show()
 

@@ -7,13 +7,16 @@ The resulting *marked value* is SQL null for an absent key, the mark followed by
 content for a string, and JSON text for anything else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_TYPES = ("null", "string", "number", "boolean", "array", "object")
 
-_MARK = "'"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+# A space can follow every quote: it starts the content of a string, and is ignored after one.
+_MARK = " "
+_MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+)"'
 
 
 def is_blank(line: Column) -> Column:
@@ -22,21 +25,28 @@ def is_blank(line: Column) -> Column:
 
 
 def mark_strings(json: Column) -> Column:
-    """The same JSON text with the mark at the start of every key and string."""
-    return F.regexp_replace(json, f'"{_STRING_BODY}("?)', f'"{_MARK}$1$2')
+    """The same JSON text with the mark at the start of every key and string.
+
+    Escaped backslashes and quotes are respelled first, so that only delimiting quotes are left.
+    """
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}')):
+        json = F.replace(json, F.lit(old), F.lit(new))
+    return json
+
+
+def last_values(members: Column, names: Sequence[str]) -> Column:
+    """For each of ``names``, the marked value that comes last under it in a parsed object."""
 
+    def last_value(key: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
+        return F.when(from_end > 0, present(F.element_at(F.map_values(members), -from_end)))
 
-def member_names(members: Column) -> Column:
-    """The distinct marked keys of a parsed object."""
-    return F.array_distinct(F.map_keys(members))
+    return F.transform(F.lit([_MARK + name for name in names]), last_value)
 
 
-def member(members: Column, name: str | Column) -> Column:
-    """The marked value that comes last under a plain ``name`` or a column of marked keys."""
-    key = F.lit(_MARK + name) if isinstance(name, str) else name
-    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
-    last = F.element_at(F.map_values(members), -from_end)
-    return F.when(from_end > 0, F.coalesce(last, F.lit("null")))
+def present(parsed: Column) -> Column:
+    """The marked value of a key that is there; the parser turns JSON null into SQL null."""
+    return F.coalesce(parsed, F.lit("null"))
 
 
 def json_type(value: Column) -> Column:
@@ -59,7 +69,7 @@ def is_string(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string's content or another value's JSON text; null for JSON null and absent keys."""
     return F.when(is_string(value), F.substr(value, F.lit(2))).when(
-        value != "null", F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}"', '"$1"')
+        value != "null", F.regexp_replace(value, _MARKED_STRING, '"$1"')
     )
 
 

@@ -1,5 +1,7 @@
 """Numeric conversions. Nothing here raises on bad input, whether or not ANSI mode is on."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,15 @@ _DECIMAL_NOTATION = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*$"
 
 
 def to_float(text: Column) -> Column:
-    """The 32-bit value of a decimal number; null for any other text."""
+    """The 32-bit value of a decimal number, infinite on overflow; null for any other text."""
     return F.when(text.rlike(_DECIMAL_NOTATION), text.try_cast("double").cast("float"))
 
 
+def to_finite_float(text: Column) -> Column:
+    """``to_float``, but null on overflow."""
+    return F.when(F.abs(text.try_cast("float")) < math.inf, to_float(text))
+
+
 def to_integer(text: Column, integer_type: str) -> Column:
     """A decimal number without its fraction; null for other text and on overflow."""
     return F.coalesce(

@@ -105,15 +105,11 @@ def _run_stages(
         write_dataset(counter.watch(rows), f"{output}/{name}", max_files.get(name))
         return name, counter.n_rows
 
-    reviews = ingest_reviews(
-        spark, review_source, f"{output}/reviews", settings, max_files.get("reviews")
-    )
+    reviews = ingest_reviews(spark, review_source, output, settings, max_files.get("reviews"))
     yield "reviews_loaded", reviews.n_loaded
     yield "reviews", reviews.n_kept
 
-    catalog = ingest_catalog(
-        spark, catalog_source, f"{output}/metadata", settings, max_files.get("metadata")
-    )
+    catalog = ingest_catalog(spark, catalog_source, output, settings, max_files.get("metadata"))
     yield "metadata_loaded", catalog.n_loaded
     yield "metadata", catalog.n_kept
 

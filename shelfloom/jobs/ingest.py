@@ -33,44 +33,39 @@ class Ingested:
 def ingest_reviews(
     spark: SparkSession,
     source: str,
-    target: str,
+    output: str,
     settings: Settings = DEFAULTS,
     max_files: int | None = None,
 ) -> Ingested:
-    """Load, validate and date the reviews in ``source`` and replace the dataset ``target``."""
-    return _ingest(spark, source, target, load_reviews, clean_reviews, settings, max_files)
+    """Load, validate and date the reviews in ``source``, and replace ``reviews`` in ``output``."""
+    require_inputs(spark, source)
+    loaded = load_reviews(read_lines(spark, source))
+    return _clean_and_store(loaded, clean_reviews, settings, f"{output}/reviews", max_files)
 
 
 def ingest_catalog(
     spark: SparkSession,
     source: str,
-    target: str,
+    output: str,
     settings: Settings = DEFAULTS,
     max_files: int | None = None,
 ) -> Ingested:
-    """Load the catalog in ``source``, clean keys and prices and replace the dataset ``target``."""
-    return _ingest(spark, source, target, load_catalog, clean_catalog, settings, max_files)
+    """Load and clean the catalog in ``source``, and replace ``metadata`` in ``output``."""
+    require_inputs(spark, source)
+    loaded = load_catalog(read_lines(spark, source))
+    return _clean_and_store(loaded, clean_catalog, settings, f"{output}/metadata", max_files)
 
 
-def _ingest(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    load: Callable[[DataFrame], DataFrame],
+def _clean_and_store(
+    records: DataFrame,
     clean: Callable[[DataFrame, Settings], DataFrame],
     settings: Settings,
+    path: str,
     max_files: int | None,
 ) -> Ingested:
-    require_inputs(spark, source)
     loaded, kept = RowCounter(), RowCounter()
-    records = loaded.watch(load(read_lines(spark, source)))
-    stored = write_dataset(kept.watch(clean(records, settings)), target, max_files)
+    stored = write_dataset(kept.watch(clean(loaded.watch(records), settings)), path, max_files)
     result = Ingested(stored, loaded.n_rows, kept.n_rows)
-    log.info(
-        "%s: loaded %d, kept %d, removed %d",
-        target,
-        result.n_loaded,
-        result.n_kept,
-        result.n_removed,
-    )
+    counts = (result.n_loaded, result.n_kept, result.n_removed)
+    log.info("%s: loaded %d, kept %d, removed %d", path, *counts)
     return result

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from shelfloom import schemas
 from shelfloom.functions import measures
 from shelfloom.operators import changes, cleaning
-from shelfloom.operators.tfidf import TextWeights, document_frequencies
+from shelfloom.operators.tfidf import TextWeights, document_frequencies, with_term_counts
 from shelfloom.settings import DEFAULTS, Settings
 from shelfloom.sources.files import require_inputs
 from shelfloom.sources.versioned import VersionedTable
@@ -119,7 +119,7 @@ class DocumentFrequencies(Summary):
     keys = ("bucket",)
 
     def totals(self, records: DataFrame, sign: Column | int) -> DataFrame:
-        return document_frequencies(records, self.settings.num_buckets, sign)
+        return document_frequencies(with_term_counts(records, self.settings.num_buckets), sign)
 
     def read(self) -> TextWeights:
         """The weights as of the last refresh, equal to a fresh fit on the store."""

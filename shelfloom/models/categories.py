@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.sparse_rows import SparseRows
-from shelfloom.operators.cleaning import current_products
-from shelfloom.operators.tfidf import unit_lists
+from shelfloom.operators.tfidf import product_directions
 from shelfloom.settings import NUM_BUCKETS
 from shelfloom.sources.scratch import materialize
 
@@ -25,14 +24,15 @@ def predict_categories(
 ) -> DataFrame:
     """Each product's ``predicted_category``; null only if no other product has a category."""
     columns = ("parent_asin", "main_category")
-    products = current_products(unit_lists(catalog, num_buckets))
-    products = materialize(products.select(*columns, "buckets", "weights"))
+    products = materialize(product_directions(catalog, num_buckets, ["main_category"]))
     labelled = products.where(F.col("main_category") != "")
     sizes = labelled.groupBy("main_category").count()
     labels = sizes.orderBy(F.desc("count"), "main_category").limit(MAX_LABELS).toArrow()
     if not len(labels):
         return products.select(*columns, F.lit(None).cast("string").alias("predicted_category"))
 
+    # Ties go to the first label, so the order must not depend on any product's own label.
+    labels = labels.sort_by("main_category")
     names = labels["main_category"].combine_chunks()
     sums = (
         labelled.where(F.col("main_category").isin(names.to_pylist()))

@@ -17,7 +17,7 @@ from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import number_rows, top_per_group
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs, with_both_sides
 from shelfloom.operators.skew import HotKeys
-from shelfloom.session import shuffle_partitions
+from shelfloom.session import partitions_for
 from shelfloom.settings import MAX_RATING, MIN_RATING, NEUTRAL_RATING
 from shelfloom.sources import files
 from shelfloom.sources.datasets import write_dataset
@@ -41,16 +41,26 @@ def _factorize(
         none = F.array().cast("array<float>").alias("factors")
         return pairs.select(USER, none), pairs.select(PRODUCT, none)
 
-    hot_users, hot_products = HotKeys.of_each(pairs, *PAIR)
+    # Exact sizes and sorted numbering make the model independent of how the input is laid out.
+    hot_users, hot_products = (
+        HotKeys.of_sizes(pairs.groupBy(side).count(), "count", side) for side in PAIR
+    )
     split = pairs.withColumns(
         {"user_part": hot_users.salt(PRODUCT), "product_part": hot_products.salt(USER)}
     )
-    users = number_rows(split.select(USER, "user_part").distinct(), "user")
-    products = number_rows(split.select(PRODUCT, "product_part").distinct(), "item")
-    numbered = split.join(users, [USER, "user_part"]).join(products, [PRODUCT, "product_part"])
+    n_blocks = max(
+        partitions_for(pairs.sparkSession, n_pairs, _MIN_BLOCK_ROWS),
+        math.ceil(n_pairs / _MAX_BLOCK_ROWS),
+    )
 
-    n_blocks = min(shuffle_partitions(pairs.sparkSession), math.ceil(n_pairs / _MIN_BLOCK_ROWS))
-    als.setNumBlocks(max(n_blocks, math.ceil(n_pairs / _MAX_BLOCK_ROWS)))
+    def numbered_ids(number: str, *keys: str) -> DataFrame:
+        ids = split.select(*keys).repartition(n_blocks, *keys).distinct()
+        return number_rows(ids.sortWithinPartitions(*keys), number)
+
+    users = numbered_ids("user", USER, "user_part")
+    products = numbered_ids("item", PRODUCT, "product_part")
+    numbered = split.join(users, [USER, "user_part"]).join(products, [PRODUCT, "product_part"])
+    als.setNumBlocks(n_blocks)
     model = als.setParams(userCol="user", itemCol="item", ratingCol="value").fit(numbered)
 
     def named(factors: DataFrame, ids: DataFrame, number: str, hot: HotKeys) -> DataFrame:
@@ -81,7 +91,8 @@ class RatingModel:
         """Fit the biases, and then the factors to what the biases leave unexplained."""
         biases = RatingBiases.fit(reviews, iterations=2)
         mean = NEUTRAL_RATING if biases.mean is None else biases.mean
-        rated = with_both_sides(rating_totals(reviews, *PAIR), biases.users, biases.products, reviews)
+        pairs = rating_totals(reviews, *PAIR)
+        rated = with_both_sides(pairs, biases.users, biases.products, reviews)
         expected = mean + F.col("user.bias") + F.col("product.bias")
         residual = F.col("rating_sum") / F.col("review_count") - expected
         als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=0)
@@ -110,7 +121,8 @@ class RatingModel:
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
         """Read what ``save`` stored."""
         mean = json.loads(files.read_text(spark, f"{path}/model.json"))["mean"]
-        return cls(mean, spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/products"))
+        users, products = (spark.read.parquet(f"{path}/{side}") for side in ("users", "products"))
+        return cls(mean, users, products)
 
 
 @dataclass(frozen=True)

@@ -35,9 +35,8 @@ class CandidateSources:
         Each source gives its own score and the reciprocal of its rank, or 0 for both.
         """
         k = self.per_source
-        products = materialize(
-            with_rating_totals(self.products.select("parent_asin", "average_rating", "rating_number"), reviews)
-        )
+        shown = self.products.select("parent_asin", "average_rating", "rating_number")
+        products = materialize(with_rating_totals(shown, reviews))
         proposals = {
             "popular": (popular_unseen(products, histories, k), F.log1p("popularity_score")),
             "co_reviewed": (
@@ -80,10 +79,9 @@ class HybridRecommender:
         (cutoff,) = reviews.agg(F.percentile_approx("timestamp", 1 - label_share)).first()
         earlier, later = split_by_time(reviews.select(*PAIR, "rating", "timestamp"), cutoff or 0)
         liked = later.where(F.col("rating") >= LIKED_RATING)
-        active_users = liked.select("user_id").distinct()
-        histories = materialize(
-            salted_join(earlier, active_users, ["user_id"], ["parent_asin", "timestamp"], "left_semi")
-        )
+        # Copies of a review cannot be salted; rebalancing lets adaptive execution split them.
+        active_users = liked.select("user_id").distinct().hint("rebalance")
+        histories = materialize(earlier.join(active_users, "user_id", "left_semi"))
         candidates = sources.gather(earlier, histories)
         outcomes = reviewed_pairs(liked).withColumn("label", F.lit(1.0))
         examples = (

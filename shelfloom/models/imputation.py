@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import category_name, price_signals, rating_signals, store_name
 from shelfloom.functions.measures import mean_rating
 from shelfloom.functions.numbers import clip
-from shelfloom.operators.cleaning import current_products
 from shelfloom.operators.linear_algebra import gram_matrices, project
 from shelfloom.operators.review_stats import with_rating_totals
 from shelfloom.operators.skew import salted_join
-from shelfloom.operators.tfidf import unit_lists
+from shelfloom.operators.tfidf import product_directions
 from shelfloom.settings import DEFAULTS, NEUTRAL_RATING, Settings
 from shelfloom.sources.scratch import materialize
 
 N_FOLDS = 4
+_ATTRIBUTES = ("main_category", "store", "average_rating", "rating_number", "price_clean")
 _CATEGORY_BUCKETS = 128
 _MIN_PRICE = 0.01
 
@@ -32,7 +32,7 @@ def estimate_ratings(
     catalog: DataFrame, reviews: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each product's ``estimated_rating`` from its record, beside what its reviews say."""
-    products = current_products(unit_lists(catalog, settings.num_buckets))
+    products = product_directions(catalog, settings.num_buckets, _ATTRIBUTES)
     rated = with_rating_totals(products, reviews).withColumn("target", mean_rating())
     signals = (rating_signals() | price_signals()).values()
     estimated = _cross_fit(rated, signals, ["review_count"], settings.num_buckets, penalty=10.0)
@@ -47,7 +47,7 @@ def estimate_ratings(
 
 def estimate_prices(catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's ``estimated_price``; null only if no other product has a price."""
-    products = current_products(unit_lists(catalog, settings.num_buckets))
+    products = product_directions(catalog, settings.num_buckets, _ATTRIBUTES)
     priced = products.withColumn("target", F.when(F.col("price_clean") > 0, F.log("price_clean")))
     signals = rating_signals().values()
     estimated = _cross_fit(priced, signals, ["price_clean"], settings.num_buckets, penalty=3.0)
@@ -101,13 +101,14 @@ def _cross_fit(
         residual = F.when(fold != left_out, target - F.col("fits")[left_out])
         return F.coalesce(F.sum(residual), F.lit(0.0)) / (F.count(residual) + penalty)
 
-    stores = fitted.groupBy("store").agg(F.array(*map(store_effect, range(N_FOLDS))).alias("effects"))
+    effects = F.array(*map(store_effect, range(N_FOLDS)))
+    stores = fitted.groupBy("store").agg(effects.alias("effects"))
     estimate = F.get("fits", fold) + F.get("effects", fold)
     return salted_join(fitted, stores, ["store"], ["parent_asin"]).withColumn("estimate", estimate)
 
 
 def _ridge(gram: np.ndarray, penalty: float) -> np.ndarray:
-    """Solve the normal equations whose last column is the target; the intercept is not penalized."""
+    """Solve normal equations whose last column is the target; the intercept has no penalty."""
     penalties = np.full(len(gram) - 1, penalty)
     penalties[-1] = 0
     return np.linalg.solve(gram[:-1, :-1] + np.diag(penalties), gram[:-1, -1])

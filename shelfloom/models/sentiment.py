@@ -14,7 +14,9 @@ from shelfloom.settings import LIKED_RATING
 def _with_word_features(reviews: DataFrame, num_buckets: int) -> DataFrame:
     # Going down and then up also unifies letters such as the sharp s, whose capital is two letters.
     folded = reviews.withColumn("content", F.upper(F.lower(F.concat_ws(" ", "title", "text"))))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=num_buckets, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=num_buckets, binary=True
+    )
     return hashing.transform(word_tokenizer("content").transform(folded)).drop("content", "words")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.sparse_rows import SparseRows, to_lists
-from shelfloom.functions.vectors import entries, nonzero_weights, stored_buckets, stored_weights
+from shelfloom.functions.vectors import entries, stored_buckets, stored_weights
 from shelfloom.operators.linear_algebra import gram_matrices, project
-from shelfloom.operators.tfidf import VECTOR, list_vectors, unit_vectors, with_vectors
+from shelfloom.operators.tfidf import VECTOR, CatalogVectors, list_vectors, unit_vectors
 from shelfloom.settings import NUM_BUCKETS
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize
@@ -31,8 +31,8 @@ def load_matrix(spark: SparkSession, path: str) -> np.ndarray:
 
 
 def _records_with_text(catalog: DataFrame, num_buckets: int) -> DataFrame:
-    records = materialize(unit_vectors(with_vectors(catalog, num_buckets)).select(*_IDENTITY, VECTOR))
-    return records.where(F.size(nonzero_weights(VECTOR)) > 0)
+    records = CatalogVectors.fit(catalog, num_buckets, _IDENTITY).records
+    return unit_vectors(records.where(F.array_max(stored_weights(VECTOR)) > 0))
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,10 +51,9 @@ class TextClusters:
         if records.isEmpty():
             assigned = records.withColumn("cluster_id", F.lit(0))
         else:
-            k_means = KMeans(
-                featuresCol=VECTOR, predictionCol="cluster_id", k=k, maxIter=iterations, tol=0.02, seed=0
-            )
-            assigned = k_means.fit(records).transform(records)
+            k_means = KMeans(featuresCol=VECTOR, k=k, maxIter=iterations, tol=0.02, seed=0)
+            model = k_means.setPredictionCol("cluster_id").fit(records)
+            assigned = materialize(model.transform(records))
 
         # The model's centres are those before its last assignment, so the means are taken anew.
         sizes = np.zeros(k, np.int64)
@@ -73,11 +72,12 @@ class TextClusters:
                 distances[positions] = np.linalg.norm(offsets, axis=1)
             return pa.array(distances)
 
+        vector = (stored_buckets(VECTOR), stored_weights(VECTOR))
         described = assigned.select(
             *_IDENTITY,
             "cluster_id",
             F.get(F.lit(sizes), "cluster_id").alias("cluster_size"),
-            distance("cluster_id", stored_buckets(VECTOR), stored_weights(VECTOR)).alias("distance"),
+            distance("cluster_id", *vector).alias("distance"),
         )
         return cls(centres, described)
 

@@ -1,7 +1,7 @@
 """Applying weekly exports: which update wins, what it replaces and what that changes.
 
-An update is a whole record with an ``exported_on`` date and a ``record_no``. The latest export wins,
-then the highest number, so the outcome does not depend on the order in which updates arrive.
+An update is a whole record with an ``exported_on`` date and a ``record_no``. The latest export
+wins, then the highest number, so the outcome does not depend on the order in which updates arrive.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,15 @@ from shelfloom.functions import measures
 from shelfloom.operators.ranking import first_per_group
 from shelfloom.operators.review_stats import with_rating_totals
 from shelfloom.settings import POPULARITY_SCALE
+from shelfloom.sources.scratch import materialize_with
 
 PRODUCT_KEY = ("parent_asin",)
 REVIEW_KEY = ("user_id", "parent_asin", "timestamp")
 EXPORT_POSITION = ("exported_on", "record_no")
 
+# Keys are broadcast as 8-byte hashes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _TRACKED_ATTRIBUTES = ("title", "main_category", "store", "price_clean")
 
 
@@ -26,6 +30,19 @@ def latest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_group(updates, keys, [F.desc(name) for name in EXPORT_POSITION])
 
 
+def narrow_to(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, ...]:
+    """``changes``, materialized, and ``stored`` without most of the rows of untouched keys.
+
+    Few changes, as in a micro-batch, filter the stored table where it is read, which spares it the
+    shuffle of the join that follows. With too many to broadcast, it is left whole.
+    """
+    changes, n_changes = materialize_with(changes, F.count("*"))
+    if n_changes > MAX_BROADCAST_KEYS:
+        return changes, stored
+    touched = F.broadcast(changes.select(F.xxhash64(*keys).alias("_touched")))
+    return changes, stored.join(touched, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
+
+
 def newer_than(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``winners`` for whose key no equal or later update is stored.
 
@@ -33,17 +50,12 @@ def newer_than(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     their files.
     """
     position = F.struct(*EXPORT_POSITION)
-    applied = stored.where(F.col("exported_on").isNotNull()).select(*keys, position.alias("applied"))
+    updated = stored.where(F.col("exported_on").isNotNull())
+    applied = updated.select(*keys, position.alias("applied"))
     is_newer = F.col("applied").isNull() | (position > F.col("applied"))
     return winners.join(applied, list(keys), "left").where(is_newer).select(*winners.columns)
 
 
-def signed_changes(stored: DataFrame, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``new_rows`` with ``sign`` 1, and the stored rows of the ``touched`` keys with ``sign`` -1."""
-    replaced = stored.join(touched, touched.columns, "left_semi")
-    return new_rows.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-
-
 def _plus(new: Column, old: Column) -> Column:
     return F.coalesce(new + old, new, old)
 
@@ -61,6 +73,7 @@ def add_totals(
     """
     if stored is None:
         return deltas
+    deltas, stored = narrow_to(deltas, stored, keys)
     names = [name for name in deltas.columns if name not in keys]
     previous = stored.select(*keys, F.struct(*names).alias("stored"))
     totals = [
@@ -77,11 +90,10 @@ def feature_changes(
 
     Work starts from the touched products, and a review that is merely sent again cancels out.
     """
-    rated = [*REVIEW_KEY, "rating"]
-    signed = signed_changes(
-        reviews.select(*rated),
-        review_updates.select(*REVIEW_KEY),
-        latest_updates(review_updates, REVIEW_KEY).select(*rated),
+    added = latest_updates(review_updates, REVIEW_KEY)
+    replaced = reviews.join(review_updates, list(REVIEW_KEY), "left_semi")
+    signed = added.select("parent_asin", "rating", F.lit(1).alias("sign")).union(
+        replaced.select("parent_asin", "rating", F.lit(-1))
     )
     deltas = signed.groupBy("parent_asin").agg(*measures.rating_totals(F.col("sign")))
     attributes = F.struct(*_TRACKED_ATTRIBUTES)

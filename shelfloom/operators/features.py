@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfloom.functions.measures import PRODUCT_STATISTICS, popularity
 from shelfloom.operators.review_stats import product_review_stats
 from shelfloom.operators.skew import HotKeys
-from shelfloom.operators.tfidf import VECTOR, with_vectors
+from shelfloom.operators.tfidf import VECTOR, CatalogVectors
 from shelfloom.settings import DEFAULTS, Settings
 
 ATTRIBUTES = (
@@ -48,7 +48,7 @@ def product_features(
     no text is shuffled. ``record_no`` is passed on if the catalog has it.
     """
     identity = [name for name in catalog.columns if name == "record_no"]
-    records = with_vectors(catalog, settings.num_buckets).select(*identity, *ATTRIBUTES, VECTOR)
+    records = CatalogVectors.fit(catalog, settings.num_buckets, [*identity, *ATTRIBUTES]).records
     return with_review_features(records, reviews, settings).select(
         *identity, *ATTRIBUTES, *PRODUCT_STATISTICS, VECTOR, "popularity_score"
     )
@@ -61,4 +61,4 @@ def attach_vectors(records: DataFrame, vectors: DataFrame) -> DataFrame:
     definition; it is spread over many tasks. Prefer ``product_features`` when the text is at hand.
     """
     repeated = HotKeys.of(records, "parent_asin", rows_per_salt=_RECORDS_PER_SALT)
-    return repeated.join(records, vectors, ["record_no"], "left")
+    return repeated.multiplying_join(records, vectors, ["record_no"], "left")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs
 from shelfloom.operators.skew import HotKeys
-from shelfloom.session import shuffle_partitions
+from shelfloom.session import partitions_for
 from shelfloom.sources.scratch import cached, materialize, materialize_with
 
 USER, PRODUCT = PAIR
 _OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
+_MIN_PARTITION_EDGES = 15_000
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,10 @@ class ReviewGraph:
     @classmethod
     @contextmanager
     def open(cls, edges: DataFrame) -> Iterator["ReviewGraph"]:
-        """Lay out materialized ``edges``. Materialize results before the block ends."""
-        hot = dict(zip(PAIR, HotKeys.of_each(edges, *PAIR)))
-        n_partitions = shuffle_partitions(edges.sparkSession)
+        """Lay out ``edges``, one per pair. Materialize results before the block ends."""
+        edges, n_edges = materialize_with(edges, F.count("*"))
+        hot = dict(zip(PAIR, HotKeys.of_each(edges, *PAIR, n_rows=n_edges)))
+        n_partitions = partitions_for(edges.sparkSession, n_edges, _MIN_PARTITION_EDGES)
 
         def laid_out(side: str) -> DataFrame:
             salted, keys = hot[side].scatter(edges, _OTHER_SIDE[side]), hot[side].salted_keys
@@ -71,7 +73,7 @@ def core(reviews: DataFrame, min_degree: int = 5) -> DataFrame:
 
     Users and products that fall short are peeled off in turns until nothing changes.
     """
-    with ReviewGraph.open(materialize(reviewed_pairs(reviews))) as graph:
+    with ReviewGraph.open(reviewed_pairs(reviews)) as graph:
 
         def survivors(side: str, opposite: DataFrame | None) -> DataFrame:
             degree = "user_degree" if side == USER else "product_degree"
@@ -98,7 +100,7 @@ def walk_rank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -
     if iterations < 2 or iterations % 2:
         raise ValueError("iterations must be even and positive")
     score, degree = (1 - damping) + damping * F.sum("share"), F.count("*")
-    with ReviewGraph.open(materialize(reviewed_pairs(reviews))) as graph:
+    with ReviewGraph.open(reviewed_pairs(reviews)) as graph:
 
         def there_and_back(products: DataFrame) -> DataFrame:
             shares = products.select(PRODUCT, (F.col("score") / F.col("n_users")).alias("share"))
@@ -111,7 +113,7 @@ def walk_rank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
 @dataclass(frozen=True)
 class RatingBiases:
-    """A rating as ``mean`` plus a user's and a product's ``bias``; nodes also have ``n_reviews``."""
+    """A rating as ``mean`` plus a user's and a product's ``bias``; both have ``n_reviews``."""
 
     mean: float | None
     users: DataFrame
@@ -123,10 +125,8 @@ class RatingBiases:
         if iterations < 1:
             raise ValueError("iterations must be positive")
         count, rating_sum = F.col("review_count"), F.col("rating_sum")
-        edges, mean = materialize_with(
-            rating_totals(reviews, *PAIR), F.try_divide(F.sum(rating_sum), F.sum(count))
-        )
-        with ReviewGraph.open(edges) as graph:
+        (mean,) = reviews.agg(F.avg("rating")).first()
+        with ReviewGraph.open(rating_totals(reviews, *PAIR)) as graph:
 
             def refit(side: str, opposite: DataFrame | None) -> DataFrame:
                 expected = F.lit(mean or 0.0) + (0 if opposite is None else F.col("bias"))

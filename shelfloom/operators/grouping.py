@@ -1,7 +1,5 @@
 """Groups of products that hang together through their users: components and communities."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,37 +56,38 @@ def _roots(links: DataFrame) -> DataFrame:
     of their nodes, so the number of passes grows with the logarithm of the longest path.
     """
     moves = []
-    links = materialize_as_table(links)
-    for seed in count():
-        hot = HotKeys.of(links, "node")
-
-        def look_up(rows: DataFrame, table: DataFrame, hot: HotKeys = hot) -> DataFrame:
-            return hot.join(rows, table, ["other"])
-
-        def standing(node: str, seed: int = seed) -> Column:
-            luck = F.xxhash64(node, F.lit(seed)).alias("luck")
-            return F.struct(F.count("*").alias("degree"), luck, F.col(node).alias("id"))
-
-        standings = links.groupBy("node").agg(standing("node").alias("standing"))
-        best = F.greatest(F.max("standing"), standing("other"))
-        move = look_up(links, standings).groupBy("other").agg(best["id"]).toDF("node", "root")
-        move = materialize_as_table(move)
-        moves.append(move)
-
-        half_moved = look_up(links, move).select("other", "root").toDF("node", "other").distinct()
-        remaining = RowCounter()
-        moved = _links(look_up(half_moved, move), "root", "other")
-        links = materialize_as_table(remaining.watch(moved))
-        if not remaining.n_rows:
-            break
-
-    roots = moves.pop()
-    for move in reversed(moves):
-        followed = salted_join(move, roots.toDF("root", "final"), ["root"], ["node"], "left")
+    links, n_links = _stored_and_counted(links)
+    while n_links or not moves:
+        hot = HotKeys.of(links, "node", n_rows=n_links)
+        move, n_nodes = _stored_and_counted(_best_neighbours(links, hot, seed=len(moves)))
+        moves.append((move, n_nodes))
+        half_moved = hot.join(links, move, ["other"]).select("other", "root").distinct()
+        moved = hot.join(half_moved.toDF("node", "other"), move, ["other"])
+        links, n_links = _stored_and_counted(_links(moved, "root", "other"))
+
+    roots, _ = moves.pop()
+    for move, n_nodes in reversed(moves):
+        hot = HotKeys.of(move, "root", n_rows=n_nodes)
+        followed = hot.join(move, roots.toDF("root", "final"), ["node"], "left")
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
     return roots
 
 
+def _best_neighbours(links: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    def standing(node: str) -> Column:
+        luck = F.xxhash64(node, F.lit(seed)).alias("luck")
+        return F.struct(F.count("*").alias("degree"), luck, F.col(node).alias("id"))
+
+    standings = links.groupBy("node").agg(standing("node").alias("standing"))
+    best = F.greatest(F.max("standing"), standing("other"))["id"]
+    return hot.join(links, standings, ["other"]).groupBy("other").agg(best).toDF("node", "root")
+
+
+def _stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    counter = RowCounter()
+    return materialize_as_table(counter.watch(rows)), counter.n_rows
+
+
 def communities(reviews: DataFrame, neighbours: DataFrame, iterations: int = 10) -> DataFrame:
     """Label propagation over the products that list each other in ``neighbours``.
 

@@ -241,23 +241,25 @@ def _tiles(
     """Group queries and items so that each query meets each item of its shards exactly once."""
     n_partitions = shuffle_partitions(members.sparkSession)
     block_queries = np.clip(readers.sum() / n_partitions, MIN_BLOCK_QUERIES, MAX_BLOCK_QUERIES)
-    is_query = F.col("wanted").isNotNull()
-
-    def blocks(per_shard: np.ndarray, own_side: Column) -> Column:
-        counts = np.maximum(per_shard.round(), 1).astype(int)
-        n_blocks = F.get(array_literal(counts.tolist(), "int"), "shard")
-        own, every = F.pmod(F.hash("id"), n_blocks), F.sequence(F.lit(0), n_blocks - 1)
-        return F.explode(F.when(own_side, F.array(own)).otherwise(every))
-
-    shard_numbers = array_literal(shard_of_cell.tolist(), "int")
-    shards = F.array_distinct(F.transform("cells", lambda cell: F.get(shard_numbers, cell)))
-    tile = ("shard", "query_block", "item_block")
+    query_blocks = np.maximum(np.rint(readers / block_queries), 1)
+    item_blocks = np.maximum(np.rint(shard_sizes / SHARD_ITEMS), 1)
+    n_tiles = query_blocks * item_blocks
+
+    def look_up(values: np.ndarray, position: Column | str = "shard") -> Column:
+        return F.get(array_literal(values.astype(int).tolist(), "int"), position)
+
+    # The tiles of a shard form a grid, in which a query fills one row and an item one column.
+    first, n_rows, n_columns = map(look_up, (n_tiles.cumsum() - n_tiles, query_blocks, item_blocks))
+    row_start = first + F.pmod(F.hash("id"), n_rows) * n_columns
+    column_start = first + F.pmod(F.hash("id"), n_columns)
+    row = F.sequence(row_start, row_start + n_columns - 1)
+    column = F.sequence(column_start, first + n_rows * n_columns - 1, n_columns)
+    shards = F.array_distinct(F.transform("cells", lambda cell: look_up(shard_of_cell, cell)))
     return (
         members.withColumn("shard", F.explode(shards))
-        .withColumn("query_block", blocks(readers / block_queries, is_query))
-        .withColumn("item_block", blocks(shard_sizes / SHARD_ITEMS, ~is_query))
-        .repartition(n_partitions, *tile)
-        .groupBy(*tile)
+        .withColumn("tile", F.explode(F.when(F.col("wanted").isNull(), column).otherwise(row)))
+        .repartitionById(min(n_partitions, int(n_tiles.sum())), "tile")
+        .groupBy("tile")
     )
 
 

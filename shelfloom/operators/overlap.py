@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfloom.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
 from shelfloom.operators.skew import HotKeys
-from shelfloom.session import shuffle_partitions
+from shelfloom.session import partitions_for
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # Above this size a basket makes its user heavy or, once the bits are used up, is split over tasks.
@@ -31,6 +31,7 @@ MAX_HEAVY_USERS = 63
 
 # No product has more users than this; it bounds how small a difference in similarity can be.
 _MAX_AUDIENCE = 10**12
+_MIN_PARTITION_PAIRS = 2000
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class _Baskets:
 
     pairs: DataFrame
     min_users: int
+    n_pairs: int
     n_baskets: int
     n_heavy: int
     large: HotKeys
@@ -46,13 +48,13 @@ class _Baskets:
     @classmethod
     def of(cls, reviews: DataFrame, min_users: int) -> "_Baskets":
         """``pairs`` gets ``user_bit``: 0 for ordinary users, and lower for heavier ones."""
-        pairs = materialize(reviewed_pairs(reviews))
+        pairs, n_pairs = materialize_with(reviewed_pairs(reviews), F.count("*"))
         sizes, (n_baskets, largest) = materialize_with(
             pairs.groupBy("user_id").count(), F.struct(F.count("*"), F.max("count"))
         )
         if not n_baskets or largest <= LARGE_BASKET:
             ordinary = pairs.withColumn("user_bit", F.lit(0).cast("bigint"))
-            return cls(ordinary, min_users, n_baskets, 0, HotKeys(("user_id",)))
+            return cls(ordinary, min_users, n_pairs, n_baskets, 0, HotKeys(("user_id",)))
 
         large = sizes.where(F.col("count") > LARGE_BASKET)
         heavy = large.orderBy(F.desc("count"), "user_id").limit(MAX_HEAVY_USERS).toArrow()
@@ -62,6 +64,7 @@ class _Baskets:
         return cls(
             pairs.join(user_bits, "user_id", "left").fillna(0, "user_bit"),
             min_users,
+            n_pairs,
             n_baskets,
             len(heavy),
             HotKeys.of_sizes(large, "count", "user_id", rows_per_salt=LARGE_BASKET),
@@ -76,8 +79,8 @@ class _Baskets:
 
     def holdings(self, products: DataFrame) -> DataFrame:
         """One row per user and product that takes part; ``item_1`` orders products by rarity."""
-        joined = HotKeys.of(self.pairs, "parent_asin").join(self.pairs, products, ["user_id"])
-        taking_part = joined.where(self._takes_part())
+        best_sellers = HotKeys.of(self.pairs, "parent_asin", n_rows=self.n_pairs)
+        taking_part = best_sellers.join(self.pairs, products, ["user_id"]).where(self._takes_part())
         items = taking_part.withColumn("item_1", F.struct("audience", "parent_asin"))
         return materialize(items.drop("audience", "parent_asin"))
 
@@ -89,9 +92,8 @@ class _Baskets:
         )
         on = [*self.large.salted_keys, *shared]
         # The join multiplies its rows, so its parallelism must not follow the size of its input.
-        spread = self.large.scatter(holdings, last).repartition(
-            shuffle_partitions(holdings.sparkSession), *on
-        )
+        n_partitions = partitions_for(holdings.sparkSession, self.n_pairs, _MIN_PARTITION_PAIRS)
+        spread = self.large.scatter(holdings, last).repartition(n_partitions, *on)
         return (
             spread.join(self.large.replicate(additions), on)
             .withColumn("mask", F.col("mask").bitwiseAND(F.col("added")))

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from shelfloom.functions import json_values as json
 from shelfloom.functions.catalog import list_text
-from shelfloom.functions.numbers import to_float, to_integer
+from shelfloom.functions.numbers import to_finite_float, to_float, to_integer
 from shelfloom.schemas import PRODUCTS, REVIEW_JSON, REVIEWS
 from shelfloom.settings import UNKNOWN_CATEGORY, UNKNOWN_STORE, UNKNOWN_TITLE
 
@@ -51,7 +51,7 @@ def _syntax_fault() -> Column:
 
 
 def parse_review_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line: the ``keep`` columns, ``fault``, ``has_rating`` and the review's fields.
+    """One row per line: the ``keep`` columns, ``fault``, ``raw_rating`` and the review's fields.
 
     ``fault`` is 'blank', 'malformed' or null. Absent and null fields get their defaults before
     conversion, so a value that cannot be converted ends as null and not as the default.
@@ -63,8 +63,8 @@ def parse_review_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _with_object(lines, F.col("value"), REVIEW_JSON).select(
         *keep,
         _syntax_fault().alias("fault"),
-        F.col("object.rating").isNotNull().alias("has_rating"),
-        to_float(field("rating", "0")).alias("rating"),
+        F.col("object.rating").alias("raw_rating"),
+        to_finite_float(field("rating", "0")).alias("rating"),
         field("title", "").alias("title"),
         field("text", "").alias("text"),
         "object.asin",
@@ -94,8 +94,7 @@ def parse_catalog_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     explicit null stays null.
     """
     names = [name for name in PRODUCTS.names if name != "record_no"]
-    members = F.struct(*[json.member(F.col("object"), name).alias(name) for name in names])
-    raw = F.col("raw")
+    raw = {name: F.col("raw")[position] for position, name in enumerate(names)}
 
     def name_or(field: str, stand_in: str) -> Column:
         return F.when(raw[field].isNull(), stand_in).otherwise(json.as_text(raw[field]))
@@ -106,29 +105,29 @@ def parse_catalog_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     rating_number = F.when(
         json.is_string(raw["rating_number"]), digits("rating_number").try_cast("int")
     ).otherwise(to_integer(digits("rating_number"), "int"))
-
-    records = (
+    numbers = {
+        "average_rating": to_float(digits("average_rating")),
+        "rating_number": rating_number,
+        "price": to_float(digits("price")),
+    }
+    converted = F.struct(*[number.alias(name) for name, number in numbers.items()])
+    number_faults = [F.when(F.col("numbers")[name].isNull(), f"bad_{name}") for name in numbers]
+    return (
         with_marked_object(lines)
-        .withColumn("raw", _evaluated_once(members))
+        .withColumn("raw", _evaluated_once(json.last_values(F.col("object"), names)))
+        .withColumn("numbers", _evaluated_once(converted))
         .select(
             *keep,
             name_or("main_category", UNKNOWN_CATEGORY).alias("main_category"),
             name_or("title", UNKNOWN_TITLE).alias("title"),
-            to_float(digits("average_rating")).alias("average_rating"),
-            rating_number.alias("rating_number"),
-            to_float(digits("price")).alias("price"),
+            "numbers.*",
             name_or("store", UNKNOWN_STORE).alias("store"),
             json.as_text(raw["parent_asin"]).alias("parent_asin"),
             list_text(json.as_list(raw["features"])).alias("features_text"),
             list_text(json.as_list(raw["description"])).alias("description_text"),
-            _syntax_fault().alias("fault"),
+            F.coalesce(_syntax_fault(), *number_faults).alias("fault"),
         )
     )
-    number_faults = [
-        F.when(F.col(field).isNull(), f"bad_{field}")
-        for field in ("average_rating", "rating_number", "price")
-    ]
-    return records.withColumn("fault", F.coalesce("fault", *number_faults))
 
 
 def load_catalog(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Popularity as a recommender."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,8 @@ def popular_unseen(products: DataFrame, reviews: DataFrame, k: int = 10) -> Data
         F.desc("rating_sum"), "parent_asin"
     )
     leaders = ranking.limit(HEAD_SIZE).toArrow()
-    places = pa.array(np.arange(len(leaders), dtype=np.int32))
-    head = F.broadcast(products.sparkSession.createDataFrame(leaders.append_column("place", places)))
+    leaders = leaders.append_column("place", pa.array(range(len(leaders)), pa.int32()))
+    head = F.broadcast(products.sparkSession.createDataFrame(leaders))
 
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))
     users = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions import json_values as json
 from shelfloom.functions import measures
 from shelfloom.functions.catalog import category_name
+from shelfloom.functions.numbers import to_float
 from shelfloom.operators import parsing
 from shelfloom.operators.cleaning import is_valid_review
 from shelfloom.operators.review_stats import PAIR
@@ -28,8 +29,8 @@ def review_rejects(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     invalid = (
         F.when(F.col("user_id").isNull(), "missing_user")
         .when(F.col("parent_asin").isNull(), "missing_product")
-        .when(~F.col("has_rating"), "missing_rating")
-        .when(F.col("rating").isNull(), "bad_rating")
+        .when(F.col("raw_rating").isNull(), "missing_rating")
+        .when(to_float(F.col("raw_rating")).isNull(), "bad_rating")
         .when(~is_valid_review(settings), "rating_out_of_range")
     )
     return _rejected(parsing.parse_review_lines(lines, lines.columns), lines.columns, invalid)
@@ -71,23 +72,29 @@ def _audit(parsed: DataFrame, is_loaded: Column, is_valid: Column) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """For every top-level key, how many JSON objects lack it or give it a value of each type."""
-    members = F.col("object")
+    members, position, key = F.col("object"), F.col("position"), F.col("key")
+    keys = F.map_keys(members)
+    repeats_keys = F.size(F.array_distinct(keys)) < F.size(keys)
     # An object without keys keeps one row, so that it counts towards the total.
-    keys = F.posexplode_outer(json.member_names(members)).alias("position", "key")
-    typed = (
+    each_member = F.posexplode_outer(members).alias("position", "key", "value")
+    listed = (
         parsing.with_marked_object(lines)
         .where(members.isNotNull())
-        .select(members, keys)
-        .withColumn("type", json.json_type(json.member(members, F.col("key"))))
+        .withColumn("keys_from_end", F.when(repeats_keys, F.reverse(keys)))
+        .withColumn("n_keys", F.size(members))
+        .select("keys_from_end", "n_keys", each_member)
+        .withColumn("type", json.json_type(json.present(F.col("value"))))
     )
+    from_end = F.coalesce(F.col("n_keys") - position, F.lit(1))
+    is_last_of_key = F.coalesce(F.array_position("keys_from_end", key) == from_end, F.lit(True))
     per_type = [F.count_if(F.col("type") == name).alias(f"n_{name}") for name in json.JSON_TYPES]
-    opens_object = F.coalesce("position", F.lit(0)) == 0
-    counts = typed.groupBy("key").agg(
-        F.count("*").alias("n_present"), F.count_if(opens_object).alias("n_opened"), *per_type
+    by_key = listed.where(is_last_of_key).groupBy("key")
+    counts = by_key.agg(
+        F.count("*").alias("n_present"), F.count_if(from_end == 1).alias("n_closed"), *per_type
     )
-    counts, n_objects = materialize_with(counts, F.sum("n_opened"))
-    return counts.where(F.col("key").isNotNull()).select(
-        json.as_text(F.col("key")).alias("field"),
+    counts, n_objects = materialize_with(counts, F.sum("n_closed"))
+    return counts.where(key.isNotNull()).select(
+        json.as_text(key).alias("field"),
         ((n_objects or 0) - F.col("n_present")).alias("n_absent"),
         *[f"n_{name}" for name in json.JSON_TYPES],
     )

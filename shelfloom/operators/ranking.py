@@ -15,7 +15,7 @@ SCORE_DECIMALS = 9
 
 def by_score(score: str) -> Column:
     """Descending order in which floating-point noise does not break ties."""
-    return F.round(score, SCORE_DECIMALS).desc()
+    return F.floor(F.col(score) * 10**SCORE_DECIMALS + 0.5).desc()
 
 
 def top_per_group(

@@ -34,23 +34,20 @@ def category_store_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
         store_name().alias("store"),
         F.nullif("price_clean", F.lit(0.0)).alias("price"),
     )
-    rated = with_rating_totals(listed, reviews)
-    figures = [
-        F.count("*").alias("n_products"),
+    # Spark gives no grand total for no rows, so one blank row, which counts as nothing, goes along.
+    blank = products.sparkSession.range(1, numPartitions=1).drop("id")
+    rated = with_rating_totals(listed, reviews).unionByName(blank, allowMissingColumns=True)
+    level = F.when(F.grouping("store") == 0, "store").when(F.grouping("category") == 0, "category")
+    groups = rated.rollup("category", "store").agg(
+        level.otherwise("all").alias("level"),
+        F.count("parent_asin").alias("n_products"),
         F.count_if(F.col("review_count") == 0).alias("n_unreviewed"),
         F.coalesce(F.sum("review_count"), F.lit(0)).alias("review_count"),
         F.try_divide(F.sum("rating_sum"), F.sum("review_count")).alias("avg_user_rating"),
         F.avg("price").alias("avg_price"),
-    ]
-    # A rollup of no rows has no grand total, so an empty catalog's is added separately.
-    empty_total = rated.limit(0).agg(*figures).where(~products.exists())
-    groups = rated.rollup("category", "store").agg(*figures).unionByName(empty_total, True)
-    level = (
-        F.when(F.col("category").isNull(), "all")
-        .when(F.col("store").isNull(), "category")
-        .otherwise("store")
     )
-    return groups.select(level.alias("level"), "*")
+    filled = groups.where((F.col("n_products") > 0) | (F.col("level") == "all"))
+    return filled.select("level", *groups.drop("level").columns)
 
 
 def monthly_history(reviews: DataFrame) -> DataFrame:
@@ -98,8 +95,8 @@ def audience_reach(products: DataFrame, reviews: DataFrame, precision: int = 14)
         F.count("*").alias("review_count"),
         F.hll_sketch_agg(F.xxhash64("user_id"), precision).alias("users"),
     )
-    groups = {"store": store_name(), "category": category_name(), "all": F.lit("all")}
-    levels = F.create_map(*[part for level, name in groups.items() for part in (F.lit(level), name)])
+    names = F.array(store_name(), category_name(), F.lit("all"))
+    levels = F.map_from_arrays(F.lit(["store", "category", "all"]), names)
     return (
         sketches.join(products, "parent_asin")
         .select(F.explode(levels).alias("level", "name"), "review_count", "users")

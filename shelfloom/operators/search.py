@@ -2,32 +2,32 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import entries
+from shelfloom.operators.cleaning import current_products
 from shelfloom.operators.ranking import by_score, top_per_group
-from shelfloom.operators.tfidf import VECTOR, TextWeights, product_vectors, tokenize, unit_vectors
+from shelfloom.operators.tfidf import VECTOR, CatalogVectors, hash_words, tokenize, unit_vectors
 
 # The phrases are sent to every task. For a whole table of queries use ``nearest.VectorIndex``.
 MAX_PHRASE_CHARACTERS = 100_000
 
 
-def search_products(
-    catalog: DataFrame, weights: TextWeights, phrases: Sequence[str], k: int = 20
-) -> DataFrame:
+def search_products(catalog: CatalogVectors, phrases: Sequence[str], k: int = 20) -> DataFrame:
     """For each phrase, the ``k`` products with the highest positive cosine as ``score``."""
     if sum(map(len, phrases)) > MAX_PHRASE_CHARACTERS:
         raise ValueError(f"the phrases may have at most {MAX_PHRASE_CHARACTERS} characters in all")
-    distinct = F.lit(sorted(set(phrases))).cast("array<string>")
-    asked = catalog.sparkSession.range(1, numPartitions=1).select(F.explode(distinct).alias("phrase"))
+    distinct = pa.table({"phrase": pa.array(phrases, pa.string()).unique()})
+    words = tokenize(catalog.records.sparkSession.createDataFrame(distinct), "phrase")
     phrase_entries = (
-        unit_vectors(weights.weigh(tokenize(asked, "phrase")))
+        unit_vectors(catalog.weights.weigh(hash_words(words, catalog.weights.num_buckets)))
         .select("phrase", entries(VECTOR))
         .withColumnRenamed("weight", "phrase_weight")
     )
     scores = (
-        unit_vectors(product_vectors(catalog, weights))
+        unit_vectors(current_products(catalog.records))
         .select("parent_asin", entries(VECTOR))
         .join(F.broadcast(phrase_entries), "bucket")
         .groupBy("parent_asin", "phrase")

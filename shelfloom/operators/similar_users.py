@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
 from shelfloom.operators.skew import HotKeys
-from shelfloom.sources.scratch import materialize
+from shelfloom.sources.scratch import materialize_with
 
 # Users who share a leading product all meet, so such a product is hot early.
 USERS_PER_SALT = 1000
@@ -21,8 +21,8 @@ def similar_users(reviews: DataFrame, threshold: float = 0.5, min_products: int
     """All pairs of users with ``min_products`` or more whose ``jaccard`` reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    pairs = materialize(reviewed_pairs(reviews))
-    hot_users, hot_products = HotKeys.of_each(pairs, *PAIR)
+    pairs, n_pairs = materialize_with(reviewed_pairs(reviews), F.count("*"))
+    hot_users, hot_products = HotKeys.of_each(pairs, *PAIR, n_rows=n_pairs)
     members = _ordered_members(pairs, hot_users, hot_products, min_products)
     candidates = _candidates(members, threshold, min_products)
 
@@ -78,12 +78,13 @@ def _candidates(members: DataFrame, threshold: float, min_products: int) -> Data
 
     size, left, other = F.col("size"), F.col("left"), F.col("other")
     smallest_partner = F.greatest(size * threshold, F.lit(min_products))
-    fronts = materialize(members.where(left >= overlap_needed(size + smallest_partner)))
+    fronts = members.where(left >= overlap_needed(size + smallest_partner))
+    fronts, n_rows = materialize_with(fronts, F.count("*"))
     as_smaller = fronts.where(left >= overlap_needed(size * 2))
     as_larger = fronts.select(
         "parent_asin", F.struct("user_id", "size", "signature", "left").alias("other")
     )
-    crowded = HotKeys.of(fronts, "parent_asin", rows_per_salt=USERS_PER_SALT)
+    crowded = HotKeys.of(fronts, "parent_asin", rows_per_salt=USERS_PER_SALT, n_rows=n_rows)
 
     total_size = size + other["size"]
     needed = overlap_needed(total_size)
@@ -93,8 +94,8 @@ def _candidates(members: DataFrame, threshold: float, min_products: int) -> Data
         for word in range(_SIGNATURE_WORDS)
     ]
     return (
-        crowded.join(as_smaller, as_larger, ["user_id"])
-        .where((size < other["size"]) | (size == other["size"]) & (F.col("user_id") < other.user_id))
+        crowded.multiplying_join(as_smaller, as_larger, ["user_id"])
+        .where(F.struct(size, "user_id") < F.struct("other.size", "other.user_id"))
         .where(F.least(left, other.left) >= needed)
         .where(F.greatest(*flipped) <= total_size - needed * 2)
         .select("user_id", other.user_id.alias("other"), total_size.alias("total_size"))

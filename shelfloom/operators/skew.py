@@ -6,12 +6,13 @@ the hot keys themselves. Salts are hashes of the row, so a retried task repeats
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.functions.vectors import array_literal
 from shelfloom.session import shuffle_partitions
 
 # A key is hot once it has more rows than one salt should hold.
@@ -25,24 +26,32 @@ _MAX_SALTS_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join key, and over how many salts to spread each.
+    """The most frequent values of a join key: each one's hash, and its number of salts.
 
-    The list only steers where rows are processed: joins give the same result with any list.
+    They only steer where rows are processed, so a poor estimate never changes a join's result.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    n_salts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> "HotKeys":
-        """Estimate from a sample of ``rows`` which combinations of ``keys`` are hot."""
-        return cls._sampled(rows, [keys], rows_per_salt or ROWS_PER_SALT)[0]
+    def of(
+        cls,
+        rows: DataFrame,
+        *keys: str,
+        rows_per_salt: int | None = None,
+        n_rows: int | None = None,
+    ) -> "HotKeys":
+        """Estimate from a sample of ``rows`` which combinations of ``keys`` are hot.
+
+        Give ``n_rows`` if it is known: a table too small to hold a hot key is then not read.
+        """
+        return cls._sampled(rows, [keys], rows_per_salt or ROWS_PER_SALT, n_rows)[0]
 
     @classmethod
-    def of_each(cls, rows: DataFrame, *keys: str) -> list["HotKeys"]:
-        """Estimate the hot values of several separate key columns from one sample."""
-        return cls._sampled(rows, [(key,) for key in keys], ROWS_PER_SALT)
+    def of_each(cls, rows: DataFrame, *keys: str, n_rows: int | None = None) -> list["HotKeys"]:
+        """Like ``of``, for several separate key columns from one sample."""
+        return cls._sampled(rows, [(key,) for key in keys], ROWS_PER_SALT, n_rows)
 
     @classmethod
     def of_sizes(
@@ -50,13 +59,18 @@ class HotKeys:
     ) -> "HotKeys":
         """Pick the hot keys from a table that already has one row and one ``size`` per key."""
         load = F.col(size) / (rows_per_salt or ROWS_PER_SALT)
-        loads = groups.select(F.lit(0), F.xxhash64(*keys), load)
-        return cls._heaviest(loads, [keys])[0]
+        return cls._heaviest(groups.select(F.lit(0), F.xxhash64(*keys), load), [keys])[0]
 
     @classmethod
     def _sampled(
-        cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], rows_per_salt: int
+        cls,
+        rows: DataFrame,
+        key_sets: Sequence[tuple[str, ...]],
+        rows_per_salt: int,
+        n_rows: int | None,
     ) -> list["HotKeys"]:
+        if n_rows is not None and n_rows <= rows_per_salt:
+            return [cls(keys) for keys in key_sets]
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
         sample = rows.sample(fraction, seed=0).select(hashes)
@@ -67,17 +81,14 @@ class HotKeys:
     def _heaviest(cls, loads: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> list["HotKeys"]:
         """From rows of key set number, key hash and the number of salts that the key would fill."""
         overloaded = loads.toDF("key_set", "hash", "load").where(F.col("load") > 1)
-        heaviest = overloaded.orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
         useful = _MAX_SALTS_PER_PARTITION * shuffle_partitions(loads.sparkSession)
-        found = []
-        for number, keys in enumerate(key_sets):
-            hot = {row.hash: row.load for row in heaviest if row.key_set == number}
-            n_salts = min(math.ceil(max(hot.values(), default=1)), useful)
-            found.append(cls(keys, tuple(hot), n_salts))
-        return found
+        salts = [{} for _ in key_sets]
+        for key_set, key_hash, load in overloaded.orderBy(F.desc("load")).take(_MAX_HOT_KEYS):
+            salts[key_set][key_hash] = min(math.ceil(load), useful)
+        return list(map(cls, key_sets, salts))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -86,14 +97,11 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
+        return F.xxhash64(*self.keys).isin(list(self.salts))
 
     def salt(self, *spread_by: str) -> Column:
         """0 for an ordinary key; for a hot key, a salt chosen by the ``spread_by`` columns."""
-        if not self:
-            return F.lit(0)
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(self.n_salts)).cast("int")
-        return F.when(self.is_hot(), salt).otherwise(0)
+        return F.pmod(F.xxhash64(*spread_by), self._n_salts()).cast("int") if self else F.lit(0)
 
     def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """Give each row one ``_salt``."""
@@ -103,23 +111,37 @@ class HotKeys:
         """Repeat the rows of hot keys once for every ``_salt``."""
         if not self:
             return table
-        last = F.when(self.is_hot(), self.n_salts - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_salts() - 1)))
 
     def join(
-        self,
-        rows: DataFrame,
-        table: DataFrame,
-        spread_by: Sequence[str],
-        how: str = "inner",
-        also_on: Sequence[str] = (),
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner, left, semi or anti join of ``rows`` with ``table`` on the keys and ``also_on``.
+        """``rows.join(table, keys, how)``, for inner, left, semi and anti joins.
 
         The ``spread_by`` columns must vary within a hot key, so aggregate copies of a row first.
         """
-        on = [*self.salted_keys, *also_on]
-        return self.scatter(rows, *spread_by).join(self.replicate(table), on, how).drop("_salt")
+        scattered = self.scatter(rows, *spread_by)
+        return scattered.join(self.replicate(table), self.salted_keys, how).drop("_salt")
+
+    def multiplying_join(
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """``join`` for keys that are hot on both sides.
+
+        Spark sizes tasks by their input, which says little about such a join's output, so the
+        salts are spread over a fixed number of tasks.
+        """
+        scattered = self.scatter(rows, *spread_by)
+        if self:
+            n_partitions = shuffle_partitions(rows.sparkSession)
+            scattered = scattered.repartition(n_partitions, *self.salted_keys)
+        return scattered.join(self.replicate(table), self.salted_keys, how).drop("_salt")
+
+    def _n_salts(self) -> Column:
+        hashes = array_literal(list(self.salts), "bigint")
+        place = F.array_position(hashes, F.xxhash64(*self.keys)).cast("int")
+        counts = array_literal(list(self.salts.values()), "int")
+        return F.when(self.is_hot(), F.get(counts, place - 1)).otherwise(1)
 
 
 def salted_join(

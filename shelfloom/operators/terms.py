@@ -1,15 +1,15 @@
 """Readable views of the catalog's vocabulary and of what hashing does to it."""
 
 from pyspark.ml.feature import RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import stored_buckets
 from shelfloom.operators.ranking import by_score, top_per_group
 from shelfloom.operators.skew import HotKeys
-from shelfloom.operators.tfidf import with_term_counts, with_terms
+from shelfloom.operators.tfidf import hash_words, with_terms
 from shelfloom.settings import NUM_BUCKETS
-from shelfloom.sources.scratch import materialize, materialize_with
+from shelfloom.sources.scratch import materialize_as_table, materialize_with
 
 
 def word_tokenizer(text: str) -> RegexTokenizer:
@@ -36,7 +36,7 @@ def bucket_collisions(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> Dat
     vocabulary = term_occurrences(catalog).withColumn("words", F.array("term"))
     most_frequent = F.min_by("term", F.struct(-F.col("n_occurrences"), "term"))
     return (
-        with_term_counts(vocabulary, num_buckets)
+        hash_words(vocabulary, num_buckets)
         .groupBy(stored_buckets("term_counts")[0].alias("bucket"))
         .agg(
             F.count("*").alias("n_terms"),
@@ -49,18 +49,36 @@ def bucket_collisions(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> Dat
 
 def keywords(catalog: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nonempty terms of each record with the highest TF-IDF weight, without hashing."""
-    terms = with_terms(catalog)
-    distinct_terms = terms.select(F.explode(F.array_distinct("words")).alias("term"))
-    frequencies = materialize(distinct_terms.groupBy("term").agg(F.count("*").alias("doc_freq")))
-    counts = (
-        terms.select("record_no", "parent_asin", F.explode(F.array_remove("words", "")).alias("term"))
-        .groupBy("record_no", "parent_asin", "term")
-        .count()
+    records = with_terms(catalog).select("record_no", "parent_asin", "words")
+    distinct_terms = records.select(F.explode(F.array_distinct("words")).alias("term"))
+    frequencies = materialize_as_table(
+        distinct_terms.groupBy("term").agg(F.count("*").alias("doc_freq"))
     )
     common_terms = HotKeys.of_sizes(frequencies, "doc_freq", "term")
     idf = F.log((catalog.count() + 1) / (F.col("doc_freq") + 1))
-    weighted = common_terms.join(counts, frequencies, ["record_no"]).select(
-        "record_no", "parent_asin", "term", (F.col("count") * idf).alias("weight")
+    weighted = common_terms.join(_counted_in_row(records), frequencies, ["record_no"]).select(
+        "record_no", "parent_asin", "term", (F.col("term_count") * idf).alias("weight")
     )
     best = top_per_group(weighted, ["record_no"], [by_score("weight"), "term"], k)
     return best.select("record_no", "rank", "parent_asin", "term", "weight")
+
+
+def _counted_in_row(records: DataFrame) -> DataFrame:
+    """One row per nonempty ``term`` with its ``term_count``, from runs in the sorted ``words``.
+
+    Grouping by record and term would shuffle the whole text to learn what each row already knows.
+    """
+    words, starts = F.col("words"), F.col("starts")
+    positions = F.transform(words, lambda _, position: position)
+    run_starts = F.filter(positions, lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(words))
+        return F.struct(F.get(words, start).alias("term"), (end - start).alias("term_count"))
+
+    return (
+        records.withColumn("words", F.sort_array(words))
+        .withColumn("starts", run_starts)
+        .select(*records.drop("words").columns, F.inline(F.transform(starts, run)))
+        .where(F.col("term") != "")
+    )

@@ -1,5 +1,6 @@
 """Hashed TF-IDF vectors of cleaned catalog records."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from shelfloom.functions import vectors
 from shelfloom.functions.catalog import combined_text
 from shelfloom.operators.cleaning import current_products
 from shelfloom.settings import NUM_BUCKETS
+from shelfloom.sources.datasets import write_dataset
+from shelfloom.sources.scratch import materialize
 
 VECTOR = "tfidf_features"
 
@@ -20,11 +23,6 @@ VECTOR = "tfidf_features"
 _ALL_RECORDS = -1
 
 
-def with_terms(catalog: DataFrame) -> DataFrame:
-    """Add ``combined_text`` and its ``words``."""
-    return tokenize(catalog.withColumn("combined_text", combined_text()), "combined_text")
-
-
 def tokenize(rows: DataFrame, text: str) -> DataFrame:
     """Add ``words``: the lower-cased ``text``, split at every ASCII white space character.
 
@@ -33,26 +31,30 @@ def tokenize(rows: DataFrame, text: str) -> DataFrame:
     return Tokenizer(inputCol=text, outputCol="words").transform(rows)
 
 
-def with_term_counts(terms: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Add ``term_counts``: a sparse vector that counts ``words`` by hash bucket."""
+def hash_words(rows: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Replace ``words`` by ``term_counts``, a sparse vector that counts them by hash bucket."""
     hashing = HashingTF(inputCol="words", outputCol="term_counts", numFeatures=num_buckets)
-    return hashing.transform(terms)
+    return hashing.transform(rows).drop("words")
 
 
-def document_frequencies(
-    catalog: DataFrame, num_buckets: int = NUM_BUCKETS, sign: Column | int = 1
-) -> DataFrame:
+def with_terms(catalog: DataFrame) -> DataFrame:
+    """Add each record's ``combined_text`` and its ``words``."""
+    return tokenize(catalog.withColumn("combined_text", combined_text()), "combined_text")
+
+
+def with_term_counts(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Add each record's ``term_counts``."""
+    return hash_words(with_terms(catalog), num_buckets).drop("combined_text")
+
+
+def document_frequencies(counted: DataFrame, sign: Column | int = 1) -> DataFrame:
     """``doc_freq`` of every ``bucket`` in use, and the number of records under bucket -1.
 
     The counts are additive; records with a ``sign`` of -1 are taken back.
     """
     buckets = F.array_append(vectors.stored_buckets("term_counts"), _ALL_RECORDS)
-    return (
-        with_term_counts(with_terms(catalog), num_buckets)
-        .withColumn("bucket", F.explode(buckets))
-        .groupBy("bucket")
-        .agg(F.sum(F.lit(sign)).alias("doc_freq"))
-    )
+    by_bucket = counted.withColumn("bucket", F.explode(buckets)).groupBy("bucket")
+    return by_bucket.agg(F.sum(F.lit(sign)).alias("doc_freq"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,12 +67,11 @@ class TextWeights:
     @classmethod
     def fit(cls, catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> "TextWeights":
         """Count over all records, repeated keys and records without text included."""
-        return cls.from_frequencies(document_frequencies(catalog, num_buckets), num_buckets)
+        frequencies = document_frequencies(with_term_counts(catalog, num_buckets))
+        return cls.from_frequencies(frequencies, num_buckets)
 
     @classmethod
-    def from_frequencies(
-        cls, frequencies: DataFrame, num_buckets: int = NUM_BUCKETS
-    ) -> "TextWeights":
+    def from_frequencies(cls, frequencies: DataFrame, num_buckets: int) -> "TextWeights":
         """Read the rows of ``document_frequencies``."""
         counts = dict(frequencies.select("bucket", "doc_freq").collect())
         doc_freq = np.array([counts.get(bucket, 0) for bucket in range(num_buckets)], np.int64)
@@ -96,7 +97,7 @@ class TextWeights:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the weights as a Parquet dataset, replacing an earlier one."""
         table = self.to_frame(spark).withColumn("n_records", F.lit(self.n_records).cast("bigint"))
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        write_dataset(table.coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextWeights":
@@ -104,28 +105,36 @@ class TextWeights:
         rows = sorted(spark.read.parquet(path).select("bucket", "doc_freq", "n_records").collect())
         return cls(rows[0].n_records, np.array([row.doc_freq for row in rows], np.int64))
 
-    def weigh(self, terms: DataFrame) -> DataFrame:
-        """Replace ``words`` by the sparse vector ``tfidf_features``, which is not normalized."""
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Replace ``term_counts`` by the sparse vector ``tfidf_features``, not normalized."""
         scaling = ElementwiseProduct(
             scalingVec=Vectors.dense(self.idf), inputCol="term_counts", outputCol=VECTOR
         )
-        counted = with_term_counts(terms, self.num_buckets)
-        return scaling.transform(counted).drop("words", "term_counts")
+        return scaling.transform(counted).drop("term_counts")
 
     def vectorize(self, catalog: DataFrame) -> DataFrame:
-        """Add ``tfidf_features`` to each record, from the record's own text."""
-        return self.weigh(with_terms(catalog)).drop("combined_text")
+        """Add ``tfidf_features`` to records that may be new to these weights."""
+        return self.weigh(with_term_counts(catalog, self.num_buckets))
 
 
-def with_vectors(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Fit the weights on ``catalog`` and add ``tfidf_features`` to each of its records."""
-    return TextWeights.fit(catalog, num_buckets).vectorize(catalog)
+@dataclass(frozen=True)
+class CatalogVectors:
+    """Weights fitted on a catalog, and its ``records`` with their ``tfidf_features``."""
 
+    weights: TextWeights
+    records: DataFrame
 
-def product_vectors(catalog: DataFrame, weights: TextWeights) -> DataFrame:
-    """``parent_asin`` and ``tfidf_features`` of every product's current record."""
-    vectorized = weights.vectorize(catalog).select("parent_asin", "record_no", VECTOR)
-    return current_products(vectorized).drop("record_no")
+    @classmethod
+    def fit(
+        cls,
+        catalog: DataFrame,
+        num_buckets: int = NUM_BUCKETS,
+        keep: Sequence[str] = ("record_no", "parent_asin"),
+    ) -> "CatalogVectors":
+        """Tokenize each text once, for both fitting and weighting; only ``keep`` is passed on."""
+        counted = materialize(with_term_counts(catalog, num_buckets).select(*keep, "term_counts"))
+        weights = TextWeights.from_frequencies(document_frequencies(counted), num_buckets)
+        return cls(weights, weights.weigh(counted))
 
 
 def unit_vectors(rows: DataFrame) -> DataFrame:
@@ -144,6 +153,7 @@ def list_vectors(rows: DataFrame, prefix: str = "tfidf_") -> DataFrame:
     return rows.select(*rows.columns[:position], *lists, *rows.columns[position + 1 :])
 
 
-def unit_lists(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Add each record's vector, scaled to length 1, as the lists ``buckets`` and ``weights``."""
-    return list_vectors(unit_vectors(with_vectors(catalog, num_buckets)), prefix="")
+def product_directions(catalog: DataFrame, num_buckets: int, keep: Sequence[str]) -> DataFrame:
+    """Each product's ``keep`` columns, and its unit vector as ``buckets`` and ``weights``."""
+    records = CatalogVectors.fit(catalog, num_buckets, ["record_no", "parent_asin", *keep]).records
+    return list_vectors(unit_vectors(current_products(records)), prefix="")

@@ -85,7 +85,8 @@ def terms(records: str) -> str:
             concat_ws(' ', title, features_text, description_text) AS combined_text,
             {words("combined_text")} AS words
         FROM {records}),
-    {records}_terms AS (SELECT record_no, parent_asin, unnest(words) AS term FROM {records}_words)"""
+    {records}_terms AS (
+        SELECT record_no, parent_asin, unnest(words) AS term FROM {records}_words)"""
 
 
 def _times(value: str, factor: int) -> str:
@@ -97,7 +98,7 @@ def _rotate(value: str, bits: int) -> str:
 
 
 def buckets(records: str) -> str:
-    """Defines ``<records>_buckets``: each term's MurmurHash3 (x86, 32 bits, seed 42) modulo 1000."""
+    """Defines ``<records>_buckets`` and ``_counts``, by 32-bit MurmurHash3 with seed 42."""
     little_endian = " || ".join(f"substr(bytes, 8 * i + {at}, 2)" for at in (7, 5, 3, 1))
     scrambled = _times(_rotate(_times("block", 0xCC9E2D51), 15), 0x1B873593)
     absorbed = f"({_rotate('xor(state, block)', 13)} * 5 + {0xE6546B64}) % 4294967296"

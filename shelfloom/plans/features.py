@@ -1,11 +1,10 @@
 """Queries that build the product and user feature tables, whole or in parts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfloom.operators import features, review_stats
 from shelfloom.operators.sampling import sample_rows
-from shelfloom.operators.tfidf import VECTOR, list_vectors, with_vectors
+from shelfloom.operators.tfidf import CatalogVectors, list_vectors
 from shelfloom.plans.inputs import output_path, read_catalog, read_reviews
 from shelfloom.sources.datasets import write_dataset
 
@@ -59,9 +58,7 @@ def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def product_vector_join(spark: SparkSession, folder: str) -> DataFrame:
     """Attach separately computed text vectors to the catalog's titles by product key."""
     catalog = read_catalog(spark, folder)
-    vectors = with_vectors(catalog).select(
-        "parent_asin", F.col("record_no").alias("vector_record_no"), VECTOR
-    )
+    vectors = CatalogVectors.fit(catalog).records.withColumnRenamed("record_no", "vector_record_no")
     titles = catalog.select("record_no", "parent_asin", "title")
     return features.attach_vectors(titles, list_vectors(vectors)).select(
         "record_no", "vector_record_no", "parent_asin", "title", "tfidf_buckets", "tfidf_weights"

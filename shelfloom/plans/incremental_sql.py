@@ -16,7 +16,8 @@ from shelfloom.plans.common_sql import (
 _MERGED_REVIEWS = f"""{VALID}, {VALID_UPDATES},
     review_winners AS (
         SELECT * FROM valid_updates QUALIFY 1 = row_number() OVER (
-            PARTITION BY user_id, parent_asin, timestamp ORDER BY exported_on DESC, record_no DESC)),
+            PARTITION BY user_id, parent_asin, timestamp
+            ORDER BY exported_on DESC, record_no DESC)),
     merged_reviews AS (SELECT * FROM (
         SELECT * FROM valid ANTI JOIN review_winners USING (user_id, parent_asin, timestamp)
         UNION ALL BY NAME SELECT * FROM review_winners))"""

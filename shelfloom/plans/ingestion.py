@@ -6,16 +6,15 @@ from shelfloom.jobs.feature_datasets import build_feature_datasets
 from shelfloom.jobs.ingest import ingest_catalog, ingest_reviews
 from shelfloom.operators.parsing import load_catalog, load_reviews
 from shelfloom.operators.tfidf import list_vectors
-from shelfloom.plans.inputs import output_path, unpack_lines
+from shelfloom.plans.inputs import output_folder, unpack_lines
 from shelfloom.sources.json_lines import read_lines
-from shelfloom.sources.scratch import scratch_folder
 
 
 def feature_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Turn both raw files into the five feature datasets; returns the stored product features."""
     review_source = unpack_lines(spark, folder, "review_lines")
     catalog_source = unpack_lines(spark, folder, "catalog_lines")
-    output = scratch_folder(spark, "output")
+    output = output_folder(spark)
     build_feature_datasets(spark, review_source, catalog_source, output)
     return list_vectors(spark.read.parquet(f"{output}/product_features"))
 
@@ -23,13 +22,13 @@ def feature_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
 def review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Type, validate and date the raw reviews, and store them."""
     source = unpack_lines(spark, folder, "review_lines")
-    return ingest_reviews(spark, source, output_path(spark, "reviews")).rows
+    return ingest_reviews(spark, source, output_folder(spark)).rows
 
 
 def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw catalog tolerantly, clean its keys and prices, and store it."""
     source = unpack_lines(spark, folder, "catalog_lines")
-    return ingest_catalog(spark, source, output_path(spark, "metadata")).rows
+    return ingest_catalog(spark, source, output_folder(spark)).rows
 
 
 def reviews_loaded(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,8 @@ def members(lines: str) -> str:
         QUALIFY m.id = max(m.id) OVER (PARTITION BY line_no, m.key)),
     {lines}_objects AS (
         SELECT * FROM {lines}_checked LEFT JOIN (
-            SELECT line_no, json_group_object(key, value) AS o FROM {lines}_members GROUP BY line_no)
+            SELECT line_no, json_group_object(key, value) AS o
+            FROM {lines}_members GROUP BY line_no)
         USING (line_no))"""
 
 

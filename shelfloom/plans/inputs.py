@@ -34,6 +34,11 @@ def unpack_lines(spark: SparkSession, folder: str, table: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession) -> str:
+    """A new folder for what a query stores, below the shared checkpoint folder."""
+    return scratch_folder(spark, "output")
+
+
 def output_path(spark: SparkSession, dataset: str) -> str:
-    """Where a query stores ``dataset``: in a new folder below the shared checkpoint folder."""
-    return f"{scratch_folder(spark, 'output')}/{dataset}"
+    """The path of ``dataset`` in a new output folder."""
+    return f"{output_folder(spark)}/{dataset}"

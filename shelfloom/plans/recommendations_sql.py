@@ -17,8 +17,8 @@ CATEGORY_AFFINITY = with_tables(
     SELECT user_id, category, count(*) AS review_count, avg(rating) AS avg_rating,
         count(*) / any_value(n) AS review_share, any_value(mean) AS user_avg_rating
     FROM categorized
-    JOIN (SELECT user_id, count(*) AS n, avg(rating) AS mean FROM valid GROUP BY ALL) USING (user_id)
-    GROUP BY ALL""",
+    JOIN (SELECT user_id, count(*) AS n, avg(rating) AS mean FROM valid GROUP BY ALL)
+    USING (user_id) GROUP BY ALL""",
 )
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators.cleaning import clean_decoded_catalog, clean_decoded_reviews
 from shelfloom.operators.tfidf import TextWeights, list_vectors
-from shelfloom.plans.inputs import output_path, read_catalog, read_products, unpack_lines
+from shelfloom.plans.inputs import (
+    output_folder,
+    output_path,
+    read_catalog,
+    read_products,
+    unpack_lines,
+)
 from shelfloom.schemas import CLEAN_REVIEWS
 from shelfloom.streaming import statistics
 from shelfloom.streaming.feeds import line_feed, table_feed
@@ -20,9 +26,9 @@ def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the cleaned reviews of arriving JSON Lines files exactly once."""
     lines = line_feed(spark, unpack_lines(spark, folder, "review_lines"))
-    path = output_path(spark, "reviews")
-    ingest_review_lines(lines, path).awaitTermination()
-    return spark.read.schema(CLEAN_REVIEWS).parquet(path)
+    output = output_folder(spark)
+    ingest_review_lines(lines, output).awaitTermination()
+    return spark.read.schema(CLEAN_REVIEWS).parquet(f"{output}/reviews")
 
 
 def stream_review_dedup(spark: SparkSession, folder: str) -> DataFrame:

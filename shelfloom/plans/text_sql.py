@@ -43,7 +43,8 @@ KEYWORDS = with_tables(
     terms("records"),
     """weighted AS (
         SELECT record_no, parent_asin, term, count(*) * ln(
-            ((SELECT count(*) FROM records) + 1) / (count(*) OVER (PARTITION BY term) + 1)) AS weight
+            ((SELECT count(*) FROM records) + 1) / (count(*) OVER (PARTITION BY term) + 1)
+        ) AS weight
         FROM records_terms WHERE term <> '' GROUP BY record_no, parent_asin, term)""",
     select="""
     SELECT record_no,

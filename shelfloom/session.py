@@ -1,4 +1,6 @@
-"""Session defaults for the command line. The library itself works with any session."""
+"""Session defaults for the command line, and parallelism. The library works with any session."""
+
+import math
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,8 @@ def session_builder(app_name: str = "shelfloom") -> SparkSession.Builder:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the deployment asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
+    """A fixed number of partitions: the deployment's, or fewer if they would lack ``min_rows``."""
+    return max(1, min(shuffle_partitions(spark), math.ceil(n_rows / min_rows)))

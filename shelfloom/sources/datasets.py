@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.schemas import TABLES
+from shelfloom.sources.files import holds_only
+
+# The file with which Spark marks a finished write, and all names that a write can leave behind.
+SUCCESS_MARKER = "_SUCCESS"
+_DATASET_ENTRIES = "{part-*.parquet,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,10 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_dataset(rows: DataFrame, path: str, max_files: int | None = None) -> DataFrame:
     """Replace the dataset at ``path`` and return a scan of what was written.
 
-    ``max_files`` costs a shuffle, which keeps the work before the write at full parallelism.
+    Only an earlier dataset, whole or half-written, is replaced: a path that holds anything else is
+    refused. ``max_files`` costs a shuffle, which keeps the work before it at full parallelism.
     """
+    if not holds_only(rows.sparkSession, path, _DATASET_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than a Parquet dataset")
     laid_out = rows.repartition(max_files) if max_files else rows
-    laid_out.write.mode("overwrite").parquet(path)
+    writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's API, so they work on every storage that Spark reads."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,23 +11,31 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a path or glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
 
 
 def require_inputs(spark: SparkSession, *patterns: str) -> None:
     """Raise ``FileNotFoundError`` naming every path or pattern that matches nothing."""
-    missing = []
-    for pattern in patterns:
-        file_system, location = _locate(spark, pattern)
-        if not file_system.globStatus(location):
-            missing.append(pattern)
+    missing = [pattern for pattern in patterns if not _matches(spark, pattern)]
     if missing:
         raise FileNotFoundError(f"input not found: {', '.join(missing)}")
 
 
+def holds_only(spark: SparkSession, path: str, names: str) -> bool:
+    """Whether ``path`` is absent, or a folder whose entries all match the pattern ``names``."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    return len(file_system.listStatus(location)) == len(_matches(spark, f"{path}/{names}"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)

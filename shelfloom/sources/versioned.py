@@ -1,19 +1,18 @@
 """A keyed Parquet table that is changed by adding folders, never by rewriting them.
 
-A version under ``snapshots`` holds all rows, and one under ``changes`` the rows that take the
-place of all earlier rows of their key. A folder counts once Spark has marked it complete, so readers
-never see a half-written version and a stopped writer simply writes it again. An upsert writes only
-what changed, which is what makes it affordable on a very large table. One writer at a time.
+A version under ``snapshots`` holds all rows. One under ``changes`` holds rows that take the place
+of all earlier rows of their key, so an upsert writes only what changed. A folder counts once Spark
+has marked it complete: readers never see a half-written version, and a stopped writer simply
+writes it again. There must be only one writer at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfloom.operators.changes import signed_changes
-from shelfloom.operators.ranking import first_per_group
 from shelfloom.sources import files
+from shelfloom.sources.datasets import SUCCESS_MARKER, write_dataset
 
 # A true value in this optional column of an upsert removes the row's key.
 DELETED = "_deleted"
@@ -31,6 +30,7 @@ class VersionedTable:
         self.path = path
         self.keys = list(keys)
         self.max_pending = max_pending
+        self._schema = None
 
     @property
     def version(self) -> int | None:
@@ -42,45 +42,64 @@ class VersionedTable:
 
         The first rows of a table may repeat keys; later ones must have one row per key.
         """
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
         latest = self.version
         if latest is None:
-            self._write(_live(_flagged(rows)), _SNAPSHOTS, version or 0)
+            self._schema = write_dataset(_live(rows), self._folder(_SNAPSHOTS, version or 0)).schema
             return
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is already at version {latest}")
-        self._write(_flagged(rows), _CHANGES, version)
-        if len(self._pending(version)[1]) >= self.max_pending:
-            self._write(self.read(version), _SNAPSHOTS, version)
+        base, pending = self._pending(latest)
+        if set(rows.drop(DELETED).dtypes) != set(self._snapshot(base).dtypes):
+            raise ValueError(f"the columns of {self.path} are {self._schema.simpleString()}")
+        write_dataset(rows, self._folder(_CHANGES, version))
+        if len(pending) + 1 >= self.max_pending:
+            write_dataset(self.read(version), self._folder(_SNAPSHOTS, version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         base, pending = self._pending(version)
-        snapshot = self.spark.read.parquet(self._folder(_SNAPSHOTS, base))
+        snapshot = self._snapshot(base)
         if not pending:
             return snapshot
-        touched, new_rows = self._net_effect(pending)
+        touched, new_rows = self._net_effect(pending, snapshot)
         untouched = snapshot.join(touched, self.keys, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(new_rows)
+        return untouched.union(new_rows)
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that came (``sign`` 1) and went (``sign`` -1) between two versions."""
+        before = self.read(after)
         versions = [number for number in self._complete(_CHANGES) if after < number <= until]
-        return signed_changes(self.read(after), *self._net_effect(versions))
+        touched, new_rows = self._net_effect(versions, before)
+        replaced = before.join(touched, self.keys, "left_semi").withColumn("sign", F.lit(-1))
+        return new_rows.withColumn("sign", F.lit(1)).unionByName(replaced)
 
     def superseded(self, version: int) -> list[str]:
         """The folders that readers of ``version`` and later ones do not need, for retention."""
         base, _ = self._pending(version)
         snapshots = [self._folder(_SNAPSHOTS, n) for n in self._complete(_SNAPSHOTS) if n < base]
-        return snapshots + [self._folder(_CHANGES, n) for n in self._complete(_CHANGES) if n <= base]
+        changes = [self._folder(_CHANGES, n) for n in self._complete(_CHANGES) if n <= base]
+        return snapshots + changes
 
-    def _net_effect(self, versions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    def _snapshot(self, version: int) -> DataFrame:
+        folder = self._folder(_SNAPSHOTS, version)
+        self._schema = self._schema or self.spark.read.parquet(folder).schema
+        return self.spark.read.schema(self._schema).parquet(folder)
+
+    def _net_effect(self, versions: Sequence[int], like: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The keys that these upserts touched, and the rows that they left."""
-        log = self.spark.read.option("basePath", f"{self.path}/{_CHANGES}").parquet(
-            *[self._folder(_CHANGES, number) for number in versions]
+        log = (
+            self.spark.read.schema(like.withColumn(DELETED, F.lit(False)).schema)
+            .option("basePath", f"{self.path}/{_CHANGES}")
+            .parquet(*[self._folder(_CHANGES, number) for number in versions])
         )
-        last = first_per_group(log, self.keys, [F.desc("version")]) if versions[1:] else log
-        return log.select(*self.keys), _live(last).drop("version")
+        last = log
+        if len(versions) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            last = log.withColumn("_age", age).where(F.col("_age") == 1)
+        return log.select(*self.keys), _live(last).select(*like.columns)
 
     def _pending(self, version: int | None) -> tuple[int, list[int]]:
         """The last snapshot up to ``version``, and the upserts from there to ``version``."""
@@ -94,17 +113,9 @@ class VersionedTable:
         return f"{self.path}/{kind}/version={version}"
 
     def _complete(self, kind: str) -> list[int]:
-        markers = files.glob(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
+        markers = files.glob(self.spark, f"{self._folder(kind, '*')}/{SUCCESS_MARKER}")
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
-
-
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED)

@@ -16,10 +16,11 @@ from shelfloom.streaming.sinks import append_to_dataset
 
 
 def ingest_review_lines(
-    lines: DataFrame, path: str, settings: Settings = DEFAULTS, interval: str | None = None
+    lines: DataFrame, output: str, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the valid reviews among arriving JSON lines, by the rules of the batch job."""
-    return append_to_dataset(clean_reviews(load_reviews(lines), settings), path, interval)
+    """Append arriving JSON lines to ``reviews`` in ``output``, by the rules of the batch job."""
+    reviews = clean_reviews(load_reviews(lines), settings)
+    return append_to_dataset(reviews, f"{output}/reviews", interval)
 
 
 def append_first_arrivals(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfloom.functions import measures
+from shelfloom.operators.changes import narrow_to
 from shelfloom.operators.review_stats import PAIR
 from shelfloom.operators.skew import salted_join
 from shelfloom.sources.datasets import write_dataset
@@ -11,6 +12,8 @@ from shelfloom.sources.scratch import materialize
 from shelfloom.sources.versioned import DELETED
 from shelfloom.streaming.sinks import LiveTable
 
+_USER_SLOT = ("user_id", "slot")
+
 
 class LiveSessions(LiveTable):
     """Sessions that end with a pause of more than ``gap_minutes``; open ones are stored too.
@@ -41,10 +44,10 @@ class LiveSessions(LiveTable):
         )
         visits = write_dataset(visits, f"{visit_log}/batch={batch_id}")
 
-        spans = visits.groupBy("user_id", "slot").agg(*_joined_span()).drop("slot")
+        spans = visits.groupBy(*_USER_SLOT).agg(*_joined_span()).drop("slot")
         spans = spans.withColumn("is_new", F.lit(True))
         if stored is not None:
-            known = stored.join(visits.select("user_id").distinct(), "user_id", "left_semi")
+            spans, known = narrow_to(spans, stored, ["user_id"])
             spans = spans.unionByName(known.drop("n_products").withColumn("is_new", F.lit(False)))
         chained = materialize(self._chain(spans))
 
@@ -54,8 +57,16 @@ class LiveSessions(LiveTable):
             .where("is_new")
             .drop("session", "is_new")
         )
-        all_visits = batch.sparkSession.read.schema(visits.schema).parquet(visit_log)
-        current = self._with_product_counts(sessions, all_visits).withColumn(DELETED, F.lit(False))
+        covered = F.sequence(self._slot("first_timestamp"), self._slot("last_timestamp"))
+        slots = sessions.withColumn("slot", F.explode(covered))
+        if stored is not None:
+            all_visits = batch.sparkSession.read.schema(visits.schema).parquet(visit_log)
+            slots, visits = narrow_to(slots, all_visits, _USER_SLOT)
+        current = (
+            salted_join(visits.select(*PAIR, "slot"), slots, _USER_SLOT, ["parent_asin"])
+            .groupBy(*sessions.columns)
+            .agg(F.count_distinct("parent_asin").alias("n_products"), F.lit(False).alias(DELETED))
+        )
         absorbed = chained.where(~F.col("is_new") & (F.col("first_timestamp") != F.col("session")))
         return current.unionByName(
             absorbed.select(*self.keys, F.lit(True).alias(DELETED)), allowMissingColumns=True
@@ -80,16 +91,6 @@ class LiveSessions(LiveTable):
         opened = spans.withColumn("session", F.when(pause <= self.gap, None).otherwise(first))
         return opened.withColumn("session", F.max("session").over(so_far))
 
-    def _with_product_counts(self, sessions: DataFrame, visits: DataFrame) -> DataFrame:
-        covered = F.sequence(self._slot("first_timestamp"), self._slot("last_timestamp"))
-        slots = sessions.withColumn("slot", F.explode(covered))
-        products = visits.select(*PAIR, "slot")
-        return (
-            salted_join(products, slots, ["user_id", "slot"], ["parent_asin"])
-            .groupBy(*sessions.columns)
-            .agg(F.count_distinct("parent_asin").alias("n_products"))
-        )
-
 
 def _joined_span() -> list[Column]:
     return [

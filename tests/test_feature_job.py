@@ -104,7 +104,7 @@ def test_product_features(dataset):
 
 def test_stored_vectors(dataset):
     shared, rare = math.log(5 / 3), math.log(5 / 2)
-    vectors = [vector for _, vector in tuples(dataset("product_features"), "parent_asin", "tfidf_features")]
+    vectors = [row.tfidf_features for row in sorted(dataset("product_features").collect())]
     assert {vector.size for vector in vectors} == {1000}
     assert [dict(zip(vector.indices, vector.values)) for vector in vectors] == [
         pytest.approx({50: 2 * shared, 52: 2 * rare, 575: rare}),
@@ -134,22 +134,30 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "reviews").mkdir()
+    source, _, _ = write_inputs(tmp_path / "reviews")
+    with pytest.raises(FileExistsError):
+        ingest_reviews(spark, source, str(tmp_path))
+    assert (tmp_path / "reviews" / "reviews.jsonl").exists()
+
+
 def test_patterns_compression_windows_line_ends_and_file_limits(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes("\r\n".join(REVIEW_LINES).encode("utf-8-sig"))
     (tmp_path / "b.jsonl.gz").write_bytes(gzip.compress("\n".join(REVIEW_LINES).encode()))
     result = ingest_reviews(spark, f"{tmp_path}/*.jsonl*", str(tmp_path / "out"), max_files=1)
     assert (result.n_loaded, result.n_kept, result.n_removed) == (18, 8, 10)
-    assert len(list(tmp_path.glob("out/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("out/reviews/*.parquet"))) == 1
 
 
 def test_the_command_line_passes_its_rules_on(spark, tmp_path):
     _, catalog, output = write_inputs(tmp_path)
     assert main(["ingest-catalog", catalog, output, "--max-price", "20000"]) == 0
-    assert (10000.0,) in tuples(spark.read.parquet(output), "price_clean")
+    assert (10000.0,) in tuples(spark.read.parquet(f"{output}/metadata"), "price_clean")
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tables, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
     assert main(["query", "idf_weights", tables, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 1000
+    assert spark.read.parquet(str(tmp_path / "out" / "idf_weights")).count() == 1000

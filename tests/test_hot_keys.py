@@ -31,7 +31,7 @@ def third_on_one_key(spark):
 
 def test_a_hot_key_is_found_and_spread_evenly(third_on_one_key):
     hot = HotKeys.of(third_on_one_key, "key", rows_per_salt=100)
-    assert (len(hot.hashes), hot.n_salts) == (1, 10)
+    assert list(hot.salts.values()) == [10]
     sizes = hot.scatter(third_on_one_key, "id").groupBy(*hot.salted_keys).count()
     assert sizes.agg(F.max("count")).first()[0] < 150
 

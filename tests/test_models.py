@@ -140,7 +140,8 @@ def test_sentiment_depends_on_the_words_alone(spark, tmp_path):
 
 
 def test_estimated_ratings_beat_the_mean_and_ignore_own_reviews(spark, larger_tables):
-    estimates = learning.cold_start_ratings(spark, larger_tables).toPandas().set_index("parent_asin")
+    estimates = learning.cold_start_ratings(spark, larger_tables).toPandas()
+    estimates = estimates.set_index("parent_asin")
     assert estimates.estimated_rating.between(1, 5).all()
     rated = estimates.query("review_count > 0")
     assert rmse(rated.avg_user_rating - rated.estimated_rating) < 0.93 * rated.avg_user_rating.std()

@@ -15,6 +15,7 @@ from shelfloom.operators.parsing import (
 )
 from tests.builders import lines, tuples
 
+AWKWARD_CHARACTERS = "'\"\\{}[]:, nul$1\né\U0001f642"
 NOT_OBJECTS = [
     "[1, 2]",
     '[{"user_id": "u"}]',
@@ -60,7 +61,7 @@ def test_malformed_review_lines_load_as_defaults_and_blank_ones_do_not_load(spar
 
 def test_review_numbers(spark):
     ratings = {"4": 4.0, '"4.5"': 4.5, "45e-1": 4.5, "null": 0.0}
-    ratings |= dict.fromkeys(['"five"', '""', '"NaN"', '"5f"', "true", "[4]"])
+    ratings |= dict.fromkeys(['"five"', '""', '"NaN"', '"5f"', "true", "[4]", "1e39"])
     check_field(spark, parse_review_lines, "rating", ratings)
 
     votes = {"12.7": 12, '"12.5"': 12, "-3.9": -3, "1e2": 100, "2147483647.5": 2**31 - 1}
@@ -76,8 +77,8 @@ def test_catalog_numbers(spark):
     counts = {"12.7": 12, '"12"': 12, "null": 0, '"12.5"': None, '"12.0"': None, "3e9": None}
     check_field(spark, parse_catalog_lines, "rating_number", counts)
 
-    prices = {"9.5": None, '"9.5"': None, "null": None}
-    prices |= dict.fromkeys(['"n/a"', '""', '"null"', '"1,299.00"', '{"a": 1, "a": 2}'], "bad_price")
+    unusable = ['"n/a"', '""', '"null"', '"1,299.00"', '{"a": 1, "a": 2}']
+    prices = {"9.5": None, '"9.5"': None, "null": None} | dict.fromkeys(unusable, "bad_price")
     check_field(spark, parse_catalog_lines, "price", prices, "fault")
 
 
@@ -125,7 +126,7 @@ def test_a_very_long_text_is_kept_whole(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("'\"\\{}[]:, nul$1\né\U0001f642"), min_size=40, max_size=40), st.booleans())
+@given(st.lists(st.text(AWKWARD_CHARACTERS), min_size=40, max_size=40), st.booleans())
 def test_any_string_survives_the_catalog_parser(spark, texts, escape_all):
     values = [json.dumps({"title": t, "features": [t, t]}, ensure_ascii=escape_all) for t in texts]
     loaded = load_catalog(lines(spark, values))

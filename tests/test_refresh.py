@@ -53,10 +53,16 @@ def folder(tmp_path):
     )
 
 
-@pytest.mark.parametrize("order", [(EARLY, LATE, EARLY), (LATE, EARLY, LATE)])
-def test_review_exports_apply_in_any_order_and_again(spark, folder, tmp_path, order):
+@pytest.mark.parametrize(
+    ("order", "broadcast_keys"), [((EARLY, LATE, EARLY), 100), ((LATE, EARLY, LATE), 0)]
+)
+def test_review_exports_apply_in_any_order_and_again(
+    spark, folder, tmp_path, monkeypatch, order, broadcast_keys
+):
+    monkeypatch.setattr("shelfloom.operators.changes.MAX_BROADCAST_KEYS", broadcast_keys)
     store = ExportStore.of_reviews(spark, str(tmp_path / "reviews"))
-    products, users = ProductStats(store, str(tmp_path / "p")), UserStats(store, str(tmp_path / "u"))
+    products = ProductStats(store, str(tmp_path / "product_stats"))
+    users = UserStats(store, str(tmp_path / "user_stats"))
     store.initialize(read_reviews(spark, folder))
     users.refresh()
     updates = read_reviews(spark, folder, "review_updates")
@@ -115,6 +121,12 @@ def test_versions_deletions_and_snapshots(spark, tmp_path):
     ]
 
 
+def test_rows_of_another_shape_are_refused(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), ["id"]).upsert(numbers(spark, (0, 1), "text"))
+    with pytest.raises(ValueError, match="value:string"):
+        VersionedTable(spark, str(tmp_path), ["id"]).upsert(numbers(spark, (0, 1), 7))
+
+
 def test_a_half_written_version_is_ignored_and_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.upsert(numbers(spark, (0, 1), "first"))

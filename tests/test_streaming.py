@@ -14,7 +14,7 @@ from shelfloom.operators.tfidf import TextWeights, list_vectors
 from shelfloom.plans import streams_sql
 from shelfloom.plans.inputs import read_catalog, read_products
 from shelfloom.streaming import statistics
-from shelfloom.streaming.feeds import parquet_feed
+from shelfloom.streaming.feeds import parquet_feed, table_feed
 from shelfloom.streaming.ingest import append_first_arrivals
 from shelfloom.streaming.sessions import LiveSessions
 from shelfloom.streaming.vectors import LiveCatalogVectors
@@ -122,7 +122,18 @@ def test_an_older_version_does_not_replace_a_vector(spark, deliver, tmp_path):
     for rows in (updates[:2], updates[2:]):
         table = LiveCatalogVectors(spark, str(tmp_path / "out"), weights)
         stored = table.catch_up(clean_decoded_catalog(deliver(rows, "product_updates")))
-    assert_matches_sql(list_vectors(stored.drop("exported_on")), streams_sql.UPDATED_VECTORS, folder)
+    listed = list_vectors(stored.drop("exported_on"))
+    assert_matches_sql(listed, streams_sql.UPDATED_VECTORS, folder)
+
+
+def test_a_table_of_many_files_is_read_in_bounded_batches(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfloom.streaming.feeds.BYTES_PER_CORE", 1)
+    reviews = spark.read.parquet(f"{folder}/reviews.parquet")
+    reviews.repartition(3).write.parquet(str(tmp_path / "reviews.parquet"))
+    table = LiveSessions(spark, str(tmp_path / "out"))
+    result = table.catch_up(clean_decoded_reviews(table_feed(spark, str(tmp_path), "reviews")))
+    assert table.table.version == 2
+    assert_matches_sql(result, streams_sql.REVIEW_SESSIONS, folder)
 
 
 def test_each_file_of_lines_is_ingested_once(spark, tmp_path):
@@ -133,4 +144,4 @@ def test_each_file_of_lines_is_ingested_once(spark, tmp_path):
     for name in ("first", "second"):
         (landing / f"{name}.jsonl").write_text(content)
         assert main(["stream-reviews", str(landing), output]) == 0
-    assert tuples(spark.read.parquet(output), "user_id") == [("u",), ("u",)]
+    assert tuples(spark.read.parquet(f"{output}/reviews"), "user_id") == [("u",), ("u",)]

@@ -7,11 +7,11 @@ import pytest
 
 from shelfloom.operators.search import MAX_PHRASE_CHARACTERS, search_products
 from shelfloom.operators.tfidf import (
+    CatalogVectors,
     TextWeights,
     list_vectors,
     with_term_counts,
     with_terms,
-    with_vectors,
 )
 from tests.builders import cleaned_catalog, record, tuples
 
@@ -21,7 +21,7 @@ def test_terms(spark):
         "Red  Soap, red ": ["red", "", "soap,", "red"],
         " a": ["", "a"],
         "a\tb\nc\x0bd": ["a", "b", "c", "d"],
-        "a b CRÈME": ["a b", "crème"],
+        "a\u00a0b CRÈME": ["a\u00a0b", "crème"],
         "": [],
         None: [],
     }
@@ -31,12 +31,13 @@ def test_terms(spark):
 
 def test_buckets(spark):
     catalog = cleaned_catalog(spark, [record("p", "red soap café red", description=["oil"])])
-    (counts,) = with_term_counts(with_terms(catalog)).select("term_counts").first()
+    (counts,) = with_term_counts(catalog).select("term_counts").first()
     assert dict(zip(counts.indices, counts.values)) == {35: 1, 50: 1, 52: 2, 61: 1, 372: 1}
 
 
 def test_a_bucket_that_every_record_uses_is_stored_but_not_listed(spark):
-    vectors = with_vectors(cleaned_catalog(spark, [record("a", "soap"), record("b", "red soap")]))
+    catalog = cleaned_catalog(spark, [record("a", "soap"), record("b", "red soap")])
+    vectors = CatalogVectors.fit(catalog).records
     assert list(vectors.orderBy("record_no").first().tfidf_features.indices) == [50]
     assert tuples(list_vectors(vectors), "parent_asin", "tfidf_buckets", "tfidf_weights") == [
         ("a", [], []),
@@ -54,9 +55,8 @@ def test_weights_survive_saving(spark, tmp_path):
 
 def test_search_uses_the_current_record_and_ignores_case(spark):
     rows = [record("a", "red soap"), record("a", "oil"), record("b", "red soap"), record("c")]
-    catalog = cleaned_catalog(spark, rows)
-    weights = TextWeights.fit(catalog)
-    results = search_products(catalog, weights, ["RED Soap", "RED Soap", "absent"])
+    catalog = CatalogVectors.fit(cleaned_catalog(spark, rows))
+    results = search_products(catalog, ["RED Soap", "RED Soap", "absent"])
     assert tuples(results) == [("RED Soap", 1, "b", pytest.approx(1))]
     with pytest.raises(ValueError):
-        search_products(catalog, weights, ["x" * (MAX_PHRASE_CHARACTERS + 1)])
+        search_products(catalog, ["x" * (MAX_PHRASE_CHARACTERS + 1)])
