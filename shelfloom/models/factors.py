@@ -16,9 +16,9 @@ from shelfloom.operators.nearest import VectorIndex
 from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import number_rows, top_per_group
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs, with_both_sides
-from shelfloom.operators.skew import HotKeys
 from shelfloom.session import partitions_for
 from shelfloom.settings import MAX_RATING, MIN_RATING, NEUTRAL_RATING
+from shelfloom.skew import HotKeys
 from shelfloom.sources import files
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize, materialize_with

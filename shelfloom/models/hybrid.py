@@ -13,8 +13,8 @@ from shelfloom.operators.overlap import also_reviewed, recommend_from_neighbours
 from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs, split_by_time, with_rating_totals
-from shelfloom.operators.skew import salted_join
 from shelfloom.settings import LIKED_RATING
+from shelfloom.skew import HotKeys, salted_join
 from shelfloom.sources.scratch import materialize
 
 SOURCES = ("popular", "co_reviewed", "text_similar")
@@ -79,9 +79,8 @@ class HybridRecommender:
         (cutoff,) = reviews.agg(F.percentile_approx("timestamp", 1 - label_share)).first()
         earlier, later = split_by_time(reviews.select(*PAIR, "rating", "timestamp"), cutoff or 0)
         liked = later.where(F.col("rating") >= LIKED_RATING)
-        # Copies of a review cannot be salted; rebalancing lets adaptive execution split them.
-        active_users = liked.select("user_id").distinct().hint("rebalance")
-        histories = materialize(earlier.join(active_users, "user_id", "left_semi"))
+        active = liked.select("user_id").distinct()
+        histories = materialize(HotKeys.of(earlier, "user_id").look_up(earlier, active, "semi"))
         candidates = sources.gather(earlier, histories)
         outcomes = reviewed_pairs(liked).withColumn("label", F.lit(1.0))
         examples = (

@@ -17,9 +17,9 @@ from shelfloom.functions.measures import mean_rating
 from shelfloom.functions.numbers import clip
 from shelfloom.operators.linear_algebra import gram_matrices, project
 from shelfloom.operators.review_stats import with_rating_totals
-from shelfloom.operators.skew import salted_join
 from shelfloom.operators.tfidf import product_directions
 from shelfloom.settings import DEFAULTS, NEUTRAL_RATING, Settings
+from shelfloom.skew import salted_join
 from shelfloom.sources.scratch import materialize
 
 N_FOLDS = 4

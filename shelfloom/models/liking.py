@@ -10,8 +10,8 @@ from shelfloom.functions.catalog import price_signals, rating_signals
 from shelfloom.models.classifier import Classifier, with_features
 from shelfloom.operators.ranking import rank_within_groups
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs, with_both_sides
-from shelfloom.operators.skew import HotKeys
 from shelfloom.settings import LIKED_RATING
+from shelfloom.skew import HotKeys
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions import measures
 from shelfloom.functions.catalog import category_name
-from shelfloom.operators.skew import HotKeys
+from shelfloom.skew import HotKeys
 
 
 def category_totals(reviews: DataFrame, products: DataFrame, key: str) -> DataFrame:

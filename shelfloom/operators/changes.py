@@ -13,6 +13,7 @@ from shelfloom.functions import measures
 from shelfloom.operators.ranking import first_per_group
 from shelfloom.operators.review_stats import with_rating_totals
 from shelfloom.settings import POPULARITY_SCALE
+from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize_with
 
 PRODUCT_KEY = ("parent_asin",)
@@ -31,14 +32,14 @@ def latest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def narrow_to(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, ...]:
-    """``changes``, materialized, and ``stored`` without most of the rows of untouched keys.
+    """``changes``, materialized, and the ``stored`` rows that they may touch.
 
-    Few changes, as in a micro-batch, filter the stored table where it is read, which spares it the
-    shuffle of the join that follows. With too many to broadcast, it is left whole.
+    Few changes, as in a micro-batch, are broadcast and filter the stored table where it is read.
+    Only when there are too many for that is the table shuffled.
     """
     changes, n_changes = materialize_with(changes, F.count("*"))
     if n_changes > MAX_BROADCAST_KEYS:
-        return changes, stored
+        return changes, stored.join(changes, list(keys), "left_semi")
     touched = F.broadcast(changes.select(F.xxhash64(*keys).alias("_touched")))
     return changes, stored.join(touched, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
 
@@ -91,7 +92,7 @@ def feature_changes(
     Work starts from the touched products, and a review that is merely sent again cancels out.
     """
     added = latest_updates(review_updates, REVIEW_KEY)
-    replaced = reviews.join(review_updates, list(REVIEW_KEY), "left_semi")
+    replaced = HotKeys.of(reviews, *REVIEW_KEY).look_up(reviews, added, "left_semi")
     signed = added.select("parent_asin", "rating", F.lit(1).alias("sign")).union(
         replaced.select("parent_asin", "rating", F.lit(-1))
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from shelfloom.functions.measures import PRODUCT_STATISTICS, popularity
 from shelfloom.operators.review_stats import product_review_stats
-from shelfloom.operators.skew import HotKeys
 from shelfloom.operators.tfidf import VECTOR, CatalogVectors
 from shelfloom.settings import DEFAULTS, Settings
+from shelfloom.skew import HotKeys
 
 ATTRIBUTES = (
     "parent_asin",
@@ -25,15 +25,11 @@ _RECORDS_PER_SALT = 200
 def with_review_features(
     catalog: DataFrame, reviews: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add review statistics and popularity to every record; all are 0 without reviews.
-
-    Reviews are reduced to one row per product before the join. Rebalancing that side makes the
-    join read two plain shuffles, the shape in which adaptive execution splits a hot catalog key,
-    even when its records are exact copies that no salt could tell apart.
-    """
-    statistics = product_review_stats(reviews, settings.recency_cutoff).hint("rebalance")
+    """Add review statistics and popularity to every record; all are 0 without reviews."""
+    statistics = product_review_stats(reviews, settings.recency_cutoff)
     return (
-        catalog.join(statistics, "parent_asin", "left")
+        HotKeys.of(catalog, "parent_asin")
+        .look_up(catalog, statistics, "left")
         .fillna(0, PRODUCT_STATISTICS)
         .select(*catalog.columns, *PRODUCT_STATISTICS, popularity(settings.popularity_scale))
     )

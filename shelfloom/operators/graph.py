@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs
-from shelfloom.operators.skew import HotKeys
 from shelfloom.session import partitions_for
+from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import cached, materialize, materialize_with
 
 USER, PRODUCT = PAIR
@@ -32,7 +32,7 @@ class ReviewGraph:
     def open(cls, edges: DataFrame) -> Iterator["ReviewGraph"]:
         """Lay out ``edges``, one per pair. Materialize results before the block ends."""
         edges, n_edges = materialize_with(edges, F.count("*"))
-        hot = dict(zip(PAIR, HotKeys.of_each(edges, *PAIR, n_rows=n_edges)))
+        hot = dict(zip(PAIR, HotKeys.of_each(edges, *PAIR)))
         n_partitions = partitions_for(edges.sparkSession, n_edges, _MIN_PARTITION_EDGES)
 
         def laid_out(side: str) -> DataFrame:

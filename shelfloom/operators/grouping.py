@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.graph import iterate
 from shelfloom.operators.review_stats import reviewed_pairs
-from shelfloom.operators.skew import HotKeys, salted_join
+from shelfloom.skew import HotKeys, salted_join
 from shelfloom.sources.datasets import RowCounter
 from shelfloom.sources.scratch import materialize, materialize_as_table
 
@@ -58,17 +58,16 @@ def _roots(links: DataFrame) -> DataFrame:
     moves = []
     links, n_links = _stored_and_counted(links)
     while n_links or not moves:
-        hot = HotKeys.of(links, "node", n_rows=n_links)
-        move, n_nodes = _stored_and_counted(_best_neighbours(links, hot, seed=len(moves)))
-        moves.append((move, n_nodes))
+        hot = HotKeys.of(links, "node")
+        move = materialize_as_table(_best_neighbours(links, hot, seed=len(moves)))
+        moves.append(move)
         half_moved = hot.join(links, move, ["other"]).select("other", "root").distinct()
         moved = hot.join(half_moved.toDF("node", "other"), move, ["other"])
         links, n_links = _stored_and_counted(_links(moved, "root", "other"))
 
-    roots, _ = moves.pop()
-    for move, n_nodes in reversed(moves):
-        hot = HotKeys.of(move, "root", n_rows=n_nodes)
-        followed = hot.join(move, roots.toDF("root", "final"), ["node"], "left")
+    roots = moves.pop()
+    for move in reversed(moves):
+        followed = salted_join(move, roots.toDF("root", "final"), ["root"], ["node"], "left")
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
     return roots
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
-from shelfloom.operators.skew import HotKeys
 from shelfloom.session import partitions_for
+from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # Above this size a basket makes its user heavy or, once the bits are used up, is split over tasks.
@@ -79,7 +79,7 @@ class _Baskets:
 
     def holdings(self, products: DataFrame) -> DataFrame:
         """One row per user and product that takes part; ``item_1`` orders products by rarity."""
-        best_sellers = HotKeys.of(self.pairs, "parent_asin", n_rows=self.n_pairs)
+        best_sellers = HotKeys.of(self.pairs, "parent_asin")
         taking_part = best_sellers.join(self.pairs, products, ["user_id"]).where(self._takes_part())
         items = taking_part.withColumn("item_1", F.struct("audience", "parent_asin"))
         return materialize(items.drop("audience", "parent_asin"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.measures import popularity_of_totals
 from shelfloom.operators.ranking import number_rows, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
-from shelfloom.operators.skew import HotKeys, salted_join
+from shelfloom.skew import HotKeys, salted_join
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # The places at the top of the ranking that fit into one 64-bit mask per user.

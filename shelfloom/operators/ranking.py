@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import array_literal
-from shelfloom.operators.skew import HotKeys
+from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize
 
 SCORE_DECIMALS = 9

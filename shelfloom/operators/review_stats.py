@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions import measures
-from shelfloom.operators.skew import HotKeys
 from shelfloom.settings import HOLDOUT_START, RECENCY_CUTOFF
+from shelfloom.skew import HotKeys
 
 PAIR = ("user_id", "parent_asin")
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import stored_buckets
 from shelfloom.operators.ranking import by_score, top_per_group
-from shelfloom.operators.skew import HotKeys
 from shelfloom.operators.tfidf import hash_words, with_terms
 from shelfloom.settings import NUM_BUCKETS
+from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize_as_table, materialize_with
 
 
@@ -49,22 +49,21 @@ def bucket_collisions(catalog: DataFrame, num_buckets: int = NUM_BUCKETS) -> Dat
 
 def keywords(catalog: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nonempty terms of each record with the highest TF-IDF weight, without hashing."""
-    records = with_terms(catalog).select("record_no", "parent_asin", "words")
-    distinct_terms = records.select(F.explode(F.array_distinct("words")).alias("term"))
-    frequencies = materialize_as_table(
-        distinct_terms.groupBy("term").agg(F.count("*").alias("doc_freq"))
-    )
+    counted = _with_counted_terms(with_terms(catalog)).select("record_no", "parent_asin", "terms")
+    records, n_records = materialize_with(counted, F.count("*"))
+    uses = records.select("record_no", "parent_asin", F.inline("terms")).where(F.col("term") != "")
+    frequencies = materialize_as_table(uses.groupBy("term").agg(F.count("*").alias("doc_freq")))
     common_terms = HotKeys.of_sizes(frequencies, "doc_freq", "term")
-    idf = F.log((catalog.count() + 1) / (F.col("doc_freq") + 1))
-    weighted = common_terms.join(_counted_in_row(records), frequencies, ["record_no"]).select(
+    idf = F.log((n_records + 1) / (F.col("doc_freq") + 1))
+    weighted = common_terms.look_up(uses, frequencies).select(
         "record_no", "parent_asin", "term", (F.col("term_count") * idf).alias("weight")
     )
     best = top_per_group(weighted, ["record_no"], [by_score("weight"), "term"], k)
     return best.select("record_no", "rank", "parent_asin", "term", "weight")
 
 
-def _counted_in_row(records: DataFrame) -> DataFrame:
-    """One row per nonempty ``term`` with its ``term_count``, from runs in the sorted ``words``.
+def _with_counted_terms(records: DataFrame) -> DataFrame:
+    """Add ``terms``: each ``term`` with its ``term_count``, from runs in the sorted ``words``.
 
     Grouping by record and term would shuffle the whole text to learn what each row already knows.
     """
@@ -79,6 +78,5 @@ def _counted_in_row(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("words", F.sort_array(words))
         .withColumn("starts", run_starts)
-        .select(*records.drop("words").columns, F.inline(F.transform(starts, run)))
-        .where(F.col("term") != "")
+        .withColumn("terms", F.transform(starts, run))
     )

@@ -1,13 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both join inputs come straight from a
-shuffle, which is not so when one of them was just aggregated by the same key. These joins salt
-the hot keys themselves. Salts are hashes of the row, so a retried task repeats them exactly.
+shuffle, which is not so when one of them was just aggregated by the same key. These joins treat
+the hot keys themselves: they salt them, or keep their rows out of the shuffle. Salts are hashes
+of the row, so a retried task repeats them exactly.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_SALT = 100
 _MAX_SALTS_PER_PARTITION = 4
 
+# Judged by this size, a table that would fit into one salt is not even sampled.
+BYTES_PER_KEY = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,23 +40,14 @@ class HotKeys:
     salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        *keys: str,
-        rows_per_salt: int | None = None,
-        n_rows: int | None = None,
-    ) -> "HotKeys":
-        """Estimate from a sample of ``rows`` which combinations of ``keys`` are hot.
-
-        Give ``n_rows`` if it is known: a table too small to hold a hot key is then not read.
-        """
-        return cls._sampled(rows, [keys], rows_per_salt or ROWS_PER_SALT, n_rows)[0]
+    def of(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> "HotKeys":
+        """Estimate from a sample of ``rows`` which combinations of ``keys`` are hot."""
+        return cls._sampled(rows, [keys], rows_per_salt or ROWS_PER_SALT)[0]
 
     @classmethod
-    def of_each(cls, rows: DataFrame, *keys: str, n_rows: int | None = None) -> list["HotKeys"]:
+    def of_each(cls, rows: DataFrame, *keys: str) -> list["HotKeys"]:
         """Like ``of``, for several separate key columns from one sample."""
-        return cls._sampled(rows, [(key,) for key in keys], ROWS_PER_SALT, n_rows)
+        return cls._sampled(rows, [(key,) for key in keys], ROWS_PER_SALT)
 
     @classmethod
     def of_sizes(
@@ -63,17 +59,14 @@ class HotKeys:
 
     @classmethod
     def _sampled(
-        cls,
-        rows: DataFrame,
-        key_sets: Sequence[tuple[str, ...]],
-        rows_per_salt: int,
-        n_rows: int | None,
+        cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], rows_per_salt: int
     ) -> list["HotKeys"]:
-        if n_rows is not None and n_rows <= rows_per_salt:
+        keyed = rows.select(*chain(*key_sets))
+        if _estimated_bytes(keyed) <= rows_per_salt * len(keyed.columns) * BYTES_PER_KEY:
             return [cls(keys) for keys in key_sets]
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
-        sample = rows.sample(fraction, seed=0).select(hashes)
+        sample = keyed.sample(fraction, seed=0).select(hashes)
         load = F.count("*") / (fraction * rows_per_salt)
         return cls._heaviest(sample.groupBy(*sample.columns).agg(load), key_sets)
 
@@ -123,6 +116,19 @@ class HotKeys:
         scattered = self.scatter(rows, *spread_by)
         return scattered.join(self.replicate(table), self.salted_keys, how).drop("_salt")
 
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for stored ``rows`` and a ``table`` that has one row per key.
+
+        Only the table's rows for the hot keys, of which there is a limited number, are broadcast.
+        Hot rows meet them where they are read, so even exact copies of a row stay spread out.
+        """
+        keys = list(self.keys)
+        if not self:
+            return rows.join(table, keys, how)
+        is_hot = self.is_hot()
+        in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+        return rows.where(~is_hot).join(table, keys, how).union(in_place)
+
     def multiplying_join(
         self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -144,6 +150,11 @@ class HotKeys:
         return F.when(self.is_hot(), F.get(counts, place - 1)).otherwise(1)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, as shown by ``explain("cost")``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

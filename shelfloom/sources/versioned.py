@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from shelfloom.skew import HotKeys
 from shelfloom.sources import files
 from shelfloom.sources.datasets import SUCCESS_MARKER, write_dataset
 
@@ -30,7 +32,8 @@ class VersionedTable:
         self.path = path
         self.keys = list(keys)
         self.max_pending = max_pending
-        self._schema = None
+        self._schema: StructType | None = None
+        self._hot_keys: dict[int, HotKeys] = {}
 
     @property
     def version(self) -> int | None:
@@ -64,17 +67,19 @@ class VersionedTable:
         snapshot = self._snapshot(base)
         if not pending:
             return snapshot
-        touched, new_rows = self._net_effect(pending, snapshot)
-        untouched = snapshot.join(touched, self.keys, "left_anti").select(*snapshot.columns)
-        return untouched.union(new_rows)
+        net = self._net_changes(pending, snapshot.schema)
+        untouched = self._repeated_keys(base).look_up(snapshot, net, "left_anti")
+        return untouched.select(*snapshot.columns).unionByName(_live(net))
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that came (``sign`` 1) and went (``sign`` -1) between two versions."""
+        base, _ = self._pending(after)
         before = self.read(after)
         versions = [number for number in self._complete(_CHANGES) if after < number <= until]
-        touched, new_rows = self._net_effect(versions, before)
-        replaced = before.join(touched, self.keys, "left_semi").withColumn("sign", F.lit(-1))
-        return new_rows.withColumn("sign", F.lit(1)).unionByName(replaced)
+        net = self._net_changes(versions, before.schema)
+        came = _live(net).withColumn("sign", F.lit(1))
+        went = self._repeated_keys(base).look_up(before, net, "left_semi")
+        return came.unionByName(went.withColumn("sign", F.lit(-1)))
 
     def superseded(self, version: int) -> list[str]:
         """The folders that readers of ``version`` and later ones do not need, for retention."""
@@ -88,18 +93,22 @@ class VersionedTable:
         self._schema = self._schema or self.spark.read.parquet(folder).schema
         return self.spark.read.schema(self._schema).parquet(folder)
 
-    def _net_effect(self, versions: Sequence[int], like: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The keys that these upserts touched, and the rows that they left."""
+    def _repeated_keys(self, version: int) -> HotKeys:
+        if version not in self._hot_keys:
+            self._hot_keys[version] = HotKeys.of(self._snapshot(version), *self.keys)
+        return self._hot_keys[version]
+
+    def _net_changes(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        """For each key that these upserts touched, its last row or deletion."""
         log = (
-            self.spark.read.schema(like.withColumn(DELETED, F.lit(False)).schema)
+            self.spark.read.schema(StructType([*schema, StructField(DELETED, BooleanType())]))
             .option("basePath", f"{self.path}/{_CHANGES}")
             .parquet(*[self._folder(_CHANGES, number) for number in versions])
         )
-        last = log
         if len(versions) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            last = log.withColumn("_age", age).where(F.col("_age") == 1)
-        return log.select(*self.keys), _live(last).select(*like.columns)
+            log = log.withColumn("_age", age).where(F.col("_age") == 1)
+        return log.drop("version", "_age")
 
     def _pending(self, version: int | None) -> tuple[int, list[int]]:
         """The last snapshot up to ``version``, and the upserts from there to ``version``."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions import measures
 from shelfloom.operators.changes import narrow_to
 from shelfloom.operators.review_stats import PAIR
-from shelfloom.operators.skew import salted_join
+from shelfloom.skew import salted_join
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize
 from shelfloom.sources.versioned import DELETED

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfloom.operators import skew
+from shelfloom import skew
 from shelfloom.session import session_builder
 
 
@@ -42,3 +42,4 @@ def larger_tables() -> str:
 def early_salting(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes a key hot at a handful of rows, so that small inputs take the salted paths."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(skew, "BYTES_PER_KEY", 0)

@@ -49,16 +49,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tables, plan_of):
     assert re.search(r"WindowGroupLimit \[category.*20, Partial", plan)
 
 
-def test_a_hot_catalog_key_is_split_across_tasks(spark, tables, plan_of):
+def test_copies_of_a_catalog_record_do_not_end_in_one_task(spark, tables):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    key = F.when(F.col("id") % 9 == 0, F.col("id").cast("string")).otherwise("hot")
-    catalog = session.range(50_000, numPartitions=8).withColumn("parent_asin", key)
+    key = F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).otherwise("hot")
+    catalog = session.range(400_000, numPartitions=8).select(key.alias("parent_asin"))
     joined = with_review_features(catalog, read_reviews(session, tables))
-    assert len(joined.toArrow()) == 50_000
-    assert "skew=true" in plan_of(joined)
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    per_task = by_task.agg(F.count_if(F.col("parent_asin") == "hot"))
+    assert [copies for _, copies in per_task.collect() if copies] == [25_000] * 8
 
 
 def test_scratch_folders_are_new_and_shared(spark):

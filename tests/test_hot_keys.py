@@ -1,13 +1,15 @@
 """The paths that only skewed data takes must give the same results as the plain SQL."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfloom.operators import overlap, popular, similar_users
 from shelfloom.operators.ranking import number_rows, rank_within_groups
-from shelfloom.operators.skew import HotKeys
-from shelfloom.plans import graphs, recommendations, text
+from shelfloom.plans import features, graphs, incremental, recommendations, text
+from shelfloom.skew import HotKeys
 from tests.builders import cleaned_reviews, record, review, skewed_reviews, tuples, write_tables
 from tests.comparison import assert_matches_sql
 from tests.test_queries import STATEMENTS
@@ -17,10 +19,12 @@ from tests.test_queries import STATEMENTS
 def skewed_tables(tmp_path_factory):
     products = [
         record(f"p{n:02}", f"word{n % 7} term{n % 3}" * (n % 9 > 0), main_category=f"c{n % 4}")
-        for n in [*range(75), 0, 0, 99]
+        for n in [*range(75), *[0] * 30, 99]
     ]
     folder = tmp_path_factory.mktemp("skewed")
-    return write_tables(folder, reviews=skewed_reviews(), products=products)
+    reviews = skewed_reviews() + [review("copier", product) for product in ("p01", "p02")] * 30
+    edits = [review("copier", "p01", 1, exported_on=date(2023, 7, 1))]
+    return write_tables(folder, reviews=reviews, review_updates=edits, products=products)
 
 
 @pytest.fixture
@@ -44,6 +48,14 @@ def test_a_salted_join_equals_a_plain_one(spark, third_on_one_key, how):
     assert tuples(salted) == tuples(third_on_one_key.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_look_up_equals_a_plain_join(spark, third_on_one_key, how):
+    table = spark.range(-1, 400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    hot = HotKeys.of(third_on_one_key, "key", rows_per_salt=100)
+    found = hot.look_up(third_on_one_key, table, how)
+    assert tuples(found) == tuples(third_on_one_key.join(table, "key", how))
+
+
 def test_rows_are_numbered_across_uneven_partitions(spark):
     rows = spark.range(1000, numPartitions=10).where("id >= 250 AND id % 3 = 0")
     numbered = sorted(tuples(number_rows(rows, "number")))
@@ -69,6 +81,9 @@ def test_hot_groups_are_ranked_like_the_others(third_on_one_key):
         graphs.review_graph_core,
         graphs.product_walk_rank,
         text.user_text_profiles,
+        text.product_keywords,
+        features.product_features,
+        incremental.product_stats_refresh,
     ],
     ids=lambda query: query.__name__,
 )

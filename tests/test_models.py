@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfloom import skew
 from shelfloom.models.categories import predict_categories
 from shelfloom.models.factors import AffinityModel, RatingModel
 from shelfloom.models.hybrid import SOURCES, CandidateSources, HybridRecommender
@@ -15,7 +16,6 @@ from shelfloom.models.liking import LikingModel
 from shelfloom.models.sentiment import SentimentModel
 from shelfloom.models.text_structure import TextClusters, TextEmbeddings, load_matrix, save_matrix
 from shelfloom.models.topics import Topics
-from shelfloom.operators import skew
 from shelfloom.operators.content import TextSpace
 from shelfloom.operators.evaluation import ranking_metrics
 from shelfloom.operators.review_stats import split_by_time
