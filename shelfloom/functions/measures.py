@@ -7,7 +7,7 @@ means and scores are derived from those.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfloom.settings import OLD_WEIGHT, POPULARITY_SCALE, RECENCY_CUTOFF, RECENT_WEIGHT
+from shelfloom.settings import DEFAULTS, Settings
 
 RATING_TOTALS = ("review_count", "rating_sum")
 PRODUCT_TOTALS = (*RATING_TOTALS, "vote_count", "vote_sum", "recent_count")
@@ -22,14 +22,15 @@ def rating_totals(sign: Column | int = 1) -> list[Column]:
     ]
 
 
-def product_totals(sign: Column | int = 1, recency_cutoff: int = RECENCY_CUTOFF) -> list[Column]:
+def product_totals(sign: Column | int = 1, settings: Settings = DEFAULTS) -> list[Column]:
     """Aggregates for ``PRODUCT_TOTALS``. Rows with a ``sign`` of -1 are taken back."""
     votes = F.col("helpful_vote").cast("bigint")
+    is_recent = F.col("timestamp") > settings.recency_cutoff
     return [
         *rating_totals(sign),
         F.sum(F.when(votes.isNotNull(), sign).otherwise(0)).alias("vote_count"),
         F.sum(votes * sign).alias("vote_sum"),
-        F.sum(F.when(F.col("timestamp") > recency_cutoff, sign).otherwise(0)).alias("recent_count"),
+        F.sum(F.when(is_recent, sign).otherwise(0)).alias("recent_count"),
     ]
 
 
@@ -43,19 +44,15 @@ def mean_rating() -> Column:
     return F.try_divide("rating_sum", "review_count")
 
 
-def recency_score(recent_weight: float = RECENT_WEIGHT, old_weight: float = OLD_WEIGHT) -> Column:
-    """The mean weight of a product's reviews, from totals."""
+def product_statistics(settings: Settings = DEFAULTS) -> list[Column]:
+    """The ``PRODUCT_STATISTICS`` columns, from totals. Recency is the reviews' mean weight."""
     recent, count = F.col("recent_count"), F.col("review_count")
-    return F.try_divide(recent * recent_weight + (count - recent) * old_weight, count)
-
-
-def product_statistics() -> list[Column]:
-    """The ``PRODUCT_STATISTICS`` columns, from totals."""
+    weight_sum = recent * settings.recent_weight + (count - recent) * settings.old_weight
     return [
         mean_rating().alias("avg_user_rating"),
-        F.col("review_count"),
+        count,
         F.try_divide("vote_sum", "vote_count").alias("avg_helpful_votes"),
-        recency_score().alias("recency_score"),
+        F.try_divide(weight_sum, count).alias("recency_score"),
     ]
 
 
@@ -67,11 +64,12 @@ def user_statistics() -> list[Column]:
     ]
 
 
-def popularity(scale: float = POPULARITY_SCALE) -> Column:
+def popularity(settings: Settings = DEFAULTS) -> Column:
     """``popularity_score`` from the published statistics: reviews times mean rating, scaled."""
-    return (F.col("review_count") * F.col("avg_user_rating") * scale).alias("popularity_score")
+    stars = F.col("review_count") * F.col("avg_user_rating")
+    return (stars * settings.popularity_scale).alias("popularity_score")
 
 
-def popularity_of_totals(scale: float = POPULARITY_SCALE) -> Column:
+def popularity_of_totals(settings: Settings = DEFAULTS) -> Column:
     """``popularity_score`` from the rating sum, so that equal sums give exactly equal scores."""
-    return (F.col("rating_sum") * scale).alias("popularity_score")
+    return (F.col("rating_sum") * settings.popularity_scale).alias("popularity_score")

@@ -50,9 +50,9 @@ class SparseRows:
         for start in range(0, len(self), _CHUNK_ROWS):
             yield slice(start, start + _CHUNK_ROWS), self.rows(start, start + _CHUNK_ROWS)
 
-    def dense(self, width: int) -> np.ndarray:
+    def dense(self, width: int, dtype: type = np.float64) -> np.ndarray:
         """The rows as a matrix."""
-        matrix = np.zeros((len(self), width))
+        matrix = np.zeros((len(self), width), dtype)
         matrix[self.row_of_entry, self.buckets] = self.weights
         return matrix
 

@@ -89,13 +89,13 @@ class ProductStats(Summary):
     keys = ("parent_asin",)
 
     def totals(self, records: DataFrame, sign: Column | int) -> DataFrame:
-        aggregates = measures.product_totals(sign, self.settings.recency_cutoff)
-        return records.groupBy(*self.keys).agg(*aggregates)
+        return records.groupBy(*self.keys).agg(*measures.product_totals(sign, self.settings))
 
     def read(self) -> DataFrame:
         """The statistics as of the last refresh."""
-        popularity = measures.popularity_of_totals(self.settings.popularity_scale)
-        return self.table.read().select(*self.keys, *measures.product_statistics(), popularity)
+        statistics = measures.product_statistics(self.settings)
+        popularity = measures.popularity_of_totals(self.settings)
+        return self.table.read().select(*self.keys, *statistics, popularity)
 
 
 class UserStats(Summary):

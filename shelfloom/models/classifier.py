@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import array_sum, stored_weights
 from shelfloom.sources.datasets import write_dataset
-from shelfloom.sources.scratch import cached
+from shelfloom.sources.scratch import materialize
 
 
 def with_features(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
@@ -58,8 +58,8 @@ class Classifier:
             maxIter=iterations,
             tol=1e-4,
         )
-        with cached(examples.select("features", "label", "weight").union(prior)) as training:
-            model = regression.fit(training)
+        training = materialize(examples.select("features", "label", "weight").union(prior))
+        model = regression.fit(training)
         return cls(model.coefficients.toArray(), model.intercept)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:

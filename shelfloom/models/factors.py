@@ -86,7 +86,7 @@ class RatingModel:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, rank: int = 8, iterations: int = 5, regularization: float = 0.5
+        cls, reviews: DataFrame, rank: int = 8, iterations: int = 5, regularization: float = 0.4
     ) -> "RatingModel":
         """Fit the biases, and then the factors to what the biases leave unexplained."""
         biases = RatingBiases.fit(reviews, iterations=2)
@@ -138,8 +138,8 @@ class AffinityModel:
         reviews: DataFrame,
         rank: int = 16,
         iterations: int = 6,
-        regularization: float = 0.5,
-        confidence: float = 10.0,
+        regularization: float = 8.0,
+        confidence: float = 40.0,
     ) -> "AffinityModel":
         """Treat each reviewed pair as implicit feedback of weight ``confidence``."""
         als = ALS(
@@ -150,7 +150,7 @@ class AffinityModel:
             alpha=confidence,
             seed=0,
         )
-        # Implicit factors grow with the number of reviews, so stand-ins add up to the whole.
+        # Stand-ins are added up: their mean would rank a best seller like one of its small parts.
         return cls(*_factorize(reviewed_pairs(reviews).withColumn("value", F.lit(1.0)), als, F.sum))
 
     def recommend(self, reviews: DataFrame, k: int = 10) -> DataFrame:

@@ -26,12 +26,12 @@ def with_review_features(
     catalog: DataFrame, reviews: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add review statistics and popularity to every record; all are 0 without reviews."""
-    statistics = product_review_stats(reviews, settings.recency_cutoff)
+    statistics = product_review_stats(reviews, settings)
     return (
         HotKeys.of(catalog, "parent_asin")
         .look_up(catalog, statistics, "left")
         .fillna(0, PRODUCT_STATISTICS)
-        .select(*catalog.columns, *PRODUCT_STATISTICS, popularity(settings.popularity_scale))
+        .select(*catalog.columns, *PRODUCT_STATISTICS, popularity(settings))
     )
 
 

@@ -30,7 +30,7 @@ from shelfloom.session import shuffle_partitions
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # The centres go to every task, so their size is limited: this many numbers take 64 MB.
-MAX_CENTRE_VALUES = 2**23
+MAX_CENTRE_VALUES = 2**24
 MAX_CELLS = 2**14
 MIN_ITEMS_PER_CELL = 256
 
@@ -141,7 +141,7 @@ class VectorIndex:
         return (np.bincount(visits, minlength=shard_of_cell.max() + 1) + 1) / (len(sample) + 1)
 
     def _tune(self, sample: SparseRows, depth: int, quality: float) -> tuple[int, pa.Array]:
-        """The hubs, and the fewest cells with which the first ``depth`` places keep ``quality``."""
+        """The cheapest number of cells and hubs with which ``depth`` places keep ``quality``."""
         n_cells = len(self.centres)
         if n_cells == 1 or not len(sample):
             return 1, pa.array([], pa.string())
@@ -160,12 +160,18 @@ class VectorIndex:
         demand = np.bincount(item_number, is_wanted)
         # A query's own demand is left out, or the sample would look better served than the rest.
         is_hub = demand[item_number] - is_wanted >= HUB_QUERIES
-        enough = (
-            n_probes
-            for last, n_probes in enumerate(choices)
-            if (best_scores(is_hub | (choice <= last)).sum(0) >= quality * exact.sum(0)).all()
-        )
-        return int(next(enough, n_cells)), item.dictionary.filter(demand >= HUB_QUERIES)
+        hubs = item.dictionary.filter(demand >= HUB_QUERIES)
+
+        def probes_needed(found_anyway: np.ndarray | bool) -> int:
+            for last, n_probes in enumerate(choices):
+                kept = best_scores(found_anyway | (choice <= last))
+                if (kept.sum(axis=0) >= quality * exact.sum(axis=0)).all():
+                    return int(n_probes)
+            return n_cells
+
+        with_hubs, without = probes_needed(is_hub), probes_needed(False)
+        comparisons_saved = (without - with_hubs) * self.cell_sizes[:n_cells].mean()
+        return (with_hubs, hubs) if comparisons_saved > len(hubs) else (without, hubs[:0])
 
     def _exact_matches(self, sample: SparseRows, choices: np.ndarray, depth: int) -> pa.Table:
         """The best ``depth`` items of every ``slot``, in one pass over the first tier.
@@ -189,8 +195,10 @@ class VectorIndex:
                     ids = batch["id"][positions].take(np.nonzero(entered)[1])
                     columns = {"slot": slots[entered], "score": scores[entered], "id": ids}
                     kept.append(pa.record_batch(columns))
+            # A match is of no use if closer cells already hold enough better ones.
+            floor = np.maximum.accumulate(best[:, -1].reshape(len(queries), -1), axis=1).ravel()
             for rows in kept:
-                yield rows.filter(rows["score"].to_numpy() >= best[rows["slot"].to_numpy(), -1])
+                yield rows.filter(rows["score"].to_numpy() >= floor[rows["slot"].to_numpy()])
 
         per_task = self.items.where(F.col("cell") < n_cells).mapInArrow(
             contenders, "slot bigint, score double, id string"

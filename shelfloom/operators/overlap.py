@@ -23,7 +23,7 @@ from shelfloom.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
 from shelfloom.session import partitions_for
 from shelfloom.skew import HotKeys
-from shelfloom.sources.scratch import materialize, materialize_with
+from shelfloom.sources.scratch import materialize, materialize_as_table, materialize_with
 
 # Above this size a basket makes its user heavy or, once the bits are used up, is split over tasks.
 LARGE_BASKET = 256
@@ -186,9 +186,8 @@ def bundles(reviews: DataFrame, min_users: int = 5, max_size: int = 3) -> DataFr
         grown = grown.where(F.col(items[-2]) < F.col(items[-1]))
         frequent = baskets.frequent(grown, size)
         if size < max_size:
-            frequent = materialize(frequent)
-            hot_sets = HotKeys.of_sizes(frequent, "n_users", *items)
-            holdings = materialize(hot_sets.join(grown, frequent, ["user_id"], "left_semi"))
+            frequent = materialize_as_table(frequent)
+            holdings = materialize(_holdings_of(frequent, grown, items))
 
         shares = [F.col(item).audience / baskets.n_baskets for item in items]
         lift = F.col("n_users") / baskets.n_baskets / math.prod(shares)
@@ -197,6 +196,17 @@ def bundles(reviews: DataFrame, min_users: int = 5, max_size: int = 3) -> DataFr
     return reduce(DataFrame.union, levels)
 
 
+def _holdings_of(sets: DataFrame, holdings: DataFrame, items: list[str]) -> DataFrame:
+    """The ``holdings`` of the given ``sets``, matched by hash.
+
+    A collision lets a rare set through, which is harmless: no set that contains it is frequent.
+    """
+    digest = F.xxhash64(*items).alias("digest")
+    digests = sets.select(digest, "n_users")
+    common = HotKeys.of_sizes(digests, "n_users", "digest")
+    return common.join(holdings.select("*", digest), digests, ["user_id"], "semi").drop("digest")
+
+
 def recommend_from_neighbours(reviews: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` unreviewed products with the highest summed similarity to their basket.
 

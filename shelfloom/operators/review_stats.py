@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions import measures
-from shelfloom.settings import HOLDOUT_START, RECENCY_CUTOFF
+from shelfloom.settings import DEFAULTS, HOLDOUT_START, Settings
 from shelfloom.skew import HotKeys
 
 PAIR = ("user_id", "parent_asin")
 
 
-def product_review_stats(reviews: DataFrame, recency_cutoff: int = RECENCY_CUTOFF) -> DataFrame:
+def product_review_stats(reviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean rating, number of reviews, mean votes and recency of every reviewed product."""
-    totals = measures.product_totals(recency_cutoff=recency_cutoff)
-    per_product = reviews.groupBy("parent_asin").agg(*totals)
-    return per_product.select("parent_asin", *measures.product_statistics())
+    totals = reviews.groupBy("parent_asin").agg(*measures.product_totals(settings=settings))
+    return totals.select("parent_asin", *measures.product_statistics(settings))
 
 
 def user_stats(reviews: DataFrame) -> DataFrame:

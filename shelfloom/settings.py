@@ -50,6 +50,8 @@ class Settings:
     sample_size: int = SAMPLE_SIZE
     sample_seed: int = SAMPLE_SEED
     recency_cutoff: int = RECENCY_CUTOFF
+    recent_weight: float = RECENT_WEIGHT
+    old_weight: float = OLD_WEIGHT
     popularity_scale: float = POPULARITY_SCALE
     time_zone: str = "UTC"
 

@@ -7,7 +7,8 @@ from shelfloom.functions import measures
 from shelfloom.operators.categories import category_totals
 from shelfloom.operators.changes import add_totals
 from shelfloom.operators.ranking import top_per_group
-from shelfloom.operators.review_stats import PAIR, rating_totals
+from shelfloom.operators.review_stats import PAIR, product_review_stats, rating_totals
+from shelfloom.settings import DEFAULTS, Settings
 from shelfloom.sources.versioned import DELETED
 from shelfloom.streaming.sinks import LiveTable
 
@@ -17,10 +18,13 @@ class LiveProductStats(LiveTable):
 
     keys = ("parent_asin",)
 
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, path)
+        self.settings = settings
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        totals = stream.groupBy(*self.keys).agg(*measures.product_totals())
-        statistics = totals.select(*self.keys, *measures.product_statistics())
-        return statistics.select("*", measures.popularity())
+        statistics = product_review_stats(stream, self.settings)
+        return statistics.select("*", measures.popularity(self.settings))
 
 
 class LiveRatingBursts(LiveTable):

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from shelfloom.operators.cleaning import clean_decoded_reviews, current_products
+from shelfloom.operators.features import with_review_features
 from shelfloom.operators.quality import key_conflicts
 from shelfloom.operators.sampling import sample_rows
 from shelfloom.plans.features import review_sample, reviews_clean
@@ -59,6 +60,13 @@ def test_conflicts_compare_raw_values(spark):
     ]
 
 
+def test_recency_and_popularity_follow_the_settings(spark):
+    rules = Settings(recency_cutoff=10, recent_weight=3, old_weight=1, popularity_scale=2)
+    reviews = cleaned_reviews(spark, [review("u", "p", 4, timestamp=t) for t in (10, 11)])
+    scored = with_review_features(cleaned_catalog(spark, [record("p")]), reviews, rules)
+    assert tuples(scored, "recency_score", "popularity_score") == [(2.0, 16.0)]
+
+
 @pytest.mark.parametrize("rule", [{"min_rating": 6}, {"num_buckets": 0}, {"sample_fraction": 2}])
 def test_impossible_settings_are_refused(rule):
     with pytest.raises(ValueError):
