@@ -51,8 +51,9 @@ class TextClusters:
         if records.isEmpty():
             assigned = records.withColumn("cluster_id", F.lit(0))
         else:
-            k_means = KMeans(featuresCol=VECTOR, k=k, maxIter=iterations, tol=0.02, seed=0)
-            model = k_means.setPredictionCol("cluster_id").fit(records)
+            # The block solver fails when there are fewer distinct vectors than clusters.
+            k_means = KMeans(k=k, maxIter=iterations, tol=0.02, seed=0, solver="row")
+            model = k_means.setParams(featuresCol=VECTOR, predictionCol="cluster_id").fit(records)
             assigned = materialize(model.transform(records))
 
         # The model's centres are those before its last assignment, so the means are taken anew.

@@ -199,6 +199,16 @@ def test_clusters_are_tight_and_distances_exact(spark, tables, unit_vectors):
     assert (records.distance**2).sum() < 0.8 * unit_vectors.var(ddof=0).sum() * len(records)
 
 
+def test_fewer_texts_than_clusters(spark):
+    rows = [record("a", "soap"), record("a", "SOAP"), record("b", "oil"), record("blank")]
+    records = TextClusters.fit(cleaned_catalog(spark, rows)).records
+    assert tuples(records, "parent_asin", "cluster_size", "distance") == [
+        ("a", 2, 0.0),
+        ("a", 2, 0.0),
+        ("b", 1, 0.0),
+    ]
+
+
 def test_embeddings_are_the_best_projection(spark, tables, unit_vectors, tmp_path):
     fitted = TextEmbeddings.fit(read_catalog(spark, tables))
     save_matrix(spark, fitted.directions, str(tmp_path / "directions"))
