@@ -29,7 +29,7 @@ from shelfloom.operators.ranking import top_per_group
 from shelfloom.session import shuffle_partitions
 from shelfloom.sources.scratch import materialize, materialize_with
 
-# The centres go to every task, so their size is limited: this many numbers take 64 MB.
+# The centres go to every task, so their size is limited: twice this many numbers take 128 MB.
 MAX_CENTRE_VALUES = 2**24
 MAX_CELLS = 2**14
 MIN_ITEMS_PER_CELL = 256
