@@ -39,6 +39,11 @@ class SparseRows:
         """The row that each entry belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    @property
+    def lengths(self) -> np.ndarray:
+        """The Euclidean length of each row."""
+        return np.sqrt(self.row_sums(self.weights**2))
+
     def rows(self, start: int, stop: int) -> "SparseRows":
         """The rows from ``start`` up to ``stop``."""
         offsets = self.offsets[start : stop + 1]
@@ -65,7 +70,7 @@ class SparseRows:
 
     def normalized(self) -> "SparseRows":
         """The rows scaled to length 1. Zero rows stay zero."""
-        lengths = np.sqrt(self.row_sums(self.weights**2))
+        lengths = self.lengths
         lengths[lengths == 0] = 1
         return SparseRows(self.offsets, self.buckets, self.weights / lengths[self.row_of_entry])
 

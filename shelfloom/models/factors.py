@@ -18,7 +18,7 @@ from shelfloom.operators.ranking import number_rows, top_per_group
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs, with_both_sides
 from shelfloom.session import partitions_for
 from shelfloom.settings import MAX_RATING, MIN_RATING, NEUTRAL_RATING
-from shelfloom.skew import HotKeys
+from shelfloom.skew import HotKeys, salted_join
 from shelfloom.sources import files
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize, materialize_with
@@ -157,20 +157,32 @@ class AffinityModel:
         """For each user, ``k`` products outside their ``reviews``, by learned affinity ``score``.
 
         Candidates come from a vector search instead of scoring every user against every product.
-        Popular products are added, so that a list is short only when nothing else is left.
+        Where it finds too few, popular products are scored as well, so that a list is short only
+        when nothing else is left. Users and products that the model does not know are left out.
         """
         seen = materialize(reviewed_pairs(reviews))
-        matches = self._best_matches(seen, k).join(seen, list(PAIR), "left_anti")
-        popular = popular_unseen(rating_totals(reviews, PRODUCT), seen, k)
-        best = top_per_group(matches, [USER], [F.desc("closeness"), PRODUCT], k)
-        candidates = materialize(best.select(*PAIR).union(popular.select(*PAIR)).distinct())
-        scored = with_both_sides(candidates, self.users, self.products).select(
-            *PAIR, dot(F.col("user.factors"), F.col("product.factors")).alias("score")
-        )
-        lists = top_per_group(scored, [USER], [F.desc("score"), PRODUCT], k)
-        return lists.select(USER, "rank", PRODUCT, "score")
-
-    def _best_matches(self, seen: DataFrame, k: int) -> DataFrame:
+        n_seen = seen.groupBy(USER).agg(F.count("*").alias("n_excluded"))
+        users, n_users = materialize_with(self.users.join(n_seen, USER), F.count("*"))
+
+        def best(candidates: DataFrame) -> DataFrame:
+            ranked = top_per_group(candidates, [USER], [F.desc("score"), PRODUCT], k)
+            return ranked.select(USER, "rank", PRODUCT, "score")
+
+        matches = self._matches(users, k).join(seen, list(PAIR), "left_anti")
+        is_last = F.col("rank") == k
+        lists, n_full = materialize_with(best(matches), F.count_if(is_last))
+        if n_full == n_users:
+            return lists
+
+        waiting = users.join(lists.where(is_last), USER, "left_anti")
+        their_pairs = materialize(salted_join(seen, waiting, [USER], [PRODUCT], "left_semi"))
+        known = rating_totals(reviews, PRODUCT).join(self.products, PRODUCT, "left_semi")
+        popular = materialize(popular_unseen(known, their_pairs, k).select(*PAIR))
+        affinity = dot(F.col("user.factors"), F.col("product.factors")).alias("score")
+        fillers = with_both_sides(popular, self.users, self.products).select(*PAIR, affinity)
+        return best(fillers.join(lists, list(PAIR), "left_anti").unionByName(lists.drop("rank")))
+
+    def _matches(self, users: DataFrame, k: int) -> DataFrame:
         """Search by inner product.
 
         One more coordinate brings all product vectors to the same length, after which the order
@@ -187,11 +199,12 @@ class AffinityModel:
                 F.array_append(factors, padding).alias("weights"),
             ]
 
-        items = self.products.select(*as_vector(PRODUCT, F.sqrt((longest or 1.0) - squared_length)))
-        n_seen = seen.groupBy(USER).agg(F.count("*").alias("n_excluded"))
-        queries = self.users.join(n_seen, USER).select(*as_vector(USER, F.lit(0.0)), "n_excluded")
+        longest = longest or 1.0
+        items = self.products.select(*as_vector(PRODUCT, F.sqrt(longest - squared_length)))
+        queries = users.select(*as_vector(USER, F.lit(0.0)), "n_excluded")
         index = VectorIndex.build(items, (rank or 0) + 1)
-        return index.search(queries, k).toDF(*PAIR, "closeness")
+        found = index.search(queries, k, scale_queries=False).toDF(*PAIR, "score")
+        return found.withColumn("score", F.col("score") * math.sqrt(longest))
 
     def save(self, path: str) -> "AffinityModel":
         """Store the model, and return one that reads the stored tables."""

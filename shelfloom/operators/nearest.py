@@ -6,7 +6,7 @@ its queries exactly. Items that many of those want, the *hubs*, move to a cell t
 reads, and the fewest further cells that keep the wanted share of the sample's scores are used.
 
 Neighbouring cells are packed into *shards*, and a task compares one shard with one block of the
-queries that read it. Returned scores are always true cosines. Vectors lie in ``buckets`` and
+queries that read it. Returned scores are always exact. Vectors lie in ``buckets`` and
 ``weights`` list columns and may have any length but 0.
 """
 
@@ -87,11 +87,14 @@ class VectorIndex:
         cell_sizes[cells.to_numpy()] = sizes.to_numpy()
         return cls(filed, centres, cell_sizes)
 
-    def search(self, queries: DataFrame, k: int, quality: float = 0.96) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, quality: float = 0.96, scale_queries: bool = True
+    ) -> DataFrame:
         """Candidates (``query``, ``item``, positive ``score``), for the caller to filter and rank.
 
         Besides its ``id`` and vector, a query has ``n_excluded``: at most how many of its
         candidates the caller will discard. It gets that many more than ``k`` from every shard.
+        The score is the cosine, times the query's length unless ``scale_queries`` is set.
         """
         queries, n_queries = materialize_with(queries, F.count("*"))
         hub_cell = len(self.cell_sizes)
@@ -115,7 +118,8 @@ class VectorIndex:
         if len(hubs):
             readers[0] = n_queries
         shard_sizes = np.bincount(shard_of_cell[:-1], self.cell_sizes)
-        return _compare(_tiles(members, shard_of_cell, shard_sizes, readers), self.centres.shape[1])
+        tiles = _tiles(members, shard_of_cell, shard_sizes, readers)
+        return _compare(tiles, self.centres.shape[1], scale_queries)
 
     def _route(self, queries: DataFrame, k: int, n_probes: int, has_hubs: bool) -> DataFrame:
         """Each query with the number of results ``wanted`` and the ``cells`` that it reads."""
@@ -271,7 +275,7 @@ def _tiles(
     )
 
 
-def _compare(tiles: GroupedData, width: int) -> DataFrame:
+def _compare(tiles: GroupedData, width: int, scale_queries: bool) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         queries = tile.filter(pc.is_valid(tile["wanted"]))
         items = tile.filter(pc.is_null(tile["wanted"]))
@@ -284,6 +288,8 @@ def _compare(tiles: GroupedData, width: int) -> DataFrame:
             SparseRows.of(items).normalized(),
             items["cell"].to_numpy(),
         )
+        if not scale_queries:
+            score *= SparseRows.of(queries).lengths[query]
         return pa.table(
             {"query": queries["id"].take(query), "item": items["id"].take(item), "score": score}
         )

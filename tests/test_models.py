@@ -91,11 +91,17 @@ def test_factor_lists_are_personal_and_beat_chance(spark, tables, split, past):
     assert ranking_metrics(stored, *split, [10]).first().mean_recall > 4 * chance
 
 
-def test_factor_lists_are_short_only_when_nothing_is_left(spark):
-    rows = [review("all", product) for product in "abc"] + [review("", "a"), review("", "a")]
-    reviews = cleaned_reviews(spark, rows)
-    lists = AffinityModel.fit(reviews, rank=2, iterations=1).recommend(reviews)
-    assert tuples(lists, *PAIR) == [("", "b"), ("", "c")]
+def test_factor_lists_are_short_only_when_nothing_is_left(spark, tmp_path):
+    rows = [review("most", product) for product in "abc"] + [review("", "a"), review("", "a")]
+    reviews = cleaned_reviews(spark, [*rows, review("loner", "d")])
+    AffinityModel.fit(reviews, rank=3, iterations=3).save(str(tmp_path))
+    model = AffinityModel.load(spark, str(tmp_path))
+    users, products = dict(tuples(model.users)), dict(tuples(model.products))
+    unseen = [("", "b"), ("", "c"), ("", "d"), *[("loner", p) for p in "abc"], ("most", "d")]
+    assert tuples(model.recommend(reviews), *PAIR, "score") == [
+        (user, product, pytest.approx(np.dot(users[user], products[product]), abs=1e-9))
+        for user, product in unseen
+    ]
 
 
 def test_liking_model_separates_later_reviews(spark, tables, split, later, tmp_path):
