@@ -15,10 +15,16 @@ from shelfloom.operators.graph import PRODUCT, USER, RatingBiases
 from shelfloom.operators.nearest import VectorIndex
 from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import number_rows, top_per_group
-from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs, with_both_sides
-from shelfloom.session import partitions_for
+from shelfloom.operators.review_stats import (
+    PAIR,
+    of_users,
+    rating_totals,
+    reviewed_pairs,
+    with_both_sides,
+)
 from shelfloom.settings import MAX_RATING, MIN_RATING, NEUTRAL_RATING
-from shelfloom.skew import HotKeys, salted_join
+from shelfloom.sizing import partitions_for
+from shelfloom.skew import HotKeys
 from shelfloom.sources import files
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize, materialize_with
@@ -175,7 +181,7 @@ class AffinityModel:
             return lists
 
         waiting = users.join(lists.where(is_last), USER, "left_anti")
-        their_pairs = materialize(salted_join(seen, waiting, [USER], [PRODUCT], "left_semi"))
+        their_pairs = materialize(of_users(seen, waiting))
         known = rating_totals(reviews, PRODUCT).join(self.products, PRODUCT, "left_semi")
         popular = materialize(popular_unseen(known, their_pairs, k).select(*PAIR))
         affinity = dot(F.col("user.factors"), F.col("product.factors")).alias("score")

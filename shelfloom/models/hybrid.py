@@ -12,9 +12,15 @@ from shelfloom.operators.content import TextSpace
 from shelfloom.operators.overlap import also_reviewed, recommend_from_neighbours
 from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import top_per_group
-from shelfloom.operators.review_stats import PAIR, reviewed_pairs, split_by_time, with_rating_totals
+from shelfloom.operators.review_stats import (
+    PAIR,
+    of_users,
+    reviewed_pairs,
+    split_by_time,
+    with_rating_totals,
+)
 from shelfloom.settings import LIKED_RATING
-from shelfloom.skew import HotKeys, salted_join
+from shelfloom.skew import salted_join
 from shelfloom.sources.scratch import materialize
 
 SOURCES = ("popular", "co_reviewed", "text_similar")
@@ -79,9 +85,7 @@ class HybridRecommender:
         (cutoff,) = reviews.agg(F.percentile_approx("timestamp", 1 - label_share)).first()
         earlier, later = split_by_time(reviews.select(*PAIR, "rating", "timestamp"), cutoff or 0)
         liked = later.where(F.col("rating") >= LIKED_RATING)
-        active = liked.select("user_id").distinct()
-        histories = materialize(HotKeys.of(earlier, "user_id").look_up(earlier, active, "semi"))
-        candidates = sources.gather(earlier, histories)
+        candidates = sources.gather(earlier, materialize(of_users(earlier, liked)))
         outcomes = reviewed_pairs(liked).withColumn("label", F.lit(1.0))
         examples = (
             candidates.join(outcomes, list(PAIR), "left")

@@ -12,10 +12,12 @@ from shelfloom.functions.catalog import combined_text
 from shelfloom.functions.sparse_rows import largest
 from shelfloom.functions.vectors import array_literal
 from shelfloom.operators.terms import word_tokenizer
-from shelfloom.sources.scratch import cached, materialize, materialize_with
+from shelfloom.sizing import partitions_for
+from shelfloom.sources.scratch import materialize, materialize_with
 
 # Each step of the online algorithm learns from about this many products.
 _BATCH_SIZE = 2000
+_MIN_TASK_PRODUCTS = 500
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,12 @@ class Topics:
                 learningOffset=1.0,
                 seed=0,
             )
-            with cached(counter.transform(texts).drop("words")) as counts:
-                model = allocation.fit(counts)
-                shares = vector_to_array("topicDistribution").alias("shares")
-                mixes = materialize(model.transform(counts).select("parent_asin", shares))
+            n_tasks = partitions_for(texts.sparkSession, n_products, _MIN_TASK_PRODUCTS)
+            counts = counter.transform(texts).drop("words").repartition(n_tasks, "parent_asin")
+            counts = materialize(counts.sortWithinPartitions("parent_asin"))
+            model = allocation.fit(counts)
+            shares = vector_to_array("topicDistribution").alias("shares")
+            mixes = model.transform(counts).select("parent_asin", shares)
             leading = largest(model.topicsMatrix().toArray().T, n_terms)
             terms = [[vocabulary[word] for word in topic] for topic in leading]
         else:

@@ -1,17 +1,35 @@
 """Offline evaluation of recommendation lists against what users went on to review."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.operators.review_stats import PAIR
+from shelfloom.operators.review_stats import PAIR, of_users, split_by_time
+from shelfloom.settings import HOLDOUT_START
+from shelfloom.sources.scratch import materialize
 
 CUTOFFS = (5, 10, 20)
 
 
+def backtest(
+    reviews: DataFrame,
+    recommend: Callable[[DataFrame, DataFrame, int], DataFrame],
+    start: int = HOLDOUT_START,
+    cutoffs: Sequence[int] = CUTOFFS,
+) -> DataFrame:
+    """The ``ranking_metrics`` of a recommender that knows only the reviews before ``start``.
+
+    ``recommend`` gets those reviews, the pairs among them of the users who reviewed again later,
+    and the length of the lists that it is to make for these users.
+    """
+    past, later = split_by_time(reviews, start)
+    histories = materialize(of_users(past.select(*PAIR), later))
+    return ranking_metrics(recommend(past, histories, max(cutoffs)), histories, later, cutoffs)
+
+
 def ranking_metrics(
     lists: DataFrame, past: DataFrame, later: DataFrame, cutoffs: Sequence[int] = CUTOFFS
 ) -> DataFrame:

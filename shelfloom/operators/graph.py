@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfloom.operators.review_stats import PAIR, rating_totals, reviewed_pairs
-from shelfloom.session import partitions_for
+from shelfloom.sizing import partitions_for
 from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import cached, materialize, materialize_with
 

@@ -26,7 +26,7 @@ from shelfloom.functions.matching import best_matches, closest_centres, keep_bes
 from shelfloom.functions.sparse_rows import SparseRows, to_lists
 from shelfloom.functions.vectors import array_literal
 from shelfloom.operators.ranking import top_per_group
-from shelfloom.session import shuffle_partitions
+from shelfloom.sizing import shuffle_partitions
 from shelfloom.sources.scratch import materialize, materialize_with
 
 # The centres go to every task, so their size is limited: twice this many numbers take 128 MB.

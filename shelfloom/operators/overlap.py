@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
-from shelfloom.session import partitions_for
+from shelfloom.sizing import partitions_for
 from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize, materialize_as_table, materialize_with
 

@@ -1,17 +1,17 @@
 """Popularity as a recommender."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.measures import popularity_of_totals
 from shelfloom.operators.ranking import number_rows, top_per_group
-from shelfloom.operators.review_stats import PAIR, reviewed_pairs
-from shelfloom.skew import HotKeys, salted_join
+from shelfloom.operators.review_stats import of_users, reviewed_pairs
 from shelfloom.sources.scratch import materialize, materialize_with
 
-# The places at the top of the ranking that fit into one 64-bit mask per user.
-HEAD_SIZE = 64
+# The places at the top of the ranking for which every user gets one bit.
+HEAD_SIZE = 256
+_WORD_BITS = 64
 
 
 def popular_unseen(products: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -27,18 +27,13 @@ def popular_unseen(products: DataFrame, reviews: DataFrame, k: int = 10) -> Data
     leaders = leaders.append_column("place", pa.array(range(len(leaders)), pa.int32()))
     head = F.broadcast(products.sparkSession.createDataFrame(leaders))
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))
-    users = (
-        reviews.join(head, "parent_asin", "left")
-        .groupBy("user_id")
-        .agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("seen"))
-    )
-    depth = F.bit_count("seen") + k
+    users = reviews.join(head, "parent_asin", "left").groupBy("user_id").agg(_seen_places())
+    depth = F.aggregate("seen", F.lit(k), lambda total, word: total + F.bit_count(word))
     needs_more = (depth > HEAD_SIZE) & F.lit(len(leaders) == HEAD_SIZE)
     users, any_needs_more = materialize_with(users, F.bool_or(needs_more))
 
     first_places = F.sequence(F.lit(0), F.least(depth, F.lit(HEAD_SIZE)) - 1)
-    free_places = F.slice(F.filter(first_places, lambda place: F.getbit("seen", place) == 0), 1, k)
+    free_places = F.slice(F.filter(first_places, _is_free), 1, k)
     lists = (
         users.where(~needs_more)
         .select("user_id", F.posexplode(free_places).alias("position", "place"))
@@ -51,16 +46,29 @@ def popular_unseen(products: DataFrame, reviews: DataFrame, k: int = 10) -> Data
     return lists.select("user_id", "rank", "parent_asin", popularity_of_totals())
 
 
+def _seen_places() -> Column:
+    """An aggregate of fixed size: the bit set of a user's ``place`` values."""
+    place = F.col("place")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _WORD_BITS)
+    words = [
+        F.bit_or(F.when(place.between(first, first + _WORD_BITS - 1), bit).otherwise(0))
+        for first in range(0, HEAD_SIZE, _WORD_BITS)
+    ]
+    return F.array(*words).alias("seen")
+
+
+def _is_free(place: Column) -> Column:
+    return F.getbit(F.get("seen", (place / _WORD_BITS).cast("int")), place % _WORD_BITS) == 0
+
+
 def _from_whole_ranking(
     ranking: DataFrame, reviews: DataFrame, users: DataFrame, k: int
 ) -> DataFrame:
     """A user who reviewed n products has ``k`` free places among the first n + ``k``."""
     numbered = number_rows(ranking, "place")
-    hot_users, hot_products = HotKeys.of_each(reviews, *PAIR)
-    pairs = hot_users.join(reviewed_pairs(reviews), users, ["parent_asin"], "left_semi")
-    taken = materialize(
-        hot_products.join(pairs, numbered, ["user_id"], "left").select("user_id", "place")
-    )
+    # Each of these users has hundreds of products, so there are too few of them to skew a join.
+    pairs = reviewed_pairs(of_users(reviews, users))
+    taken = materialize(pairs.join(numbered, "parent_asin", "left").select("user_id", "place"))
     # The places are listed in blocks, so that many tasks share a long list.
     start, depth = F.col("start"), F.col("depth")
     blocks = (
@@ -72,5 +80,4 @@ def _from_whole_ranking(
     block = F.sequence(start, F.least(start + HEAD_SIZE - 1, depth))
     places = blocks.select("user_id", F.explode(block).alias("place"))
     free = places.join(taken, ["user_id", "place"], "left_anti")
-    first_free = materialize(top_per_group(free, ["user_id"], ["place"], k))
-    return salted_join(first_free, numbered, ["place"], ["user_id"])
+    return top_per_group(free, ["user_id"], ["place"], k).join(numbered, "place")

@@ -37,6 +37,12 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select(*PAIR).distinct()
 
 
+def of_users(reviews: DataFrame, among: DataFrame) -> DataFrame:
+    """The rows of ``reviews`` whose user occurs in ``among``."""
+    users = among.select("user_id").distinct()
+    return HotKeys.of(reviews, "user_id").look_up(reviews, users, "left_semi")
+
+
 def with_both_sides(
     pairs: DataFrame, users: DataFrame, products: DataFrame, skewed_like: DataFrame | None = None
 ) -> DataFrame:

@@ -20,7 +20,8 @@ def word_tokenizer(text: str) -> RegexTokenizer:
 
 def term_occurrences(catalog: DataFrame) -> DataFrame:
     """How often each ``term`` occurs in the catalog. Every task sends one row per term."""
-    terms = with_terms(catalog).select(F.explode("words").alias("term"))
+    # A plain explode makes Spark add a filter for empty lists, which tokenizes twice more.
+    terms = with_terms(catalog).select(F.explode_outer("words").alias("term")).dropna()
     return terms.groupBy("term").agg(F.count("*").alias("n_occurrences"))
 
 

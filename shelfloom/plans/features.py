@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfloom.operators import features, review_stats
 from shelfloom.operators.sampling import sample_rows
 from shelfloom.operators.tfidf import CatalogVectors, list_vectors
-from shelfloom.plans.inputs import output_path, read_catalog, read_reviews
+from shelfloom.plans.inputs import output_path, read_catalog, read_catalog_text, read_reviews
 from shelfloom.sources.datasets import write_dataset
 
 
@@ -21,7 +21,7 @@ def catalog_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_features(spark: SparkSession, folder: str) -> DataFrame:
     """Store every record's attributes, review statistics, text vector and popularity."""
-    table = features.product_features(read_catalog(spark, folder), read_reviews(spark, folder))
+    table = features.product_features(read_catalog_text(spark, folder), read_reviews(spark, folder))
     return list_vectors(write_dataset(table, output_path(spark, "product_features")))
 
 
@@ -57,9 +57,9 @@ def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_vector_join(spark: SparkSession, folder: str) -> DataFrame:
     """Attach separately computed text vectors to the catalog's titles by product key."""
-    catalog = read_catalog(spark, folder)
-    vectors = CatalogVectors.fit(catalog).records.withColumnRenamed("record_no", "vector_record_no")
-    titles = catalog.select("record_no", "parent_asin", "title")
+    vectors = CatalogVectors.fit(read_catalog_text(spark, folder)).records
+    vectors = vectors.withColumnRenamed("record_no", "vector_record_no")
+    titles = read_catalog(spark, folder).select("record_no", "parent_asin", "title")
     return features.attach_vectors(titles, list_vectors(vectors)).select(
         "record_no", "vector_record_no", "parent_asin", "title", "tfidf_buckets", "tfidf_weights"
     )

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.jobs.refresh import DocumentFrequencies, ExportStore, ProductStats, UserStats
 from shelfloom.operators.changes import feature_changes
-from shelfloom.plans.inputs import output_path, read_catalog, read_products, read_reviews
+from shelfloom.plans.inputs import (
+    output_path,
+    read_catalog,
+    read_catalog_text,
+    read_products,
+    read_reviews,
+)
 
 
 def _review_store(spark: SparkSession, reviews: DataFrame) -> ExportStore:
@@ -58,7 +64,7 @@ def user_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def idf_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored document frequencies, and show how far the text weights moved."""
-    store = _catalog_store(spark, read_catalog(spark, folder))
+    store = _catalog_store(spark, read_catalog_text(spark, folder))
     frequencies = DocumentFrequencies(store, output_path(spark, "document_frequencies"))
     frequencies.refresh()
     old = frequencies.read()

@@ -7,6 +7,7 @@ from shelfloom.operators.cleaning import (
     clean_decoded_reviews,
     current_products,
 )
+from shelfloom.sizing import spread
 from shelfloom.sources.datasets import read_table
 from shelfloom.sources.json_lines import write_lines
 from shelfloom.sources.scratch import scratch_folder
@@ -22,6 +23,16 @@ def read_catalog(spark: SparkSession, folder: str, table: str = "products") -> D
     return clean_decoded_catalog(read_table(spark, folder, table))
 
 
+def read_catalog_text(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_catalog`` for queries that go on to tokenize every record."""
+    return clean_decoded_catalog(spread(read_table(spark, folder, "products")))
+
+
+def read_raw_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The numbered lines of ``review_lines`` or ``catalog_lines``, ready to be parsed."""
+    return spread(read_table(spark, folder, table))
+
+
 def read_products(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned record per product."""
     return current_products(read_catalog(spark, folder))

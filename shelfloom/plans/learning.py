@@ -18,7 +18,8 @@ from shelfloom.models.text_structure import TextClusters, TextEmbeddings, save_m
 from shelfloom.models.topics import Topics
 from shelfloom.operators.content import TextSpace
 from shelfloom.operators.review_stats import PAIR, split_by_time
-from shelfloom.plans.inputs import output_path, read_catalog, read_products, read_reviews
+from shelfloom.plans.inputs import output_path, read_catalog_text, read_products, read_reviews
+from shelfloom.sizing import spread
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.files import write_text
 
@@ -50,7 +51,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     These lists are for publishing, so they draw on all reviews.
     """
     reviews = read_reviews(spark, folder)
-    space = TextSpace.of(read_catalog(spark, folder))
+    space = TextSpace.of(read_catalog_text(spark, folder))
     model = HybridRecommender.fit(reviews, CandidateSources(read_products(spark, folder), space))
     model.save(spark, output_path(spark, "hybrid_ranker"))
     return write_dataset(model.recommend(reviews), output_path(spark, "recommendations"))
@@ -58,7 +59,7 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Learn sentiment from the text of past reviews, and score the later ones."""
-    past, later = split_by_time(read_reviews(spark, folder))
+    past, later = split_by_time(spread(read_reviews(spark, folder)))
     model = SentimentModel.fit(past)
     model.save(spark, output_path(spark, "sentiment_model"))
     return model.score(later).select(*PAIR, "timestamp", "rating", "sentiment")
@@ -66,29 +67,29 @@ def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def cold_start_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each product's mean rating from its record, for those that have no reviews."""
-    return estimate_ratings(read_catalog(spark, folder), read_reviews(spark, folder))
+    return estimate_ratings(read_catalog_text(spark, folder), read_reviews(spark, folder))
 
 
 def price_estimation(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each product's price from text, category and store, for those that have none."""
-    return estimate_prices(read_catalog(spark, folder))
+    return estimate_prices(read_catalog_text(spark, folder))
 
 
 def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each product's category from its text, to fill gaps and spot misfiled products."""
-    return predict_categories(read_catalog(spark, folder))
+    return predict_categories(read_catalog_text(spark, folder))
 
 
 def product_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the catalog into twenty groups of similar text, and store their centres."""
-    clusters = TextClusters.fit(read_catalog(spark, folder))
+    clusters = TextClusters.fit(read_catalog_text(spark, folder))
     save_matrix(spark, clusters.centres, output_path(spark, "cluster_centres"))
     return clusters.records
 
 
 def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Compress each text vector to 32 dense numbers, and store the directions used."""
-    embeddings = TextEmbeddings.fit(read_catalog(spark, folder))
+    embeddings = TextEmbeddings.fit(read_catalog_text(spark, folder))
     save_matrix(spark, embeddings.directions, output_path(spark, "embedding_directions"))
     return embeddings.records
 

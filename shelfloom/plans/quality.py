@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators import quality
 from shelfloom.operators.features import with_review_features
-from shelfloom.plans.inputs import output_path, read_catalog, read_reviews
+from shelfloom.plans.inputs import output_path, read_catalog, read_raw_lines, read_reviews
 from shelfloom.sources.datasets import read_table, write_dataset
 
 
@@ -18,28 +18,28 @@ def _by_dataset(reviews: DataFrame, metadata: DataFrame) -> DataFrame:
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each raw file are skipped, loaded, removed and kept."""
     return _by_dataset(
-        quality.audit_reviews(read_table(spark, folder, "review_lines")),
-        quality.audit_catalog(read_table(spark, folder, "catalog_lines")),
+        quality.audit_reviews(read_raw_lines(spark, folder, "review_lines")),
+        quality.audit_catalog(read_raw_lines(spark, folder, "catalog_lines")),
     )
 
 
 def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that the raw files really hold, to catch schema drift."""
     return _by_dataset(
-        quality.field_profile(read_table(spark, folder, "review_lines")),
-        quality.field_profile(read_table(spark, folder, "catalog_lines")),
+        quality.field_profile(read_raw_lines(spark, folder, "review_lines")),
+        quality.field_profile(read_raw_lines(spark, folder, "catalog_lines")),
     )
 
 
 def review_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every review line that ingestion drops, with the reason."""
-    rejects = quality.review_rejects(read_table(spark, folder, "review_lines"))
+    rejects = quality.review_rejects(read_raw_lines(spark, folder, "review_lines"))
     return write_dataset(rejects, output_path(spark, "review_quarantine"))
 
 
 def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every catalog line that ingestion drops, with the reason."""
-    rejects = quality.catalog_rejects(read_table(spark, folder, "catalog_lines"))
+    rejects = quality.catalog_rejects(read_raw_lines(spark, folder, "catalog_lines"))
     return write_dataset(rejects, output_path(spark, "catalog_quarantine"))
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators import categories, overlap
 from shelfloom.operators.content import TextSpace
-from shelfloom.operators.evaluation import CUTOFFS, ranking_metrics
+from shelfloom.operators.evaluation import backtest
 from shelfloom.operators.popular import popular_unseen
-from shelfloom.operators.review_stats import rating_totals, split_by_time, with_rating_totals
-from shelfloom.plans.inputs import read_catalog, read_products, read_reviews
+from shelfloom.operators.review_stats import rating_totals, with_rating_totals
+from shelfloom.plans.inputs import read_catalog, read_catalog_text, read_products, read_reviews
 
 
 def user_category_affinity(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,18 +41,22 @@ def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each user, the ten unreviewed products whose text is closest to their taste."""
-    return TextSpace.of(read_catalog(spark, folder)).recommend(read_reviews(spark, folder))
+    return TextSpace.of(read_catalog_text(spark, folder)).recommend(read_reviews(spark, folder))
 
 
 def popularity_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well ranking by past popularity would have foreseen users' later reviews."""
-    past, later = split_by_time(read_reviews(spark, folder))
-    lists = popular_unseen(rating_totals(past, "parent_asin"), past, max(CUTOFFS))
-    return ranking_metrics(lists, past, later)
+
+    def recommend(past: DataFrame, histories: DataFrame, k: int) -> DataFrame:
+        return popular_unseen(rating_totals(past, "parent_asin"), histories, k)
+
+    return backtest(read_reviews(spark, folder), recommend)
 
 
 def neighbour_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The same measures for neighbour recommendations, to set against the popularity baseline."""
-    past, later = split_by_time(read_reviews(spark, folder))
-    lists = overlap.recommend_from_neighbours(past, overlap.also_reviewed(past), max(CUTOFFS))
-    return ranking_metrics(lists, past, later)
+    """How well neighbour recommendations would have done, to set against popularity."""
+
+    def recommend(past: DataFrame, histories: DataFrame, k: int) -> DataFrame:
+        return overlap.recommend_from_neighbours(histories, overlap.also_reviewed(past), k)
+
+    return backtest(read_reviews(spark, folder), recommend)

@@ -7,7 +7,7 @@ from shelfloom.operators.tfidf import TextWeights, list_vectors
 from shelfloom.plans.inputs import (
     output_folder,
     output_path,
-    read_catalog,
+    read_catalog_text,
     read_products,
     unpack_lines,
 )
@@ -72,7 +72,7 @@ def stream_review_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_catalog_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectorize new and changed products with the saved weights of the initial catalog."""
     weights_path = output_path(spark, "text_weights")
-    TextWeights.fit(read_catalog(spark, folder)).save(spark, weights_path)
+    TextWeights.fit(read_catalog_text(spark, folder)).save(spark, weights_path)
     weights = TextWeights.load(spark, weights_path)
     table = LiveCatalogVectors(spark, output_path(spark, "product_vectors"), weights)
     updates = clean_decoded_catalog(table_feed(spark, folder, "product_updates"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.vectors import array_literal
-from shelfloom.session import shuffle_partitions
+from shelfloom.sizing import estimated_bytes, shuffle_partitions
 
 # A key is hot once it has more rows than one salt should hold.
 ROWS_PER_SALT = 50_000
@@ -62,7 +62,7 @@ class HotKeys:
         cls, rows: DataFrame, key_sets: Sequence[tuple[str, ...]], rows_per_salt: int
     ) -> list["HotKeys"]:
         keyed = rows.select(*chain(*key_sets))
-        if _estimated_bytes(keyed) <= rows_per_salt * len(keyed.columns) * BYTES_PER_KEY:
+        if estimated_bytes(keyed) <= rows_per_salt * len(keyed.columns) * BYTES_PER_KEY:
             return [cls(keys) for keys in key_sets]
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
@@ -150,11 +150,6 @@ class HotKeys:
         return F.when(self.is_hot(), F.get(counts, place - 1)).otherwise(1)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, as shown by ``explain("cost")``."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

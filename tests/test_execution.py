@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shelfloom.operators.cleaning import clean_catalog, clean_reviews
 from shelfloom.operators.features import product_features, with_review_features
 from shelfloom.operators.parsing import load_catalog, load_reviews
+from shelfloom.operators.terms import term_occurrences
 from shelfloom.plans import features, reports
 from shelfloom.plans.inputs import read_catalog, read_reviews
+from shelfloom.sizing import spread
 from shelfloom.sources.datasets import read_table
 from shelfloom.sources.scratch import checkpoint_root, scratch_folder
 
@@ -44,6 +46,16 @@ def test_the_feature_table_stays_in_the_jvm_with_one_join(spark, tables, plan_of
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_counting_terms_tokenizes_once(spark, tables, plan_of):
+    assert plan_of(term_occurrences(read_catalog(spark, tables))).count("UDF(") == 1
+
+
+def test_only_modest_inputs_are_spread(spark, tables, larger_tables):
+    small, modest = (read_table(spark, folder, "reviews") for folder in (tables, larger_tables))
+    assert spread(small) is small
+    assert spread(modest).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tables, plan_of):
     plan = plan_of(reports.top_products_by_category(spark, tables))
     assert re.search(r"WindowGroupLimit \[category.*20, Partial", plan)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.operators import overlap, popular, similar_users
 from shelfloom.operators.ranking import number_rows, rank_within_groups
+from shelfloom.operators.review_stats import rating_totals
 from shelfloom.plans import features, graphs, incremental, recommendations, text
 from shelfloom.skew import HotKeys
 from tests.builders import cleaned_reviews, record, review, skewed_reviews, tuples, write_tables
@@ -95,6 +96,16 @@ def test_query_matches_sql_under_skew(spark, skewed_tables, early_salting, monke
     assert_matches_sql(query(spark, skewed_tables), STATEMENTS[query], skewed_tables)
 
 
+def test_popular_lists_are_exact_at_every_depth_of_the_ranking(spark):
+    products = [f"p{number:03}" for number in range(300)]
+    depths = (1, 63, 64, 130, 253, 254, 256, 299, 300)
+    reviews = cleaned_reviews(spark, [review(str(n), p) for n in depths for p in products[:n]])
+    lists = popular.popular_unseen(rating_totals(reviews, "parent_asin"), reviews, k=3)
+    assert set(tuples(lists, "user_id", "rank", "parent_asin")) == {
+        (str(n), rank, p) for n in depths for rank, p in enumerate(products[n : n + 3], 1)
+    }
+
+
 def test_users_who_reviewed_everything_do_not_make_the_work_quadratic(spark):
     """Pairing up these three baskets would give over a billion rows."""
     products = [f"p{number:05}" for number in range(30_000)]
