@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfloom.functions.numbers import clip
 from shelfloom.functions.vectors import dot
 from shelfloom.operators.graph import PRODUCT, USER, RatingBiases
-from shelfloom.operators.nearest import VectorIndex
+from shelfloom.operators.nearest.index import VectorIndex
 from shelfloom.operators.popular import popular_unseen
 from shelfloom.operators.ranking import number_rows, top_per_group
 from shelfloom.operators.review_stats import (

@@ -11,7 +11,7 @@ from shelfloom.operators.cleaning import current_products
 from shelfloom.operators.ranking import by_score, top_per_group
 from shelfloom.operators.tfidf import VECTOR, CatalogVectors, hash_words, tokenize, unit_vectors
 
-# The phrases are sent to every task. For a whole table of queries use ``nearest.VectorIndex``.
+# The phrases are sent to every task. For a whole table of queries see ``nearest``.
 MAX_PHRASE_CHARACTERS = 100_000
 
 
