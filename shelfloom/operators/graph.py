@@ -14,7 +14,9 @@ from shelfloom.sources.scratch import cached, materialize, materialize_with
 
 USER, PRODUCT = PAIR
 _OTHER_SIDE = {USER: PRODUCT, PRODUCT: USER}
-_MIN_PARTITION_EDGES = 15_000
+
+# Kept low: edges stay in place only if they have as many partitions as the shuffled values.
+_MIN_PARTITION_EDGES = 500
 
 
 @dataclass(frozen=True)
