@@ -110,9 +110,11 @@ def _refresh_catalog(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of export tables, and store or show its result."""
-    result = available_queries()[arguments.name](spark, arguments.tables)
-    if arguments.output:
-        write_dataset(result, f"{arguments.output}/{arguments.name}")
+    query, output = available_queries()[arguments.name], arguments.output
+    options = {"output": output} if "output" in inspect.signature(query).parameters else {}
+    result = query(spark, arguments.tables, **options)
+    if output:
+        write_dataset(result, f"{output}/results/{arguments.name}")
     else:
         result.show()
 

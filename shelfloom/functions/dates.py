@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 _MILLIS_PER_DAY = 86_400_000
 
+# Spark's timestamps end a little after this many milliseconds.
+_MAX_MILLIS = 9 * 10**15
+
 
 def review_date(timestamp: Column, time_zone: str = "UTC") -> Column:
-    """The date of ``timestamp`` in ``time_zone``; 1970-01-01 if it is null or not positive."""
+    """The date of ``timestamp`` in ``time_zone``; 1970-01-01 if it is null or not positive.
+
+    A value too large for the calendar gives null.
+    """
     if time_zone == "UTC":
         days = F.call_function("div", timestamp, F.lit(_MILLIS_PER_DAY))
         date = F.date_from_unix_date(days.try_cast("int"))
     else:
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        in_utc = F.timestamp_add("MILLISECOND", timestamp, epoch)
+        in_utc = F.timestamp_add("MILLISECOND", F.when(timestamp < _MAX_MILLIS, timestamp), epoch)
         date = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc).cast("date")
     return F.when(timestamp > 0, date).otherwise(F.date_from_unix_date(F.lit(0)))

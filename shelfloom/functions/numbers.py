@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 _DECIMAL_NOTATION = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*$"
 
 
+def _to_double(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_NOTATION), text.try_cast("double"))
+
+
 def to_float(text: Column) -> Column:
     """The 32-bit value of a decimal number, infinite on overflow; null for any other text."""
-    return F.when(text.rlike(_DECIMAL_NOTATION), text.try_cast("double").cast("float"))
+    return _to_double(text).cast("float")
 
 
 def to_finite_float(text: Column) -> Column:
@@ -21,9 +25,10 @@ def to_finite_float(text: Column) -> Column:
 
 def to_integer(text: Column, integer_type: str) -> Column:
     """A decimal number without its fraction; null for other text and on overflow."""
-    return F.coalesce(
-        text.try_cast(integer_type), text.try_cast("decimal(38, 18)").try_cast(integer_type)
-    )
+    number = _to_double(text)
+    # The cast alone would turn 2^63 into the largest integer.
+    truncated = F.when(F.abs(number) < 2.0**63, number.try_cast(integer_type))
+    return F.coalesce(text.try_cast(integer_type), truncated)
 
 
 def clip(value: Column, low: float, high: float) -> Column:

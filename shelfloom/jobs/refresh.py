@@ -121,9 +121,9 @@ class DocumentFrequencies(Summary):
     def totals(self, records: DataFrame, sign: Column | int) -> DataFrame:
         return document_frequencies(with_term_counts(records, self.settings.num_buckets), sign)
 
-    def read(self) -> TextWeights:
-        """The weights as of the last refresh, equal to a fresh fit on the store."""
-        return TextWeights.from_frequencies(self.table.read(), self.settings.num_buckets)
+    def read(self, version: int | None = None) -> TextWeights:
+        """The weights of a refreshed ``version``, by default the last; they equal a fresh fit."""
+        return TextWeights.from_frequencies(self.table.read(version), self.settings.num_buckets)
 
 
 def refresh_reviews(

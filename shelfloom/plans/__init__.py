@@ -1,7 +1,10 @@
 """Ready-made queries over a folder of export tables.
 
-Each query is a function of ``(spark, folder)`` that returns a DataFrame. Those that store
-something write it below the cluster's checkpoint folder; call ``jobs``, ``streaming`` or
-``models`` directly to choose the location. The ``*_sql`` module beside each group of queries
-states the same results in DuckDB SQL, for the tests to compare with.
+Each query is a function of ``(spark, folder)`` that returns a DataFrame. Those that store datasets
+or models also take an ``output`` folder. Run again with the same one, a batch query replaces what
+it stored, and an incremental or streaming query resumes. Without it, every run gets a new folder
+below ``spark.checkpoint.dir``.
+
+The ``*_sql`` module beside each group of queries states the same results in DuckDB SQL, for the
+tests to compare with.
 """

@@ -6,6 +6,7 @@ from shelfloom.operators import features, review_stats
 from shelfloom.operators.sampling import sample_rows
 from shelfloom.operators.tfidf import CatalogVectors, list_vectors
 from shelfloom.plans.inputs import output_path, read_catalog, read_catalog_text, read_reviews
+from shelfloom.settings import SAMPLE_FRACTION, SAMPLE_SIZE
 from shelfloom.sources.datasets import write_dataset
 
 
@@ -19,22 +20,29 @@ def catalog_clean(spark: SparkSession, folder: str) -> DataFrame:
     return read_catalog(spark, folder)
 
 
-def product_features(spark: SparkSession, folder: str) -> DataFrame:
+def product_features(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store every record's attributes, review statistics, text vector and popularity."""
     table = features.product_features(read_catalog_text(spark, folder), read_reviews(spark, folder))
-    return list_vectors(write_dataset(table, output_path(spark, "product_features")))
+    return list_vectors(write_dataset(table, output_path(spark, output, "product_features")))
 
 
-def user_stats(spark: SparkSession, folder: str) -> DataFrame:
+def user_stats(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store every user's number of reviews and mean rating."""
     table = review_stats.user_stats(read_reviews(spark, folder))
-    return write_dataset(table, output_path(spark, "user_stats"))
+    return write_dataset(table, output_path(spark, output, "user_stats"))
 
 
-def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+def review_sample(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    size: int = SAMPLE_SIZE,
+) -> DataFrame:
     """Store a small seeded sample of the cleaned reviews."""
-    sample = sample_rows(read_reviews(spark, folder))
-    return write_dataset(sample, output_path(spark, "sample_reviews"))
+    sample = sample_rows(read_reviews(spark, folder), fraction, size)
+    return write_dataset(sample, output_path(spark, output, "sample_reviews"))
 
 
 def product_review_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,63 +14,59 @@ from shelfloom.plans.inputs import (
 )
 
 
-def _review_store(spark: SparkSession, reviews: DataFrame) -> ExportStore:
-    store = ExportStore.of_reviews(spark, output_path(spark, "reviews"))
-    store.initialize(reviews)
-    return store
-
-
-def _catalog_store(spark: SparkSession, records: DataFrame) -> ExportStore:
-    store = ExportStore.of_catalog(spark, output_path(spark, "metadata"))
-    store.initialize(records)
-    return store
-
-
 def _refreshed_stats(
-    spark: SparkSession, folder: str, kind: type[ProductStats | UserStats], dataset: str
+    spark: SparkSession, folder: str, kind: type[ProductStats | UserStats], path: str
 ) -> DataFrame:
     """No statistic reads the review text, so their store is kept without it."""
-    store = _review_store(spark, read_reviews(spark, folder).drop("title", "text"))
-    stats = kind(store, output_path(spark, dataset))
+    store = ExportStore.of_reviews(spark, f"{path}/store")
+    store.initialize(read_reviews(spark, folder).drop("title", "text"))
+    stats = kind(store, f"{path}/totals")
     stats.refresh()
     store.merge(read_reviews(spark, folder, "review_updates").drop("title", "text"))
     stats.refresh()
     return stats.read()
 
 
-def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the catalog exports into a stored catalog with one current record per product."""
-    store = _catalog_store(spark, read_products(spark, folder))
+    store = ExportStore.of_catalog(spark, output_path(spark, output, "catalog_store"))
+    store.initialize(read_products(spark, folder))
     store.merge(read_catalog(spark, folder, "product_updates"))
     return store.read()
 
 
-def review_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def review_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge new, late and edited reviews into the stored reviews."""
-    store = _review_store(spark, read_reviews(spark, folder))
+    store = ExportStore.of_reviews(spark, output_path(spark, output, "review_store"))
+    store.initialize(read_reviews(spark, folder))
     store.merge(read_reviews(spark, folder, "review_updates"))
     return store.read().drop("exported_on")
 
 
-def product_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def product_stats_refresh(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Update the stored statistics of the products that the review exports touch."""
-    return _refreshed_stats(spark, folder, ProductStats, "product_stats")
+    path = output_path(spark, output, "refreshed_product_stats")
+    return _refreshed_stats(spark, folder, ProductStats, path)
 
 
-def user_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def user_stats_refresh(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Update the stored statistics of the users that the review exports touch, and mark them."""
-    return _refreshed_stats(spark, folder, UserStats, "user_stats")
+    path = output_path(spark, output, "refreshed_user_stats")
+    return _refreshed_stats(spark, folder, UserStats, path)
 
 
-def idf_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def idf_refresh(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Update the stored document frequencies, and show how far the text weights moved."""
-    store = _catalog_store(spark, read_catalog_text(spark, folder))
-    frequencies = DocumentFrequencies(store, output_path(spark, "document_frequencies"))
+    path = output_path(spark, output, "refreshed_text_weights")
+    store = ExportStore.of_catalog(spark, f"{path}/store")
+    store.initialize(read_catalog_text(spark, folder))
+    frequencies = DocumentFrequencies(store, f"{path}/totals")
     frequencies.refresh()
-    old = frequencies.read()
     store.merge(read_catalog(spark, folder, "product_updates"))
     frequencies.refresh()
-    new = frequencies.read()
+    old, new = frequencies.read(version=0), frequencies.read()
     comparison = {
         "bucket": pa.array(range(new.num_buckets), pa.int32()),
         "old_doc_freq": old.doc_freq,

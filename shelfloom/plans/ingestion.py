@@ -10,25 +10,27 @@ from shelfloom.plans.inputs import output_folder, unpack_lines
 from shelfloom.sources.json_lines import read_lines
 
 
-def feature_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
+def feature_datasets_job(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Turn both raw files into the five feature datasets; returns the stored product features."""
     review_source = unpack_lines(spark, folder, "review_lines")
     catalog_source = unpack_lines(spark, folder, "catalog_lines")
-    output = output_folder(spark)
+    output = output_folder(spark, output)
     build_feature_datasets(spark, review_source, catalog_source, output)
     return list_vectors(spark.read.parquet(f"{output}/product_features"))
 
 
-def review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def review_ingest(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Type, validate and date the raw reviews, and store them."""
     source = unpack_lines(spark, folder, "review_lines")
-    return ingest_reviews(spark, source, output_folder(spark)).rows
+    return ingest_reviews(spark, source, output_folder(spark, output)).rows
 
 
-def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_ingest(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Load the raw catalog tolerantly, clean its keys and prices, and store it."""
     source = unpack_lines(spark, folder, "catalog_lines")
-    return ingest_catalog(spark, source, output_folder(spark)).rows
+    return ingest_catalog(spark, source, output_folder(spark, output)).rows
 
 
 def reviews_loaded(spark: SparkSession, folder: str) -> DataFrame:

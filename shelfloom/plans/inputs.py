@@ -45,11 +45,11 @@ def unpack_lines(spark: SparkSession, folder: str, table: str) -> str:
     return path
 
 
-def output_folder(spark: SparkSession) -> str:
-    """A new folder for what a query stores, below the shared checkpoint folder."""
-    return scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """The folder for what a query stores: ``output``, or a new one in the shared scratch space."""
+    return output or scratch_folder(spark, "output")
 
 
-def output_path(spark: SparkSession, dataset: str) -> str:
-    """The path of ``dataset`` in a new output folder."""
-    return f"{output_folder(spark)}/{dataset}"
+def output_path(spark: SparkSession, output: str | None, dataset: str) -> str:
+    """The path of ``dataset`` in the output folder."""
+    return f"{output_folder(spark, output)}/{dataset}"

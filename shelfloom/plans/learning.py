@@ -18,34 +18,47 @@ from shelfloom.models.text_structure import TextClusters, TextEmbeddings, save_m
 from shelfloom.models.topics import Topics
 from shelfloom.operators.content import TextSpace
 from shelfloom.operators.review_stats import PAIR, split_by_time
-from shelfloom.plans.inputs import output_path, read_catalog_text, read_products, read_reviews
+from shelfloom.plans.inputs import (
+    output_folder,
+    output_path,
+    read_catalog_text,
+    read_products,
+    read_reviews,
+)
 from shelfloom.sizing import spread
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.files import write_text
 
 
-def rating_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+def rating_factor_model(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Learn user and product factors from past ratings, and predict the later ones."""
     past, later = split_by_time(read_reviews(spark, folder))
-    return RatingModel.fit(past).save(output_path(spark, "rating_model")).predict(later)
+    return RatingModel.fit(past).save(output_path(spark, output, "rating_model")).predict(later)
 
 
-def factor_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def factor_recommendations(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Learn factors from who reviewed what, and store ten new products for every known user."""
     past, _ = split_by_time(read_reviews(spark, folder))
-    model = AffinityModel.fit(past).save(output_path(spark, "affinity_model"))
-    return write_dataset(model.recommend(past), output_path(spark, "recommendations"))
+    output = output_folder(spark, output)
+    model = AffinityModel.fit(past).save(f"{output}/affinity_model")
+    return write_dataset(model.recommend(past), f"{output}/factor_recommendations")
 
 
-def learned_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def learned_ranking(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Train a ranker on the feature tables, and order each user's later products with it."""
     past, later = split_by_time(read_reviews(spark, folder))
     model = LikingModel.fit(past, read_products(spark, folder))
-    model.save(output_path(spark, "liking_model"))
+    model.save(output_path(spark, output, "liking_model"))
     return model.rank(later)
 
 
-def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def hybrid_recommendations(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Store final lists: popular, co-reviewed and text-similar products, reordered by a ranker.
 
     These lists are for publishing, so they draw on all reviews.
@@ -53,15 +66,16 @@ def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     reviews = read_reviews(spark, folder)
     space = TextSpace.of(read_catalog_text(spark, folder))
     model = HybridRecommender.fit(reviews, CandidateSources(read_products(spark, folder), space))
-    model.save(spark, output_path(spark, "hybrid_ranker"))
-    return write_dataset(model.recommend(reviews), output_path(spark, "recommendations"))
+    output = output_folder(spark, output)
+    model.save(spark, f"{output}/hybrid_ranker")
+    return write_dataset(model.recommend(reviews), f"{output}/hybrid_recommendations")
 
 
-def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def review_sentiment(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Learn sentiment from the text of past reviews, and score the later ones."""
     past, later = split_by_time(spread(read_reviews(spark, folder)))
     model = SentimentModel.fit(past)
-    model.save(spark, output_path(spark, "sentiment_model"))
+    model.save(spark, output_path(spark, output, "sentiment_model"))
     return model.score(later).select(*PAIR, "timestamp", "rating", "sentiment")
 
 
@@ -80,22 +94,24 @@ def category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return predict_categories(read_catalog_text(spark, folder))
 
 
-def product_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def product_text_clusters(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Cluster the catalog into twenty groups of similar text, and store their centres."""
     clusters = TextClusters.fit(read_catalog_text(spark, folder))
-    save_matrix(spark, clusters.centres, output_path(spark, "cluster_centres"))
+    save_matrix(spark, clusters.centres, output_path(spark, output, "cluster_centres"))
     return clusters.records
 
 
-def product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def product_embeddings(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Compress each text vector to 32 dense numbers, and store the directions used."""
     embeddings = TextEmbeddings.fit(read_catalog_text(spark, folder))
-    save_matrix(spark, embeddings.directions, output_path(spark, "embedding_directions"))
+    save_matrix(spark, embeddings.directions, output_path(spark, output, "embedding_directions"))
     return embeddings.records
 
 
-def product_topics(spark: SparkSession, folder: str) -> DataFrame:
+def product_topics(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Each product's topic mix and the leading terms of its main topic; all topics are stored."""
     topics = Topics.fit(read_products(spark, folder))
-    write_text(spark, output_path(spark, "topic_terms.json"), json.dumps(topics.terms))
+    write_text(spark, output_path(spark, output, "topic_terms.json"), json.dumps(topics.terms))
     return topics.products

@@ -31,16 +31,16 @@ def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def review_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def review_rejects(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Quarantine every review line that ingestion drops, with the reason."""
     rejects = quality.review_rejects(read_raw_lines(spark, folder, "review_lines"))
-    return write_dataset(rejects, output_path(spark, "review_quarantine"))
+    return write_dataset(rejects, output_path(spark, output, "review_quarantine"))
 
 
-def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_rejects(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Quarantine every catalog line that ingestion drops, with the reason."""
     rejects = quality.catalog_rejects(read_raw_lines(spark, folder, "catalog_lines"))
-    return write_dataset(rejects, output_path(spark, "catalog_quarantine"))
+    return write_dataset(rejects, output_path(spark, output, "catalog_quarantine"))
 
 
 def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:

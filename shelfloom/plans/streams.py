@@ -12,6 +12,7 @@ from shelfloom.plans.inputs import (
     unpack_lines,
 )
 from shelfloom.schemas import CLEAN_REVIEWS
+from shelfloom.sources.datasets import is_complete
 from shelfloom.streaming import statistics
 from shelfloom.streaming.feeds import line_feed, table_feed
 from shelfloom.streaming.ingest import append_first_arrivals, ingest_review_lines
@@ -31,49 +32,65 @@ def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CLEAN_REVIEWS).parquet(f"{output}/reviews")
 
 
-def stream_review_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_review_dedup(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Pass each review on once, although the feed delivers some again."""
-    path = output_path(spark, "distinct_reviews")
+    path = output_path(spark, output, "distinct_reviews")
     append_first_arrivals(_review_stream(spark, folder), path).awaitTermination()
     return spark.read.schema(CLEAN_REVIEWS).parquet(path)
 
 
-def stream_product_stats(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_stats(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Keep each product's review statistics and popularity live."""
-    table = statistics.LiveProductStats(spark, output_path(spark, "product_stats"))
+    table = statistics.LiveProductStats(spark, output_path(spark, output, "live_product_stats"))
     return table.catch_up(_review_stream(spark, folder))
 
 
-def stream_user_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_features(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Keep each user's statistics and ten latest products live, for online ranking."""
-    table = statistics.LiveUserFeatures(spark, output_path(spark, "user_features"))
+    table = statistics.LiveUserFeatures(spark, output_path(spark, output, "live_user_features"))
     return table.catch_up(_review_stream(spark, folder))
 
 
-def stream_category_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_daily(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Track daily review volume and ratings per catalog category."""
-    path = output_path(spark, "category_daily")
+    path = output_path(spark, output, "category_daily")
     table = statistics.LiveCategoryDaily(spark, path, read_products(spark, folder))
     return table.catch_up(_review_stream(spark, folder))
 
 
-def stream_rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rating_bursts(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Flag products that are hit by a burst of low ratings within three days."""
-    table = statistics.LiveRatingBursts(spark, output_path(spark, "rating_bursts"))
+    table = statistics.LiveRatingBursts(spark, output_path(spark, output, "rating_bursts"))
     return table.catch_up(_review_stream(spark, folder))
 
 
-def stream_review_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_review_sessions(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Group each user's reviews into sittings, a sign of related purchases or bulk reviewing."""
-    table = LiveSessions(spark, output_path(spark, "review_sessions"))
+    table = LiveSessions(spark, output_path(spark, output, "review_sessions"))
     return table.catch_up(_review_stream(spark, folder))
 
 
-def stream_catalog_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_catalog_vectors(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Vectorize new and changed products with the saved weights of the initial catalog."""
-    weights_path = output_path(spark, "text_weights")
-    TextWeights.fit(read_catalog_text(spark, folder)).save(spark, weights_path)
+    output = output_folder(spark, output)
+    weights_path = f"{output}/text_weights"
+    if not is_complete(spark, weights_path):
+        TextWeights.fit(read_catalog_text(spark, folder)).save(spark, weights_path)
     weights = TextWeights.load(spark, weights_path)
-    table = LiveCatalogVectors(spark, output_path(spark, "product_vectors"), weights)
+    table = LiveCatalogVectors(spark, f"{output}/live_vectors", weights)
     updates = clean_decoded_catalog(table_feed(spark, folder, "product_updates"))
     return list_vectors(table.catch_up(updates).drop("exported_on"))

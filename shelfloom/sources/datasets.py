@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.schemas import TABLES
-from shelfloom.sources.files import holds_only
+from shelfloom.sources.files import glob, holds_only
 
 # The file with which Spark marks a finished write, and all names that a write can leave behind.
 SUCCESS_MARKER = "_SUCCESS"
@@ -35,6 +35,11 @@ def write_dataset(rows: DataFrame, path: str, max_files: int | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    return bool(glob(spark, f"{path}/{SUCCESS_MARKER}"))
+
+
 class RowCounter:
     """Counts the rows that pass one point of a plan, at no extra pass over the data."""
 

@@ -28,9 +28,11 @@ def test_a_limit_that_no_float_holds_exactly_still_includes_itself(spark):
 
 @pytest.mark.parametrize(("zone", "days"), [("UTC", (2, 3)), ("America/New_York", (2, 2))])
 def test_dates_follow_the_chosen_zone_and_not_the_session(spark, zone, days):
-    rows = [review("u", "p", timestamp=t) for t in (None, -DAY, 2 * DAY - 1, 2 * DAY)]
+    instants = (2**63 - 1, None, -DAY, 2 * DAY - 1, 2 * DAY)
+    rows = [review("u", "p", timestamp=instant) for instant in instants]
     dated = clean_decoded_reviews(frame(spark, "reviews", rows), Settings(time_zone=zone))
-    assert tuples(dated, "review_date") == [(date(1970, 1, day),) for day in (1, 1, *days)]
+    dates = [None, *[date(1970, 1, day) for day in (1, 1, *days)]]
+    assert [row.review_date for row in dated.collect()] == dates
 
 
 def test_the_price_range_is_open(spark):

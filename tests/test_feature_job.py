@@ -159,5 +159,6 @@ def test_the_command_line_passes_its_rules_on(spark, tmp_path):
 def test_the_command_line_lists_and_runs_queries(spark, tables, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
-    assert main(["query", "idf_weights", tables, "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out" / "idf_weights")).count() == 1000
+    assert main(["query", "user_stats", tables, "--output", str(tmp_path)]) == 0
+    stored, result = (spark.read.parquet(f"{tmp_path}/{p}user_stats") for p in ("", "results/"))
+    assert tuples(stored) == tuples(result) != []

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfloom import skew
+from shelfloom.cli import available_queries
 from shelfloom.models.categories import predict_categories
 from shelfloom.models.factors import AffinityModel, RatingModel
 from shelfloom.models.hybrid import SOURCES, CandidateSources, HybridRecommender
 from shelfloom.models.imputation import estimate_prices, estimate_ratings
 from shelfloom.models.liking import LikingModel
 from shelfloom.models.sentiment import SentimentModel
-from shelfloom.models.text_structure import TextClusters, TextEmbeddings, load_matrix, save_matrix
+from shelfloom.models.text_structure import TextClusters, load_matrix
 from shelfloom.models.topics import Topics
 from shelfloom.operators.content import TextSpace
 from shelfloom.operators.evaluation import ranking_metrics
@@ -23,8 +24,17 @@ from shelfloom.plans import learning
 from shelfloom.plans.features_sql import PRODUCT_FEATURES
 from shelfloom.plans.inputs import read_catalog, read_products, read_reviews
 from shelfloom.plans.recommendations_sql import POPULARITY_BACKTEST
-from tests.builders import cleaned_catalog, cleaned_reviews, record, review, tuples
-from tests.comparison import run_sql, unit_matrix
+from shelfloom.settings import HOLDOUT_START
+from tests.builders import (
+    cleaned_catalog,
+    cleaned_reviews,
+    record,
+    review,
+    skewed_reviews,
+    tuples,
+    write_tables,
+)
+from tests.comparison import assert_same_table, run_sql, unit_matrix
 
 PAIR = ["user_id", "parent_asin"]
 
@@ -69,12 +79,13 @@ def assert_full_unseen_lists(lists: pd.DataFrame, past: pd.DataFrame) -> None:
 
 
 def test_rating_model_beats_the_mean_with_hot_ids_split(
-    spark, split, past, later, tmp_path, monkeypatch
+    spark, tables, split, past, later, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 40)
-    RatingModel.fit(split[0]).save(str(tmp_path))
-    predictions = RatingModel.load(spark, str(tmp_path)).predict(split[1]).toPandas()
-    scored = later.merge(predictions, on=PAIR, validate="many_to_one")
+    predictions = learning.rating_factor_model(spark, tables, output=str(tmp_path)).toArrow()
+    loaded = RatingModel.load(spark, f"{tmp_path}/rating_model")
+    assert_same_table(loaded.predict(split[1]).toArrow(), predictions)
+    scored = later.merge(predictions.to_pandas(), on=PAIR, validate="many_to_one")
     assert len(scored) == len(later) and scored.predicted_rating.between(1, 5).all()
     known = scored.user_id.isin(past.user_id) & scored.parent_asin.isin(past.parent_asin)
     assert scored.cold_start.equals(~known)
@@ -82,6 +93,16 @@ def test_rating_model_beats_the_mean_with_hot_ids_split(
     assert rmse(scored.rating - scored.predicted_rating) < 0.92 * baseline
 
 
+@pytest.mark.parametrize("query", [learning.rating_factor_model, learning.learned_ranking])
+def test_later_ratings_do_not_leak_into_a_model(spark, tmp_path, query):
+    def result(rating):
+        held_out = [review(f"u{n}", "p01", rating, timestamp=HOLDOUT_START) for n in range(70)]
+        folder = write_tables(tmp_path / str(rating), reviews=skewed_reviews() + held_out)
+        return query(spark, folder).toArrow()
+
+    assert_same_table(result(1), result(5))
+
+
 def test_factor_lists_are_personal_and_beat_chance(spark, tables, split, past):
     stored = learning.factor_recommendations(spark, tables)
     lists = stored.toPandas()
@@ -105,8 +126,10 @@ def test_factor_lists_are_short_only_when_nothing_is_left(spark, tmp_path):
 
 
 def test_liking_model_separates_later_reviews(spark, tables, split, later, tmp_path):
-    LikingModel.fit(split[0], read_products(spark, tables)).save(str(tmp_path))
-    ranked = LikingModel.load(spark, str(tmp_path)).rank(split[1]).toPandas()
+    result = learning.learned_ranking(spark, tables, output=str(tmp_path)).toArrow()
+    loaded = LikingModel.load(spark, f"{tmp_path}/liking_model")
+    assert_same_table(loaded.rank(split[1]).toArrow(), result)
+    ranked = result.to_pandas()
     in_order = ranked.sort_values(["score", "parent_asin"], ascending=[False, True])
     assert (in_order.groupby("user_id").cumcount() + 1 == in_order["rank"]).all()
     scored = later.merge(ranked, on=PAIR, validate="many_to_one")
@@ -191,13 +214,14 @@ def test_no_product_lends_itself_its_category(spark):
     assert predictions == [("a", "Bath", None), ("b", "", "Bath")]
 
 
-def test_clusters_are_tight_and_distances_exact(spark, tables, unit_vectors):
-    clusters = TextClusters.fit(read_catalog(spark, tables))
-    records = clusters.records.toPandas().set_index("record_no").sort_index()
+def test_clusters_are_tight_and_distances_exact(spark, tables, unit_vectors, tmp_path):
+    clusters = learning.product_text_clusters(spark, tables, output=str(tmp_path))
+    centres = load_matrix(spark, f"{tmp_path}/cluster_centres")
+    records = clusters.toPandas().set_index("record_no").sort_index()
     assert records.index.equals(unit_vectors.index)
     assert records.cluster_size.equals(records.groupby("cluster_id").distance.transform("size"))
     means = unit_vectors.groupby(records.cluster_id).mean()
-    np.testing.assert_allclose(clusters.centres[means.index], means, atol=1e-12)
+    np.testing.assert_allclose(centres[means.index], means, atol=1e-12)
     offsets = unit_vectors - means.loc[records.cluster_id].to_numpy()
     np.testing.assert_allclose(records.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
     nearest = (unit_vectors @ means.T - (means**2).sum(axis=1) / 2).idxmax(axis=1)
@@ -216,16 +240,27 @@ def test_fewer_texts_than_clusters(spark):
 
 
 def test_embeddings_are_the_best_projection(spark, tables, unit_vectors, tmp_path):
-    fitted = TextEmbeddings.fit(read_catalog(spark, tables))
-    save_matrix(spark, fitted.directions, str(tmp_path / "directions"))
-    directions = load_matrix(spark, str(tmp_path / "directions"))
+    records = learning.product_embeddings(spark, tables, output=str(tmp_path))
+    directions = load_matrix(spark, f"{tmp_path}/embedding_directions")
     np.testing.assert_allclose(directions @ directions.T, np.eye(32), atol=1e-9)
-    embeddings = np.stack(fitted.records.toPandas().sort_values("record_no").embedding)
+    embeddings = np.stack(records.toPandas().sort_values("record_no").embedding)
     np.testing.assert_allclose(embeddings, unit_vectors @ directions.T, atol=1e-9)
     best = (np.linalg.svdvals(unit_vectors)[:32] ** 2).sum()
     assert (embeddings**2).sum() == pytest.approx(best)
 
 
+@pytest.mark.parametrize("name", [name for name in available_queries() if hasattr(learning, name)])
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    assert getattr(learning, name)(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_topics_follow_the_categories_that_they_never_saw(spark, tables):
+    products = read_products(spark, tables).select("parent_asin", "main_category")
+    found = learning.product_topics(spark, tables).join(products, "parent_asin").toPandas()
+    counts = pd.crosstab(found.main_topic, found.main_category)
+    assert counts.max(axis=1).sum() > 1.5 * counts.sum().max()
+
+
 def test_topics_recover_separate_vocabularies(spark):
     themes = ["soap foam bath rinse", "blade razor shave trim"]
     rows = [record(f"p{n}", themes[n % 2], features=[themes[n % 2]] * 3) for n in range(60)]

@@ -65,7 +65,7 @@ def test_review_numbers(spark):
     check_field(spark, parse_review_lines, "rating", ratings)
 
     votes = {"12.7": 12, '"12.5"': 12, "-3.9": -3, "1e2": 100, "2147483647.5": 2**31 - 1}
-    votes |= dict.fromkeys(["2147483648", '"many"', '"1,000"'])
+    votes |= {'"1e-999999999"': 0} | dict.fromkeys(["2147483648", '"many"', '"1,000"'])
     check_field(spark, parse_review_lines, "helpful_vote", votes)
 
     instants = {"9007199254740993": 2**53 + 1, "1600000000000.9": 1600000000000}

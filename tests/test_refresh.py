@@ -91,6 +91,16 @@ def test_refreshed_frequencies_equal_a_fresh_fit(spark, folder, tmp_path):
     assert list(refreshed.idf) == list(TextWeights.fit(store.read()).idf)
 
 
+def test_the_review_job_keeps_its_three_tables_in_step(spark, folder, tmp_path):
+    sources = [f"{folder}/reviews.parquet", f"{folder}/review_updates.parquet"]
+    assert main(["refresh-reviews", *sources, str(tmp_path)]) == 0
+    store = ExportStore.of_reviews(spark, f"{tmp_path}/reviews")
+    products = ProductStats(store, f"{tmp_path}/product_stats").read()
+    users = UserStats(store, f"{tmp_path}/user_stats").read()
+    assert_matches_sql(products, incremental_sql.REFRESHED_PRODUCT_STATS, folder)
+    assert_matches_sql(users, incremental_sql.REFRESHED_USER_STATS, folder)
+
+
 def test_only_real_changes_are_listed(spark, folder):
     changes = product_feature_changes(spark, folder)
     assert tuples(changes, "parent_asin", "change_type") == [
