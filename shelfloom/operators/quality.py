@@ -1,5 +1,6 @@
 """What the raw exports hold, and what loading and cleaning lose of it."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,11 @@ from shelfloom.functions import measures
 from shelfloom.functions.catalog import category_name
 from shelfloom.functions.numbers import to_float
 from shelfloom.operators import parsing
-from shelfloom.operators.cleaning import is_valid_review
-from shelfloom.operators.review_stats import PAIR
+from shelfloom.operators.cleaning import current_products, is_valid_review
+from shelfloom.operators.review_stats import PAIR, rating_totals
 from shelfloom.settings import DEFAULTS, Settings
-from shelfloom.sources.scratch import materialize_with
+from shelfloom.skew import HotKeys
+from shelfloom.sources.scratch import materialize, materialize_with
 
 NUMERIC_FEATURES = (
     "average_rating",
@@ -120,6 +122,41 @@ def uncatalogued_products(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_product_ids(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Uncatalogued ids that differ from a catalog key only by ASCII case or outer spaces.
+
+    Ids compare exactly everywhere else, so these reviews are lost to the features. ``catalog_key``
+    is the first of the ``n_matches`` keys that fit; a repair is safe only where there is one.
+    """
+    letters = F.translate("parent_asin", string.ascii_lowercase, string.ascii_uppercase)
+    spelling = F.trim(letters).alias("spelling")
+    known = catalog.select("parent_asin").distinct()
+    keys = known.groupBy(spelling).agg(
+        F.min("parent_asin").alias("catalog_key"), F.count("*").alias("n_matches")
+    )
+    lost = rating_totals(reviews, "parent_asin").join(known, "parent_asin", "left_anti")
+    matched = lost.select("*", spelling).join(keys, "spelling")
+    return matched.select("parent_asin", "catalog_key", "n_matches", "review_count")
+
+
+def product_variants(catalog: DataFrame) -> DataFrame:
+    """Products that share their features and description, such as one cream in several sizes.
+
+    Their reviews are split between the keys, and they crowd each other's lists of similar products.
+    ``family`` is the smallest of the ``n_variants`` keys. Only a SHA-256 digest of each text is
+    shuffled, and products without any such text are left out.
+    """
+    texts = ("features_text", "description_text")
+    digest = F.when(F.concat(*texts).rlike(r"\S"), F.sha2(F.to_json(F.array(*texts)), 256))
+    digests = catalog.select("record_no", "parent_asin", digest.alias("digest"))
+    products = materialize(current_products(digests).dropna(subset="digest"))
+    families = products.groupBy("digest").agg(
+        F.min("parent_asin").alias("family"), F.count("*").alias("n_variants")
+    )
+    members = HotKeys.of(products, "digest").look_up(products, families.where("n_variants > 1"))
+    return members.select("parent_asin", "family", "n_variants")
+
+
 def key_conflicts(products: DataFrame) -> DataFrame:
     """Product keys with several raw records, and the fields on which those disagree.
 

@@ -48,6 +48,16 @@ def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:
     return quality.uncatalogued_products(read_reviews(spark, folder), read_catalog(spark, folder))
 
 
+def misspelt_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncatalogued ids whose reviews a fix of case or spacing would win back."""
+    return quality.misspelt_product_ids(read_reviews(spark, folder), read_catalog(spark, folder))
+
+
+def product_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of products that are listed with the same features and description."""
+    return quality.product_variants(read_catalog(spark, folder))
+
+
 def catalog_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated product keys and the fields on which their records disagree."""
     return quality.key_conflicts(read_table(spark, folder, "products"))

@@ -1,6 +1,8 @@
 """DuckDB statements for the queries in ``quality``."""
 
-from shelfloom.plans.common_sql import RECORDS, VALID, review_features, with_tables
+from string import ascii_lowercase, ascii_uppercase
+
+from shelfloom.plans.common_sql import CURRENT, RECORDS, VALID, review_features, with_tables
 from shelfloom.plans.ingestion_sql import PARSED_CATALOG, PARSED_REVIEWS, members
 
 CLEANING_AUDIT = with_tables(
@@ -56,6 +58,32 @@ UNCATALOGUED_PRODUCTS = with_tables(
     FROM valid ANTI JOIN products USING (parent_asin) GROUP BY ALL""",
 )
 
+MISSPELT_PRODUCT_IDS = with_tables(
+    VALID,
+    f"""spelt AS (
+        SELECT parent_asin,
+            trim(translate(parent_asin, '{ascii_lowercase}', '{ascii_uppercase}'), ' ') AS spelling,
+            count(rating) AS review_count, count(*) > count(rating) AS is_known
+        FROM (
+            SELECT parent_asin, rating FROM valid
+            UNION ALL SELECT parent_asin, NULL FROM products)
+        GROUP BY parent_asin)""",
+    select="""
+    SELECT lost.parent_asin, min(known.parent_asin) AS catalog_key, count(*) AS n_matches,
+        lost.review_count
+    FROM spelt lost JOIN spelt known USING (spelling) WHERE known.is_known AND NOT lost.is_known
+    GROUP BY ALL""",
+)
+
+PRODUCT_VARIANTS = with_tables(
+    RECORDS,
+    CURRENT,
+    select=r"""
+    SELECT parent_asin, min(parent_asin) OVER same AS family, count(*) OVER same AS n_variants
+    FROM current_products WHERE regexp_matches(features_text || description_text, '[^\s\x0B]')
+    WINDOW same AS (PARTITION BY features_text, description_text) QUALIFY n_variants > 1""",
+)
+
 _COMPARED = (
     "average_rating",
     "description",

@@ -8,7 +8,7 @@ import pytest
 
 from shelfloom.operators.cleaning import clean_decoded_reviews, current_products
 from shelfloom.operators.features import with_review_features
-from shelfloom.operators.quality import key_conflicts
+from shelfloom.operators.quality import key_conflicts, misspelt_product_ids, product_variants
 from shelfloom.operators.sampling import sample_rows
 from shelfloom.plans.features import review_sample, reviews_clean
 from shelfloom.settings import Settings
@@ -62,6 +62,19 @@ def test_conflicts_compare_raw_values(spark):
     ]
 
 
+def test_misspelt_ids_name_the_keys_that_they_resemble(spark):
+    catalog = cleaned_catalog(spark, [record(key) for key in ("AB", "AB", "CD", "cd")])
+    reviews = cleaned_reviews(spark, [review("u", key) for key in ("ab ", "ab ", "cd", "Cd", "x")])
+    found = misspelt_product_ids(reviews, catalog)
+    assert tuples(found) == [("Cd", "CD", 2, 1), ("ab ", "AB", 1, 2)]
+
+
+def test_variants_share_the_text_of_their_current_records(spark):
+    texts = [("a", "mild"), ("a", "oily"), ("b", "mild"), ("c", "mild"), ("d", " "), ("e", " ")]
+    catalog = cleaned_catalog(spark, [record(key, key, features=[text]) for key, text in texts])
+    assert tuples(product_variants(catalog)) == [("b", "b", 2), ("c", "b", 2)]
+
+
 def test_recency_and_popularity_follow_the_settings(spark):
     rules = Settings(recency_cutoff=10, recent_weight=3, old_weight=1, popularity_scale=2)
     reviews = cleaned_reviews(spark, [review("u", "p", 4, timestamp=t) for t in (10, 11)])
