@@ -14,10 +14,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 from shelfloom.functions import json_values as json
 from shelfloom.functions.catalog import list_text
 from shelfloom.functions.numbers import to_finite_float, to_float, to_integer
-from shelfloom.schemas import PRODUCTS, REVIEW_JSON, REVIEWS
+from shelfloom.schemas import REVIEW_JSON, REVIEWS
 from shelfloom.settings import UNKNOWN_CATEGORY, UNKNOWN_STORE, UNKNOWN_TITLE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CATALOG_NUMBERS = ("average_rating", "rating_number", "price")
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -93,39 +94,38 @@ def parse_catalog_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     or null. A missing number is 0. A name gets its stand-in only if the key is absent, so an
     explicit null stays null.
     """
-    names = [name for name in PRODUCTS.names if name != "record_no"]
+    scalars = ["main_category", "title", "store", "parent_asin", *_CATALOG_NUMBERS]
+    names = [*scalars, "features", "description"]
     raw = {name: F.col("raw")[position] for position, name in enumerate(names)}
+    text = {name: F.col("texts")[position] for position, name in enumerate(scalars)}
 
     def name_or(field: str, stand_in: str) -> Column:
-        return F.when(raw[field].isNull(), stand_in).otherwise(json.as_text(raw[field]))
-
-    def digits(field: str) -> Column:
-        return F.coalesce(json.as_text(raw[field]), F.lit("0"))
-
-    rating_number = F.when(
-        json.is_string(raw["rating_number"]), digits("rating_number").try_cast("int")
-    ).otherwise(to_integer(digits("rating_number"), "int"))
-    numbers = {
-        "average_rating": to_float(digits("average_rating")),
-        "rating_number": rating_number,
-        "price": to_float(digits("price")),
-    }
-    converted = F.struct(*[number.alias(name) for name, number in numbers.items()])
-    number_faults = [F.when(F.col("numbers")[name].isNull(), f"bad_{name}") for name in numbers]
+        return F.when(raw[field].isNull(), stand_in).otherwise(text[field])
+
+    rating, count, price = (F.coalesce(text[name], F.lit("0")) for name in _CATALOG_NUMBERS)
+    quoted_count = F.when(json.is_string(raw["rating_number"]), count.try_cast("int"))
+    numbers = F.struct(
+        to_float(rating).alias("average_rating"),
+        quoted_count.otherwise(to_integer(count, "int")).alias("rating_number"),
+        to_float(price).alias("price"),
+    )
+    faults = [F.when(F.col("numbers")[name].isNull(), f"bad_{name}") for name in _CATALOG_NUMBERS]
     return (
         with_marked_object(lines)
-        .withColumn("raw", _evaluated_once(json.last_values(F.col("object"), names)))
-        .withColumn("numbers", _evaluated_once(converted))
+        .withColumn("fault", _syntax_fault())
+        .withColumn("raw", json.last_values(F.col("object"), names))
+        .withColumn("texts", F.transform(F.slice("raw", 1, len(scalars)), json.as_text))
+        .withColumn("numbers", _evaluated_once(numbers))
         .select(
             *keep,
             name_or("main_category", UNKNOWN_CATEGORY).alias("main_category"),
             name_or("title", UNKNOWN_TITLE).alias("title"),
             "numbers.*",
             name_or("store", UNKNOWN_STORE).alias("store"),
-            json.as_text(raw["parent_asin"]).alias("parent_asin"),
+            text["parent_asin"].alias("parent_asin"),
             list_text(json.as_list(raw["features"])).alias("features_text"),
             list_text(json.as_list(raw["description"])).alias("description_text"),
-            F.coalesce(_syntax_fault(), *number_faults).alias("fault"),
+            F.coalesce("fault", *faults).alias("fault"),
         )
     )
 
