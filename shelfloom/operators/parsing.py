@@ -97,6 +97,7 @@ def parse_catalog_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     scalars = ["main_category", "title", "store", "parent_asin", *_CATALOG_NUMBERS]
     names = [*scalars, "features", "description"]
     raw = {name: F.col("raw")[position] for position, name in enumerate(names)}
+    texts = F.transform(F.slice("raw", 1, len(scalars)), json.as_text)
     text = {name: F.col("texts")[position] for position, name in enumerate(scalars)}
 
     def name_or(field: str, stand_in: str) -> Column:
@@ -114,7 +115,7 @@ def parse_catalog_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         with_marked_object(lines)
         .withColumn("fault", _syntax_fault())
         .withColumn("raw", json.last_values(F.col("object"), names))
-        .withColumn("texts", F.transform(F.slice("raw", 1, len(scalars)), json.as_text))
+        .withColumn("texts", _evaluated_once(texts))
         .withColumn("numbers", _evaluated_once(numbers))
         .select(
             *keep,

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="shelfloom-")
-    if not registered:
+    if not registered or urlsplit(root).path.strip("./") not in registered:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -77,6 +77,17 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first != second and first.startswith(checkpoint_root(spark))
 
 
+@pytest.mark.parametrize(
+    ("registered", "changed"), [(None, True), ("file:/tmp/1", True), ("hdfs://x/shared/1", False)]
+)
+def test_checkpoints_follow_the_setting(registered, changed):
+    calls = []
+    context = SimpleNamespace(getCheckpointDir=lambda: registered, setCheckpointDir=calls.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert checkpoint_root(session) == "hdfs:///shared"
+    assert calls == ["hdfs:///shared"] * changed
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
