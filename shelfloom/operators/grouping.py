@@ -23,7 +23,7 @@ def components(reviews: DataFrame) -> DataFrame:
         .groupBy("parent_asin", "anchor")
         .count()
     )
-    roots = _roots(_links(anchored, "parent_asin", "anchor")).toDF("parent_asin", "root")
+    roots = connected_roots(anchored, "parent_asin", "anchor").toDF("parent_asin", "root")
 
     is_anchor = F.col("parent_asin") == F.col("anchor")
     products = materialize(
@@ -48,15 +48,15 @@ def _links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return rows.where(one != other).select(F.inline(F.array(forth, back))).distinct()
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    """A ``root`` for every linked ``node``, the same throughout a component.
+def connected_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """A ``root`` for every ``node`` that is linked to another, the same throughout a component.
 
     In each pass every node moves into the best-connected node of its neighbourhood, with ties
     broken by a fresh hash. Hubs swallow their surroundings at once and chains lose a constant share
     of their nodes, so the number of passes grows with the logarithm of the longest path.
     """
     moves = []
-    links, n_links = _stored_and_counted(links)
+    links, n_links = _stored_and_counted(_links(edges, one_end, other_end))
     while n_links or not moves:
         hot = HotKeys.of(links, "node")
         move = materialize_as_table(_best_neighbours(links, hot, seed=len(moves)))

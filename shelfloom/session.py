@@ -1,5 +1,8 @@
 """Session defaults for the command line. The library itself works with any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -14,3 +17,19 @@ _DEFAULTS = {
 def session_builder(app_name: str = "shelfloom") -> SparkSession.Builder:
     """A builder that leaves master, memory and parallelism to the deployment."""
     return SparkSession.builder.appName(app_name).config(map=_DEFAULTS)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,9 +9,11 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfloom.session import configured
 from shelfloom.sources.datasets import write_dataset
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,8 +56,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result with
     itself, that estimate is squared in every pass until computing it stalls the planner.
+    The shuffles behind the table are never read again, so Spark is told to release them.
     """
-    return write_dataset(rows, scratch_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
+        return write_dataset(rows, scratch_folder(spark, "table"))
 
 
 @contextmanager
