@@ -94,23 +94,33 @@ def per_worker(
     return built
 
 
+def text_runs(strings: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[Texts]:
+    """A column of texts, in runs of whole texts that hold about ``batch_bytes``."""
+    return (Texts.of(strings[part]) for part in chunks(Texts.of(strings).lengths, batch_bytes))
+
+
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    """The schema of the batches that a task must return for a Spark ``schema``."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[Texts, pa.RecordBatch], Columns],
-    schema: str,
+    schema: str | StructType,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``compute`` to runs of whole rows that hold about ``batch_bytes`` of ``text``.
 
     It gets the texts and the rows, and returns the columns of ``schema`` in order.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    batch_schema = arrow_schema(schema)
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(Texts.of(batch["text"]).lengths, batch_bytes):
                 run = batch[part]
                 columns = compute(Texts.of(run["text"]), run)
-                yield pa.record_batch(list(columns), schema=arrow_schema)
+                yield pa.record_batch(list(columns), schema=batch_schema)
 
     return rows.mapInArrow(compute_all, schema)

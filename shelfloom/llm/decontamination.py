@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, Words, chunks, offsets_of, owners_of, ranges
-from shelfloom.llm.corpus import BATCH_BYTES, doc_id, per_worker, valid_text
+from shelfloom.llm.arrays import Texts, Words, offsets_of, owners_of, ranges
+from shelfloom.llm.corpus import doc_id, per_worker, text_runs, valid_text
 from shelfloom.sources.scratch import materialize_as_table
 
 _ITEM_OVERHEAD_BYTES = 100
@@ -110,8 +110,8 @@ def _search_function(index: Callable[[], "ItemIndex"]) -> Callable[[Column], Col
     @F.arrow_udf("array<struct<item_id: long, containment: double>>")
     def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in chunks(Texts.of(batch).lengths, BATCH_BYTES):
-                yield pa.array(index().search(Texts.of(batch[part])), matches)
+            for texts in text_runs(batch):
+                yield pa.array(index().search(texts), matches)
 
     return contained_items
 
@@ -175,9 +175,8 @@ class ItemIndex:
         self._rule = rule
         self._ids = [item_id for item_id, _ in items]
         self._texts, shingles = [], []
-        column = pa.array([text for _, text in items], pa.large_string())
-        for part in chunks(Texts.of(column).lengths, BATCH_BYTES):
-            words = Words.of(Texts.of(column[part]))
+        for texts in text_runs(pa.array([text for _, text in items], pa.large_string())):
+            words = Words.of(texts)
             hashes, counts = words.shingles(rule.shingle_words)
             shingles += map(np.unique, np.split(hashes, np.cumsum(counts)[:-1]))
             self._texts += [b" ".join(words.of_text(number)) for number in range(len(counts))]

@@ -68,12 +68,16 @@ def repeated_spans(
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES_PER_CORE
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_pieces: int = MAX_PIECES_PER_CORE,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The documents with their ``repeated_spans`` cut out of ``text``, and all other columns.
 
     A character goes whole if any of its bytes does. Documents that lose all their text are
-    dropped; those whose text was null or empty to begin with stay as they are.
+    dropped; those whose text was null or empty to begin with stay as they are. Where a text is
+    cut, ``length_column`` is set to its new number of characters.
     """
     text = F.col("row.text").cast("string").cast("binary")
 
@@ -81,9 +85,14 @@ def remove_repeats(
         return _span(_boundary(text, run["start"], 1), _boundary(text, run["stop"], -1))
 
     kept = _concatenate(text, F.transform("kept_runs", whole_characters))
-    row = F.col("row").withField("text", F.when(text.isNotNull(), kept)).alias("row")
-    cut = _with_kept_runs(documents, min_length, max_pieces).select(row, "n_bytes")
-    return cut.where((F.col("n_bytes") == 0) | (F.col("row.text") != "")).select("row.*")
+    cut = _with_kept_runs(documents, min_length, max_pieces).withColumn("kept", kept)
+    is_whole = F.octet_length("kept") == F.col("n_bytes")
+    shortened = F.col("row").withField("text", F.col("kept"))
+    if length_column:
+        length = F.length("kept").cast(documents.schema[length_column].dataType)
+        shortened = shortened.withField(length_column, length)
+    row = F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")
+    return cut.where(is_whole | (F.col("kept") != "")).select(row).select("row.*")
 
 
 def _with_kept_runs(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
