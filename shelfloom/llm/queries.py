@@ -5,21 +5,33 @@ they return digests of it, which are enough to compare two runs or two implement
 """
 
 import hashlib
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import from_lists
-from shelfloom.llm.corpus import read_corpus_table, tokenizer_file
+from shelfloom.llm.chat import rotate_perspectives
+from shelfloom.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from shelfloom.llm.decontamination import find_contamination
+from shelfloom.llm.neighbours.search import nearest_neighbours
 from shelfloom.llm.repeats.removal import repeated_spans
+from shelfloom.llm.scoring.model import LanguageModel
 from shelfloom.llm.simhash import near_duplicate_groups
 from shelfloom.llm.tokens import bpe
 from shelfloom.llm.tokens.counts import section_token_counts
+from shelfloom.llm.tokens.files import read_token_files, write_token_files
+from shelfloom.llm.toxicity.classifier import ToxicityModel
+from shelfloom.sources.scratch import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+
+# One fold of the documents is held out of training, to measure the models on.
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +64,30 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a chat example with its loss mask, once per participant."""
+    return rotate_perspectives(read_corpus_table(spark, folder, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is to be toxic, learned without the held-out labels."""
+    documents = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    scores = ToxicityModel.fit(documents, labels).score(documents)
+    return scores.select(
+        "doc_id",
+        is_held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings, k=20)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest id in its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
@@ -64,12 +100,46 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return section_token_counts(documents, tokenizer_file(BYTE_VOCABULARY))
 
 
+def context_mixing_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its probability under context mixing and under word counts."""
+    documents = read_corpus_table(spark, folder, "documents")
+    model = LanguageModel.fit(documents.where(~is_held_out(LANGUAGE_MODEL_FOLDS)))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of a document and a benchmark item with 80% or more of its shingles in it."""
     documents = read_corpus_table(spark, folder, "documents")
     return find_contamination(documents, read_corpus_table(spark, folder, "benchmark"))
 
 
+def token_file_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token files, and report each document as read back."""
+    path = output or scratch_folder(spark, "tokens")
+    documents = read_corpus_table(spark, folder, "documents")
+    write_token_files(documents, path, tokenizer_file(WORD_VOCABULARY), END_ID)
+
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        return pa.array(list(map(zlib.crc32, _packed(lists))), pa.int64())
+
+    return read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        crc32("ids").alias("ids_crc32"),
+    )
+
+
 def _packed(lists: pa.ListArray) -> list[memoryview]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     offsets, values = from_lists(lists)
