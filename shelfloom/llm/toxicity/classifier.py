@@ -3,32 +3,25 @@
 No step shuffles the corpus: texts are only moved for the bounded sample of labelled rows.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfloom.llm.arrays import Texts, to_lists
 from shelfloom.llm.corpus import Columns, doc_id, map_texts, text_runs, valid_text
 from shelfloom.llm.toxicity.label_model import N_VOTES, LabelModel
 from shelfloom.llm.toxicity.mining import mine_lexicons
+from shelfloom.llm.toxicity.regression import fit_soft_labels, sigmoid
 from shelfloom.llm.toxicity.voters import ABSTAIN, TOXIC, VOTERS, Panel, Terms, votes_of
-from shelfloom.sources.scratch import materialize_as_table
 
 _STEM_LENGTH = 5
 _STEM_BUCKETS = 1 << 16
 _N_FEATURES = _STEM_BUCKETS + 3 * len(VOTERS)
 # The share of a text's words at which a frequency feature has the value 1.
 _UNIT_FREQUENCY = 0.1
-_REGULARIZATION = 1e-5
-_ITERATIONS = 25
-_ROWS_PER_TRAINING_TASK = 10_000
 _PLACE_VALUES = N_VOTES ** np.arange(len(VOTERS))
 
 
@@ -68,9 +61,14 @@ class ToxicityModel:
 
         votes, counts, classes = _vote_patterns(texts, known, panel)
         label_model = LabelModel.fit(votes, counts, classes)
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(int(counts.sum()), 1)))
-        examples = _examples(texts.where(draw < max_training_rows), panel, label_model)
-        return cls(panel, label_model, *_regression(examples, label_model))
+        n_texts = max(int(counts.sum()), 1)
+        sample = texts.withColumn("draw", F.xxhash64("doc_id", "text")).where(
+            F.pmod("draw", F.lit(n_texts)) < max_training_rows
+        )
+        examples = _examples(sample, panel, label_model)
+        clean, toxic = label_model.class_shares
+        n_examples, prior = min(n_texts, max_training_rows), np.log(toxic / clean)
+        return cls(panel, label_model, *fit_soft_labels(examples, n_examples, _N_FEATURES, prior))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and the ``score``, from 0 to 1, which depends on its text alone.
@@ -96,8 +94,8 @@ class ToxicityModel:
 
     def _scores(self, texts: Texts) -> np.ndarray:
         _, owners, features, values = _features(texts, self.panel)
-        logits = np.bincount(owners, self.weights[features] * values, len(texts)) + self.intercept
-        return np.exp(-np.logaddexp(0, -logits))
+        sums = np.bincount(owners, self.weights[features] * values, len(texts))
+        return sigmoid(sums + self.intercept)
 
 
 def _vote_patterns(texts: DataFrame, known: DataFrame, panel: Panel) -> tuple[np.ndarray, ...]:
@@ -130,34 +128,15 @@ def _features(texts: Texts, panel: Panel) -> tuple[np.ndarray, ...]:
 
 
 def _examples(texts: DataFrame, panel: Panel, label_model: LabelModel) -> DataFrame:
-    """Each text's sparse ``features`` and its ``posterior`` probability of being toxic."""
+    """Each text's sparse features, with its posterior probability of being toxic as ``label``."""
 
-    def compute(batch: Texts, _: pa.RecordBatch) -> Columns:
+    def compute(batch: Texts, rows: pa.RecordBatch) -> Columns:
         votes, owners, features, values = _features(batch, panel)
         cells, cell_of = np.unique(owners * _N_FEATURES + features, return_inverse=True)
         offsets = np.searchsorted(cells, np.arange(len(batch) + 1) * _N_FEATURES)
-        sparse = [
-            np.zeros(len(batch), np.int8),
-            np.full(len(batch), _N_FEATURES, np.int32),
-            to_lists(offsets, (cells % _N_FEATURES).astype(np.int32)),
-            to_lists(offsets, pa.array(np.bincount(cell_of, values), pa.float64())),
-        ]
-        vectors = pa.StructArray.from_arrays(sparse, VectorUDT.sqlType().names)
-        return vectors, label_model.posterior(votes)
-
-    schema = StructType().add("features", VectorUDT()).add("posterior", "double")
-    return materialize_as_table(map_texts(texts, compute, schema))
-
-
-def _regression(examples: DataFrame, label_model: LabelModel) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A soft label is the example once in each class, weighted."""
-    if not (n_rows := examples.count()):
-        clean, toxic = label_model.class_shares
-        return np.zeros(_N_FEATURES), math.log(toxic / clean)
-    both_ways = examples.coalesce(math.ceil(n_rows / _ROWS_PER_TRAINING_TASK)).selectExpr(
-        "features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)"
-    )
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATIONS, standardization=False
-    ).fit(both_ways)
-    return fitted.coefficients.toArray(), fitted.intercept
+        buckets = to_lists(offsets, (cells % _N_FEATURES).astype(np.int32))
+        weights = to_lists(offsets, np.bincount(cell_of, values).astype(np.float32))
+        return rows["draw"], buckets, weights, label_model.posterior(votes)
+
+    schema = "draw long, buckets array<int>, weights array<float>, label double"
+    return map_texts(texts, compute, schema)

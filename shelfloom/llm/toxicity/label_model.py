@@ -14,7 +14,9 @@ from shelfloom.llm.toxicity.voters import CLEAN, TOXIC
 
 N_VOTES = 3
 
-_ITERATIONS = 30
+_ITERATIONS = 100
+# No tree fits the votes exactly. Unless known classes weigh more, the many others bend them away.
+_KNOWN_WEIGHT = 10
 # Imagined votes (clean, abstain, toxic) on clean and on toxic texts: voters tend to be right.
 _PRIOR_VOTES = np.array([[0.9, 0.09, 0.01], [0.6, 0.1, 0.3]])
 _PRIOR_TEXTS = np.array([0.9, 0.1])
@@ -39,7 +41,8 @@ class LabelModel:
         Voters are only linked if, within the classes, their votes correlate this strongly.
         """
         chosen = np.eye(N_VOTES)[votes]
-        toxic = 1 - 0.5 ** (votes == TOXIC).sum(axis=1)
+        counts = counts * np.where(np.isnan(known), 1, _KNOWN_WEIGHT)
+        toxic = np.minimum((votes == TOXIC).sum(axis=1) / 2, 1)
         for _ in range(_ITERATIONS):
             toxic = np.where(np.isnan(known), toxic, known)
             model = cls._maximize(chosen, np.stack([1 - toxic, toxic]) * counts, min_correlation)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Texts, Words, offsets_of
 from shelfloom.llm.corpus import Columns, map_texts
-from shelfloom.llm.toxicity.voters import TERM_LENGTHS, Terms
+from shelfloom.llm.toxicity.voters import TERM_LENGTHS, WHOLE_WORD, Terms, is_convincing
 from shelfloom.sources.scratch import materialize_as_table
 
 # A term must be this many times likelier in a toxic text, with this log-likelihood ratio.
@@ -58,19 +58,25 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
-    """Per ``length`` and ``term``, the numbers of ``toxic`` and ``clean`` texts that have it."""
+    """Per ``length`` and ``term``, the numbers of ``toxic`` and ``clean`` texts that have it.
+
+    Harmless words share the stems of abusive ones, so a stem counts only where it piles up.
+    """
 
     def compute(batch: Texts, rows: pa.RecordBatch) -> Columns:
         terms, is_toxic = Terms.of(batch), rows["toxic"].to_numpy(zero_copy_only=False)
         by_length = []
         for length, hashes in terms.hashes.items():
             coded = pa.array(hashes).dictionary_encode()
-            pairs = np.sort(terms.owners << 32 | coded.indices.to_numpy())
-            owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+            pairs = terms.owners << 32 | coded.indices.to_numpy()
+            pairs, hits = np.unique(pairs, return_counts=True)
+            is_counted = is_convincing(hits, terms.counts[pairs >> 32]) | (length == WHOLE_WORD)
+            owners, codes = np.divmod(pairs[is_counted], 1 << 32)
             n_texts = np.bincount(codes)
             n_toxic = np.bincount(codes[is_toxic[owners]], minlength=len(n_texts))
-            lengths = np.full(len(n_texts), length)
-            by_length.append((lengths, coded.dictionary.to_numpy(), n_toxic, n_texts - n_toxic))
+            seen = np.flatnonzero(n_texts)
+            found = np.full(len(seen), length), coded.dictionary.to_numpy()[seen]
+            by_length.append((*found, n_toxic[seen], (n_texts - n_toxic)[seen]))
         return [np.concatenate(column) for column in zip(*by_length)]
 
     schema = "length long, term long, toxic long, clean long"

@@ -107,10 +107,18 @@ class Panel:
         return np.column_stack([*of_words, *of_patterns])
 
 
+def is_convincing(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Whether so many hits in a text of so many words make a voter call it toxic."""
+    return hits >= np.maximum(_MIN_HITS, _MIN_DENSITY * n_words)
+
+
 def votes_of(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Each voter's vote on each text."""
-    is_convinced = hits >= np.maximum(_MIN_HITS, _MIN_DENSITY * n_words)[:, None]
-    return np.select([is_convinced, hits > 0], [TOXIC, ABSTAIN], CLEAN)
+    """Each voter's vote on each text.
+
+    The pooled lexicon never abstains, which would only repeat that one of its parts has a hit.
+    """
+    is_unsure = (hits > 0) & (np.array(VOTERS) != "any_lexicon")
+    return np.select([is_convincing(hits, n_words[:, None]), is_unsure], [TOXIC, ABSTAIN], CLEAN)
 
 
 def _is_in(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:

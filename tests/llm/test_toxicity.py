@@ -24,7 +24,7 @@ def abusive(seed: int, words: list[str]) -> str:
 
 def test_each_voter_counts_its_own_signs():
     panel = Panel(dict.fromkeys(TERM_LENGTHS, np.empty(0, np.int64)))
-    batch = Texts.of(pa.array(["You utter IDIOT, GET OUT!!! f**k… scum", "it is you", "moron", ""]))
+    batch = Texts.of(pa.array(["You big idiot, GET OUT NOW!!! f**k… scum", "for you", "moron", ""]))
     hits = [dict(zip(VOTERS, row)) for row in panel.hits(batch, Terms.of(batch)).tolist()]
     signs = ["insults", "contempt", "direct_address", "masked_spelling", "shouting", "exclamations"]
     assert [{voter: n for voter, n in row.items() if n} for row in hits] == [
