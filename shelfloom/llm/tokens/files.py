@@ -34,8 +34,8 @@ FRAMES = (
 )
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
 
-_FRAME_IDS = 64 * BLOCK_IDS
-_IDS_CODED_TOGETHER = 1024 * BLOCK_IDS
+_FRAME_IDS = 128 * BLOCK_IDS
+_IDS_CODED_TOGETHER = 3072 * BLOCK_IDS
 _TOKENIZING_BATCH_BYTES = 1 << 21
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from shelfloom.llm.arrays import offsets_of
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 
 _MAGIC = b"TKB1"
 _HEADER = "<4sIHHB"
@@ -29,10 +29,10 @@ _FULL_RANGE = _TOTAL**3
 # What the mixer hands out. The rest keeps every symbol's frequency above zero.
 _MIXED = _TOTAL - BLOCK_IDS - 1
 # An order-2 entry is a symbol, and above it a tag that tells most colliding contexts apart.
-_PAIR_SLOTS = 2048
+_PAIR_SLOTS = 1024
 _SYMBOL_LIMIT = 2 * BLOCK_IDS
 _STEPS_PER_REWEIGHTING = 32
-_RECOUNT_STEPS = (0, 32, 128, 512, 1024, 2048, 3072, BLOCK_IDS)
+_RECOUNT_STEPS = (0, 64, 256, 640, 1280, BLOCK_IDS)
 
 
 class CorruptBlockError(ValueError):

@@ -58,8 +58,9 @@ def test_each_order_of_context_saves_bits():
     coded = encode_blocks(blocks)
     assert all(map(np.array_equal, decode_blocks(coded), blocks))
     assert np.array_equal(decode_blocks(coded[-1:])[0], blocks[-1])
-    bits_per_id = np.array([8 * len(block) / BLOCK_IDS for block in coded[:5]])
-    assert (bits_per_id < [0.1, 1.7, 4.6, 0.4, 16.2]).all()
+    # The list of a block's distinct ids costs the same under any model.
+    sizes = [len(block) - 2 * len(set(ids)) for block, ids in zip(coded[:5], blocks)]
+    assert (8 * np.array(sizes) / BLOCK_IDS < [0.1, 1.45, 4.6, 0.3, 0.2]).all()
 
 
 def test_damage_is_detected():
