@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shelfloom.operators.graph import iterate
 from shelfloom.operators.review_stats import reviewed_pairs
 from shelfloom.skew import HotKeys, salted_join
-from shelfloom.sources.datasets import RowCounter
-from shelfloom.sources.scratch import materialize, materialize_as_table
+from shelfloom.sources.scratch import materialize, materialize_as_table, stored_with
 
 
 def components(reviews: DataFrame) -> DataFrame:
@@ -56,14 +55,14 @@ def connected_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     of their nodes, so the number of passes grows with the logarithm of the longest path.
     """
     moves = []
-    links, n_links = _stored_and_counted(_links(edges, one_end, other_end))
+    links, n_links = stored_with(_links(edges, one_end, other_end), F.count("*"))
     while n_links or not moves:
         hot = HotKeys.of(links, "node")
         move = materialize_as_table(_best_neighbours(links, hot, seed=len(moves)))
         moves.append(move)
         half_moved = hot.join(links, move, ["other"]).select("other", "root").distinct()
         moved = hot.join(half_moved.toDF("node", "other"), move, ["other"])
-        links, n_links = _stored_and_counted(_links(moved, "root", "other"))
+        links, n_links = stored_with(_links(moved, "root", "other"), F.count("*"))
 
     roots = moves.pop()
     for move in reversed(moves):
@@ -82,11 +81,6 @@ def _best_neighbours(links: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     return hot.join(links, standings, ["other"]).groupBy("other").agg(best).toDF("node", "root")
 
 
-def _stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    counter = RowCounter()
-    return materialize_as_table(counter.watch(rows)), counter.n_rows
-
-
 def communities(reviews: DataFrame, neighbours: DataFrame, iterations: int = 10) -> DataFrame:
     """Label propagation over the products that list each other in ``neighbours``.
 

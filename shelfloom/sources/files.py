@@ -6,13 +6,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
 
 
@@ -30,15 +31,21 @@ def require_inputs(spark: SparkSession, *patterns: str) -> None:
 
 def holds_only(spark: SparkSession, path: str, names: str) -> bool:
     """Whether ``path`` is absent, or a folder whose entries all match the pattern ``names``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return True
     return len(file_system.listStatus(location)) == len(_matches(spark, f"{path}/{names}"))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -48,7 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

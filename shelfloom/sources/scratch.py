@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfloom.session import configured
-from shelfloom.sources.datasets import write_dataset
+from shelfloom.sources.files import locate
 
 _SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -56,11 +56,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. In a loop that joins a result with
     itself, that estimate is squared in every pass until computing it stalls the planner.
-    The shuffles behind the table are never read again, so Spark is told to release them.
+    The shuffles behind the table are never read again, so Spark is told to release them. The table
+    itself lasts until the application ends.
     """
     spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
     with configured(spark, {_RELEASE_SHUFFLES: "true"}):
-        return write_dataset(rows, scratch_folder(spark, "table"))
+        rows.write.parquet(path)
+    file_system, own_folder = locate(spark, path)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+    """``materialize_as_table``, and the value of an aggregate from the same pass."""
+    observation = Observation()
+    stored = materialize_as_table(rows.observe(observation, metric.alias("metric")))
+    return stored, observation.get["metric"]
 
 
 @contextmanager
