@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfloom.operators.ranking import first_per_group
 from shelfloom.settings import SAMPLE_FRACTION, SAMPLE_SEED, SAMPLE_SIZE
 
 _HASH_RANGE = 2**53
+_COPIES_PER_TASK = 1_000_000
+# Drawn rows are broadcast as 8-byte hashes.
+_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def sample_rows(
@@ -13,17 +17,25 @@ def sample_rows(
     fraction: float = SAMPLE_FRACTION,
     size: int = SAMPLE_SIZE,
     seed: int = SAMPLE_SEED,
-    by_content: bool = False,
 ) -> DataFrame:
     """Draw each row with chance ``fraction``, without replacement, and keep at most ``size``.
 
-    The lowest draws are kept, so the limit favours no part of the input. By default rows are drawn
-    independently, and the sample repeats as long as the same files are split the same way. With
-    ``by_content`` it repeats under any layout, but equal rows are drawn or left together.
+    A draw is a hash of the seed, the row's content and its number among its copies. So the sample
+    is the same however the rows are stored or split, and copies are still drawn one by one. The
+    lowest draws are kept, which favours no part of the input. Only hashes are shuffled.
     """
-    if by_content:
-        draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    else:
-        draw = F.rand(seed)
-    drawn = rows.withColumn("_draw", draw).where(F.col("_draw") < fraction)
-    return drawn.orderBy("_draw").limit(size).drop("_draw")
+    # The hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("_content")
+    groups, count, step = rows.groupBy(content).count(), F.col("count"), F.lit(_COPIES_PER_TASK)
+    runs = groups.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, step)))
+    runs = runs.where("first = 0").union(runs.where("first > 0").repartition("_content", "first"))
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + step, count) - 1)).alias("copy")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_content", "copy"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    drawn = runs.select("_content", copy).where(draw < fraction).orderBy(draw).limit(size)
+
+    wanted = drawn.groupBy("_content").agg(F.collect_list("copy").alias("_copies"))
+    found = rows.select("*", content).join(
+        F.broadcast(wanted) if size <= _MAX_BROADCAST_ROWS else wanted, "_content"
+    )
+    distinct = first_per_group(found, ["_content"], ["_content"])
+    return distinct.select(*rows.columns, F.explode("_copies").alias("_copy")).drop("_copy")

@@ -102,9 +102,15 @@ def test_the_size_limit_favours_no_part_of_the_input(spark):
     assert 150 < sum(number < 50_000 for number in ids) < 250
 
 
-def test_a_sample_by_content_ignores_the_layout(spark):
-    one, many = (
-        tuples(sample_rows(spark.range(5000, numPartitions=n), by_content=True)) for n in (1, 7)
-    )
+def test_the_sample_ignores_the_layout(spark):
+    one, many = (tuples(sample_rows(spark.range(5000, numPartitions=n))) for n in (1, 7))
     assert one == many
     assert 400 < len(one) < 600
+
+
+def test_copies_are_drawn_one_by_one_however_their_group_is_split(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("IF(id % 2 = 0, 1, NULL) a", "IF(id % 2 = 1, 1, NULL) b")
+    sample = Counter(tuples(sample_rows(rows)))
+    assert 240 < sample[1, None] < 360 and 240 < sample[None, 1] < 360
+    monkeypatch.setattr("shelfloom.operators.sampling._COPIES_PER_TASK", 700)
+    assert Counter(tuples(sample_rows(rows))) == sample
