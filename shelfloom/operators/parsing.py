@@ -30,11 +30,13 @@ def _with_object(lines: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Add ``object``, which is null unless ``text`` is exactly one JSON object.
 
     Spark ignores whatever follows the first value of a document. Reading the text as the first of
-    two list items turns such leftovers into a syntax error.
+    two list items turns such leftovers into a syntax error. The second item holds the line's hash,
+    so that a line cannot close the list itself.
     """
-    as_list = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.xxhash64("value").cast("string")
+    as_list = F.concat(F.lit("["), text, F.lit(',{"asin":"'), seal, F.lit('"}]'))
     items = F.col("object")
-    is_whole = (F.size(items) == 2) & F.get(items, 1).isNull()
+    is_whole = (F.size(items) == 2) & (F.get(items, 1)["asin"] == seal)
     return lines.withColumn(
         "object", _evaluated_once(F.from_json(as_list, ArrayType(schema), _STRICT_JSON))
     ).withColumn("object", F.when(is_whole, F.get(items, 0)))

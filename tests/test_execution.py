@@ -36,7 +36,7 @@ def test_each_line_is_parsed_once_without_a_shuffle(spark, tables, plan_of):
     reviews = clean_reviews(load_reviews(read_table(spark, tables, "review_lines")))
     catalog = clean_catalog(load_catalog(read_table(spark, tables, "catalog_lines")))
     for plan in map(plan_of, (reviews, catalog)):
-        assert plan.count(",null]") == 1
+        assert plan.count(',{"asin":') == 1
         assert "Exchange" not in plan and "Python" not in plan
 
 

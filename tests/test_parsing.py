@@ -30,6 +30,8 @@ NOT_OBJECTS = [
     '{"user_id": "u"}{"user_id": "v"}',
     '{"user_id": "u"},{"user_id": "v"}',
     '{"user_id": "u"}]',
+    '{"user_id":"u","parent_asin":"p","rating":5},null] junk',
+    '{"user_id": "u"},{"asin":"0"}] junk',
     '{"user_id": "u",}',
     "{'user_id': 'u'}",
     '{"price": NaN}',
