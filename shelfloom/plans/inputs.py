@@ -1,5 +1,7 @@
 """The export tables in the forms that most queries start from."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators.cleaning import (
@@ -8,7 +10,8 @@ from shelfloom.operators.cleaning import (
     current_products,
 )
 from shelfloom.sizing import spread
-from shelfloom.sources.datasets import read_table
+from shelfloom.sources.datasets import SUCCESS_MARKER, read_table
+from shelfloom.sources.files import glob
 from shelfloom.sources.json_lines import write_lines
 from shelfloom.sources.scratch import scratch_folder
 
@@ -45,6 +48,15 @@ def unpack_lines(spark: SparkSession, folder: str, table: str) -> str:
     return path
 
 
+def unpack_lines_once(spark: SparkSession, folder: str, table: str, output: str) -> str:
+    """``unpack_lines`` below ``output``, where every later call finds the same files again."""
+    if not (finished := glob(spark, f"{output}/{table}/*/{SUCCESS_MARKER}")):
+        path = f"{output}/{table}/{uuid.uuid4().hex}"
+        write_lines(read_table(spark, folder, table), path)
+        return path
+    return min(finished).removesuffix(f"/{SUCCESS_MARKER}")
+
+
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """The folder for what a query stores: ``output``, or a new one in the shared scratch space."""
     return output or scratch_folder(spark, "output")

@@ -9,7 +9,7 @@ from shelfloom.plans.inputs import (
     output_path,
     read_catalog_text,
     read_products,
-    unpack_lines,
+    unpack_lines_once,
 )
 from shelfloom.schemas import CLEAN_REVIEWS
 from shelfloom.sources.datasets import is_complete
@@ -24,10 +24,12 @@ def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
     return clean_decoded_reviews(table_feed(spark, folder, "reviews"))
 
 
-def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_review_ingest(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Append the cleaned reviews of arriving JSON Lines files exactly once."""
-    lines = line_feed(spark, unpack_lines(spark, folder, "review_lines"))
-    output = output_folder(spark)
+    output = output_folder(spark, output)
+    lines = line_feed(spark, unpack_lines_once(spark, folder, "review_lines", output))
     ingest_review_lines(lines, output).awaitTermination()
     return spark.read.schema(CLEAN_REVIEWS).parquet(f"{output}/reviews")
 

@@ -8,6 +8,7 @@ from shelfloom.sources.files import glob, holds_only
 
 # The file with which Spark marks a finished write, and all names that a write can leave behind.
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _DATASET_ENTRIES = "{part-*.parquet,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 
@@ -30,8 +31,7 @@ def write_dataset(rows: DataFrame, path: str, max_files: int | None = None) -> D
     if not holds_only(rows.sparkSession, path, _DATASET_ENTRIES):
         raise FileExistsError(f"{path} holds something other than a Parquet dataset")
     laid_out = rows.repartition(max_files) if max_files else rows
-    writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    laid_out.write.options(**MARK_SUCCESS).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

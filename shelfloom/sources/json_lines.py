@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfloom.sources.datasets import MARK_SUCCESS
+
 # Only a line feed ends a record. A carriage return is white space to JSON, so CRLF files load too.
 LINE_BREAK = "\n"
 
@@ -13,4 +15,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``value`` column, unchanged, as files in a new folder."""
-    lines.select("value").write.text(path, lineSep=LINE_BREAK)
+    lines.select("value").write.options(**MARK_SUCCESS).text(path, lineSep=LINE_BREAK)
