@@ -1,210 +1,193 @@
 """Products that the same users review: neighbours, bundles and recommendations from them.
 
 A user's *basket* is the set of products they reviewed. Counting shared users by pairing up each
-basket costs the square of its size, so the largest baskets are not counted that way. Each of their
-owners, the *heavy users*, gets one bit, each product carries the mask of its heavy users, and what
-they add to any set of products is the number of bits in the intersection of the masks.
-
-A set that needs ``n`` users and has an ordinary one is found through that user's basket. Otherwise
-it has ``n`` heavy users, and is found through the one with the smallest basket. A heavy basket thus
-takes part only with the products that ``n - 1`` heavier users share, and the very largest take no
-part at all. Every count is exact.
+basket costs the square of its size, so only small baskets are counted that way. The products of
+the other, *heavy* users are hashed into blocks, and a *tile* gets their products in two blocks as
+lists. It counts every pair at once, adds what the small baskets gave, and passes on only the pairs
+that can be in the result. Tiles exist only where a heavy user has products. Every count is exact.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfloom.functions.overlap_tiles import Tile
 from shelfloom.operators.ranking import SCORE_DECIMALS, by_score, top_per_group
 from shelfloom.operators.review_stats import PAIR, reviewed_pairs
 from shelfloom.sizing import partitions_for
 from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize, materialize_as_table, materialize_with
 
-# Above this size a basket makes its user heavy or, once the bits are used up, is split over tasks.
+# Above this size a basket makes its user heavy.
 LARGE_BASKET = 256
-MAX_HEAVY_USERS = 63
+BLOCK_PRODUCTS = 1500
 
-# No product has more users than this; it bounds how small a difference in similarity can be.
-_MAX_AUDIENCE = 10**12
 _MIN_PARTITION_PAIRS = 2000
+# An item is a product with its number of users. Items compare by rarity.
+_ITEM = "struct<audience: bigint, parent_asin: string>"
+_TILE_OUTPUT = (
+    f"shared array<{_ITEM}>, first {_ITEM}, second {_ITEM}, n_users bigint, "
+    f"user_id string, items array<{_ITEM}>"
+)
+_COUNTS = ["shared", "first", "second", "n_users"]
 
 
 @dataclass(frozen=True)
 class _Baskets:
-    """Who reviewed what, prepared for counting product sets with at least ``min_users`` users."""
+    """What users hold besides the ``shared`` items of a set that is being extended.
 
-    pairs: DataFrame
-    min_users: int
-    n_pairs: int
+    ``small`` has a row per user and ``item``, and ``heavy`` one per user and block of ``items``.
+    """
+
+    small: DataFrame
+    heavy: DataFrame | None
     n_baskets: int
-    n_heavy: int
-    large: HotKeys
+    n_blocks: int
+    n_tasks: int
 
     @classmethod
     def of(cls, reviews: DataFrame, min_users: int) -> "_Baskets":
-        """``pairs`` gets ``user_bit``: 0 for ordinary users, and lower for heavier ones."""
+        """Everyone's products that have ``min_users``; ``is_tiled`` if a heavy user has them."""
         pairs, n_pairs = materialize_with(reviewed_pairs(reviews), F.count("*"))
-        sizes, (n_baskets, largest) = materialize_with(
-            pairs.groupBy("user_id").count(), F.struct(F.count("*"), F.max("count"))
-        )
-        if not n_baskets or largest <= LARGE_BASKET:
-            ordinary = pairs.withColumn("user_bit", F.lit(0).cast("bigint"))
-            return cls(ordinary, min_users, n_pairs, n_baskets, 0, HotKeys(("user_id",)))
-
-        large = sizes.where(F.col("count") > LARGE_BASKET)
-        heavy = large.orderBy(F.desc("count"), "user_id").limit(MAX_HEAVY_USERS).toArrow()
-        bits = pa.array([1 << place for place in range(len(heavy))], pa.int64())
-        user_bits = pa.table({"user_id": heavy["user_id"], "user_bit": bits})
-        user_bits = F.broadcast(pairs.sparkSession.createDataFrame(user_bits))
-        return cls(
-            pairs.join(user_bits, "user_id", "left").fillna(0, "user_bit"),
-            min_users,
-            n_pairs,
-            n_baskets,
-            len(heavy),
-            HotKeys.of_sizes(large, "count", "user_id", rows_per_salt=LARGE_BASKET),
+        is_heavy = F.col("count") > LARGE_BASKET
+        sizes, (n_baskets, n_heavy) = materialize_with(
+            pairs.groupBy("user_id").count(), F.struct(F.count("*"), F.count_if(is_heavy))
         )
-
-    def products(self) -> DataFrame:
-        """``audience`` and heavy-user ``mask`` of the products that have enough users."""
-        audiences = self.pairs.groupBy("parent_asin").agg(
-            F.count("*").alias("audience"), F.bit_or("user_bit").alias("mask")
+        busiest, best_sellers = HotKeys.of_each(pairs, *PAIR)
+        if n_heavy:
+            pairs = busiest.look_up(pairs, sizes.where(is_heavy), "left").fillna(0, "count")
+        else:
+            pairs = pairs.withColumn("count", F.lit(0))
+        products = pairs.groupBy("parent_asin").agg(
+            F.count("*").alias("audience"), F.count_if(is_heavy).alias("n_heavy")
         )
-        return audiences.where(F.col("audience") >= self.min_users)
-
-    def holdings(self, products: DataFrame) -> DataFrame:
-        """One row per user and product that takes part; ``item_1`` orders products by rarity."""
-        best_sellers = HotKeys.of(self.pairs, "parent_asin")
-        taking_part = best_sellers.join(self.pairs, products, ["user_id"]).where(self._takes_part())
-        items = taking_part.withColumn("item_1", F.struct("audience", "parent_asin"))
-        return materialize(items.drop("audience", "parent_asin"))
-
-    def extend(self, holdings: DataFrame, partners: DataFrame, size: int) -> DataFrame:
-        """Combine a user's sets of ``size`` items that differ in their last item only."""
-        shared, last = _item_columns(size - 1), f"item_{size}"
-        additions = partners.select(
-            "user_id", *shared, F.col(last).alias(f"item_{size + 1}"), F.col("mask").alias("added")
+        wanted = products.where(F.col("audience") >= min_users)
+        held = best_sellers.join(pairs, wanted, ["user_id"]).withColumns(
+            {
+                "shared": F.array().cast(f"array<{_ITEM}>"),
+                "item": F.struct("audience", "parent_asin"),
+                "is_tiled": F.col("n_heavy") > 0,
+            }
         )
-        on = [*self.large.salted_keys, *shared]
+        held, n_tiled = materialize_with(held, F.sum(F.when(is_heavy, 1 / F.col("n_heavy"))))
+        n_blocks = math.ceil(round(n_tiled or 0) / BLOCK_PRODUCTS)
+        blocks = held.where(is_heavy).groupBy("user_id", "shared", _block(F.col("item"), n_blocks))
+        heavy = blocks.agg(F.collect_list("item").alias("items")) if n_blocks else None
+        small = held.where(~is_heavy).select("user_id", "shared", "item", "is_tiled")
+        n_tasks = partitions_for(reviews.sparkSession, n_pairs, _MIN_PARTITION_PAIRS)
+        return cls(small, heavy, n_baskets, n_blocks, n_tasks)
+
+    def small_pairs(self) -> DataFrame:
+        """Each small basket's pairs, the rarer item ``first``."""
+        on = ["user_id", "shared"]
         # The join multiplies its rows, so its parallelism must not follow the size of its input.
-        n_partitions = partitions_for(holdings.sparkSession, self.n_pairs, _MIN_PARTITION_PAIRS)
-        spread = self.large.scatter(holdings, last).repartition(n_partitions, *on)
-        return (
-            spread.join(self.large.replicate(additions), on)
-            .withColumn("mask", F.col("mask").bitwiseAND(F.col("added")))
-            .where(self._takes_part())
-            .drop("added", "_salt")
+        spread = self.small.repartition(self.n_tasks, *on)
+        pairs = spread.toDF(*on, "first", "both").join(spread.toDF(*on, "second", "is_tiled"), on)
+        ordered = pairs.where(F.col("first") < F.col("second"))
+        return ordered.withColumn("is_tiled", F.col("both") & F.col("is_tiled")).drop("both")
+
+    def count(
+        self, choose: Callable[[Tile], Iterable[pa.Table]], both_ways: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The counted pairs that no heavy user can add to, and what is chosen from the tiles.
+
+        Without ``both_ways``, only pairs with the rarer item first are counted in full.
+        """
+        pairs = self.small_pairs().groupBy("shared", "first", "second", "is_tiled")
+        counted = pairs.agg(F.count("*").alias("n_users"))
+        if both_ways:
+            ends = "inline(array(struct(first, second), struct(second AS first, first AS second)))"
+            counted = counted.selectExpr("shared", ends, "is_tiled", "n_users")
+        if self.heavy is None:
+            return counted.select(_COUNTS), counted.limit(0).to(StructType.fromDDL(_TILE_OUTPUT))
+        schema = to_arrow_schema(StructType.fromDDL(_TILE_OUTPUT))
+
+        def count_tile(rows: pa.Table) -> pa.Table:
+            parts = [schema.remove(0).empty_table(), *choose(Tile(rows))]
+            chosen = pa.concat_tables(parts, promote_options="permissive")
+            shared = rows["shared"].take(pa.repeat(0, len(chosen)))
+            return chosen.add_column(0, "shared", shared).cast(schema)
+
+        singles = counted.where("is_tiled").select(
+            "shared", F.array("first").alias("left"), F.array("second").alias("right"), "n_users"
         )
-
-    def frequent(self, holdings: DataFrame, size: int) -> DataFrame:
-        """The sets of ``size`` items that have enough users, and their ``n_users``."""
-        n_users = F.count_if(F.col("user_bit") == 0) + F.bit_count(F.bit_or("mask"))
-        counted = holdings.groupBy(*_item_columns(size)).agg(n_users.alias("n_users"))
-        return counted.where(F.col("n_users") >= self.min_users)
-
-    def _takes_part(self) -> Column:
-        heavier = F.col("mask").bitwiseAND(F.col("user_bit") - 1)
-        return (F.col("user_bit") == 0) | (F.bit_count(heavier) >= self.min_users - 1)
+        blocks = {f"{s}_block": _block(F.col(s)[0], self.n_blocks) for s in ("left", "right")}
+        on = ["user_id", "shared"]
+        left, right = (self.heavy.select(*on, F.col("items").alias(s)) for s in ("left", "right"))
+        rows = left.join(right, on).unionByName(singles, allowMissingColumns=True)
+        dealt = rows.withColumns(blocks).repartition(self.n_tasks, "shared", *blocks)
+        chosen = dealt.groupBy("shared", *blocks).applyInArrow(count_tile, _TILE_OUTPUT)
+        return counted.where(~F.col("is_tiled")).select(_COUNTS), chosen
+
+    def extending(self, frequent: DataFrame, from_tiles: DataFrame) -> "_Baskets":
+        """The baskets in which each ``frequent`` pair's first item has joined the shared ones.
+
+        Small ones are matched by hash. A collision lets a rare pair through, which is harmless:
+        no set that contains it is frequent.
+        """
+        shared = F.array_append("shared", F.col("first")).alias("shared")
+        digest = F.xxhash64("shared", "first", "second").alias("digest")
+        digests = frequent.select(digest, "n_users")
+        held = HotKeys.of_sizes(digests, "n_users", "digest").join(
+            self.small_pairs().select("*", digest), digests, ["user_id"], "semi"
+        )
+        small = held.select("user_id", shared, F.col("second").alias("item"), "is_tiled")
+        heavy = from_tiles.where(F.isnotnull("user_id")).select("user_id", shared, "items")
+        return replace(self, small=materialize(small), heavy=heavy if self.n_blocks else None)
 
 
-def _item_columns(size: int) -> list[str]:
-    return [f"item_{number}" for number in range(1, size + 1)]
+def _block(item: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(item["parent_asin"]), F.lit(max(n_blocks, 1)))
 
 
 def also_reviewed(reviews: DataFrame, k: int = 10, min_users: int = 2) -> DataFrame:
     """Each product's ``k`` neighbours with the highest cosine ``similarity`` of audiences."""
-    baskets = _Baskets.of(reviews, min_users)
-    first, second = F.col("item_1"), F.col("item_2")
-    if baskets.n_heavy < min_users:
-        holdings = baskets.holdings(baskets.products())
-        pairs = baskets.extend(holdings, holdings, 1).where(first < second)
-    else:
-        holdings = baskets.holdings(_with_contenders(baskets.products(), k, min_users))
-        is_partner = (F.col("user_bit") == 0) | F.col("is_contender")
-        pairs = (
-            baskets.extend(holdings, holdings.where(is_partner), 1)
-            .where((first < second) | ~is_partner)
-            .withColumns({"item_1": F.least(first, second), "item_2": F.greatest(first, second)})
-        )
-
-    def directed(product: Column, neighbour: Column) -> Column:
-        return F.struct(product.parent_asin.alias("from"), neighbour.parent_asin.alias("to"))
-
-    both_ways = F.inline(F.array(directed(first, second), directed(second, first)))
-    audiences = first.audience.cast("double") * second.audience
-    scored = baskets.frequent(pairs, 2).select(
-        both_ways.alias("parent_asin", "neighbour"),
-        F.col("n_users").alias("common_users"),
-        (F.col("n_users") / F.sqrt(audiences)).alias("similarity"),
+    untiled, nearest = _Baskets.of(reviews, min_users).count(
+        lambda tile: [tile.nearest(k, min_users, SCORE_DECIMALS)], both_ways=True
+    )
+    first, second, n_users = F.col("first"), F.col("second"), F.col("n_users")
+    pairs = untiled.where(n_users >= min_users).union(nearest.select(_COUNTS))
+    scored = pairs.select(
+        first.parent_asin.alias("parent_asin"),
+        second.parent_asin.alias("neighbour"),
+        n_users.alias("common_users"),
+        (n_users / F.sqrt(first.audience.cast("double") * second.audience)).alias("similarity"),
     )
     best = top_per_group(scored, ["parent_asin"], [by_score("similarity"), "neighbour"], k)
     return best.select("parent_asin", "rank", "neighbour", "common_users", "similarity")
 
 
-def _with_contenders(products: DataFrame, k: int, min_users: int) -> DataFrame:
-    """Add ``is_contender``: whether heavy users alone could put a product on anyone's list.
-
-    Products with the same mask share the same heavy users with everyone, so on those alone the
-    smallest audience wins, then the first id. Only the first ``k + 1`` of a mask can be listed, and
-    those whose similarity could be rounded to the same value. Pairing with contenders only keeps
-    the work linear when several users have each reviewed much of the catalog.
-    """
-    eligible = products.where(F.bit_count("mask") >= min_users)
-    # This leaves a few rows per distinct audience size, so the window below stays small.
-    leading = top_per_group(eligible, ["mask", "audience"], ["parent_asin"], k + 1)
-    whole_mask = (
-        Window.partitionBy("mask")
-        .orderBy("audience")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    strength = 1 / F.sqrt("audience")
-    shortfall = F.coalesce(F.nth_value(strength, k + 1).over(whole_mask) - strength, F.lit(0.0))
-    contenders = (
-        leading.withColumn("shortfall", shortfall)
-        .where(F.col("shortfall") <= 10**-SCORE_DECIMALS * math.sqrt(_MAX_AUDIENCE))
-        .select("parent_asin", F.lit(True).alias("is_contender"))
-    )
-    return products.join(contenders, "parent_asin", "left").fillna(False, "is_contender")
-
-
 def bundles(reviews: DataFrame, min_users: int = 5, max_size: int = 3) -> DataFrame:
     """All sets of 2 to ``max_size`` products in at least ``min_users`` baskets, with their lift.
 
     Sets grow one product at a time, rarest first, and only frequent sets are extended.
     """
-    baskets = _Baskets.of(reviews, min_users)
-    holdings = baskets.holdings(baskets.products())
-    levels = []
-    for size in range(2, max_size + 1):
-        items = _item_columns(size)
-        grown = baskets.extend(holdings, holdings, size - 1)
-        grown = grown.where(F.col(items[-2]) < F.col(items[-1]))
-        frequent = baskets.frequent(grown, size)
-        if size < max_size:
-            frequent = materialize_as_table(frequent)
-            holdings = materialize(_holdings_of(frequent, grown, items))
-
-        shares = [F.col(item).audience / baskets.n_baskets for item in items]
-        lift = F.col("n_users") / baskets.n_baskets / math.prod(shares)
-        bundle = F.sort_array(F.array(*[F.col(item).parent_asin for item in items]))
-        levels.append(frequent.select(bundle.alias("bundle"), "n_users", lift.alias("lift")))
-    return reduce(DataFrame.union, levels)
-
-
-def _holdings_of(sets: DataFrame, holdings: DataFrame, items: list[str]) -> DataFrame:
-    """The ``holdings`` of the given ``sets``, matched by hash.
-
-    A collision lets a rare set through, which is harmless: no set that contains it is frequent.
-    """
-    digest = F.xxhash64(*items).alias("digest")
-    digests = sets.select(digest, "n_users")
-    common = HotKeys.of_sizes(digests, "n_users", "digest")
-    return common.join(holdings.select("*", digest), digests, ["user_id"], "semi").drop("digest")
+    baskets, levels = _Baskets.of(reviews, min_users), []
+
+    def frequent(untiled: DataFrame, from_tiles: DataFrame) -> DataFrame:
+        return untiled.union(from_tiles.select(_COUNTS)).where(F.col("n_users") >= min_users)
+
+    for _ in range(2, max_size):
+        untiled, from_tiles = baskets.count(
+            lambda tile: [tile.frequent(min_users), *tile.holdings(min_users)]
+        )
+        from_tiles = materialize_as_table(from_tiles)
+        levels.append(materialize_as_table(frequent(untiled, from_tiles)))
+        baskets = baskets.extending(levels[-1], from_tiles)
+    levels.append(frequent(*baskets.count(lambda tile: [tile.frequent(min_users)])))
+
+    items, n_baskets = F.concat("shared", F.array("first", "second")), baskets.n_baskets
+    by_chance = F.aggregate(items, F.lit(1.0), lambda p, item: p * (item.audience / n_baskets))
+    lift = F.col("n_users") / n_baskets / by_chance
+    bundle = F.sort_array(items.parent_asin).alias("bundle")
+    return reduce(DataFrame.union, levels).select(bundle, "n_users", lift.alias("lift"))
 
 
 def recommend_from_neighbours(reviews: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFrame:

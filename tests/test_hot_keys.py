@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shelfloom.plans import features, graphs, incremental, recommendations, text
 from shelfloom.skew import HotKeys
 from tests.builders import cleaned_reviews, record, review, skewed_reviews, tuples, write_tables
 from tests.comparison import assert_matches_sql
+from tests.effort import measured
 from tests.test_queries import STATEMENTS
 
 
@@ -90,7 +92,7 @@ def test_hot_groups_are_ranked_like_the_others(third_on_one_key):
 )
 def test_query_matches_sql_under_skew(spark, skewed_tables, early_salting, monkeypatch, query):
     monkeypatch.setattr(overlap, "LARGE_BASKET", 8)
-    monkeypatch.setattr(overlap, "MAX_HEAVY_USERS", 6)
+    monkeypatch.setattr(overlap, "BLOCK_PRODUCTS", 30)
     monkeypatch.setattr(popular, "HEAD_SIZE", 16)
     monkeypatch.setattr(similar_users, "USERS_PER_SALT", 3)
     assert_matches_sql(query(spark, skewed_tables), STATEMENTS[query], skewed_tables)
@@ -106,6 +108,36 @@ def test_popular_lists_are_exact_at_every_depth_of_the_ranking(spark):
     }
 
 
+def busy_reviews(spark, n_busy: int, n_products: int) -> tuple:
+    """Busy users with a random half of the products each, and ordinary ones with a few."""
+    shares = np.array([0.5] * n_busy + [5 / n_products] * 100)[:, None]
+    held = np.random.default_rng(n_busy).random((len(shares), n_products)) < shares
+    rows = [review(f"u{user}", f"p{product:04}") for user, product in np.argwhere(held)]
+    return cleaned_reviews(spark, rows), held.astype(float)
+
+
+@pytest.mark.parametrize("n_busy", [30, 200])
+def test_neighbours_are_exact_with_many_different_large_baskets(spark, monkeypatch, n_busy):
+    monkeypatch.setattr(overlap, "BLOCK_PRODUCTS", 250)
+    reviews, held = busy_reviews(spark, n_busy, 640)
+    common = held.T @ held * (1 - np.eye(640))
+    cosines = common / np.sqrt(np.outer(held.sum(axis=0), held.sum(axis=0)))
+    best = np.argsort(-np.floor(cosines * 1e9 + 0.5), axis=1, kind="stable")[:, :10]
+    assert set(tuples(overlap.also_reviewed(reviews).drop("similarity"))) == {
+        (f"p{product:04}", place + 1, f"p{other:04}", common[product, other])
+        for (product, place), other in np.ndenumerate(best)
+    }
+
+
+def test_doubling_large_baskets_about_doubles_the_rows_shuffled(spark):
+    shuffled = []
+    for n_products in (1000, 2000):
+        with measured(spark) as effort:
+            overlap.also_reviewed(busy_reviews(spark, 30, n_products)[0]).toArrow()
+        shuffled.append(effort.rows_shuffled)
+    assert 15_000 < shuffled[0] < 100_000 and shuffled[1] < 2.5 * shuffled[0]
+
+
 def test_users_who_reviewed_everything_do_not_make_the_work_quadratic(spark):
     """Pairing up these three baskets would give over a billion rows."""
     products = [f"p{number:05}" for number in range(30_000)]
