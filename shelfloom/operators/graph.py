@@ -70,29 +70,6 @@ def iterate(
     return state
 
 
-def core(reviews: DataFrame, min_degree: int = 5) -> DataFrame:
-    """The edges of the largest subgraph in which every node has ``min_degree`` edges or more.
-
-    Users and products that fall short are peeled off in turns until nothing changes.
-    """
-    with ReviewGraph.open(reviewed_pairs(reviews)) as graph:
-
-        def survivors(side: str, opposite: DataFrame | None) -> DataFrame:
-            degree = "user_degree" if side == USER else "product_degree"
-            degrees = graph.gather(side, opposite).agg(F.count("*").alias(degree))
-            return degrees.where(F.col(degree) >= min_degree)
-
-        products, n_products, n_before = None, None, -1
-        while n_products not in (n_before, 0):
-            n_before = n_products
-            remaining = survivors(PRODUCT, survivors(USER, products))
-            products, n_products = materialize_with(remaining, F.count("*"))
-
-        edges = graph.edges_of(USER, survivors(USER, products))
-        edges = graph.hot[PRODUCT].join(edges, products, [USER])
-        return materialize(edges.select(*PAIR, "user_degree", "product_degree"))
-
-
 def walk_rank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank ``score`` after an even number of iterations that start from 1.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.operators import graph, grouping
+from shelfloom.operators.core import core
 from shelfloom.operators.overlap import also_reviewed
 from shelfloom.operators.similar_users import similar_users
 from shelfloom.plans.inputs import read_reviews
@@ -10,7 +11,7 @@ from shelfloom.plans.inputs import read_reviews
 
 def review_graph_core(spark: SparkSession, folder: str) -> DataFrame:
     """The dense core of users and products with enough reviews for collaborative ranking."""
-    return graph.core(read_reviews(spark, folder))
+    return core(read_reviews(spark, folder))
 
 
 def review_graph_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Graphs whose shape, not their size, makes them hard."""
 
-from shelfloom.operators.graph import core
+import pytest
+
+from shelfloom.operators.core import core
 from shelfloom.operators.grouping import components
 from tests.builders import cleaned_reviews, review, tuples
+from tests.effort import measured
 
 
 def chain(prefix: str, length: int) -> list[dict]:
@@ -26,11 +29,24 @@ def test_components_follow_paths_of_any_length(spark, early_salting):
     ]
 
 
-def test_the_core_is_peeled_until_nothing_changes(spark):
+@pytest.mark.parametrize("nodes_per_task", [1000, 13])
+def test_the_core_is_peeled_until_nothing_changes(spark, monkeypatch, nodes_per_task):
+    monkeypatch.setattr("shelfloom.operators.core.FRINGE_NODES_PER_TASK", nodes_per_task)
     square = [review(user, product) for user in "ab" for product in ("c0000", "x")]
     remaining = core(cleaned_reviews(spark, square * 2 + chain("c", 12)), min_degree=2)
     assert tuples(remaining) == [(u, p, 2, 2) for u in "ab" for p in ("c0000", "x")]
 
 
+def test_a_long_tail_does_not_cost_a_pass_over_the_core_per_step(spark):
+    products = ["c0000", *(f"p{number}" for number in range(99))]
+    dense = [review(f"u{user}", product) for user in range(100) for product in products]
+    # This user is far from the limit, and falls only after their products have.
+    fan = [review("fan", product) for product in ["p0", *"vwxyz"]]
+    with measured(spark) as effort:
+        remaining = core(cleaned_reviews(spark, dense + fan + chain("c", 200)), min_degree=2)
+        assert set(tuples(remaining, "user_degree", "product_degree")) == {(100, 100)}
+    assert len(dense) < effort.rows_read < 20 * len(dense)
+
+
 def test_the_core_may_be_empty(spark):
     assert core(cleaned_reviews(spark, chain("c", 5))).isEmpty()
