@@ -8,6 +8,7 @@ import pyarrow as pa
 
 # Dense work is done on this many rows at a time, which bounds a task's memory.
 _CHUNK_ROWS = 1024
+_CHUNK_VALUES = 2**23
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,10 +51,11 @@ class SparseRows:
         entries = slice(offsets[0], offsets[-1])
         return SparseRows(offsets - offsets[0], self.buckets[entries], self.weights[entries])
 
-    def chunks(self) -> Iterator[tuple[slice, "SparseRows"]]:
-        """Runs of rows that are small enough to make dense, each with its positions."""
-        for start in range(0, len(self), _CHUNK_ROWS):
-            yield slice(start, start + _CHUNK_ROWS), self.rows(start, start + _CHUNK_ROWS)
+    def chunks(self, n_columns: int = 1) -> Iterator[tuple[slice, "SparseRows"]]:
+        """Runs of rows, each with its positions, that can be made dense or given ``n_columns``."""
+        step = max(1, min(_CHUNK_ROWS, _CHUNK_VALUES // n_columns))
+        for start in range(0, len(self), step):
+            yield slice(start, start + step), self.rows(start, start + step)
 
     def dense(self, width: int, dtype: type = np.float64) -> np.ndarray:
         """The rows as a matrix."""

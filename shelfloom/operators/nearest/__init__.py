@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with an inverted file that tunes itself.
 
-``index`` files the items in *cells* around k-means centres, so that a query need only be compared
+``index`` files the items in ``cells`` around k-means centres, so that a query need only be compared
 with the items of its closest cells. ``tuning`` measures on a sample of the queries how many cells
 that takes. ``tiles`` cuts the comparisons into tasks of bounded size. Neighbours can be missed, but
 the scores of those found are exact.
