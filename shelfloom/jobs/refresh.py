@@ -36,16 +36,14 @@ class ExportStore:
     @classmethod
     def of_catalog(cls, spark: SparkSession, path: str) -> "ExportStore":
         """A record is identified by its product key."""
-        return cls(spark, path, changes.PRODUCT_KEY)
+        return _CatalogStore(spark, path, changes.PRODUCT_KEY)
 
     def initialize(self, records: DataFrame) -> None:
         """Store the initial load, unless that has been done."""
         if self.table.version is None:
-            no_position = {
-                "exported_on": F.lit(None).cast("date"),
-                "record_no": F.lit(None).cast("bigint"),
-            }
-            self.table.upsert(records.withColumns(no_position))
+            number = F.col("record_no") if "record_no" in records.columns else F.lit(None)
+            position = {"exported_on": F.lit(None).cast("date"), "record_no": number.cast("bigint")}
+            self.table.upsert(records.withColumns(position))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the cleaned rows of one or more exports."""
@@ -57,6 +55,13 @@ class ExportStore:
         return self.table.read().drop("record_no")
 
 
+class _CatalogStore(ExportStore):
+    """Repeated keys of the initial load stay stored, because text weights count every record."""
+
+    def read(self) -> DataFrame:
+        return cleaning.current_products(self.table.read()).drop("record_no")
+
+
 class Summary(ABC):
     """Additive totals over a store, kept in a table of their own."""
 
@@ -79,8 +84,7 @@ class Summary(ABC):
             self.table.upsert(self.totals(self.source.read(target), 1), target)
         elif reached < target:
             deltas = self.totals(self.source.changes(reached, target), F.col("sign"))
-            updated = changes.add_totals(deltas, self.table.read(), self.keys, self.combine)
-            self.table.upsert(updated, target)
+            self.table.upsert(changes.add_totals(deltas, self.table, self.combine), target)
 
 
 class ProductStats(Summary):
@@ -154,8 +158,8 @@ def refresh_catalog(
 ) -> ExportStore:
     """Merge the catalog exports at ``updates`` into the tables below ``output``.
 
-    These are ``metadata``, with one record per product, and ``document_frequencies``. The first run
-    starts them from the decoded catalog at ``initial``, which later runs do not read.
+    These are ``metadata``, which reads as one record per product, and ``document_frequencies``. The
+    first run starts them from the decoded catalog at ``initial``, which later runs do not read.
     """
 
     def read(path: str, schema: StructType) -> DataFrame:
@@ -165,7 +169,7 @@ def refresh_catalog(
     arrivals = read(updates, schemas.PRODUCT_UPDATES)
     store = ExportStore.of_catalog(spark, f"{output}/metadata")
     if store.table.version is None:
-        store.initialize(cleaning.current_products(read(initial, schemas.PRODUCTS)))
+        store.initialize(read(initial, schemas.PRODUCTS))
     store.merge(arrivals)
     DocumentFrequencies(store, f"{output}/document_frequencies", settings).refresh()
     return store

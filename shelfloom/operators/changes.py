@@ -15,6 +15,7 @@ from shelfloom.operators.review_stats import with_rating_totals
 from shelfloom.settings import POPULARITY_SCALE
 from shelfloom.skew import HotKeys
 from shelfloom.sources.scratch import materialize_with
+from shelfloom.sources.versioned import VersionedTable
 
 PRODUCT_KEY = ("parent_asin",)
 REVIEW_KEY = ("user_id", "parent_asin", "timestamp")
@@ -31,17 +32,19 @@ def latest_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_group(updates, keys, [F.desc(name) for name in EXPORT_POSITION])
 
 
-def narrow_to(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, ...]:
-    """``changes``, materialized, and the ``stored`` rows that they may touch.
+def narrow_to(
+    changes: DataFrame, table: VersionedTable, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``changes``, materialized, and the rows of ``table`` that they may touch.
 
-    Few changes, as in a micro-batch, are broadcast and filter the stored table where it is read.
-    Only when there are too many for that is the table shuffled.
+    Few changes, as in a micro-batch, are broadcast and filter the table where it is read. Only
+    when there are too many for that is the table shuffled, except for its hot keys.
     """
     changes, n_changes = materialize_with(changes, F.count("*"))
     if n_changes > MAX_BROADCAST_KEYS:
-        return changes, stored.join(changes, list(keys), "left_semi")
-    touched = F.broadcast(changes.select(F.xxhash64(*keys).alias("_touched")))
-    return changes, stored.join(touched, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
+        stored, touched = table.read(), changes.select(*keys).distinct()
+        return changes, HotKeys.of(stored, *keys).look_up(stored, touched, "left_semi")
+    return changes, table.read_touched(changes, keys)
 
 
 def newer_than(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,18 +66,18 @@ def _plus(new: Column, old: Column) -> Column:
 
 def add_totals(
     deltas: DataFrame,
-    stored: DataFrame | None,
-    keys: Sequence[str],
+    table: VersionedTable,
     combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
 ) -> DataFrame:
-    """The new totals of the keys in ``deltas``.
+    """The new totals in ``table`` of the keys in ``deltas``.
 
     Columns are added up unless ``combine`` names another function of the new and the stored value;
     the stored one is null for a new key.
     """
-    if stored is None:
+    if table.version is None:
         return deltas
-    deltas, stored = narrow_to(deltas, stored, keys)
+    keys = table.keys
+    deltas, stored = narrow_to(deltas, table, keys)
     names = [name for name in deltas.columns if name not in keys]
     previous = stored.select(*keys, F.struct(*names).alias("stored"))
     totals = [

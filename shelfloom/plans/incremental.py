@@ -30,7 +30,7 @@ def _refreshed_stats(
 def catalog_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the catalog exports into a stored catalog with one current record per product."""
     store = ExportStore.of_catalog(spark, output_path(spark, output, "catalog_store"))
-    store.initialize(read_products(spark, folder))
+    store.initialize(read_catalog(spark, folder))
     store.merge(read_catalog(spark, folder, "product_updates"))
     return store.read()
 

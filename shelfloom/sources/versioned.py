@@ -4,11 +4,14 @@ A version under ``snapshots`` holds all rows. One under ``changes`` holds rows t
 of all earlier rows of their key, so an upsert writes only what changed. A folder counts once Spark
 has marked it complete: readers never see a half-written version, and a stopped writer simply
 writes it again. There must be only one writer at a time.
+
+Piled-up changes are netted into one folder under ``digests``. The whole table is written again only
+once as many bytes have gone into changes and digests as the last snapshot has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -19,19 +22,34 @@ from shelfloom.sources.datasets import SUCCESS_MARKER, write_dataset
 # A true value in this optional column of an upsert removes the row's key.
 DELETED = "_deleted"
 
-_SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_SNAPSHOTS, _CHANGES, _DIGESTS = "snapshots", "changes", "digests"
+
+# Files of a clustered table are ordered by this hash of the first key, and a read of a few keys
+# asks for at most this many ranges of it.
+_PLACE = "_place"
+_N_PLACES = 2**30
+_MAX_RANGES = 256
 
 
 class VersionedTable:
-    """The table at ``path``. A snapshot is taken once ``max_pending`` upserts have piled up."""
+    """The table at ``path``, compacted whenever ``max_pending`` upserts have piled up.
+
+    A ``clustered`` table pays a sort per write, so that ``read_touched`` can skip most of it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_pending: int = 32,
+        clustered: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_pending = max_pending
+        self.clustered = clustered
         self._schema: StructType | None = None
         self._hot_keys: dict[int, HotKeys] = {}
 
@@ -43,50 +61,86 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as ``version``, by default the next one.
 
-        The first rows of a table may repeat keys; later ones must have one row per key.
+        Only the first rows of a table that is not clustered may repeat a key.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         latest = self.version
         if latest is None:
-            self._schema = write_dataset(_live(rows), self._folder(_SNAPSHOTS, version or 0)).schema
+            self._schema = self._write(_live(rows), _SNAPSHOTS, version or 0).schema
             return
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is already at version {latest}")
         base, pending = self._pending(latest)
-        if set(rows.drop(DELETED).dtypes) != set(self._snapshot(base).dtypes):
+        if set(rows.drop(DELETED).dtypes) != set(self._snapshot(base).drop(_PLACE).dtypes):
             raise ValueError(f"the columns of {self.path} are {self._schema.simpleString()}")
-        write_dataset(rows, self._folder(_CHANGES, version))
+        self._write(rows, _CHANGES, version)
         if len(pending) + 1 >= self.max_pending:
-            write_dataset(self.read(version), self._folder(_SNAPSHOTS, version))
+            self._compact(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        base, pending = self._pending(version)
-        snapshot = self._snapshot(base)
-        if not pending:
-            return snapshot
-        net = self._net_changes(pending, snapshot.schema)
-        untouched = self._repeated_keys(base).look_up(snapshot, net, "left_anti")
-        return untouched.select(*snapshot.columns).unionByName(_live(net))
+        return self._read(version, lambda rows: rows)
+
+    def read_touched(self, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows whose leading ``keys`` occur in ``few``, whose hashes are broadcast."""
+        touched = F.broadcast(few.select(F.xxhash64(*keys).alias("_touched")))
+        is_near = self._around(few) if self.clustered else F.lit(True)
+        is_touched = F.xxhash64(*keys) == F.col("_touched")
+        return self._read(None, lambda rows: rows.where(is_near).join(touched, is_touched, "semi"))
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that came (``sign`` 1) and went (``sign`` -1) between two versions."""
         base, _ = self._pending(after)
-        before = self.read(after)
-        versions = [number for number in self._complete(_CHANGES) if after < number <= until]
-        net = self._net_changes(versions, before.schema)
+        net = self._net(self._log(base, self._folders(_CHANGES, after, until)))
         came = _live(net).withColumn("sign", F.lit(1))
-        went = self._repeated_keys(base).look_up(before, net, "left_semi")
+        went = self._repeated_keys(base).look_up(self.read(after), net, "left_semi")
         return came.unionByName(went.withColumn("sign", F.lit(-1)))
 
     def superseded(self, version: int) -> list[str]:
         """The folders that readers of ``version`` and later ones do not need, for retention."""
-        base, _ = self._pending(version)
-        snapshots = [self._folder(_SNAPSHOTS, n) for n in self._complete(_SNAPSHOTS) if n < base]
-        changes = [self._folder(_CHANGES, n) for n in self._complete(_CHANGES) if n <= base]
-        return snapshots + changes
+        base, pending = self._pending(version)
+        older = self._folders(_SNAPSHOTS, -1, base - 1)
+        older += self._folders(_CHANGES, -1, version) + self._folders(_DIGESTS, -1, version)
+        return [folder for folder in older if folder not in pending]
+
+    def _read(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base, pending = self._pending(version)
+        snapshot = narrow(self._snapshot(base)).drop(_PLACE)
+        if not pending:
+            return snapshot
+        net = self._net(narrow(self._log(base, pending)))
+        untouched = self._repeated_keys(base).look_up(snapshot, net, "left_anti")
+        return untouched.select(*snapshot.columns).unionByName(_live(net))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        if self.clustered:
+            rows = rows.withColumn(_PLACE, self._place())
+            # Finding ranges reads the rows twice, which is cheap only if they are stored already.
+            if kind != _CHANGES and self.version is not None:
+                rows = rows.repartitionByRange(_PLACE, *self.keys)
+            rows = rows.sortWithinPartitions(_PLACE)
+        return write_dataset(rows, self._folder(kind, version))
+
+    def _compact(self, version: int) -> None:
+        base, pending = self._pending(version)
+        since = self._folders(_CHANGES, base, version) + self._folders(_DIGESTS, base, version)
+        written = sum(files.size(self.spark, folder) for folder in since)
+        if written >= files.size(self.spark, self._folder(_SNAPSHOTS, base)):
+            self._write(self.read(version), _SNAPSHOTS, version)
+        else:
+            self._write(self._net(self._log(base, pending)), _DIGESTS, version)
+
+    def _place(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(_N_PLACES))
+
+    def _around(self, rows: DataFrame) -> Column:
+        """Ranges of places that cover ``rows``, with which Parquet skips row groups and pages."""
+        place = self._place()
+        zones = rows.groupBy(F.floor(place * _MAX_RANGES / _N_PLACES))
+        ranges = zones.agg(F.min(place), F.max(place)).collect()
+        return F.expr(_any_of([f"({_PLACE} >= {lo}L AND {_PLACE} <= {hi}L)" for _, lo, hi in ranges]))
 
     def _snapshot(self, version: int) -> DataFrame:
         folder = self._folder(_SNAPSHOTS, version)
@@ -94,29 +148,40 @@ class VersionedTable:
         return self.spark.read.schema(self._schema).parquet(folder)
 
     def _repeated_keys(self, version: int) -> HotKeys:
+        if self.clustered:
+            return HotKeys(tuple(self.keys))
         if version not in self._hot_keys:
             self._hot_keys[version] = HotKeys.of(self._snapshot(version), *self.keys)
         return self._hot_keys[version]
 
-    def _net_changes(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        """For each key that these upserts touched, its last row or deletion."""
-        log = (
-            self.spark.read.schema(StructType([*schema, StructField(DELETED, BooleanType())]))
-            .option("basePath", f"{self.path}/{_CHANGES}")
-            .parquet(*[self._folder(_CHANGES, number) for number in versions])
-        )
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            log = log.withColumn("_age", age).where(F.col("_age") == 1)
-        return log.drop("version", "_age")
-
-    def _pending(self, version: int | None) -> tuple[int, list[int]]:
-        """The last snapshot up to ``version``, and the upserts from there to ``version``."""
+    def _log(self, base: int, folders: Sequence[str]) -> DataFrame:
+        """The rows of changes or digests; with their ``_version`` if there are several."""
+        schema = StructType([*self._snapshot(base).schema, StructField(DELETED, BooleanType())])
+        log = self.spark.read.schema(schema).parquet(*folders)
+        if len(folders) < 2:
+            return log
+        version = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]*$", 1).cast("bigint")
+        return log.withColumn("_version", version)
+
+    def _net(self, log: DataFrame) -> DataFrame:
+        """For each key in a ``_log``, its last row or deletion."""
+        if "_version" not in log.columns:
+            return log.drop(_PLACE)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return log.withColumn("_age", age).where("_age = 1").drop("_version", "_age", _PLACE)
+
+    def _pending(self, version: int | None) -> tuple[int, list[str]]:
+        """The last snapshot up to ``version``, and the folders that lead from it to ``version``."""
         limit = float("inf") if version is None else version
         base = max((n for n in self._complete(_SNAPSHOTS) if n <= limit), default=None)
         if base is None:
             raise FileNotFoundError(f"no complete version of a table at {self.path}")
-        return base, [n for n in self._complete(_CHANGES) if base < n <= limit]
+        digested = [n for n in self._complete(_DIGESTS) if base < n <= limit][-1:]
+        later = self._folders(_CHANGES, max([base, *digested]), limit)
+        return base, [self._folder(_DIGESTS, n) for n in digested] + later
+
+    def _folders(self, kind: str, after: int, until: float) -> list[str]:
+        return [self._folder(kind, n) for n in self._complete(kind) if after < n <= until]
 
     def _folder(self, kind: str, version: int | str) -> str:
         return f"{self.path}/{kind}/version={version}"
@@ -126,5 +191,13 @@ class VersionedTable:
         return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
 
 
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced SQL disjunction; a chain of hundreds would overflow the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED)

@@ -7,9 +7,8 @@ from shelfloom.functions import measures
 from shelfloom.operators.changes import narrow_to
 from shelfloom.operators.review_stats import PAIR
 from shelfloom.skew import salted_join
-from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize
-from shelfloom.sources.versioned import DELETED
+from shelfloom.sources.versioned import DELETED, VersionedTable
 from shelfloom.streaming.sinks import LiveTable
 
 _USER_SLOT = ("user_id", "slot")
@@ -27,27 +26,31 @@ class LiveSessions(LiveTable):
     """
 
     keys = ("user_id", "first_timestamp")
+    is_looked_up = True
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, path)
         self.gap = gap_minutes * 60_000
+        visit = (*_USER_SLOT, "parent_asin")
+        self.visits = VersionedTable(spark, f"{path}/visits", visit, clustered=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("timestamp") > 0).select(*PAIR, "rating", "timestamp")
 
-    def changed_rows(self, batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
-        visit_log = f"{self.table.path}/visits"
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         visits = batch.groupBy(*PAIR, self._slot("timestamp").alias("slot")).agg(
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
             *measures.rating_totals(),
         )
-        visits = write_dataset(visits, f"{visit_log}/batch={batch_id}")
+        visits = materialize(visits)
+        if self.visits.version != batch_id:
+            self.visits.upsert(visits.select(*self.visits.keys), batch_id)
 
         spans = visits.groupBy(*_USER_SLOT).agg(*_joined_span()).drop("slot")
         spans = spans.withColumn("is_new", F.lit(True))
-        if stored is not None:
-            spans, known = narrow_to(spans, stored, ["user_id"])
+        if batch_id:
+            spans, known = narrow_to(spans, self.table, ["user_id"])
             spans = spans.unionByName(known.drop("n_products").withColumn("is_new", F.lit(False)))
         chained = materialize(self._chain(spans))
 
@@ -59,9 +62,8 @@ class LiveSessions(LiveTable):
         )
         covered = F.sequence(self._slot("first_timestamp"), self._slot("last_timestamp"))
         slots = sessions.withColumn("slot", F.explode(covered))
-        if stored is not None:
-            all_visits = batch.sparkSession.read.schema(visits.schema).parquet(visit_log)
-            slots, visits = narrow_to(slots, all_visits, _USER_SLOT)
+        if batch_id:
+            slots, visits = narrow_to(slots, self.visits, _USER_SLOT)
         current = (
             salted_join(visits.select(*PAIR, "slot"), slots, _USER_SLOT, ["parent_asin"])
             .groupBy(*sessions.columns)

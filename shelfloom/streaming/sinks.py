@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfloom.session import configured
 from shelfloom.sources.versioned import VersionedTable
 
 # State that never expires outgrows the heap, so it goes to RocksDB unless the session chooses.
@@ -26,14 +27,9 @@ def _start(
 ) -> StreamingQuery:
     """The checkpoint lies inside the output, so that the two are never kept or dropped apart."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    with configured(spark, settings):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def append_to_dataset(rows: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -46,16 +42,18 @@ class LiveTable(ABC):
     """A keyed table that a stream keeps current. Micro-batch N becomes version N of the table."""
 
     keys: ClassVar[Sequence[str]]
+    # Whether batches look rows up in the table, instead of in Spark's state store.
+    is_looked_up: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self.keys)
+        self.table = VersionedTable(spark, path, self.keys, clustered=self.is_looked_up)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query."""
 
-    def changed_rows(self, batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
-        """The rows to upsert for one batch. ``stored`` is None for the first."""
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows to upsert for one batch."""
         return batch
 
     def read(self) -> DataFrame:
@@ -80,5 +78,4 @@ class LiveTable(ABC):
             return
         if batch_id != (0 if version is None else version + 1):
             raise RuntimeError(f"{self.table.path} is at version {version}, not before {batch_id}")
-        stored = None if version is None else self.table.read()
-        self.table.upsert(self.changed_rows(batch, stored, batch_id), batch_id)
+        self.table.upsert(self.changed_rows(batch, batch_id), batch_id)

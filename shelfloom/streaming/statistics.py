@@ -9,6 +9,7 @@ from shelfloom.operators.changes import add_totals
 from shelfloom.operators.ranking import top_per_group
 from shelfloom.operators.review_stats import PAIR, product_review_stats, rating_totals
 from shelfloom.settings import DEFAULTS, Settings
+from shelfloom.sources.scratch import materialize_as_table
 from shelfloom.sources.versioned import DELETED
 from shelfloom.streaming.sinks import LiveTable
 
@@ -72,20 +73,22 @@ class LiveCategoryDaily(LiveTable):
     """Review volume and ratings per day and category; late reviews correct past days.
 
     Each batch is reduced per product and day before it meets the catalog. A join inside the
-    streaming query would send every review of a hot product to one task.
+    streaming query would send every review of a hot product to one task. The catalog is read once,
+    and kept as each product's category.
     """
 
     keys = ("review_date", "category")
+    is_looked_up = True
 
     def __init__(self, spark: SparkSession, path: str, products: DataFrame) -> None:
         super().__init__(spark, path)
-        self.products = products
+        self.products = materialize_as_table(products.select("parent_asin", "main_category"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("parent_asin", "review_date", "rating", "verified_purchase")
 
-    def changed_rows(self, batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
-        return add_totals(category_totals(batch, self.products, "review_date"), stored, self.keys)
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return add_totals(category_totals(batch, self.products, "review_date"), self.table)
 
     def read(self) -> DataFrame:
         mean = measures.mean_rating().alias("avg_rating")
@@ -100,6 +103,7 @@ class LiveUserFeatures(LiveTable):
     """
 
     keys = ("user_id",)
+    is_looked_up = True
 
     def __init__(self, spark: SparkSession, path: str, n_recent: int = 10) -> None:
         super().__init__(spark, path)
@@ -108,7 +112,7 @@ class LiveUserFeatures(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PAIR, "rating", "timestamp").fillna(0, "timestamp")
 
-    def changed_rows(self, batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
+    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # The complement reverses the order of timestamps and, unlike negation, cannot overflow.
         visits = batch.groupBy(*PAIR).agg(F.bitwise_not(F.max("timestamp")).alias("age"))
         recent = (
@@ -117,7 +121,7 @@ class LiveUserFeatures(LiveTable):
             .agg(F.sort_array(F.collect_list(F.struct("age", "parent_asin"))).alias("recent"))
         )
         deltas = rating_totals(batch, *self.keys).join(recent, list(self.keys))
-        return add_totals(deltas, stored, self.keys, {"recent": self._merge_recent})
+        return add_totals(deltas, self.table, {"recent": self._merge_recent})
 
     def _merge_recent(self, new: Column, old: Column) -> Column:
         both = F.sort_array(F.coalesce(F.concat(new, old), new))

@@ -1,8 +1,9 @@
 """Live text vectors over a stream of cleaned catalog updates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfloom.operators.changes import EXPORT_POSITION, PRODUCT_KEY, latest_updates, newer_than
+from shelfloom.operators.changes import EXPORT_POSITION, PRODUCT_KEY
 from shelfloom.operators.tfidf import VECTOR, TextWeights
 from shelfloom.streaming.sinks import LiveTable
 
@@ -11,7 +12,8 @@ class LiveCatalogVectors(LiveTable):
     """The vector of each product's latest update.
 
     The ``weights`` stay fixed, so these vectors compare with all others made from the same ones.
-    An older version that arrives later is ignored.
+    Spark's state store knows each product's latest update, so an older one that arrives later is
+    ignored without a look at the table.
     """
 
     keys = PRODUCT_KEY
@@ -21,8 +23,7 @@ class LiveCatalogVectors(LiveTable):
         self.weights = weights
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.weights.vectorize(stream).select(*self.keys, *EXPORT_POSITION, VECTOR)
-
-    def changed_rows(self, batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
-        winners = latest_updates(batch, self.keys)
-        return winners if stored is None else newer_than(winners, stored, self.keys)
+        update = F.struct(*EXPORT_POSITION, VECTOR)
+        latest = F.max_by(update, F.struct(*EXPORT_POSITION)).alias("latest")
+        products = self.weights.vectorize(stream).groupBy(*self.keys)
+        return products.agg(latest).select(*self.keys, "latest.*")

@@ -12,7 +12,7 @@ from shelfloom.plans import incremental_sql
 from shelfloom.plans.incremental import product_feature_changes
 from shelfloom.plans.inputs import read_reviews
 from shelfloom.sources.versioned import DELETED, VersionedTable
-from tests.builders import record, review, tuples, write_tables
+from tests.builders import cleaned_catalog, record, review, tuples, write_tables
 from tests.comparison import assert_matches_sql
 
 EARLY, LATE = date(2023, 7, 1), date(2023, 7, 8)
@@ -88,7 +88,10 @@ def test_refreshed_frequencies_equal_a_fresh_fit(spark, folder, tmp_path):
     store = ExportStore.of_catalog(spark, f"{output}/metadata")
     assert_matches_sql(store.read(), incremental_sql.MERGED_CATALOG, folder)
     refreshed = DocumentFrequencies(store, f"{output}/document_frequencies").read()
-    assert list(refreshed.idf) == list(TextWeights.fit(store.read()).idf)
+    # Both records of the repeated key count, as they do in a fit on the initial catalog.
+    merged = [*PRODUCTS[:2], record("b"), record("new", "blue soap")]
+    merged.append(record("same", "x", description=["not tracked"]))
+    assert list(refreshed.idf) == list(TextWeights.fit(cleaned_catalog(spark, merged)).idf)
 
 
 def test_the_review_job_keeps_its_three_tables_in_step(spark, folder, tmp_path):
@@ -131,6 +134,20 @@ def test_versions_deletions_and_snapshots(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("clustered", [False, True])
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, clustered):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_pending=2, clustered=clustered)
+    table.upsert(numbers(spark, (0, 100_000), "first"))
+    table.upsert(numbers(spark, (1, 3), "second"))
+    table.upsert(numbers(spark, (0, 2), "third").withColumn(DELETED, F.col("id") == 0))
+    table.upsert(numbers(spark, (3, 4), "fourth"))
+    expected = [(1, "third"), (2, "second"), (3, "fourth"), (4, "first")]
+    assert tuples(table.read().where("id < 5")) == expected
+    assert tuples(table.read_touched(spark.range(5), ["id"])) == expected
+    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["version=0"]
+    assert table.superseded(3)[-1].endswith("/digests/version=2")
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), ["id"]).upsert(numbers(spark, (0, 1), "text"))
     with pytest.raises(ValueError, match="value:string"):

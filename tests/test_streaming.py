@@ -13,6 +13,7 @@ from shelfloom.operators.cleaning import clean_decoded_catalog, clean_decoded_re
 from shelfloom.operators.tfidf import TextWeights, list_vectors
 from shelfloom.plans import streams_sql
 from shelfloom.plans.inputs import read_catalog, read_products
+from shelfloom.session import configured
 from shelfloom.streaming import statistics
 from shelfloom.streaming.feeds import parquet_feed, table_feed
 from shelfloom.streaming.ingest import append_first_arrivals
@@ -20,6 +21,7 @@ from shelfloom.streaming.sessions import LiveSessions
 from shelfloom.streaming.vectors import LiveCatalogVectors
 from tests.builders import DAY, MINUTE, arrow_table, record, review, tuples, write_tables
 from tests.comparison import assert_matches_sql
+from tests.effort import measured
 
 NOON = 19_000 * DAY + 720 * MINUTE
 
@@ -101,6 +103,29 @@ def test_a_crash_after_storing_neither_loses_nor_doubles(
     assert_matches_sql(result, statement, folder)
 
 
+@pytest.mark.parametrize("kind", [statistics.LiveUserFeatures, LiveSessions])
+def test_a_small_late_batch_reads_little_of_a_large_table(spark, deliver, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "out"))
+    history = [review(f"u{number}", "a", timestamp=NOON) for number in range(40_000)]
+    # Pages hold 20,000 rows by default, so this stands for a table 200 times as large.
+    with configured(spark, {"parquet.page.row.count.limit": "100"}):
+        table.catch_up(clean_decoded_reviews(deliver(history)))
+    with measured(spark) as effort:
+        late = deliver([review("u7", "b", timestamp=NOON - MINUTE)])
+        result = table.catch_up(clean_decoded_reviews(late))
+    assert 0 < effort.rows_read < len(history) / 10
+    counts = result.withColumnRenamed("user_review_count", "review_count")
+    assert tuples(counts.groupBy("review_count").count()) == [(1, len(history) - 1), (2, 1)]
+
+
+def test_batches_do_not_read_the_raw_catalog(spark, folder, deliver, tmp_path):
+    table = statistics.LiveCategoryDaily(spark, str(tmp_path / "out"), read_products(spark, folder))
+    # The catalog file is corrupted on purpose, so that any further read of it fails.
+    (tmp_path / "tables" / "products.parquet").write_text("gone")
+    totals = table.catch_up(clean_decoded_reviews(deliver([review("u", "a")])))
+    assert tuples(totals, "category", "review_count") == [("Care", 1)]
+
+
 def test_a_restarted_stream_still_knows_what_it_has_seen(spark, folder, deliver, tmp_path):
     output = str(tmp_path / "out")
     for rows in (DELIVERIES[0], DELIVERIES[1] + DELIVERIES[0]):
