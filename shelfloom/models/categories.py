@@ -4,54 +4,64 @@ The model consists of sums over products, so each product's own share can be tak
 it is classified. Every prediction thus rests on all other products and never on its own label.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.functions.sparse_rows import SparseRows
 from shelfloom.operators.tfidf import product_directions
 from shelfloom.settings import NUM_BUCKETS
-from shelfloom.sources.scratch import materialize
+from shelfloom.sources.scratch import materialize, materialize_with
 
-# The model goes to every task, so only this many of the most frequent labels can be predicted.
-MAX_LABELS = 256
+# The model stays a table. It goes to the tasks in blocks of about this many labels.
+LABELS_PER_BLOCK = 256
 
 
 def predict_categories(
     catalog: DataFrame, num_buckets: int = NUM_BUCKETS, smoothing: float = 0.1
 ) -> DataFrame:
     """Each product's ``predicted_category``; null only if no other product has a category."""
-    columns = ("parent_asin", "main_category")
     products = materialize(product_directions(catalog, num_buckets, ["main_category"]))
-    labelled = products.where(F.col("main_category") != "")
-    sizes = labelled.groupBy("main_category").count()
-    labels = sizes.orderBy(F.desc("count"), "main_category").limit(MAX_LABELS).toArrow()
-    if not len(labels):
-        return products.select(*columns, F.lit(None).cast("string").alias("predicted_category"))
-
-    # Ties go to the first label, so the order must not depend on any product's own label.
-    labels = labels.sort_by("main_category")
-    names = labels["main_category"].combine_chunks()
-    sums = (
-        labelled.where(F.col("main_category").isin(names.to_pylist()))
-        .select("main_category", F.inline(F.arrays_zip("buckets", "weights")))
-        .groupBy("main_category", "buckets")
-        .agg(F.sum("weights").alias("mass"))
-        .toArrow()
+    labels, n_labels = materialize_with(_label_totals(products), F.count_if(F.isnull("buckets")))
+    n_blocks = math.ceil(n_labels / LABELS_PER_BLOCK)
+
+    def challenge(scored: DataFrame, block: int) -> DataFrame:
+        totals = labels.where(F.pmod(F.xxhash64("main_category"), F.lit(n_blocks)) == block)
+        return _with_best(materialize(scored) if block else scored, totals, num_buckets, smoothing)
+
+    unscored = products.withColumn("best", F.lit(None).cast("struct<cost: double, label: string>"))
+    predicted = F.when(F.col("best.cost") < math.inf, F.col("best.label"))
+    return reduce(challenge, range(n_blocks), unscored).select(
+        "parent_asin", "main_category", predicted.alias("predicted_category")
     )
-    mass = np.full((num_buckets, len(names)), smoothing)
-    label_numbers = pc.index_in(sums["main_category"], names).to_numpy()
-    mass[sums["buckets"].to_numpy(), label_numbers] += sums["mass"].to_numpy()
-    predicted = _most_likely(names, labels["count"].to_numpy(), mass)
-    return products.select(*columns, predicted.alias("predicted_category"))
 
 
-def _most_likely(names: pa.Array, sizes: np.ndarray, mass: np.ndarray) -> Column:
+def _label_totals(products: DataFrame) -> DataFrame:
+    """Each label's ``mass`` per bucket, and under a null bucket its number of products."""
+    itself = F.struct(F.lit(None).cast("int").alias("buckets"), F.lit(1.0).alias("weights"))
+    entries = F.inline(F.array_append(F.arrays_zip("buckets", "weights"), itself))
+    labelled = products.where(F.col("main_category") != "").select("main_category", entries)
+    return labelled.groupBy("main_category", "buckets").agg(F.sum("weights").alias("mass"))
+
+
+def _with_best(scored: DataFrame, totals: DataFrame, width: int, smoothing: float) -> DataFrame:
+    """Let the labels in ``totals`` compete with each product's ``best``. Ties go to the first."""
+    block = totals.toArrow().sort_by("main_category")
+    if not len(block):
+        return scored
+    labels, sums = block.filter(pc.is_null(block["buckets"])), block.drop_null()
+    names, sizes = labels["main_category"].combine_chunks(), labels["mass"].to_numpy()
+    mass = np.full((width, len(names)), smoothing)
+    label_numbers = pc.index_in(sums["main_category"], names).to_numpy()
+    mass[sums["buckets"].to_numpy(), label_numbers] += sums["mass"].to_numpy()
     total_mass = mass.sum(axis=0)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<cost: double, label: string>")
     def classify(category: pa.Array, buckets: pa.Array, weights: pa.Array) -> pa.Array:
         texts = SparseRows.of_lists(buckets, weights)
         scores = texts.times(np.log(mass / total_mass)) + np.log(sizes)
@@ -68,6 +78,8 @@ def _most_likely(names: pa.Array, sizes: np.ndarray, mass: np.ndarray) -> Column
             + texts.row_sums(texts.weights * np.log(others_mass))
             - length * np.log(total_mass[own] - length * counted)
         )
-        return names.take(pa.array(scores.argmax(axis=1), mask=np.isinf(scores.max(axis=1))))
+        winners = [pa.array(-scores.max(axis=1)), names.take(scores.argmax(axis=1))]
+        return pa.StructArray.from_arrays(winners, ["cost", "label"])
 
-    return classify("main_category", "buckets", "weights")
+    challenger = classify("main_category", "buckets", "weights")
+    return scored.withColumn("best", F.least("best", challenger))

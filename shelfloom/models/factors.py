@@ -1,20 +1,19 @@
-"""Matrix factorization with MLlib's alternating least squares: ratings and recommendations."""
+"""Matrix factorization by alternating least squares: ratings and recommendations."""
 
 import json
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.numbers import clip
 from shelfloom.functions.vectors import dot
+from shelfloom.models.least_squares import LeastSquares
 from shelfloom.operators.graph import PRODUCT, USER, RatingBiases
 from shelfloom.operators.nearest.index import VectorIndex
 from shelfloom.operators.popular import popular_unseen
-from shelfloom.operators.ranking import number_rows, top_per_group
+from shelfloom.operators.ranking import top_per_group
 from shelfloom.operators.review_stats import (
     PAIR,
     of_users,
@@ -23,64 +22,10 @@ from shelfloom.operators.review_stats import (
     with_both_sides,
 )
 from shelfloom.settings import MAX_RATING, MIN_RATING, NEUTRAL_RATING
-from shelfloom.sizing import partitions_for
-from shelfloom.skew import HotKeys
 from shelfloom.sources import files
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.scratch import materialize, materialize_with
 
-# ALS gets a block per shuffle partition, as long as the blocks stay within these sizes.
-_MIN_BLOCK_ROWS = 20_000
-_MAX_BLOCK_ROWS = 20_000_000
-
-
-def _factorize(
-    pairs: DataFrame, als: ALS, merge: Callable[[Column], Column]
-) -> tuple[DataFrame, DataFrame]:
-    """User and product ``factors`` for the ``value`` of each pair.
-
-    ALS keeps all rows of one id in one task. A hot user or product is therefore trained as several
-    stand-ins that each hold a part of its rows, and their factors are combined with ``merge``.
-    """
-    pairs, n_pairs = materialize_with(pairs, F.count("*"))
-    if not n_pairs:
-        none = F.array().cast("array<float>").alias("factors")
-        return pairs.select(USER, none), pairs.select(PRODUCT, none)
-
-    # Exact sizes and sorted numbering make the model independent of how the input is laid out.
-    hot_users, hot_products = (
-        HotKeys.of_sizes(pairs.groupBy(side).count(), "count", side) for side in PAIR
-    )
-    split = pairs.withColumns(
-        {"user_part": hot_users.salt(PRODUCT), "product_part": hot_products.salt(USER)}
-    )
-    n_blocks = max(
-        partitions_for(pairs.sparkSession, n_pairs, _MIN_BLOCK_ROWS),
-        math.ceil(n_pairs / _MAX_BLOCK_ROWS),
-    )
-
-    def numbered_ids(number: str, *keys: str) -> DataFrame:
-        ids = split.select(*keys).repartition(n_blocks, *keys).distinct()
-        return number_rows(ids.sortWithinPartitions(*keys), number)
-
-    users = numbered_ids("user", USER, "user_part")
-    products = numbered_ids("item", PRODUCT, "product_part")
-    numbered = split.join(users, [USER, "user_part"]).join(products, [PRODUCT, "product_part"])
-    als.setNumBlocks(n_blocks)
-    model = als.setParams(userCol="user", itemCol="item", ratingCol="value").fit(numbered)
-
-    def named(factors: DataFrame, ids: DataFrame, number: str, hot: HotKeys) -> DataFrame:
-        parts = ids.join(factors.toDF(number, "factors"), number)
-        if hot:
-            merged = F.array(*[merge(F.col("factors")[i]) for i in range(model.rank)])
-            parts = parts.groupBy(*hot.keys).agg(merged.cast("array<float>").alias("factors"))
-        return parts.select(*hot.keys, "factors")
-
-    return (
-        named(model.userFactors, users, "user", hot_users),
-        named(model.itemFactors, products, "item", hot_products),
-    )
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -101,8 +46,8 @@ class RatingModel:
         rated = with_both_sides(pairs, biases.users, biases.products, reviews)
         expected = mean + F.col("user.bias") + F.col("product.bias")
         residual = F.col("rating_sum") / F.col("review_count") - expected
-        als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=0)
-        users, products = _factorize(rated.select(*PAIR, residual.alias("value")), als, F.avg)
+        method = LeastSquares(rank, iterations, regularization)
+        users, products = method.fit(rated.select(*PAIR, residual.alias("value")))
         return cls(mean, biases.users.join(users, USER), biases.products.join(products, PRODUCT))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
@@ -148,16 +93,8 @@ class AffinityModel:
         confidence: float = 40.0,
     ) -> "AffinityModel":
         """Treat each reviewed pair as implicit feedback of weight ``confidence``."""
-        als = ALS(
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularization,
-            implicitPrefs=True,
-            alpha=confidence,
-            seed=0,
-        )
-        # Stand-ins are added up: their mean would rank a best seller like one of its small parts.
-        return cls(*_factorize(reviewed_pairs(reviews).withColumn("value", F.lit(1.0)), als, F.sum))
+        method = LeastSquares(rank, iterations, regularization, confidence)
+        return cls(*method.fit(reviewed_pairs(reviews).withColumn("value", F.lit(1.0))))
 
     def recommend(self, reviews: DataFrame, k: int = 10) -> DataFrame:
         """For each user, ``k`` products outside their ``reviews``, by learned affinity ``score``.

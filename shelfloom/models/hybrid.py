@@ -24,6 +24,7 @@ from shelfloom.skew import salted_join
 from shelfloom.sources.scratch import materialize
 
 SOURCES = ("popular", "co_reviewed", "text_similar")
+SHOWN_ATTRIBUTES = ("parent_asin", "average_rating", "rating_number")
 _DAMPING = 5
 
 
@@ -41,14 +42,14 @@ class CandidateSources:
         Each source gives its own score and the reciprocal of its rank, or 0 for both.
         """
         k = self.per_source
-        shown = self.products.select("parent_asin", "average_rating", "rating_number")
+        shown = self.products.select(*SHOWN_ATTRIBUTES)
         products = materialize(with_rating_totals(shown, reviews))
+        listed = products.select(F.col("parent_asin").alias("neighbour"))
+        neighbours = materialize(also_reviewed(reviews))
+        neighbours = salted_join(neighbours, listed, ["neighbour"], ["parent_asin"], "left_semi")
         proposals = {
             "popular": (popular_unseen(products, histories, k), F.log1p("popularity_score")),
-            "co_reviewed": (
-                recommend_from_neighbours(histories, also_reviewed(reviews), k),
-                F.log1p("score"),
-            ),
+            "co_reviewed": (recommend_from_neighbours(histories, neighbours, k), F.log1p("score")),
             "text_similar": (self.space.recommend(histories, k), F.col("cosine")),
         }
         stacked = reduce(

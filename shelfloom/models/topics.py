@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from shelfloom.functions.catalog import combined_text
 from shelfloom.functions.sparse_rows import largest
 from shelfloom.functions.vectors import array_literal
+from shelfloom.operators.ranking import number_rows
 from shelfloom.operators.terms import word_tokenizer
 from shelfloom.sizing import partitions_for
+from shelfloom.skew import salted_join
 from shelfloom.sources.scratch import materialize, materialize_with
 
-# Each step of the online algorithm learns from about this many products.
-_BATCH_SIZE = 2000
+# Each step of the online algorithm learns from this share of the products, however many they are.
+_BATCH_SHARE = 0.5
 _MIN_TASK_PRODUCTS = 500
 
 
@@ -34,44 +36,52 @@ class Topics:
         k: int = 20,
         n_terms: int = 10,
         iterations: int = 15,
-        vocabulary_size: int = 5000,
+        n_buckets: int = 2**18,
         max_share: float = 0.1,
     ) -> "Topics":
         """Learn ``k`` topics from one record per product.
 
         Words in more than ``max_share`` of the products tell no topic from another and are left
-        out. A product without a known word has an even mix and no main topic.
+        out, like those in only one. All others are dealt in turn to ``n_buckets``, the commonest
+        first, which names its bucket. A product without such a word has an even mix and no topic.
         """
         texts = word_tokenizer("text").transform(products.withColumn("text", combined_text()))
         texts, n_products = materialize_with(texts.select("parent_asin", "words"), F.count("*"))
-        vocabulary = _vocabulary(texts, vocabulary_size, max(2, n_products * max_share))
-        if vocabulary:
-            counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        words = _telling_words(texts, n_buckets, max(2, n_products * max_share))
+        commonest = words.where(F.col("rank") <= n_buckets)
+        vocabulary = commonest.toArrow().sort_by("rank").to_pydict()
+        if buckets := vocabulary["bucket"]:
+            counter = CountVectorizerModel.from_vocabulary(buckets, "buckets", "features")
             allocation = LDA(
-                k=k,
-                maxIter=iterations,
-                subsamplingRate=min(1.0, _BATCH_SIZE / n_products),
-                learningOffset=1.0,
-                seed=0,
+                k=k, maxIter=iterations, subsamplingRate=_BATCH_SHARE, learningOffset=1.0, seed=0
             )
             n_tasks = partitions_for(texts.sparkSession, n_products, _MIN_TASK_PRODUCTS)
-            counts = counter.transform(texts).drop("words").repartition(n_tasks, "parent_asin")
+            counts = counter.transform(_hashed(texts, words, n_tasks)).drop("buckets")
             counts = materialize(counts.sortWithinPartitions("parent_asin"))
             model = allocation.fit(counts)
             shares = vector_to_array("topicDistribution").alias("shares")
             mixes = model.transform(counts).select("parent_asin", shares)
             leading = largest(model.topicsMatrix().toArray().T, n_terms)
-            terms = [[vocabulary[word] for word in topic] for topic in leading]
+            terms = [[vocabulary["word"][place] for place in topic] for topic in leading]
         else:
             mixes = texts.select("parent_asin", F.lit([0.0] * k).alias("shares"))
             terms = [[] for _ in range(k)]
         return cls(terms, _describe(mixes, terms))
 
 
-def _vocabulary(texts: DataFrame, size: int, max_products: float) -> list[str]:
+def _telling_words(texts: DataFrame, n_buckets: int, max_products: float) -> DataFrame:
     frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
     telling = frequencies.count().where(F.col("count").between(2, max_products))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
+    ranked = number_rows(telling.orderBy(F.desc("count"), "word"), "rank")
+    return ranked.withColumn("bucket", (F.col("rank") % n_buckets).cast("string"))
+
+
+def _hashed(texts: DataFrame, words: DataFrame, n_tasks: int) -> DataFrame:
+    """Each product with the ``buckets`` of its telling ``words``."""
+    used = texts.select("parent_asin", F.posexplode_outer("words").alias("place", "word"))
+    joined = salted_join(used, words, ["word"], ["parent_asin", "place"], "left")
+    products = joined.repartition(n_tasks, "parent_asin").groupBy("parent_asin")
+    return products.agg(F.collect_list("bucket").alias("buckets"))
 
 
 def _describe(mixes: DataFrame, terms: list[list[str]]) -> DataFrame:

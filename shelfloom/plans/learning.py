@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfloom.models.categories import predict_categories
 from shelfloom.models.factors import AffinityModel, RatingModel
-from shelfloom.models.hybrid import CandidateSources, HybridRecommender
+from shelfloom.models.hybrid import SHOWN_ATTRIBUTES, CandidateSources, HybridRecommender
 from shelfloom.models.imputation import estimate_prices, estimate_ratings
 from shelfloom.models.liking import LikingModel
 from shelfloom.models.sentiment import SentimentModel
@@ -28,6 +28,7 @@ from shelfloom.plans.inputs import (
 from shelfloom.sizing import spread
 from shelfloom.sources.datasets import write_dataset
 from shelfloom.sources.files import write_text
+from shelfloom.sources.scratch import materialize
 
 
 def rating_factor_model(
@@ -63,9 +64,11 @@ def hybrid_recommendations(
 
     These lists are for publishing, so they draw on all reviews.
     """
-    reviews = read_reviews(spark, folder)
+    # Training and publishing both read these many times, so they are reduced and stored once.
+    reviews = materialize(read_reviews(spark, folder).select(*PAIR, "rating", "timestamp"))
+    products = materialize(read_products(spark, folder).select(*SHOWN_ATTRIBUTES))
     space = TextSpace.of(read_catalog_text(spark, folder))
-    model = HybridRecommender.fit(reviews, CandidateSources(read_products(spark, folder), space))
+    model = HybridRecommender.fit(reviews, CandidateSources(products, space))
     output = output_folder(spark, output)
     model.save(spark, f"{output}/hybrid_ranker")
     return write_dataset(model.recommend(reviews), f"{output}/hybrid_recommendations")

@@ -1,6 +1,7 @@
 """Held-out accuracy, freedom from leakage, stored models and degenerate inputs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -13,13 +14,14 @@ from shelfloom.models.categories import predict_categories
 from shelfloom.models.factors import AffinityModel, RatingModel
 from shelfloom.models.hybrid import SOURCES, CandidateSources, HybridRecommender
 from shelfloom.models.imputation import estimate_prices, estimate_ratings
+from shelfloom.models.least_squares import LeastSquares
 from shelfloom.models.liking import LikingModel
 from shelfloom.models.sentiment import SentimentModel
 from shelfloom.models.text_structure import TextClusters, load_matrix
 from shelfloom.models.topics import Topics
 from shelfloom.operators.content import TextSpace
 from shelfloom.operators.evaluation import ranking_metrics
-from shelfloom.operators.review_stats import split_by_time
+from shelfloom.operators.review_stats import rating_totals, split_by_time
 from shelfloom.plans import learning
 from shelfloom.plans.features_sql import PRODUCT_FEATURES
 from shelfloom.plans.inputs import read_catalog, read_products, read_reviews
@@ -103,6 +105,41 @@ def test_later_ratings_do_not_leak_into_a_model(spark, tmp_path, query):
     assert_same_table(result(1), result(5))
 
 
+def taste_groups(spark) -> tuple:
+    """Two camps that rate two kinds of products oppositely, so that no bias explains anything."""
+    rows = [
+        review(f"u{user}", f"p{product}", 5 if (user + product) % 2 else 1)
+        for user in range(60)
+        for product in range(40)
+    ]
+    is_known = np.random.default_rng(0).random(len(rows)) < 0.8
+    parts = ([row for row, known in zip(rows, is_known) if known == side] for side in (True, False))
+    return tuple(cleaned_reviews(spark, part) for part in parts)
+
+
+def test_factors_find_tastes_that_biases_cannot(spark):
+    known, hidden = taste_groups(spark)
+    model = RatingModel.fit(known)
+    zeroed = replace(model, users=model.users.withColumn("factors", F.lit([0.0] * 8)))
+    scored = [hidden.join(one.predict(hidden), PAIR).toPandas() for one in (model, zeroed)]
+    with_factors, without = (rmse(rows.rating - rows.predicted_rating) for rows in scored)
+    assert with_factors < 0.7 and without > 1.9
+
+
+@pytest.mark.parametrize("confidence", [None, 40.0])
+def test_splitting_hot_ids_changes_no_factor(spark, monkeypatch, confidence):
+    pairs = rating_totals(cleaned_reviews(spark, skewed_reviews()), *PAIR)
+    pairs = pairs.select(*PAIR, (F.col("rating_sum") - 3).alias("value"))
+    method = LeastSquares(4, 2, 0.1, confidence)
+    whole = [side.toArrow() for side in method.fit(pairs)]
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(skew, "BYTES_PER_KEY", 0)
+    monkeypatch.setattr("shelfloom.models.least_squares._CHUNK_ROWS", 5)
+    assert all(skew.HotKeys.of_each(pairs, *PAIR))
+    for split_up, expected in zip(method.fit(pairs), whole):
+        assert_same_table(split_up.toArrow(), expected)
+
+
 def test_factor_lists_are_personal_and_beat_chance(spark, tables, split, past):
     stored = learning.factor_recommendations(spark, tables)
     lists = stored.toPandas()
@@ -149,6 +186,20 @@ def test_hybrid_lists_beat_popularity(spark, tables, split, past, tmp_path):
     assert ranking_metrics(spark.createDataFrame(lists), *split, [10]).first().hit_rate > baseline
 
 
+def test_published_hybrid_lists_are_full_and_catalogued(spark, tables):
+    lists = learning.hybrid_recommendations(spark, tables).toPandas()
+    assert_full_unseen_lists(lists, read_reviews(spark, tables).toPandas())
+    assert lists.parent_asin.isin(read_products(spark, tables).toPandas().parent_asin).all()
+
+
+def test_uncatalogued_neighbours_take_no_candidates_place(spark):
+    rows = [review(user, product) for user in "uvw" for product in ("a", "gone")]
+    rows += [review("u", "b"), review("v", "b"), review("new", "a")]
+    reviews, catalog = cleaned_reviews(spark, rows), cleaned_catalog(spark, map(record, "ab"))
+    found = CandidateSources(catalog, TextSpace.of(catalog), per_source=1).gather(reviews, reviews)
+    assert ("new", "b", 1) in tuples(found, *PAIR, "co_reviewed")
+
+
 def test_sentiment_separates_later_reviews(spark, tables, later):
     scored = learning.review_sentiment(spark, tables).toPandas()
     assert len(scored) == len(later) and scored.sentiment.between(0, 1).all()
@@ -204,6 +255,17 @@ def test_categories_are_predicted_from_text(spark, tables):
     assert (labelled.main_category == labelled.predicted_category).mean() > 0.85
 
 
+def test_every_one_of_many_categories_can_be_predicted(spark):
+    rows = [
+        record(f"p{n}", " ".join(f"{w}{n % 600}" for w in "wxyz"), main_category=f"c{n % 600}")
+        for n in range(3000)
+    ]
+    rows.append(record("only", "one of its kind", main_category="Own"))
+    predictions = predict_categories(cleaned_catalog(spark, rows)).toPandas()
+    assert (predictions.main_category == predictions.predicted_category).mean() > 0.95
+    assert predictions.set_index("parent_asin").predicted_category["only"] != "Own"
+
+
 def test_no_product_lends_itself_its_category(spark):
     rows = [
         record("a", "soap", main_category="Earlier"),
@@ -261,6 +323,17 @@ def test_topics_follow_the_categories_that_they_never_saw(spark, tables):
     assert counts.max(axis=1).sum() > 1.5 * counts.sum().max()
 
 
+def test_a_theme_of_rare_words_is_found_beside_thousands_of_common_ones(spark):
+    def word(number: int) -> str:
+        return "".join("bcdfghjklm"[int(digit)] for digit in f"{number:04}")
+
+    common = [" ".join(map(word, range(n % 2, 5200, 2))) for n in range(80)]
+    texts = common + ["rare quaint odd scarce " * 60] * 30
+    catalog = cleaned_catalog(spark, [record(f"p{n}", text) for n, text in enumerate(texts)])
+    topics = Topics.fit(catalog, k=6, n_terms=4, max_share=0.6)
+    assert ["odd", "quaint", "rare", "scarce"] in map(sorted, topics.terms)
+
+
 def test_topics_recover_separate_vocabularies(spark):
     themes = ["soap foam bath rinse", "blade razor shave trim"]
     rows = [record(f"p{n}", themes[n % 2], features=[themes[n % 2]] * 3) for n in range(60)]
