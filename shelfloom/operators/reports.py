@@ -97,9 +97,11 @@ def audience_reach(products: DataFrame, reviews: DataFrame, precision: int = 14)
     )
     names = F.array(store_name(), category_name(), F.lit("all"))
     levels = F.map_from_arrays(F.lit(["store", "category", "all"]), names)
+    nobody = reviews.sparkSession.sql("SELECT 'all' AS level, 'all' AS name, 0L AS review_count")
     return (
         sketches.join(products, "parent_asin")
         .select(F.explode(levels).alias("level", "name"), "review_count", "users")
+        .unionByName(nobody, allowMissingColumns=True)
         .groupBy("level", "name")
         .agg(
             F.sum("review_count").alias("review_count"),
