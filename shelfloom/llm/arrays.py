@@ -49,6 +49,11 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
 
+def octets(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each position of ``data``, as little-endian integers."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Spread the differences between 64-bit values over all their bits."""
     mixed = (hashes ^ (hashes >> np.uint64(32))) * _SCRAMBLER

@@ -16,7 +16,7 @@ from shelfloom.llm.tokens.merging import PairMerger
 from shelfloom.llm.tokens.piece_cache import PieceCache
 from shelfloom.llm.tokens.pretokenizer import Pretokenizer, codepoint_classes
 
-# Larger than usual, because a piece is looked up once per batch.
+# Larger than usual, because all new pieces of a batch are merged together.
 ENCODING_BATCH_BYTES = 1 << 20
 _DECODING_BATCH_IDS = 1 << 20
 
@@ -62,7 +62,7 @@ class Encoder:
     def encode(self, texts: Texts) -> Encoded:
         """Encode well-formed UTF-8 texts."""
         pieces, piece_offsets = self._pretokenizer.split(texts)
-        ids, id_offsets = self._cache.encode(pieces.to_arrow())
+        ids, id_offsets = self._cache.encode(pieces.data, pieces.offsets[:-1], pieces.lengths)
         return Encoded(ids, id_offsets[piece_offsets], offsets_of(self._token_lengths.take(ids)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Texts, chunks, from_lists, offsets_of, to_lists
-from shelfloom.llm.corpus import arrow_schema, doc_id, per_worker, valid_text
+from shelfloom.llm.corpus import BATCH_BYTES, arrow_schema, doc_id, per_worker, valid_text
 from shelfloom.llm.tokens.library_tokenizer import LibraryTokenizer
 from shelfloom.llm.tokens.piece_cache import ID_TYPE
 from shelfloom.llm.tokens.range_coder import (
@@ -35,8 +35,7 @@ FRAMES = (
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
 
 _FRAME_IDS = 128 * BLOCK_IDS
-_IDS_CODED_TOGETHER = 3072 * BLOCK_IDS
-_TOKENIZING_BATCH_BYTES = 1 << 21
+_IDS_CODED_TOGETHER = 4096 * BLOCK_IDS
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -52,8 +51,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(Texts.of(batch["text"]).lengths, _TOKENIZING_BATCH_BYTES):
-                ids, offsets = tokenizer().encode(batch["text"][part])
+            for part in chunks(Texts.of(batch["text"]).lengths, BATCH_BYTES):
+                ids, offsets = tokenizer().encode(Texts.of(batch["text"][part]))
                 ended = np.insert(ids, offsets[1:], end_id)
                 lists = to_lists(offsets + np.arange(len(offsets)), ended)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": lists})
@@ -98,14 +97,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join batches until they have enough ``ids`` to keep the coder's arrays long."""
-    waiting, n_ids = [], 0
+    """Join batches until they have enough ``ids`` to keep the coder's arrays long.
+
+    A reserve is always left waiting, so that the last group is not a short one.
+    """
+    waiting, sizes = [], []
     for batch in batches:
         waiting.append(batch)
-        n_ids += len(batch["ids"].values)
-        if n_ids >= _IDS_CODED_TOGETHER:
-            joined, waiting, n_ids = pa.concat_batches(waiting), [], 0
-            yield joined
+        sizes.append(len(batch["ids"].values))
+        if sum(sizes) >= _IDS_CODED_TOGETHER:
+            due = next(chunks(np.array(sizes), 2 * _IDS_CODED_TOGETHER // 3))
+            yield pa.concat_batches(waiting[due])
+            del waiting[due], sizes[due]
     if waiting:
         yield pa.concat_batches(waiting)
 

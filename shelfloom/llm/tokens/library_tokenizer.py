@@ -5,11 +5,9 @@ import re
 from array import array
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfloom.llm.arrays import from_lists
+from shelfloom.llm.arrays import Texts
 from shelfloom.llm.tokens.piece_cache import PieceCache
 
 # The steps before the model in the common kind of tokenizer that folds case and drops white space.
@@ -27,6 +25,14 @@ _WORDWISE_STEPS = [
 ]
 # Those steps respell such a word letter by letter, and split it only before the punctuation.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_BLANK, _LETTER, _MARK = 1, 2, 4
+_BYTE_CLASSES = np.array(
+    [
+        _BLANK * byte.isspace() + _LETTER * byte.isalpha() + _MARK * (byte in b".,;:!?")
+        for byte in map(int.to_bytes, range(256))
+    ],
+    np.uint8,
+)
 
 
 class LibraryTokenizer:
@@ -44,19 +50,21 @@ class LibraryTokenizer:
         normalizers = (parts.get("normalizer") or {}).get("normalizers", [])
         splitters = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
         self._is_wordwise = normalizers + splitters == _WORDWISE_STEPS and all(
-            re.fullmatch(r"<\S+>", token["content"]) for token in parts.get("added_tokens", [])
+            re.fullmatch(r"<[\w|/]+>", token["content"]) for token in parts.get("added_tokens", [])
         )
         self._cache = PieceCache(self._of_words if self._is_wordwise else self._of_texts)
         letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256))) if self._is_wordwise else []
         self._spelling = {ord(letter): self._as_the_model_reads(letter) for letter in letters}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and the offsets of each text's ids."""
-        offsets, pieces = np.arange(len(texts) + 1), texts
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all well-formed UTF-8 ``texts`` in a row, and the offsets of each one's."""
         if self._is_wordwise:
-            offsets, pieces = from_lists(pc.ascii_split_whitespace(texts))
-        ids, piece_offsets = self._cache.encode(pieces.cast(pa.binary()))
-        return ids, piece_offsets[offsets]
+            data, starts, stops = _words(texts)
+        else:
+            cuts = np.unique(texts.offsets)
+            data, starts, stops = texts.data, cuts[:-1], cuts[1:]
+        ids, offsets = self._cache.encode(data, starts, stops - starts)
+        return ids, offsets[np.searchsorted(starts, texts.offsets)]
 
     def _as_the_model_reads(self, letter: str) -> str:
         folded = self._tokenizer.normalizer.normalize_str(letter)
@@ -79,3 +87,19 @@ class LibraryTokenizer:
             else:
                 packed += self._of_texts([word])
         return packed
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes, and the start and stop of each word in them.
+
+    Where ASCII alone shows that it changes no id, punctuation is split off and an initial capital
+    is folded, so that all spellings of a word share a place in the cache.
+    """
+    data, classes = np.append(texts.data, np.uint8(0)), _BYTE_CLASSES.take(texts.data)
+    is_text, is_cut = classes != _BLANK, np.ones(len(data), bool)
+    is_cut[1:-1] = (is_text[:-1] != is_text[1:]) | (classes[:-1] == _LETTER) & (classes[1:] == _MARK)
+    is_cut[texts.offsets] = True
+    starts, stops = np.flatnonzero(is_cut[:-1] & is_text), np.flatnonzero(is_cut[1:] & is_text) + 1
+    capitals = starts[data.take(starts) - np.uint8(ord("A")) < 26]
+    data[capitals[data[capitals + 1] < 128]] += ord("a") - ord("A")
+    return data, starts, stops

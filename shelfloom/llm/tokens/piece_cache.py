@@ -1,42 +1,72 @@
-"""Tokenizing each distinct piece of text once."""
+"""Tokenizing each distinct piece of text once, with a cache that is searched a batch at a time."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from shelfloom.llm.arrays import Texts
+from shelfloom.llm.arrays import Texts, octets, offsets_of, ranges
 
 ID_TYPE = np.dtype("<i4")
 
-_MAX_ENTRIES = 700_000
-_MAX_CACHED_BYTES = 64
+# A slot is four 64-bit numbers. Three are the key: a piece's bytes and its length.
+# The fourth says where its ids start in the store, and how many they are.
+_KEY_BYTES = 24
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view("<u8").T.copy()
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_STORED_IDS_PER_SLOT = 6
 
 
 class PieceCache:
-    """A memory of bounded size in front of ``tokenize``, which packs each piece's ids as bytes."""
+    """A memory of fixed size in front of ``tokenize``, which packs each piece's ids as bytes.
 
-    def __init__(
-        self, tokenize: Callable[[list[bytes]], list[bytes]], max_entries: int = _MAX_ENTRIES
-    ) -> None:
+    A piece has one slot, from which a later one may push it out. Pieces that are too long for a
+    key are tokenized once per batch. When the store of ids is full, everything is forgotten.
+    """
+
+    def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]], slot_bits: int = 21) -> None:
         self._tokenize = tokenize
-        self._max_entries = max_entries
-        self._known: dict[bytes, bytes] = {}
+        self._slots, self._shift = np.zeros((1 << slot_bits, 4), np.uint64), 64 - slot_bits
+        self._store, self._n_stored = np.empty(_STORED_IDS_PER_SLOT << slot_bits, ID_TYPE), 0
+
+    def encode(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some non-empty spans of ``data`` in a row, and the offsets of each one's."""
+        if self._n_stored > 0.9 * len(self._store):
+            self._slots[:], self._n_stored = 0, 0
+        keys = _keys(data, starts, np.minimum(lengths, _KEY_BYTES))
+        hashes = ((keys[2] * _MULTIPLIER + keys[1]) * _MULTIPLIER + keys[0]) * _MULTIPLIER
+        slots = (hashes >> self._shift).view(np.int64)
+        found = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero(np.any(list(map(np.not_equal, found, keys)), axis=0))
+
+        entries = found[-1].astype(np.int64)
+        entries[missing] = self._learn(data, starts[missing], lengths[missing])
+        new = missing[lengths[missing] < _KEY_BYTES]
+        self._slots[slots[new]] = np.column_stack([*keys[:, new], entries[new].view(np.uint64)])
+        counts = entries & 0xFFFFFFFF
+        return self._store.take(ranges(entries >> 32, counts)), offsets_of(counts)
 
-    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the binary ``pieces`` in a row, and the offsets of each piece's ids."""
-        coded = pieces.dictionary_encode()
+    def _learn(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Store the ids of the distinct pieces, and return an entry for each piece."""
+        pieces = Texts(data.take(ranges(starts, lengths)), offsets_of(lengths))
+        coded = pieces.to_arrow().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._tokenize([distinct[place] for place in missing])):
-            packed[place] = ids
-            if len(distinct[place]) <= _MAX_CACHED_BYTES:
-                self._known[distinct[place]] = ids
-        if len(self._known) > self._max_entries:
-            # Frequent pieces are met early, so the newest entries are the least valuable.
-            for piece in list(islice(self._known, self._max_entries * 3 // 4, None)):
-                del self._known[piece]
-        in_order = Texts.of(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return in_order.data.view(ID_TYPE), in_order.offsets // ID_TYPE.itemsize
+        packed = Texts.of(pa.array(self._tokenize(distinct), pa.large_binary()))
+        offsets = self._n_stored + packed.offsets // ID_TYPE.itemsize
+        if offsets[-1] > len(self._store):
+            self._store = np.resize(self._store, offsets[-1])
+        self._store[offsets[0] : offsets[-1]] = packed.data.view(ID_TYPE)
+        self._n_stored = offsets[-1]
+        return (offsets[:-1] << 32 | np.diff(offsets)).take(coded.indices.to_numpy())
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eights = octets(np.append(data, np.zeros(_KEY_BYTES, np.uint8)))
+    keys = np.zeros((len(_KEY_MASKS), len(starts)), np.uint64)
+    for part, masks in enumerate(_KEY_MASKS):
+        reaching = np.flatnonzero(lengths > 8 * part) if part else slice(None)
+        keys[part, reaching] = eights[starts[reaching] + 8 * part] & masks.take(lengths[reaching])
+    keys[-1] = keys[-1] << 8 | lengths.view(np.uint64)
+    return keys

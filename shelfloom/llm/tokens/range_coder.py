@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
 from shelfloom.llm.arrays import offsets_of
 
@@ -48,10 +48,11 @@ class _Model:
     """
 
     def __init__(self, history: np.ndarray) -> None:
-        n_steps, n_lanes = history.shape
+        n_lanes = history.shape[1]
         self._history, self._step = history, 0
         self._lanes = np.arange(n_lanes, dtype=np.int32)
-        self._after_one = np.zeros((n_steps + 1) * n_lanes, np.uint16)
+        # A symbol's count and successor are needed together, so they lie side by side.
+        self._tallies, self._after_one = np.zeros(((BLOCK_IDS + 1) * n_lanes, 2), np.uint16).T
         self._after_two = np.zeros(_PAIR_SLOTS * n_lanes, np.uint16)
         self._last = self._before_last = np.zeros(n_lanes, np.int32)
         self._slot_one, self._unseen = self._place(self._last), np.ones(n_lanes, np.int32)
@@ -69,7 +70,7 @@ class _Model:
         pair = self._last * 40503 + self._before_last * 9973
         self._slot_two = self._place(pair & _PAIR_SLOTS - 1)
         self._tag = (pair & _TOTAL - _SYMBOL_LIMIT).astype(np.uint16)
-        self._one = self._after_one.take(self._slot_one).astype(np.int32)
+        self._one = self._after_one[self._slot_one].astype(np.int32)
         self._two = (self._after_two.take(self._slot_two) ^ self._tag).astype(np.int32)
         self._two *= self._two < _SYMBOL_LIMIT
 
@@ -112,6 +113,7 @@ class _Model:
     def update(self, symbols: np.ndarray) -> None:
         """Learn the symbols whose ``interval`` was just taken."""
         self._history[self._step] = symbols
+        self._tallies[self._own_slot] += 1
         self._after_one[self._slot_one] = self._history[self._step]
         self._after_two[self._slot_two] = self._history[self._step] | self._tag
         is_new = self._recent_hits[self._step % _STEPS_PER_REWEIGHTING, 2].astype(np.int32)
@@ -136,9 +138,7 @@ class _Model:
     def _recount(self) -> None:
         """Tabulate order 0. A symbol that first appears before the next recount counts once."""
         n_lanes, n_rows = len(self._lanes), int(self._unseen.max()) + self._steps_to_recount()
-        counts = np.zeros((n_rows, n_lanes), np.uint16)
-        for lane, symbols in enumerate(_transposed(self._history[: self._step])):
-            counts[:, lane] = np.bincount(symbols, minlength=n_rows)
+        counts = self._tallies[: n_rows * n_lanes].reshape(n_rows, n_lanes)
         # An entry is a symbol's count, and above it the sum of the counts below that symbol.
         self._order_zero, below = np.maximum(counts, 1, dtype=np.int32), np.zeros(n_lanes, np.int32)
         for entries in self._order_zero[1:]:
@@ -149,7 +149,10 @@ class _Model:
     def _counted_in_order(self) -> np.ndarray:
         """Right after a recount, each lane's symbols in ascending order, as often as they count."""
         to_come = self._unseen[:, None] + np.arange(self._steps_to_recount(), dtype=np.int32)
-        return np.hstack([np.sort(_transposed(self._history[: self._step])), to_come.astype(np.uint16)])
+        seen = _transposed(self._history[: self._step])
+        for lanes in np.array_split(seen, len(seen) // 32 + 1):
+            lanes[:] = np.sort(lanes.astype(np.int32))
+        return np.hstack([seen, to_come.astype(np.uint16)])
 
     def _steps_to_recount(self) -> int:
         return _RECOUNT_STEPS[_RECOUNT_STEPS.index(self._step) + 1] - self._step
@@ -175,14 +178,13 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array(list(map(len, blocks)))
     if not 0 < lengths.min() <= lengths.max() <= BLOCK_IDS:
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    symbols, fronts = np.ones((len(blocks), lengths.max()), np.uint16), []
+    symbols, fronts = np.zeros((len(blocks), lengths.max()), np.uint16), []
     for row, ids in zip(symbols, blocks):
-        coded = pa.array(ids).dictionary_encode()
-        row[: len(ids)], distinct = coded.indices.to_numpy() + 1, coded.dictionary.to_numpy()
+        row[: len(ids)], distinct = pd.factorize(ids)
         id_bytes = 2 if distinct.max() < 1 << 16 else 4
         header = struct.pack(_HEADER, _MAGIC, _checksum(ids), len(ids), len(distinct), id_bytes)
         fronts.append(header + distinct.astype(f"<u{id_bytes}").tobytes())
-    streams = _encode_symbols(_transposed(symbols), lengths)
+    streams = _encode_symbols(_transposed(symbols) + 1, lengths)
     return [front + digits.tobytes() for front, digits in zip(fronts, streams)]
 
 

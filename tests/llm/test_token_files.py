@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from shelfloom.llm import queries
+from shelfloom.llm.arrays import Texts
 from shelfloom.llm.corpus import tokenizer_file
 from shelfloom.llm.tokens import files
 from shelfloom.llm.tokens.library_tokenizer import LibraryTokenizer
@@ -74,10 +75,10 @@ def test_damage_is_detected():
 @pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_the_word_cache_changes_no_id(name):
     chance = random.Random(0)
-    parts = [*map(chr, range(256)), *"   ..,,'sΣİ́ 漢😀", "The", "'RE", "<|endoftext|>"]
+    parts = [*map(chr, range(256)), *"   ..,,'sΣİ́ 漢😀", "The", "J\u030c", "'RE", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts + [" "] * 90, k=n % 40)) for n in range(3000)]
     tokenizer = LibraryTokenizer(Path(tokenizer_file(name)).read_text())
-    ids, offsets = tokenizer.encode(pa.array(texts))
+    ids, offsets = tokenizer.encode(Texts.of(pa.array(texts)))
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(texts, name)
 
 
