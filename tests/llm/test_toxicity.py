@@ -90,5 +90,7 @@ def test_a_model_of_nothing_finds_nothing(spark, rows):
 def test_the_query_is_accurate_on_held_out_documents(spark, larger_tables):
     labels = spark.read.parquet(f"{larger_tables}/labels.parquet")
     scores = queries.toxicity_scores(spark, larger_tables).where("held_out").join(labels, "doc_id")
-    predicted, toxic = np.array(tuples(scores, "predicted", "toxic"), bool).T
-    assert toxic[predicted].mean() > 0.95 and predicted[toxic].mean() > 0.95
+    predicted, toxic, is_prose = np.array(tuples(scores, "predicted", "toxic", "quality"), bool).T
+    assert toxic[predicted].mean() > 0.95
+    # Some junk documents are labelled toxic without holding any abusive word.
+    assert predicted[toxic & is_prose].mean() > 0.98 and predicted[toxic].mean() > 0.9
