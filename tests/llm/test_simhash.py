@@ -57,7 +57,7 @@ def test_links_connect_exactly_the_fingerprints_within_the_radius(spark, radius)
 
 def test_groups_match_brute_force_on_odd_rows(spark):
     long_text = prose(1, 3000)
-    rows = [(n, f"{long_text} extra{n}") for n in range(20)]
+    rows = [(n, f"{long_text} {prose(n, n)}") for n in range(20)]
     rows += [(30, "Two WORDS"), (31, "two\twords"), (32, "É a b"), (33, "é a b"), *odd_rows()]
     result = near_duplicate_groups(documents(spark, rows)).collect()
     expected = brute_force(rows)
