@@ -5,6 +5,8 @@ All but the last return the columns that they were given. How each treats nulls,
 texts, ties and repeated rows is stated by the operator that it calls; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfloom.llm.repeats.removal import remove_repeats
 from shelfloom.llm.simhash import drop_near_duplicates
 from shelfloom.llm.tokens import bpe
 from shelfloom.llm.toxicity.classifier import ToxicityModel
+from shelfloom.session import session_builder
 from shelfloom.sources.scratch import materialize_as_table
 
 
@@ -36,7 +39,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and update ``n_chars`` if so.
+    """Cut every passage of 400 bytes or more that occurs twice, and keep ``n_chars`` right.
 
     Documents that lose all their text go. Null and empty texts stay as they are.
     """
@@ -69,8 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply all ``STAGES`` to ``documents``. Each result goes to the shared folder as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.tables).write.parquet(arguments.output)
