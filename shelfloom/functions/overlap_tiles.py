@@ -61,7 +61,8 @@ class Tile:
         """Each left item's ``k`` pairs with the highest rounded cosine; the first id wins a tie."""
         audiences = self.left.audiences[:, None].astype(float) * self.right.audiences
         scores = np.floor(self.counts / np.sqrt(audiences) * 10**decimals + 0.5).astype(np.int64)
-        is_eligible = (self.counts >= min_users) & (self._left_rarity[:, None] != self._right_rarity)
+        is_other = self._left_rarity[:, None] != self._right_rarity
+        is_eligible = is_other & (self.counts >= min_users)
         width = scores.shape[1]
         merits = (scores * width + np.arange(width, 0, -1)) * is_eligible
         cut = max(width - k, 0)

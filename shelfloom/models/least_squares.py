@@ -86,8 +86,9 @@ class LeastSquares:
         if not hot:
             return solved
         dealt = hot.scatter(pairs.where(hot.is_hot()), opposite).select(*columns, "_salt")
-        parts = by_id(by_id(dealt, "_salt").mapInArrow(add_up, f"{side} string, sums array<double>"))
-        return solved.union(parts.mapInArrow(partial(solve, lambda rows: _matrix(rows[1])), schema))
+        parts = by_id(dealt, "_salt").mapInArrow(add_up, f"{side} string, sums array<double>")
+        solve_parts = partial(solve, lambda rows: _matrix(rows["sums"]))
+        return solved.union(by_id(parts).mapInArrow(solve_parts, schema))
 
     def _terms(self, pairs: pa.RecordBatch) -> np.ndarray:
         """What each pair adds to the matrix of its id, and in a last row to the right-hand side."""

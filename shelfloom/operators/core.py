@@ -42,7 +42,8 @@ def core(reviews: DataFrame, min_degree: int = 5) -> DataFrame:
         if n_short:
             gone = fallen.select("node")
             links = hot_nodes.join(links, gone, ["other"], "left_anti")
-            links = materialize_as_table(hot_others.join(links, gone.toDF("other"), ["node"], "anti"))
+            links = hot_others.join(links, gone.toDF("other"), ["node"], "left_anti")
+            links = materialize_as_table(links)
 
     of_users = links.where(F.col("node").startswith("u"))
     edges = hot_nodes.join(of_users, degrees.toDF("node", "user_degree"), ["other"])

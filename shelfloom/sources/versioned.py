@@ -140,7 +140,8 @@ class VersionedTable:
         place = self._place()
         zones = rows.groupBy(F.floor(place * _MAX_RANGES / _N_PLACES))
         ranges = zones.agg(F.min(place), F.max(place)).collect()
-        return F.expr(_any_of([f"({_PLACE} >= {lo}L AND {_PLACE} <= {hi}L)" for _, lo, hi in ranges]))
+        conditions = [f"({_PLACE} >= {low}L AND {_PLACE} <= {high}L)" for _, low, high in ranges]
+        return F.expr(_any_of(conditions))
 
     def _snapshot(self, version: int) -> DataFrame:
         folder = self._folder(_SNAPSHOTS, version)
