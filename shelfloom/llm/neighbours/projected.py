@@ -68,7 +68,7 @@ class Projection:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.matrix[:-1]
 
     def reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """The squared projected distance at which the test stops a search for scores of ``floors``."""
+        """The squared projected distance at which a search for scores of ``floors`` stops."""
         cosines = floors / (np.linalg.norm(queries, axis=1) * self.longest)
         return self.quantile * (2 - 2 * cosines + _ROUNDING)
 
@@ -105,7 +105,8 @@ class ShardIndex:
             found = [best]
             for leaf in np.flatnonzero(is_due.any(axis=0)):
                 due = np.flatnonzero(is_due[:, leaf])
-                rows, *finds = self._verify(leaf, queries[due], points[due], reach[due], floors[due])
+                is_open = self._projected_squares(leaf, points[due]) <= reach[due, None]
+                rows, *finds = self._verify(leaf, is_open, queries[due], floors[due])
                 found.append((due[rows], *finds))
             rows, ids, scores = map(np.concatenate, zip(*found))
             order = np.lexsort((ids, -scores, rows))
@@ -115,14 +116,17 @@ class ShardIndex:
             best = tuple(column[order[ranks <= k]] for column in (rows, ids, scores))
             n_taken = 2 * n_taken + 1
 
+    def _projected_squares(self, leaf: int, points: np.ndarray) -> np.ndarray:
+        others = self._points[slice(*self._leaf_offsets[leaf : leaf + 2])]
+        squares = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
+        return squares - 2 * points @ others.T
+
     def _verify(
-        self, leaf: int, queries: np.ndarray, points: np.ndarray, reach: np.ndarray, floors: np.ndarray
+        self, leaf: int, is_open: np.ndarray, queries: np.ndarray, floors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, item id and exact score for the leaf's points that are within reach."""
+        """Query row, item id and exact score of the open pairs that may reach their floor."""
         own = slice(*self._leaf_offsets[leaf : leaf + 2])
-        vectors, others = self._vectors[own], self._points[own]
-        squares = np.square(points).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
-        is_open = squares - 2 * points @ others.T <= reach[:, None]
+        vectors = self._vectors[own]
         self.n_verified += (n_open := np.count_nonzero(is_open))
         if n_open > _DENSE_SHARE * is_open.size:
             slack = _ROUNDING * np.linalg.norm(queries, axis=1) * self._projection.longest

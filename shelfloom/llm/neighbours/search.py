@@ -160,9 +160,9 @@ class _Index:
         loads = materialize_as_table(visits.groupBy("shard").agg(n_blocks))
 
         def tiles(rows: DataFrame, block: Column) -> GroupedData:
-            blocks = rows.join(broadcast_if_few(loads, n_shards), "shard").withColumn("block", block)
-            n_tasks = shuffle_partitions(rows.sparkSession)
-            dealt = blocks.drop("n_blocks").repartition(n_tasks, "shard", "block")
+            sized = rows.join(broadcast_if_few(loads, n_shards), "shard")
+            blocks = sized.withColumn("block", block).drop("n_blocks")
+            dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
             return dealt.groupBy("shard", "block")
 
         one_block = F.pmod(F.xxhash64("salt"), "n_blocks")

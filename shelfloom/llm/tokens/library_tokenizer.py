@@ -97,7 +97,8 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data, classes = np.append(texts.data, np.uint8(0)), _BYTE_CLASSES.take(texts.data)
     is_text, is_cut = classes != _BLANK, np.ones(len(data), bool)
-    is_cut[1:-1] = (is_text[:-1] != is_text[1:]) | (classes[:-1] == _LETTER) & (classes[1:] == _MARK)
+    is_cut[1:-1] = is_text[:-1] != is_text[1:]
+    is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _MARK)
     is_cut[texts.offsets] = True
     starts, stops = np.flatnonzero(is_cut[:-1] & is_text), np.flatnonzero(is_cut[1:] & is_text) + 1
     capitals = starts[data.take(starts) - np.uint8(ord("A")) < 26]

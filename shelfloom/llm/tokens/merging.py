@@ -48,7 +48,7 @@ class PairMerger:
         return np.where(self._pairs[places] == pairs, self._merged[places], _NO_TOKEN)
 
     def _merge_rows(self, pieces: Texts, width: int) -> np.ndarray:
-        """Make one merge in every row per pass. A row is a linked list that ends in a spare slot."""
+        """Make one merge in every row per pass. A row is a linked list with a spare last slot."""
         slots = np.tile(np.arange(width + 1, dtype=np.int8), (len(pieces), 1))
         ids = np.full(slots.shape, _NO_TOKEN, ID_TYPE)
         ids[slots < pieces.lengths[:, None]] = self._byte_ids[pieces.data]

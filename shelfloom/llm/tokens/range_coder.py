@@ -96,7 +96,7 @@ class _Model:
         return low, size
 
     def symbol_at(self, targets: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold ``targets``: take out both peaks, then use the counts."""
+        """The symbols whose intervals hold ``targets``: without both peaks, order 0 is left."""
         if self._by_count is None:
             self._by_count = self._counted_in_order()
             self._lane_starts = self._lanes * self._by_count.shape[1]
