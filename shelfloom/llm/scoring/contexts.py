@@ -2,29 +2,35 @@
 
 import heapq
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
-from shelfloom.llm.arrays import SpanHashes, Texts, offsets_of, ranges
+from shelfloom.llm.arrays import Texts, octets, offsets_of, owners_of, scramble
 
 END = 256
 N_SYMBOLS = END + 1
+# A transition is a symbol together with the byte before it, as ``byte * N_SYMBOLS + symbol``.
+N_TRANSITIONS = 256 * N_SYMBOLS
 
-# The contexts that are counted over the corpus: these numbers of bytes, and the word so far.
+# The contexts that are counted over the corpus: these numbers of bytes, and the word so far,
+# which is told by its length and last eight bytes.
 ORDERS = (2, 4)
 N_TABLES = len(ORDERS) + 1
 # The context under which a text's own earlier bytes are recalled.
 _RECALL_ORDER = 12
-_RAREST_SHARE = 2**-16
+_RAREST_SHARE = 2**-14
+_PRIOR_COUNT = 16
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
-class DecisionTree:
-    """A Huffman tree over bytes and the end of a text, which about halves the bits to predict.
+class DecisionTrees:
+    """For each byte, a Huffman tree over what may follow: some 3 bits to predict instead of 8.
 
-    A symbol's path is ``lengths[symbol]`` entries of ``steps`` from ``starts[symbol]``. A step is
-    twice its node plus its bit, and the nodes that are passed most often have the lowest numbers.
+    A transition's path is ``lengths[transition]`` entries of ``steps`` from ``starts[transition]``.
+    A step is twice its node plus its bit. The nodes passed most often have the lowest numbers.
     """
 
     starts: np.ndarray
@@ -32,44 +38,47 @@ class DecisionTree:
     steps: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> "DecisionTree":
-        """From the count of each symbol. Unseen ones get a path as well."""
-        weights = counts + 1 + int(counts.sum() * _RAREST_SHARE)
-        subtrees = sorted((weight, [symbol]) for symbol, weight in enumerate(weights.tolist()))
-        paths = [[] for _ in subtrees]
-        for node in reversed(range(N_SYMBOLS - 1)):
-            (light, zeros), (heavy, ones) = heapq.heappop(subtrees), heapq.heappop(subtrees)
-            for bit, symbols in enumerate((zeros, ones)):
-                for symbol in symbols:
-                    paths[symbol].insert(0, 2 * node + bit)
-            heapq.heappush(subtrees, (light + heavy, zeros + ones))
+    def of(cls, counts: np.ndarray) -> "DecisionTrees":
+        """From the count of each transition. Unseen ones get a path as well."""
+        by_byte = counts.reshape(256, N_SYMBOLS)
+        usual = (by_byte.sum(axis=0) + 1) / (counts.sum() + N_SYMBOLS)
+        paths = [path for row in by_byte for path in _huffman_paths(row + _PRIOR_COUNT * usual)]
         lengths = np.array(list(map(len, paths)))
-        return cls(offsets_of(lengths)[:-1], lengths, np.concatenate(paths))
-
-    def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The steps of all ``symbols`` in a row, and for each the place of its symbol."""
-        lengths = self.lengths.take(symbols)
-        offsets = offsets_of(lengths)
-        places = np.zeros(offsets[-1], np.intp)
-        places[offsets[1:-1]] = 1
-        np.cumsum(places, out=places)
-        shifts = self.starts.take(symbols) - offsets[:-1]
-        return self.steps.take(shifts.take(places) + np.arange(len(places))), places
-
-    def directions(self) -> np.ndarray:
-        """By symbol and node, 1 or -1 for the bit that it takes there; 0 off its path.
-
-        A last row of zeros stands for no symbol.
-        """
-        steps, symbols = self.walk(np.arange(N_SYMBOLS))
-        table = np.zeros((N_SYMBOLS + 1, N_SYMBOLS - 1), np.float32)
-        table[symbols, steps >> 1] = 2 * (steps & 1) - 1
-        return table
+        return cls(offsets_of(lengths)[:-1], lengths, np.fromiter(chain(*paths), np.int16))
+
+    def walk(self, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The steps of all ``transitions`` in a row, which one each is of, and their offsets."""
+        lengths = self.lengths.take(transitions)
+        offsets, places = offsets_of(lengths), owners_of(lengths)
+        entries = (self.starts.take(transitions) - offsets[:-1]).take(places, mode="wrap")
+        entries += np.arange(len(places))
+        return self.steps.take(entries, mode="wrap"), places, offsets
+
+    def directions(
+        self, transitions: np.ndarray, depths: np.ndarray, nodes: np.ndarray
+    ) -> np.ndarray:
+        """1 or -1 for the bit that each transition takes at a node; 0 if it never gets there."""
+        last = self.lengths.take(transitions) - 1
+        steps = self.steps.take(self.starts.take(transitions) + np.minimum(depths, last))
+        return (steps >> 1 == nodes) * (2 * (steps & 1) - 1)
+
+
+def _huffman_paths(counts: np.ndarray) -> list[list[int]]:
+    weights = counts / counts.sum() + _RAREST_SHARE
+    subtrees = sorted((weight, [symbol]) for symbol, weight in enumerate(weights.tolist()))
+    paths = [[] for _ in subtrees]
+    for node in reversed(range(N_SYMBOLS - 1)):
+        (light, zeros), (heavy, ones) = heapq.heappop(subtrees), heapq.heappop(subtrees)
+        for bit, symbols in enumerate((zeros, ones)):
+            for symbol in symbols:
+                paths[symbol].insert(0, 2 * node + bit)
+        heapq.heappush(subtrees, (light + heavy, zeros + ones))
+    return paths
 
 
 def table_sizes(slot_bits: int) -> list[int]:
     """The slots in each context's table. A short context cannot fill a large one."""
-    return [1 << min(slot_bits, 8 * order + 5) for order in ORDERS] + [1 << slot_bits]
+    return [1 << min(slot_bits, 8 * order + 4) for order in ORDERS] + [1 << slot_bits]
 
 
 class Sequences:
@@ -78,34 +87,42 @@ class Sequences:
     def __init__(self, texts: Texts) -> None:
         self.symbols = np.insert(texts.data.astype(np.int16), texts.offsets[1:], END)
         self.offsets = texts.offsets + np.arange(len(texts) + 1)
-        # Each text is preceded by padding, so that no context reaches into another text.
-        self._padded = np.insert(texts.data, np.repeat(texts.offsets[:-1], _RECALL_ORDER), 0)
-        starts = texts.offsets[:-1] + _RECALL_ORDER * np.arange(1, len(texts) + 1)
-        self._places = ranges(starts, texts.lengths + 1)
-        self._spans = SpanHashes(self._padded)
+        padded = np.append(np.zeros(8, np.uint8), self.symbols[:-1].astype(np.uint8))
+        self._last_eight = octets(padded).copy()
+        # No context may reach into another text.
+        for n_own in range(8):
+            self._last_eight[self._places(n_own)] &= np.uint64(2**64 - 256 ** (8 - n_own))
+        self.transitions = padded[7:] * np.int32(N_SYMBOLS) + self.symbols
 
     def slots(self, sizes: list[int]) -> list[np.ndarray]:
         """For each table, the slot of every symbol's context, to which a node's number is added."""
-        after_blanks = (self._padded <= ord(" ")) * np.arange(1, len(self._padded) + 1)
-        word_starts = np.maximum.accumulate(after_blanks).take(self._places - 1)
-        hashes = [*map(self._hashes, ORDERS), self._spans.of(word_starts, self._places)]
+        positions = np.arange(len(self.symbols), dtype=np.uint32)
+        follows_blank = self._last_eight < np.uint64(ord(" ") + 1 << 56)
+        in_word = positions - np.maximum.accumulate(positions * follows_blank)
+        contexts = [self._last_eight >> np.uint64(64 - 8 * order) for order in ORDERS]
+        word = self._last_eight >> 64 - 8 * in_word.clip(1, 8)
+        contexts.append(word ^ in_word.astype(np.uint64) << 57)
         return [
-            ((hashed & _LOW_HALF) * np.uint64(size - N_SYMBOLS) >> np.uint64(32)).view(np.int64)
-            for hashed, size in zip(hashes, sizes)
+            ((context * _MULTIPLIER >> 32) * np.uint64(size - N_SYMBOLS) >> 32).view(np.int64)
+            for context, size in zip(contexts, sizes)
         ]
 
     def recalled(self) -> np.ndarray:
-        """The symbol that last followed each one's long context in its text, or ``N_SYMBOLS``."""
-        positions = np.arange(len(self.symbols), dtype=np.uint64)
-        keys = self._hashes(_RECALL_ORDER) & ~_LOW_HALF | positions
+        """The transition that last followed each one's long context in its text, or -1."""
+        n_further = _RECALL_ORDER - 8
+        further = np.roll(self._last_eight, n_further)
+        further[np.concatenate(list(map(self._places, range(n_further))))] = 0
+        keys = scramble(further * _MULTIPLIER + self._last_eight) & ~_LOW_HALF
+        keys |= np.arange(len(keys), dtype=np.uint64)
         for own in np.split(keys, self.offsets[1:-1]):
             own.sort()
-        repeats = keys[1:] ^ keys[:-1] <= _LOW_HALF
-        repeats[self.offsets[1:-1] - 1] = False
-        earlier, later = (part[repeats] & _LOW_HALF for part in (keys[:-1], keys[1:]))
-        recalled = np.full(len(self.symbols), N_SYMBOLS)
-        recalled[later] = self.symbols[earlier]
+        is_repeat = keys[1:] ^ keys[:-1] <= _LOW_HALF
+        is_repeat[self.offsets[1:-1] - 1] = False
+        repeats = np.flatnonzero(is_repeat)
+        recalled = np.full(len(keys), -1, np.int32)
+        recalled[keys[repeats + 1] & _LOW_HALF] = self.transitions[keys[repeats] & _LOW_HALF]
         return recalled
 
-    def _hashes(self, order: int) -> np.ndarray:
-        return self._spans.of(slice(-order), slice(order, None)).take(self._places - order)
+    def _places(self, position: int) -> np.ndarray:
+        """Where the symbol at ``position`` stands, for each text that is long enough."""
+        return (self.offsets[:-1] + position)[np.diff(self.offsets) > position]

@@ -8,39 +8,42 @@ every text. So a bit's probability depends only on the corpus and on the bytes b
 score never depends on which texts are processed together.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from shelfloom.llm.arrays import Texts, owners_of, ranges
-from shelfloom.llm.scoring.contexts import N_SYMBOLS, N_TABLES, DecisionTree, Sequences
+from shelfloom.llm.arrays import Texts, chunks, offsets_of, ranges
+from shelfloom.llm.scoring.contexts import N_TABLES, DecisionTrees, Sequences
 
 _LOG_ODDS_UNIT = 1024
 _PSEUDO_COUNT = 0.4
-_CONFIDENT_COUNT = 24
+_CONFIDENT_COUNT = 48
 
 # A gate's bits say whether the long order is confident, the word is, and a byte was recalled.
 # The weights start from these, for the short order, the long order, the word and the recall.
 _FIRST_WEIGHTS = np.array(
     [
-        [0.65, 0.55, 0.20, 0.0],
-        [0.10, 0.85, 0.20, 0.0],
-        [0.45, 0.25, 0.50, 0.0],
-        [0.00, 0.50, 0.60, 0.0],
-        [0.55, 0.45, 0.20, 2.5],
-        [0.10, 0.70, 0.20, 2.5],
-        [0.35, 0.20, 0.45, 2.5],
-        [0.00, 0.40, 0.50, 2.0],
+        [0.45, 0.7, 0.3, 0.0],
+        [0.15, 0.7, 0.6, 0.0],
+        [0.25, 0.8, 0.3, 0.0],
+        [0.00, 0.7, 0.4, 0.0],
+        [0.30, 0.1, 0.1, 5.0],
+        [0.15, 0.1, 0.4, 4.0],
+        [0.10, 0.2, 0.4, 4.0],
+        [0.05, 0.4, 0.3, 3.5],
     ],
     np.float32,
 )
+_N_GATES = len(_FIRST_WEIGHTS)
 _MAX_LOG_ODDS = 12
 _N_LEVELS = 2 * _MAX_LOG_ODDS + 1
 # Steps are gradients divided by the squared gradients so far, which start from these.
 _MIXER_INERTIA = 120.0
 _MAP_INERTIA = 200.0
-_FIRST_BLOCK_BYTES = 64
+_FIRST_BLOCK_BYTES = 128
 _LAST_BLOCK_BYTES = 1024
+_BYTES_AT_ONCE = 1 << 14
 
 
 def predictions_of(counts: np.ndarray) -> np.ndarray:
@@ -52,63 +55,86 @@ def predictions_of(counts: np.ndarray) -> np.ndarray:
 
 
 class _Learner:
-    """The weights and refinement maps of a number of texts."""
+    """The weights and refinement maps of some texts. Each text has a weight set for every gate."""
 
     def __init__(self, n_texts: int) -> None:
         self._weights = np.tile(_FIRST_WEIGHTS.T, n_texts)
-        self._mixer_inertia = np.full(self._weights.shape[1], _MIXER_INERTIA)
+        self._mixer_inertia = np.full(n_texts * _N_GATES, _MIXER_INERTIA)
         self._corrections = np.zeros(n_texts * _N_LEVELS, np.float32)
-        self._map_inertia = np.full(len(self._corrections), _MAP_INERTIA)
+        self._map_inertia = np.full(n_texts * _N_LEVELS, _MAP_INERTIA, np.float32)
 
     def predict_and_learn(
-        self, texts: np.ndarray, gates: np.ndarray, inputs: np.ndarray, bits: np.ndarray
+        self, sets: np.ndarray, sizes: np.ndarray, inputs: np.ndarray, bits: np.ndarray
     ) -> np.ndarray:
-        """The cost of each bit in nats, as predicted before any of them was seen."""
-        sets = texts * len(_FIRST_WEIGHTS) + gates
-        mixed = sum(weights.take(sets) * stated for weights, stated in zip(self._weights, inputs))
-        np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-        levels = texts * _N_LEVELS + (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.int32)
-        signs = 2 * bits.astype(np.float32) - 1
-        odds_against = np.exp(-signs * (mixed + self._corrections.take(levels)))
-        errors = signs * odds_against / (1 + odds_against)
-
-        gradients, n_sets, n_levels = inputs * errors, self._weights.shape[1], self._corrections.size
-        self._mixer_inertia += np.bincount(sets, np.square(gradients).sum(axis=0), n_sets)
-        for weights, gradient in zip(self._weights, gradients):
-            weights += np.bincount(sets, gradient, n_sets) / self._mixer_inertia
-        self._map_inertia += np.bincount(levels, np.square(errors), n_levels)
-        self._corrections += np.bincount(levels, errors, n_levels) / self._map_inertia
-        return np.log1p(odds_against)
+        """The cost in nats of runs of bits, one per weight set, predicted before any is seen."""
+        starts = offsets_of(sizes)[:-1]
+        weighted = np.repeat(self._weights[:, sets], sizes, axis=1)
+        weighted *= inputs
+        mixed = weighted.sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        levels = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.intp)
+        levels += np.repeat(sets // _N_GATES * _N_LEVELS, sizes)
+        mixed += self._corrections.take(levels, mode="wrap")
+        signs = (2 * bits - 1).astype(np.float32)
+        odds = np.exp(mixed * signs)
+        errors = signs / (1 + odds)
+
+        gradients = np.multiply(inputs, errors, out=weighted)
+        slopes = np.add.reduceat(gradients, starts, axis=1)
+        squares = np.square(gradients, out=gradients).sum(axis=0)
+        self._mixer_inertia[sets] += np.add.reduceat(squares, starts)
+        self._weights[:, sets] += slopes / self._mixer_inertia[sets]
+        shifts = np.zeros_like(self._corrections)
+        np.add.at(shifts, levels, errors)
+        np.add.at(self._map_inertia, levels, np.square(errors))
+        self._corrections += shifts / self._map_inertia
+        return np.add.reduceat(np.log(1 + 1 / odds), starts)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The corpus's decision tree, and a table of ``predictions_of`` for each counted context."""
+    """The corpus's decision trees, and a table of ``predictions_of`` for each counted context."""
 
-    tree: DecisionTree
+    trees: DecisionTrees
     tables: list[np.ndarray]
 
     def bits(self, texts: Texts) -> np.ndarray:
         """The bits that it takes to code each text and its end."""
-        sequences, directions = Sequences(texts), self.tree.directions()
-        slots = sequences.slots(list(map(len, self.tables)))
-        recall_slots = sequences.recalled() * (N_SYMBOLS - 1)
-        learner, nats = _Learner(len(texts)), np.zeros(len(texts))
-        lengths, n_done = np.diff(sequences.offsets), 0
-        while n_done < lengths.max(initial=0):
-            block = min(max(n_done, _FIRST_BLOCK_BYTES), _LAST_BLOCK_BYTES)
-            sizes = np.clip(lengths - n_done, 0, block)
-            positions = ranges(sequences.offsets[:-1] + n_done, sizes)
-            steps, places = self.tree.walk(sequences.symbols.take(positions))
-            nodes, owners, at = steps >> 1, owners_of(sizes).take(places), positions.take(places)
-
-            entries = [table.take(slot.take(at) + nodes) for table, slot in zip(self.tables, slots)]
-            inputs = np.empty((N_TABLES + 1, len(steps)), np.float32)
-            np.multiply(entries, np.float32(1 / _LOG_ODDS_UNIT), out=inputs[:-1])
-            inputs[-1] = directions.take(recall_slots.take(at) + nodes)
-            gates = entries[-2] & 1 | (entries[-1] & 1) << 1 | (inputs[-1] != 0) * np.int16(4)
-            costs = learner.predict_and_learn(owners, gates, inputs, steps & 1)
-            active = np.flatnonzero(sizes)
-            nats[active] += np.add.reduceat(costs, np.searchsorted(owners, active))
-            n_done += block
-        return nats / np.log(2)
+        sequences = Sequences(texts)
+        slots, all_recalled = sequences.slots(list(map(len, self.tables))), sequences.recalled()
+        learner, nats = _Learner(len(texts)), np.zeros(len(texts) * _N_GATES)
+        for owners, positions in _blocks(sequences.offsets):
+            own, recalled = [slot.take(positions) for slot in slots], all_recalled.take(positions)
+            gates = self.tables[1].take(own[1]) & 1 | (self.tables[2].take(own[2]) & 1) << 1
+            gates += (recalled >= 0) * np.int16(4)
+            # Bytes that share a weight set are put side by side, so that sums run over slices.
+            order = np.argsort(gates.astype(np.uint8), kind="stable")
+            sets = (owners * _N_GATES + gates).take(order)
+            steps, places, offsets = self.trees.walk(sequences.transitions.take(positions[order]))
+
+            nodes = (steps >> 1).astype(np.intp)
+            inputs = np.zeros((N_TABLES + 1, len(steps)), np.float32)
+            for stated, table, slot in zip(inputs, self.tables, own):
+                entries = slot.take(order).take(places, mode="wrap")
+                stated[:] = table.take(np.add(entries, nodes, out=entries), mode="wrap")
+            inputs[:N_TABLES] *= 1 / _LOG_ODDS_UNIT
+            first = offsets[np.count_nonzero(recalled < 0)]
+            depths = np.arange(first, len(steps)) - offsets.take(places[first:])
+            expected = recalled.take(order.take(places[first:]))
+            inputs[-1, first:] = self.trees.directions(expected, depths, nodes[first:])
+
+            firsts = np.append(0, np.flatnonzero(sets[1:] != sets[:-1]) + 1)
+            sizes = np.diff(offsets[firsts], append=len(steps))
+            nats[sets[firsts]] += learner.predict_and_learn(sets[firsts], sizes, inputs, steps & 1)
+        return nats.reshape(-1, _N_GATES).sum(axis=1) / np.log(2)
+
+
+def _blocks(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and position of the symbols in the next block of a few texts, until all are done."""
+    lengths, n_done = np.diff(offsets), 0
+    while len(unfinished := np.flatnonzero(lengths > n_done)):
+        block = min(max(n_done, _FIRST_BLOCK_BYTES), _LAST_BLOCK_BYTES)
+        sizes = np.minimum(lengths[unfinished] - n_done, block)
+        for part in chunks(sizes, _BYTES_AT_ONCE):
+            texts = unfinished[part]
+            yield np.repeat(texts, sizes[part]), ranges(offsets[texts] + n_done, sizes[part])
+        n_done += block

@@ -14,6 +14,8 @@ from shelfloom.llm.scoring.mixer import ContextMixer
 from shelfloom.llm.scoring.training import train_mixer
 from shelfloom.llm.scoring.unigrams import LOOKUP_COLUMNS, WORD_BATCH_BYTES, Unigrams, look_up
 
+_MIXING_BATCH_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -45,14 +47,15 @@ class LanguageModel:
         so ids may be null or repeated. Other columns are ignored, and an empty table gives no
         rows. A model that was fitted on no rows knows no token and has a ``base_score`` of 0.
         """
-        tree = self.mixer.tree
+        trees = self.mixer.trees
         learned = self.mixer.tables, self.unigrams.frequent
         shared = documents.sparkSession.sparkContext.broadcast(learned)
 
         def compute(texts: Texts, rows: pa.RecordBatch) -> Columns:
             tables, frequent = shared.value
-            bits = list(map(ContextMixer(tree, tables).bits, text_runs(rows["text"])))
-            return rows["doc_id"], texts.lengths, np.concatenate(bits), *look_up(texts, frequent)
+            runs = text_runs(rows["text"], _MIXING_BATCH_BYTES)
+            bits = np.concatenate(list(map(ContextMixer(trees, tables).bits, runs)))
+            return rows["doc_id"], texts.lengths, bits, *look_up(texts, frequent)
 
         schema = f"doc_id long, n_bytes long, bits double, {LOOKUP_COLUMNS}"
         texts = documents.select(doc_id(), text_bytes())

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Texts, offsets_of
-from shelfloom.llm.corpus import Columns, arrow_schema, map_texts, text_runs
-from shelfloom.llm.scoring.contexts import N_SYMBOLS, DecisionTree, Sequences, table_sizes
+from shelfloom.llm.corpus import arrow_schema, text_runs
+from shelfloom.llm.scoring.contexts import N_TRANSITIONS, DecisionTrees, Sequences, table_sizes
 from shelfloom.llm.scoring.mixer import ContextMixer, predictions_of
 
 _MIN_SLOT_BITS = 16
-_SYMBOL_BITS = N_SYMBOLS.bit_length()
+_TRANSITION_BITS = N_TRANSITIONS.bit_length()
 _COUNTING_BATCH_BYTES = 1 << 20
 
 # Counters are shuffled in compressed pages. Those from the tasks of one team are added up first,
@@ -34,37 +34,46 @@ def train_mixer(texts: DataFrame, max_slot_bits: int) -> ContextMixer:
     Its tables have about a slot per byte of the corpus, up to two to the power ``max_slot_bits``.
     Beyond that size all bits are still counted, and rare contexts share slots.
     """
-    symbol_counts = _symbol_counts(texts)
-    n_symbols = int(symbol_counts.sum())
-    tree = DecisionTree.of(symbol_counts)
+    transitions = _transition_counts(texts)
+    n_symbols = int(transitions.sum())
+    trees = DecisionTrees.of(transitions)
     sizes = table_sizes(max(min(n_symbols.bit_length(), max_slot_bits), _MIN_SLOT_BITS))
 
     n_teams = max(1, math.ceil(n_symbols / _BYTES_PER_TEAM))
-    pages = _counted_pages(texts, tree, sizes, n_teams)
+    pages = _counted_pages(texts, trees, sizes, n_teams)
     if n_teams > 1:
         pages = _added_up(pages, _packed).withColumn("team", F.lit(0))
     finished = _added_up(pages, lambda counts: predictions_of(counts).tobytes())
     entries = np.zeros((2 * sum(sizes) // _PAGE_COUNTERS, _PAGE_COUNTERS // 2), np.int16)
     for page, _, data in finished.collect():
         entries[page] = np.frombuffer(data, np.int16)
-    return ContextMixer(tree, np.split(entries.ravel(), np.cumsum(sizes)[:-1]))
+    return ContextMixer(trees, np.split(entries.ravel(), np.cumsum(sizes)[:-1]))
 
 
-def _symbol_counts(texts: DataFrame) -> np.ndarray:
-    def compute(batch: Texts, _: pa.RecordBatch) -> Columns:
-        return np.arange(N_SYMBOLS), np.append(np.bincount(batch.data, minlength=256), len(batch))
+def _transition_counts(texts: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(N_TRANSITIONS, np.int64)
+        for run in _runs(batches):
+            counts += np.bincount(Sequences(run).transitions, minlength=N_TRANSITIONS)
+        yield pa.record_batch({"transition": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = texts.select("text").mapInArrow(count, "transition long, count long")
+    transitions, totals = partial.groupBy("transition").sum("count").toArrow()
+    return np.bincount(transitions.to_numpy(), totals.to_numpy(), N_TRANSITIONS)
 
-    partial = map_texts(texts, compute, "symbol long, count long", _COUNTING_BATCH_BYTES)
-    totals = dict(partial.groupBy("symbol").sum("count").collect())
-    return np.array([totals.get(symbol, 0) for symbol in range(N_SYMBOLS)])
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
+    return (run for rows in batches for run in text_runs(rows["text"], _COUNTING_BATCH_BYTES))
 
 
 def _counted_pages(
-    texts: DataFrame, tree: DecisionTree, sizes: list[int], n_teams: int
+    texts: DataFrame, trees: DecisionTrees, sizes: list[int], n_teams: int
 ) -> DataFrame:
-    schema, event_type = arrow_schema(_PAGES), np.min_scalar_type((max(sizes) << _SYMBOL_BITS) - 1)
+    schema = arrow_schema(_PAGES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The counters are large, so first give back what earlier tasks left in this worker.
+        pa.default_memory_pool().release_unused()
         team = TaskContext.get().partitionId() % n_teams
         counts, n_counted = np.zeros(2 * sum(sizes), np.uint32), 0
 
@@ -74,13 +83,13 @@ def _counted_pages(
                     yield pa.record_batch([[page], [team], [_packed(own)]], schema=schema)
                     own.fill(0)
 
-        for run in (run for rows in batches for run in text_runs(rows[0], _COUNTING_BATCH_BYTES)):
+        for run in _runs(batches):
             sequences = Sequences(run)
             for table_start, slots in zip(offsets_of(np.array(sizes)), sequences.slots(sizes)):
-                events = (slots << _SYMBOL_BITS | sequences.symbols).astype(event_type)
+                events = slots << _TRANSITION_BITS | sequences.transitions
                 events, repeats = np.unique(events, return_counts=True)
-                steps, places = tree.walk(events & (1 << _SYMBOL_BITS) - 1)
-                counters = 2 * (table_start + (events >> _SYMBOL_BITS).astype(np.int64))
+                steps, places, _ = trees.walk(events & (1 << _TRANSITION_BITS) - 1)
+                counters = 2 * (table_start + (events >> _TRANSITION_BITS))
                 np.add.at(counts, counters[places] + steps, repeats.astype(np.uint32)[places])
             # Hand the counters over long before one of them could overflow.
             if (n_counted := n_counted + len(sequences.symbols)) > 1 << 30:

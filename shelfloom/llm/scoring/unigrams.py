@@ -19,7 +19,7 @@ from shelfloom.sources.scratch import materialize_as_table
 
 SMOOTHING = 0.1
 # Large, because a word is counted or looked up once per batch.
-WORD_BATCH_BYTES = 1 << 23
+WORD_BATCH_BYTES = 1 << 22
 # ``gain`` sums the log10 of how much likelier than an unseen word the frequent words are.
 LOOKUP_COLUMNS = "n_words long, gain double, rare_words array<binary>"
 
