@@ -91,7 +91,7 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, item id and score of each query's ``k`` best finds that reach its floor.
 
-        In every round a query takes twice as many of its next-nearest leaves as before.
+        In every pass a query takes twice as many of its next-nearest leaves as before.
         """
         points, floors = self._projection.of_queries(queries), floors.copy()
         gaps = self._tree.gaps(points)

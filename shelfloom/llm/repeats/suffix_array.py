@@ -20,7 +20,7 @@ def _lyndon_groups(text: np.ndarray) -> tuple[list[int], list[int]]:
 
     Groups start out by first symbol and are processed from the highest down. The suffixes that a
     group points to have its prefix appended to theirs, so they move to the top of their groups.
-    A pointer of -1 wraps round to the closing sentinel, which is alone in the lowest group.
+    A pointer of -1 wraps around to the closing sentinel, which is alone in the lowest group.
     """
     counts = np.bincount(text)
     first_slots = np.cumsum(counts) - counts
