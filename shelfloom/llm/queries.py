@@ -5,7 +5,6 @@ they return digests of it, which are enough to compare two runs or two implement
 """
 
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -127,16 +126,11 @@ def token_file_round_trip(spark: SparkSession, folder: str, output: str | None =
     path = output or scratch_folder(spark, "tokens")
     documents = read_corpus_table(spark, folder, "documents")
     write_token_files(documents, path, tokenizer_file(WORD_VOCABULARY), END_ID)
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array(list(map(zlib.crc32, _packed(lists))), pa.int64())
-
-    return read_token_files(spark, path).select(
+    return read_token_files(spark, path, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.arrays import Texts, chunks, from_lists, offsets_of, to_lists
-from shelfloom.llm.corpus import BATCH_BYTES, arrow_schema, doc_id, per_worker, valid_text
+from shelfloom.llm.corpus import arrow_schema, doc_id, per_worker, valid_text
+from shelfloom.llm.tokens.ids import ID_TYPE, ids_column, ids_type
 from shelfloom.llm.tokens.library_tokenizer import LibraryTokenizer
-from shelfloom.llm.tokens.piece_cache import ID_TYPE
 from shelfloom.llm.tokens.range_coder import (
     BLOCK_IDS,
     CorruptBlockError,
@@ -32,10 +32,10 @@ FRAMES = (
     "shard int, offset long, n_tokens long, "
     "doc_ids array<long>, lengths array<long>, blocks array<binary>"
 )
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 
 _FRAME_IDS = 128 * BLOCK_IDS
 _IDS_CODED_TOGETHER = 4096 * BLOCK_IDS
+_TOKENIZING_BATCH_BYTES = 1 << 20
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -51,7 +51,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(Texts.of(batch["text"]).lengths, BATCH_BYTES):
+            for part in chunks(Texts.of(batch["text"]).lengths, _TOKENIZING_BATCH_BYTES):
                 ids, offsets = tokenizer().encode(Texts.of(batch["text"][part]))
                 ended = np.insert(ids, offsets[1:], end_id)
                 lists = to_lists(offsets + np.arange(len(offsets)), ended)
@@ -70,12 +70,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     ordered.mapInArrow(framed, FRAMES).write.option("compression", "none").parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` (the number of ids before it) and its ``ids``.
 
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
     Reading fails if a block is damaged. Only one total per shard is collected.
     """
-    frames, schema = spark.read.schema(FRAMES).parquet(path), arrow_schema(_DOCUMENTS)
+    columns = f"doc_id long, start long, ids {ids_type(packed)}"
+    frames, schema = spark.read.schema(FRAMES).parquet(path), arrow_schema(columns)
     totals = dict(sorted(frames.groupBy("shard").sum("n_tokens").collect()))
     shard_starts = dict(zip(totals, offsets_of(np.fromiter(totals.values(), np.int64)).tolist()))
 
@@ -90,10 +92,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     if not len(ids) == offsets[-1] == frame["n_tokens"]:
                         raise CorruptBlockError("a frame's blocks do not match its documents")
                     starts = shard_starts[frame["shard"]] + frame["offset"] + offsets[:-1]
-                    columns = [frame["doc_ids"], starts, to_lists(offsets, ids)]
-                    yield pa.record_batch(columns, schema=schema)
+                    own = ids_column(ids, offsets, packed)
+                    yield pa.record_batch([frame["doc_ids"], starts, own], schema=schema)
 
-    return frames.mapInArrow(decoded, _DOCUMENTS)
+    return frames.mapInArrow(decoded, columns)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,15 @@
 import json
 import re
 from array import array
+from itertools import chain, compress
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfloom.llm.arrays import Texts
+from shelfloom.llm.arrays import Texts, offsets_of
+from shelfloom.llm.tokens.ids import ID_TYPE, ids_column
 from shelfloom.llm.tokens.piece_cache import PieceCache
 
 # The steps before the model in the common kind of tokenizer that folds case and drops white space.
@@ -23,12 +27,14 @@ _WORDWISE_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Those steps respell such a word letter by letter, and split it only before the punctuation.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Those steps respell such a word letter by letter, and do not split it.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# After a letter, these start a new piece. No added token has any of them.
+_PUNCTUATION = b'!"#$%&()*+,-.:;=?@[]{}'
 _BLANK, _LETTER, _MARK = 1, 2, 4
 _BYTE_CLASSES = np.array(
     [
-        _BLANK * byte.isspace() + _LETTER * byte.isalpha() + _MARK * (byte in b".,;:!?")
+        _BLANK * byte.isspace() + _LETTER * byte.isalpha() + _MARK * (byte in _PUNCTUATION)
         for byte in map(int.to_bytes, range(256))
     ],
     np.uint8,
@@ -70,32 +76,33 @@ class LibraryTokenizer:
         folded = self._tokenizer.normalizer.normalize_str(letter)
         return self._tokenizer.pre_tokenizer.pre_tokenize_str(folded)[0][0]
 
-    def _of_texts(self, texts: list[bytes]) -> list[bytes]:
+    def _of_texts(self, texts: list[bytes]) -> pa.Array:
         encode = self._tokenizer.encode
         ids = (encode(text.decode(), add_special_tokens=False).ids for text in texts)
-        return [array("i", own).tobytes() for own in ids]
+        return pa.array([array("i", own).tobytes() for own in ids], pa.large_binary())
 
-    def _of_words(self, words: list[bytes]) -> list[bytes]:
-        tokenize, packed = self._tokenizer.model.tokenize, []
-        for word in words:
-            if plain := _PLAIN_WORD.fullmatch(word.decode()):
-                letters, marks = plain.groups()
-                tokens = tokenize(letters.translate(self._spelling))
-                if marks:
-                    tokens += tokenize(marks)
-                packed.append(array("i", [token.id for token in tokens]).tobytes())
-            else:
-                packed += self._of_texts([word])
-        return packed
+    def _of_words(self, words: list[bytes]) -> pa.Array:
+        joined = b" ".join(words).decode()
+        is_plain = np.fromiter(map(_PLAIN_WORD.fullmatch, joined.split(" ")), bool, len(words))
+        respelled = compress(joined.translate(self._spelling).split(" "), is_plain.tolist())
+        tokens = list(map(self._tokenizer.model.tokenize, respelled))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        plain = ids_column(ids, offsets_of(np.fromiter(map(len, tokens), np.int64)), packed=True)
+        others = self._of_texts(list(compress(words, ~is_plain)))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes, and the start and stop of each word in them.
 
-    Where ASCII alone shows that it changes no id, punctuation is split off and an initial capital
-    is folded, so that all spellings of a word share a place in the cache.
+    Where that certainly changes no id, punctuation is split off and an initial capital is folded,
+    so that all spellings of a word share a place in the cache.
     """
     data, classes = np.append(texts.data, np.uint8(0)), _BYTE_CLASSES.take(texts.data)
+    # In UTF-8, all characters that start with C3 are letters but for the signs × and ÷.
+    accented = np.flatnonzero(data == 0xC3) + 1
+    classes[accented[data[accented] & 0xDF != 0x97]] = _LETTER
     is_text, is_cut = classes != _BLANK, np.ones(len(data), bool)
     is_cut[1:-1] = is_text[:-1] != is_text[1:]
     is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _MARK)

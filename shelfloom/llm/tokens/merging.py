@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfloom.llm.arrays import Texts, offsets_of
-from shelfloom.llm.tokens.piece_cache import ID_TYPE
+from shelfloom.llm.tokens.ids import ID_TYPE, ids_column
 
 # Pieces up to these lengths are merged together as rows of a matrix, longer ones one by one.
 _ROW_WIDTHS = (8, 12, 20, 64)
@@ -27,7 +27,7 @@ class PairMerger:
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_TOKEN)]).T.copy()
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
+    def merge(self, pieces: list[bytes]) -> pa.Array:
         """The packed ids of each piece. A piece that is itself a token is never taken apart."""
         packed = np.empty(len(pieces), object)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -40,7 +40,7 @@ class PairMerger:
                 packed[place] = self._ranks[piece].to_bytes(ID_TYPE.itemsize, "little")
             elif len(piece) > _ROW_WIDTHS[-1]:
                 packed[place] = np.array(self._merge_long(piece), ID_TYPE).tobytes()
-        return packed.tolist()
+        return pa.array(packed, pa.large_binary())
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
@@ -65,8 +65,7 @@ class PairMerger:
             ranks[rows, before] = self._rank_of(ids[rows, before], merged)
             ranks[rows, at] = self._rank_of(merged, ids[rows, after])
         is_token = ids != _NO_TOKEN
-        offsets = offsets_of(is_token.sum(axis=1)) * ID_TYPE.itemsize
-        packed = Texts(ids[is_token].view(np.uint8), offsets).to_arrow()
+        packed = ids_column(ids[is_token], offsets_of(is_token.sum(axis=1)), packed=True)
         return packed.to_numpy(zero_copy_only=False)
 
     def _merge_long(self, piece: bytes) -> list[int]:

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfloom.llm.arrays import Texts, octets, offsets_of, ranges
-
-ID_TYPE = np.dtype("<i4")
+from shelfloom.llm.tokens.ids import ID_TYPE
 
 # A slot is four 64-bit numbers. Three are the key: a piece's bytes and its length.
 # The fourth says where its ids start in the store, and how many they are.
@@ -24,7 +23,7 @@ class PieceCache:
     key are tokenized once per batch. When the store of ids is full, everything is forgotten.
     """
 
-    def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]], slot_bits: int = 21) -> None:
+    def __init__(self, tokenize: Callable[[list[bytes]], pa.Array], slot_bits: int = 21) -> None:
         self._tokenize = tokenize
         self._slots, self._shift = np.zeros((1 << slot_bits, 4), np.uint64), 64 - slot_bits
         self._store, self._n_stored = np.empty(_STORED_IDS_PER_SLOT << slot_bits, ID_TYPE), 0
@@ -53,7 +52,7 @@ class PieceCache:
         pieces = Texts(data.take(ranges(starts, lengths)), offsets_of(lengths))
         coded = pieces.to_arrow().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = Texts.of(pa.array(self._tokenize(distinct), pa.large_binary()))
+        packed = Texts.of(self._tokenize(distinct))
         offsets = self._n_stored + packed.offsets // ID_TYPE.itemsize
         if offsets[-1] > len(self._store):
             self._store = np.resize(self._store, offsets[-1])

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 
 from shelfloom.llm.arrays import offsets_of
 
@@ -31,8 +30,12 @@ _MIXED = _TOTAL - BLOCK_IDS - 1
 # An order-2 entry is a symbol, and above it a tag that tells most colliding contexts apart.
 _PAIR_SLOTS = 1024
 _SYMBOL_LIMIT = 2 * BLOCK_IDS
+_MAX_TABLE_ID = 1 << 18
 _STEPS_PER_REWEIGHTING = 32
 _RECOUNT_STEPS = (0, 64, 256, 640, 1280, BLOCK_IDS)
+# How often a symbol has come, what followed it last, and as of the last recount its order-0 count
+# and the sum of the counts below it.
+_ENTRY = np.dtype([(name, np.uint16) for name in ("tally", "successor", "count", "below")])
 
 
 class CorruptBlockError(ValueError):
@@ -51,8 +54,9 @@ class _Model:
         n_lanes = history.shape[1]
         self._history, self._step = history, 0
         self._lanes = np.arange(n_lanes, dtype=np.int32)
-        # A symbol's count and successor are needed together, so they lie side by side.
-        self._tallies, self._after_one = np.zeros(((BLOCK_IDS + 1) * n_lanes, 2), np.uint16).T
+        # What is known of a symbol is needed at once, so it lies side by side.
+        self._entries = np.zeros((BLOCK_IDS + 1) * n_lanes, _ENTRY)
+        self._tallies, self._after_one = self._entries["tally"], self._entries["successor"]
         self._after_two = np.zeros(_PAIR_SLOTS * n_lanes, np.uint16)
         self._last = self._before_last = np.zeros(n_lanes, np.int32)
         self._slot_one, self._unseen = self._place(self._last), np.ones(n_lanes, np.int32)
@@ -85,11 +89,11 @@ class _Model:
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cumulative frequency below each symbol, and its own."""
         self._own_slot = self._place(symbols)
-        entries = self._order_zero.take(self._own_slot)
-        low = (entries >> 16) * self._scale
+        self._own = self._entries.take(self._own_slot)
+        low = self._own["below"] * self._scale
         low += self._weight_one * (symbols > self._one) + self._weight_two * (symbols > self._two)
         hits = self._recent_hits[self._step % _STEPS_PER_REWEIGHTING]
-        size = (entries & 0xFFFF) * self._scale
+        size = self._own["count"] * self._scale
         size += self._weight_two * np.equal(symbols, self._two, out=hits[0])
         size += self._weight_one * np.equal(symbols, self._one, out=hits[1])
         size += (_TOTAL - low - size) * np.equal(symbols, self._unseen, out=hits[2])
@@ -101,9 +105,9 @@ class _Model:
             self._by_count = self._counted_in_order()
             self._lane_starts = self._lanes * self._by_count.shape[1]
         is_two_first = self._two < self._one
-        past_one = targets - (self._order_zero.take(self._place(self._one)) >> 16) * self._scale
+        past_one = targets - self._entries.take(self._place(self._one))["below"] * self._scale
         past_one -= self._weight_two * is_two_first
-        past_two = targets - (self._order_zero.take(self._place(self._two)) >> 16) * self._scale
+        past_two = targets - self._entries.take(self._place(self._two))["below"] * self._scale
         past_two -= self._weight_one * ~is_two_first
         flat = targets - np.minimum(np.maximum(past_one, 0), self._weight_one)
         flat -= np.minimum(np.maximum(past_two, 0), self._weight_two)
@@ -113,7 +117,7 @@ class _Model:
     def update(self, symbols: np.ndarray) -> None:
         """Learn the symbols whose ``interval`` was just taken."""
         self._history[self._step] = symbols
-        self._tallies[self._own_slot] += 1
+        self._tallies[self._own_slot] = self._own["tally"] + 1
         self._after_one[self._slot_one] = self._history[self._step]
         self._after_two[self._slot_two] = self._history[self._step] | self._tag
         is_new = self._recent_hits[self._step % _STEPS_PER_REWEIGHTING, 2].astype(np.int32)
@@ -138,12 +142,12 @@ class _Model:
     def _recount(self) -> None:
         """Tabulate order 0. A symbol that first appears before the next recount counts once."""
         n_lanes, n_rows = len(self._lanes), int(self._unseen.max()) + self._steps_to_recount()
-        counts = self._tallies[: n_rows * n_lanes].reshape(n_rows, n_lanes)
-        # An entry is a symbol's count, and above it the sum of the counts below that symbol.
-        self._order_zero, below = np.maximum(counts, 1, dtype=np.int32), np.zeros(n_lanes, np.int32)
-        for entries in self._order_zero[1:]:
-            entries += below
-            below += entries << 16
+        table = self._entries[: n_rows * n_lanes].reshape(n_rows, n_lanes)[1:]
+        table["count"] = counts = np.maximum(table["tally"].copy(), 1)
+        total = np.zeros(n_lanes, np.uint16)
+        for below, count in zip(table["below"], counts):
+            below[:] = total
+            total += count
         self._n_counted, self._by_count = np.full(n_lanes, self._step, np.int32), None
 
     def _counted_in_order(self) -> np.ndarray:
@@ -178,13 +182,13 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     lengths = np.array(list(map(len, blocks)))
     if not 0 < lengths.min() <= lengths.max() <= BLOCK_IDS:
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids")
-    symbols, fronts = np.zeros((len(blocks), lengths.max()), np.uint16), []
+    symbols, fronts = np.ones((len(blocks), lengths.max()), np.uint16), []
     for row, ids in zip(symbols, blocks):
-        row[: len(ids)], distinct = pd.factorize(ids)
+        row[: len(ids)], distinct = _numbered(ids)
         id_bytes = 2 if distinct.max() < 1 << 16 else 4
         header = struct.pack(_HEADER, _MAGIC, _checksum(ids), len(ids), len(distinct), id_bytes)
         fronts.append(header + distinct.astype(f"<u{id_bytes}").tobytes())
-    streams = _encode_symbols(_transposed(symbols) + 1, lengths)
+    streams = _encode_symbols(_transposed(symbols), lengths)
     return [front + digits.tobytes() for front, digits in zip(fronts, streams)]
 
 
@@ -203,6 +207,18 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     return decoded
 
 
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a block, and its distinct ids in the order of their first appearance."""
+    is_dense = ids.max() < _MAX_TABLE_ID
+    keys = ids.astype(np.intp) if is_dense else np.unique(ids, return_inverse=True)[1]
+    table, places = np.empty(_MAX_TABLE_ID, np.uint16), np.arange(len(ids), dtype=np.uint16)
+    table[keys] = BLOCK_IDS
+    np.minimum.at(table, keys, places)
+    firsts = np.flatnonzero(table.take(keys) == places)
+    table[keys.take(firsts)] = places[: len(firsts)] + 1
+    return table.take(keys), ids.take(firsts)
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 

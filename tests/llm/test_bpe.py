@@ -57,7 +57,7 @@ def test_all_kinds_of_characters_and_endless_words_get_the_librarys_ids(encoder,
 
 
 def test_a_full_cache_still_gives_every_id():
-    cache = PieceCache(lambda pieces: [struct.pack("<i", int(p)) for p in pieces], slot_bits=1)
+    cache = PieceCache(lambda new: pa.array([struct.pack("<i", int(p)) for p in new]), slot_bits=1)
     for numbers in (range(30), [3, 29, 3, 40], [40, 3], []):
         pieces = Texts.of(pa.array([str(number).zfill(number) for number in numbers], pa.string()))
         ids, _ = cache.encode(pieces.data, pieces.offsets[:-1], pieces.lengths)
