@@ -4,13 +4,9 @@ They apply one operator to a whole table. Where the operator's output is as larg
 they return digests of it, which are enough to compare two runs or two implementations.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import from_lists
 from shelfloom.llm.chat import rotate_perspectives
 from shelfloom.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from shelfloom.llm.decontamination import find_contamination
@@ -49,17 +45,13 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of byte-level BPE tokens and digests of them and their decoding."""
-    ranks = tokenizer_file(BYTE_VOCABULARY)
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in _packed(lists)], pa.string())
-
-    return bpe.encode(read_corpus_table(spark, folder, "documents"), ranks).select(
+    documents = read_corpus_table(spark, folder, "documents")
+    encoded = bpe.encode(documents, tokenizer_file(BYTE_VOCABULARY), packed=True, with_decoded=True)
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -132,10 +124,3 @@ def token_file_round_trip(spark: SparkSession, folder: str, output: str | None =
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
-
-
-def _packed(lists: pa.ListArray) -> list[memoryview]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    offsets, values = from_lists(lists)
-    ids = values.to_numpy().astype("<i4", copy=False)
-    return [ids[start:stop].data for start, stop in zip(offsets, offsets[1:])]

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, chunks, from_lists, offsets_of, to_lists
+from shelfloom.llm.arrays import Texts, chunks, from_lists, offsets_of
 from shelfloom.llm.corpus import Columns, doc_id, map_texts, per_worker, valid_text
+from shelfloom.llm.tokens.ids import ID_TYPE, ids_column, ids_type
 from shelfloom.llm.tokens.merging import PairMerger
 from shelfloom.llm.tokens.piece_cache import PieceCache
 from shelfloom.llm.tokens.pretokenizer import Pretokenizer, codepoint_classes
@@ -36,6 +37,11 @@ def _spellings(ranks: dict[bytes, int]) -> pa.BinaryArray:
     return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
+def _joined(tokens: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+    flat = Texts.of(tokens)
+    return Texts(flat.data, flat.offsets[offsets]).to_arrow().cast(pa.binary())
+
+
 @dataclass(frozen=True)
 class Encoded:
     """A batch's ``ids``, the ``offsets`` of each text's ids, and each id's bytes in the batch."""
@@ -51,7 +57,8 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], classes: np.ndarray) -> None:
         self._pretokenizer = Pretokenizer(classes)
         self._cache = PieceCache(PairMerger(ranks).merge)
-        self._token_lengths = Texts.of(_spellings(ranks)).lengths
+        self.spellings = _spellings(ranks)
+        self._token_lengths = Texts.of(self.spellings).lengths
 
     @classmethod
     def on_workers(cls, spark: SparkSession, ranks_path: str) -> Callable[[], "Encoder"]:
@@ -66,23 +73,32 @@ class Encoder:
         return Encoded(ids, id_offsets[piece_offsets], offsets_of(self._token_lengths.take(ids)))
 
 
-def encode(documents: DataFrame, ranks_path: str) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks_path: str, packed: bool = False, with_decoded: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, the token ``ids``, and the ``offsets`` of their first bytes in the text.
 
-    Any slice of the ids decodes to the text's bytes from its first offset on. Special tokens are
-    ordinary text. Null and empty texts have no ids, long ones are encoded whole, and ill-formed
-    bytes count as U+FFFD. Rows are independent, so ids may be null or repeated. Other columns are
-    ignored, and an empty table gives an empty one.
+    Any slice of the ids decodes to the text's bytes from its first offset on. Both are arrays, or
+    ``packed`` as little-endian 32-bit integers. ``with_decoded`` adds the bytes that the ids spell
+    as ``decoded``, which spares a second trip to Python through ``decode``.
+
+    Special tokens are ordinary text. Null and empty texts have no ids, long ones are encoded whole,
+    and ill-formed bytes count as U+FFFD. Rows are independent, so ids may be null or repeated.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     encoder = Encoder.on_workers(documents.sparkSession, ranks_path)
 
     def compute(texts: Texts, rows: pa.RecordBatch) -> Columns:
         tokens = encoder().encode(texts)
         text_starts = np.repeat(texts.offsets[:-1], np.diff(tokens.offsets))
-        starts = (tokens.byte_offsets[:-1] - text_starts).astype(np.int32)
-        return rows["doc_id"], *(to_lists(tokens.offsets, flat) for flat in (tokens.ids, starts))
-
-    schema = "doc_id long, ids array<int>, offsets array<int>"
+        starts = (tokens.byte_offsets[:-1] - text_starts).astype(ID_TYPE)
+        columns = [ids_column(flat, tokens.offsets, packed) for flat in (tokens.ids, starts)]
+        if with_decoded:
+            columns.append(_joined(encoder().spellings.take(tokens.ids), tokens.offsets))
+        return rows["doc_id"], *columns
+
+    schema = f"doc_id long, ids {ids_type(packed)}, offsets {ids_type(packed)}"
+    schema += ", decoded binary" if with_decoded else ""
     texts = documents.select(doc_id(), valid_text())
     return map_texts(texts, compute, schema, ENCODING_BATCH_BYTES)
 
@@ -99,9 +115,7 @@ def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
         unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
         is_void = lists.is_null().to_numpy(zero_copy_only=False)
         is_void |= np.diff(np.searchsorted(unknown, offsets)) > 0
-        flat = Texts.of(tokens)
-        texts = Texts(flat.data, flat.offsets[offsets]).to_arrow().cast(pa.binary())
-        return texts.take(pa.array(np.arange(len(lists)), mask=is_void))
+        return _joined(tokens, offsets).take(pa.array(np.arange(len(lists)), mask=is_void))
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
