@@ -80,8 +80,10 @@ class LabelModel:
         parents = _spanning_forest(information * (np.abs(correlations) >= min_correlation))
 
         voters = np.arange(n_voters)
-        is_root = (parents == voters)[:, None, None]
-        pairs = np.where(is_root, apart[:, voters, voters], joint[:, parents, voters])
+        # Each row gets one imagined, independent vote. Otherwise a trace of a text would convince
+        # the model that voters who agree on it are just wrong together.
+        has_parent = (parents != voters)[:, None, None]
+        pairs = seen[:, parents, voters] * has_parent + single[:, :, None]
         right = shares[0] * single[0, :, CLEAN] + shares[1] * single[1, :, TOXIC]
         wrong = shares[0] * single[0, :, TOXIC] + shares[1] * single[1, :, CLEAN]
         tables = pairs / pairs.sum(axis=3, keepdims=True)
