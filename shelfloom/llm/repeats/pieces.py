@@ -26,6 +26,7 @@ _PIECES_PER_ARRAY = 64
 class Piece(NamedTuple):
     """A piece, how often it occurs, and where one occurrence has its first window."""
 
+    width: int
     core: bytes
     left: bytes
     right: bytes
@@ -72,26 +73,26 @@ class Runs:
             yield xxh3_128_digest(data[core:after]), data[first:core], data[after:end]
 
 
-def unique_runs(pieces: Iterator[Piece], width: int) -> Iterator[tuple[int, int, int, int]]:
+def unique_runs(pieces: Iterator[Piece]) -> Iterator[tuple[int, int, int, int]]:
     """The row key, start and stop of the runs of windows that occur only once.
 
-    ``pieces`` are distinct and arrive grouped by core. The groups in which different pieces meet
-    are suffix-sorted, a few at a time.
+    ``pieces`` are distinct and arrive grouped by width and core. The groups in which different
+    pieces meet are suffix-sorted, a few at a time.
     """
-    contested, n_contested = [], 0
-    for _, group in groupby(pieces, attrgetter("core")):
-        first, *others = group
-        if others:
-            contested.append([first, *others])
-            n_contested += 1 + len(others)
-        elif first.copies == 1:
-            stop = first.start + len(first.left) + len(first.right) + 2 - width
-            yield first.key_id, first.key_hash, first.start, stop
-        if n_contested >= _PIECES_PER_ARRAY:
+    for width, of_width in groupby(pieces, attrgetter("width")):
+        contested, n_contested = [], 0
+        for _, (first, *others) in groupby(of_width, attrgetter("core")):
+            if others:
+                contested.append([first, *others])
+                n_contested += 1 + len(others)
+            elif first.copies == 1:
+                stop = first.start + len(first.left) + len(first.right) + 2 - width
+                yield first.key_id, first.key_hash, first.start, stop
+            if n_contested >= _PIECES_PER_ARRAY:
+                yield from _sort_out(contested, width)
+                contested, n_contested = [], 0
+        if contested:
             yield from _sort_out(contested, width)
-            contested, n_contested = [], 0
-    if contested:
-        yield from _sort_out(contested, width)
 
 
 def _sort_out(groups: list[list[Piece]], width: int) -> Iterator[tuple[int, int, int, int]]:

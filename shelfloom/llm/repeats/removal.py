@@ -40,10 +40,12 @@ MIN_LENGTH = 400
 MAX_PIECES_PER_CORE = 500
 
 _PLACE = "key_id long, key_hash long, start long"
+_SPANS = "array<struct<start: long, stop: long>>"
 _CONTENT = ["core", "left", "right"]
 _BEYOND_ANY_TEXT = 2**31
 _SPLIT_FACTOR = 8
 _RUNS_PER_BATCH = 10_000
+_WINDOWS_PER_STRETCH = 1 << 17
 
 
 def repeated_spans(
@@ -79,13 +81,16 @@ def remove_repeats(
     dropped; those whose text was null or empty to begin with stay as they are. Where a text is
     cut, ``length_column`` is set to its new number of characters.
     """
-    text = F.col("row.text").cast("string").cast("binary")
+    text = F.col("bytes")
 
     def whole_characters(run: Column) -> Column:
         return _span(_boundary(text, run["start"], 1), _boundary(text, run["stop"], -1))
 
     kept = _concatenate(text, F.transform("kept_runs", whole_characters))
-    cut = _with_kept_runs(documents, min_length, max_pieces).withColumn("kept", kept)
+    # The cast copies the text. As a plain column, Spark would repeat it for every span.
+    as_bytes = F.explode(F.array(F.col("row.text").cast("string").cast("binary")))
+    rows = _with_kept_runs(documents, min_length, max_pieces).withColumn("bytes", as_bytes)
+    cut = rows.withColumn("kept", kept)
     is_whole = F.octet_length("kept") == F.col("n_bytes")
     shortened = F.col("row").withField("text", F.col("kept"))
     if length_column:
@@ -102,7 +107,8 @@ def _with_kept_runs(documents: DataFrame, length: int, max_pieces: int) -> DataF
     texts = documents.select(*row_key(), text_bytes())
     screened = materialize_as_table(_merged(_runs_with_unique_core(texts, length)))
     width = _power_of_two(length // 3)
-    pieces = _cut_pieces(_stretches_left_open(texts, screened, length), length, width)
+    undecided = texts.join(screened.hint("shuffle_hash"), ROW_KEY, "left")
+    pieces = _cut_pieces(_stretches(undecided, length), length, width)
     runs = screened.select(*ROW_KEY, F.inline("unique"))
     unique = materialize_as_table(_merged(runs.union(_sorted_out(pieces, width, max_pieces))))
 
@@ -123,22 +129,28 @@ def _runs_with_unique_core(texts: DataFrame, length: int) -> DataFrame:
         runs = Runs.of(batch, length, width)
         cores, first, copies = np.unique(runs.core_hash, return_index=True, return_counts=True)
         text = runs.text[first]
-        bounds = runs.start[first] - batch.offsets[text], runs.stop[first] - batch.offsets[text]
+        shifts = (rows["start"].to_numpy() - batch.offsets[:-1])[text]
+        bounds = runs.start[first] + shifts, runs.stop[first] + shifts
         return cores, copies, *rows.select(ROW_KEY).take(text).columns, *bounds
 
-    runs = map_texts(texts, compute, f"core long, copies long, {_PLACE}, stop long")
+    unscreened = _stretches(texts.withColumn("unique", F.lit(None).cast(_SPANS)), length)
+    runs = map_texts(unscreened, compute, f"core long, copies long, {_PLACE}, stop long")
     return _count_copies(runs, ["core"]).where("copies = 1").drop("core", "copies")
 
 
-def _stretches_left_open(texts: DataFrame, screened: DataFrame, length: int) -> DataFrame:
-    """The ``text`` and ``start`` of each stretch whose windows are not yet known to be unique."""
-    text = F.col("text")
-    stretches = F.transform(
-        _covered_bytes(F.octet_length(text), length),
-        lambda span: F.struct(span["start"].alias("start"), _bytes_in(text, span).alias("text")),
-    )
-    joined = texts.join(screened.hint("shuffle_hash"), ROW_KEY, "left")
-    return joined.select(*ROW_KEY, F.inline(stretches))
+def _stretches(texts: DataFrame, length: int) -> DataFrame:
+    """The windows that are not known to be ``unique``, as bounded ``text`` with its ``start``."""
+    text, step = F.col("text"), F.lit(_WINDOWS_PER_STRETCH)
+
+    def cut_up(span: Column) -> Column:
+        def stretch(start: Column) -> Column:
+            own = _span(start, F.least(start + step + length - 1, span["stop"]))
+            return F.struct(start.alias("start"), _bytes_in(text, own).alias("text"))
+
+        return F.transform(F.sequence(span["start"], span["stop"] - length, step), stretch)
+
+    stretches = F.flatten(F.transform(_covered_bytes(F.octet_length(text), length), cut_up))
+    return texts.select(*ROW_KEY, F.inline(stretches))
 
 
 def _cut_pieces(stretches: DataFrame, length: int, width: int) -> DataFrame:
@@ -160,29 +172,30 @@ def _count_copies(rows: DataFrame, content: list[str]) -> DataFrame:
 
 def _sorted_out(pieces: DataFrame, width: int, max_pieces: int) -> DataFrame:
     """The unique runs among ``pieces``. Splitting ends at width 1, where a core has one piece."""
-    found = []
+    levels = []
     while True:
         pieces = materialize_as_table(_count_copies(pieces, _CONTENT))
         sizes = pieces.groupBy("core").count()
         crowded = materialize_as_table(sizes.where(F.col("count") > max_pieces).select("core"))
         if not (n_crowded := crowded.count()):
-            return reduce(DataFrame.union, found, _suffix_sorted(pieces, width))
+            levels.append(pieces.withColumn("width", F.lit(width)))
+            return _suffix_sorted(reduce(DataFrame.unionByName, levels))
         crowded = broadcast_if_few(crowded, n_crowded)
-        found.append(_suffix_sorted(pieces.join(crowded, "core", "left_anti"), width))
+        levels.append(pieces.join(crowded, "core", "left_anti").withColumn("width", F.lit(width)))
         narrower = max(1, width // _SPLIT_FACTOR)
         pieces = _lengthen_cores(pieces.join(crowded, "core", "left_semi"), width, narrower)
         width = narrower
 
 
-def _suffix_sorted(pieces: DataFrame, width: int) -> DataFrame:
+def _suffix_sorted(pieces: DataFrame) -> DataFrame:
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        runs = unique_runs(map(Piece._make, rows), width)
+        runs = unique_runs(map(Piece._make, rows))
         while some := list(islice(runs, _RUNS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), [*ROW_KEY, "start", "stop"])
 
     dealt = pieces.repartition(shuffle_partitions(pieces.sparkSession), "core")
-    ordered = dealt.sortWithinPartitions("core").select(*Piece._fields)
+    ordered = dealt.sortWithinPartitions("width", "core").select(*Piece._fields)
     return ordered.mapInArrow(sort_out, f"{_PLACE}, stop long")
 
 

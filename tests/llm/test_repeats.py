@@ -64,7 +64,8 @@ def test_matches_of_exactly_the_minimum_length_count_and_odd_rows_are_defined(sp
 
 
 @pytest.mark.parametrize("length, max_pieces", [(1, 500), (12, 500), (50, 3)])
-def test_dense_repeats_match_brute_force(spark, length, max_pieces):
+def test_dense_repeats_match_brute_force(spark, monkeypatch, length, max_pieces):
+    monkeypatch.setattr("shelfloom.llm.repeats.removal._WINDOWS_PER_STRETCH", 40)
     chance = random.Random(length)
     motifs = ["".join(chance.choices("ab", k=chance.randint(1, 25))) for _ in range(5)]
     rows = [(n, "".join(chance.choices(motifs, k=chance.randint(0, 14)))) for n in range(60)]
