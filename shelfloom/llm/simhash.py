@@ -26,6 +26,8 @@ from shelfloom.llm.corpus import (
     with_row_key,
 )
 from shelfloom.operators.grouping import connected_roots
+from shelfloom.operators.ranking import first_per_group
+from shelfloom.sizing import shuffle_partitions
 from shelfloom.skew import HotKeys, salted_join
 from shelfloom.sources.scratch import materialize_as_table
 
@@ -63,9 +65,9 @@ def drop_near_duplicates(
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     groups = _members(prints, F.min(precedence), max_distance).groupBy("root")
     keepers = groups.agg(F.min("first").alias("first")).select("first.*")
-    order = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = with_row_key(documents).join(keepers, ROW_KEY, "left_semi")
-    return kept.withColumn("copy", F.row_number().over(order)).where("copy = 1").select("row.*")
+    tie_breaker = F.xxhash64(F.col("row").cast("string"))
+    rows = first_per_group(with_row_key(documents), ROW_KEY, [tie_breaker])
+    return rows.join(keepers, ROW_KEY, "left_semi").select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -103,7 +105,10 @@ def ball_links(distinct_prints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance <= _MAX_RADIUS:
         raise ValueError(f"max_distance must be between 0 and {_MAX_RADIUS}")
     flips = F.explode(array_literal(_flip_masks((max_distance + 1) // 2), "bigint")).alias("flips")
-    variants = distinct_prints.select("fingerprint", flips).select(
+    # Every row becomes a whole ball, so the number of tasks must not follow the input's size.
+    n_tasks = shuffle_partitions(distinct_prints.sparkSession)
+    dealt = distinct_prints.select("fingerprint").repartition(n_tasks, "fingerprint")
+    variants = dealt.select("fingerprint", flips).select(
         F.col("fingerprint").bitwiseXOR(F.col("flips")).alias("variant"), "flips"
     )
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("flips"), "flips")
