@@ -56,10 +56,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The text is decoded from the ids, so it is what a model will see. Null becomes empty.
     """
-    ranks = tokenizer_file(BYTE_VOCABULARY)
-    text = bpe.decode(spark, "ids", ranks).cast("string")
-    n_tokens = F.size("ids").cast("long")
-    return bpe.encode(docs, ranks).withColumns({"n_tokens": n_tokens, "text": text})
+    encoded = bpe.encode(docs, tokenizer_file(BYTE_VOCABULARY), with_decoded=True)
+    added = {"n_tokens": F.size("ids").cast("long"), "text": F.col("decoded").cast("string")}
+    return encoded.withColumns(added).drop("decoded")
 
 
 STAGES = [
