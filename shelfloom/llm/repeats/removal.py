@@ -12,7 +12,7 @@ Only *unique* windows are reported back to their documents; all others are repea
 ever joined to the occurrences of a popular passage, however many they are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import islice
 
@@ -37,6 +37,7 @@ from shelfloom.sizing import shuffle_partitions
 from shelfloom.sources.scratch import materialize_as_table
 
 MIN_LENGTH = 400
+MIN_WORDS = 51
 MAX_PIECES_PER_CORE = 500
 
 _PLACE = "key_id long, key_hash long, start long"
@@ -61,7 +62,8 @@ def repeated_spans(
     """
     texts = documents.select(doc_id(), text_bytes())
     text, runs = F.col("row.text"), F.col("kept_runs")
-    return _with_kept_runs(texts, min_length, max_pieces).select(
+    rows = _with_passages(texts, min_length, max_pieces)
+    return rows.withColumn("kept_runs", _gaps(F.col("passages"), F.col("n_bytes"))).select(
         "row.doc_id",
         "n_bytes",
         _gaps(runs, F.col("n_bytes")).alias("removed"),
@@ -74,23 +76,28 @@ def remove_repeats(
     min_length: int = MIN_LENGTH,
     max_pieces: int = MAX_PIECES_PER_CORE,
     length_column: str | None = None,
+    only: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The documents with their ``repeated_spans`` cut out of ``text``, and all other columns.
 
     A character goes whole if any of its bytes does. Documents that lose all their text are
     dropped; those whose text was null or empty to begin with stay as they are. Where a text is
     cut, ``length_column`` is set to its new number of characters.
+
+    A *passage* is a longest span in which every string of ``min_length`` bytes is repeated.
+    ``only``, such as ``is_long_passage``, gets the bytes of each and says whether it is to be cut.
     """
-    text = F.col("bytes")
+    text, passages = F.col("bytes"), F.col("passages")
+    if only:
+        passages = F.filter(passages, lambda span: only(_bytes_in(text, span)))
 
     def whole_characters(run: Column) -> Column:
         return _span(_boundary(text, run["start"], 1), _boundary(text, run["stop"], -1))
 
-    kept = _concatenate(text, F.transform("kept_runs", whole_characters))
-    # The cast copies the text. As a plain column, Spark would repeat it for every span.
-    as_bytes = F.explode(F.array(F.col("row.text").cast("string").cast("binary")))
-    rows = _with_kept_runs(documents, min_length, max_pieces).withColumn("bytes", as_bytes)
-    cut = rows.withColumn("kept", kept)
+    kept = _concatenate(text, F.transform(_gaps(passages, F.col("n_bytes")), whole_characters))
+    as_bytes = F.col("row.text").cast("string").cast("binary")
+    rows = _with_passages(documents, min_length, max_pieces).withColumn("bytes", _once(as_bytes))
+    cut = rows.withColumn("kept", _once(kept))
     is_whole = F.octet_length("kept") == F.col("n_bytes")
     shortened = F.col("row").withField("text", F.col("kept"))
     if length_column:
@@ -100,8 +107,24 @@ def remove_repeats(
     return cut.where(is_whole | (F.col("kept") != "")).select(row).select("row.*")
 
 
-def _with_kept_runs(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    """Each input ``row`` with its ``n_bytes`` and the byte spans that stay, ``kept_runs``."""
+def is_long_passage(
+    passage: Column, min_words: int = MIN_WORDS, min_length: int = MIN_LENGTH
+) -> Column:
+    """Whether bytes hold ``min_words`` words, or number ``min_length`` however they are spaced.
+
+    Words end at ASCII white space. A part of a word at either end counts as one.
+    """
+    n_words = F.regexp_count(passage.cast("string"), F.lit(r"\S+"))
+    return (F.octet_length(passage) >= min_length) | (n_words >= min_words)
+
+
+def _once(costly: Column) -> Column:
+    """A column that is computed once per row. Spark may repeat a plain one wherever it is used."""
+    return F.explode(F.array(costly))
+
+
+def _with_passages(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
+    """Each input ``row`` with its ``n_bytes`` and the byte spans of its repeated ``passages``."""
     if length < 1 or max_pieces < 1:
         raise ValueError("min_length and max_pieces must be positive")
     texts = documents.select(*row_key(), text_bytes())
@@ -113,9 +136,9 @@ def _with_kept_runs(documents: DataFrame, length: int, max_pieces: int) -> DataF
     unique = materialize_as_table(_merged(runs.union(_sorted_out(pieces, width, max_pieces))))
 
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    kept_runs = _gaps(_covered_bytes(n_bytes, length), n_bytes).alias("kept_runs")
+    passages = _covered_bytes(n_bytes, length).alias("passages")
     joined = with_row_key(documents).join(unique.hint("shuffle_hash"), ROW_KEY, "left")
-    return joined.select("row", n_bytes.alias("n_bytes"), kept_runs)
+    return joined.select("row", n_bytes.alias("n_bytes"), passages)
 
 
 def _power_of_two(at_most: int) -> int:

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(words)
 
 
+def terse_prose(seed: int, n_words: int) -> str:
+    """Words of four ASCII letters, so that even 80 of them take fewer than 400 bytes."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(ascii_lowercase, k=4)) for _ in range(n_words))
+
+
 def odd_rows() -> Rows:
     """Nulls, empty, blank and very long texts, repeated rows and repeated ids."""
     repeated = (905, prose(905, 120))

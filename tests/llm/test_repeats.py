@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfloom.llm import queries
-from shelfloom.llm.repeats.removal import remove_repeats, repeated_spans
+from shelfloom.llm.repeats.removal import is_long_passage, remove_repeats, repeated_spans
 from shelfloom.llm.repeats.suffix_array import suffix_array
 from tests.builders import tuples
-from tests.llm.corpora import Rows, documents, in_order, odd_rows, prose
+from tests.llm.corpora import Rows, documents, in_order, odd_rows, prose, terse_prose
 
 
 def brute_force(rows: Rows, length: int) -> list[tuple]:
@@ -89,6 +89,16 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     assert tuples(cut, "doc_id", "text", "row") == in_order(expected)
 
 
+def test_only_passages_of_many_words_or_many_bytes_are_cut_on_request(spark):
+    long_ones = [terse_prose(1, 51), terse_prose(2, 100).replace(" ", "")]
+    short_ones = [terse_prose(3, 50), terse_prose(4, 100).replace(" ", "")[1:]]
+    framed = [f"{a}{passage}{b}" for passage in long_ones + short_ones for a, b in ("<>", "[]")]
+    # Side by side, two short passages are still not one long one.
+    rows = list(enumerate([*framed, "".join(short_ones), None, ""]))
+    cut = remove_repeats(documents(spark, rows), 200, only=is_long_passage)
+    assert tuples(cut, "doc_id", "text") == in_order([*enumerate(["<>", "[]"] * 2), *rows[4:]])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert found(spark, []) == []
 
