@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from shelfloom.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from shelfloom.llm.decontamination import drop_contaminated
 from shelfloom.llm.queries import BYTE_VOCABULARY, TOXICITY_FOLDS
-from shelfloom.llm.repeats.removal import remove_repeats
+from shelfloom.llm.repeats.removal import is_long_passage, remove_repeats
 from shelfloom.llm.simhash import drop_near_duplicates
 from shelfloom.llm.tokens import bpe
 from shelfloom.llm.toxicity.classifier import ToxicityModel
 from shelfloom.session import session_builder
 from shelfloom.sources.scratch import materialize_as_table
 
+# Fifty-one words take more bytes than this, unless they average fewer than three letters.
+MATCH_BYTES = 200
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, trained on them and ``labels``, scores below 0.5.
@@ -39,11 +42,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and keep ``n_chars`` right.
+    """Cut repeated passages of over 50 words or of 400 bytes or more, and keep ``n_chars`` right.
 
-    Documents that lose all their text go. Null and empty texts stay as they are.
+    Shorter ones, such as licence lines, stay, as does anything under ``MATCH_BYTES``. Documents
+    that lose all their text go. Null and empty texts stay as they are.
     """
-    return remove_repeats(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return remove_repeats(docs, MATCH_BYTES, length_column=length_column, only=is_long_passage)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
