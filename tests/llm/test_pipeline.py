@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import tuples
-from tests.llm.corpora import Rows, documents, in_order, odd_rows, prose
+from tests.llm.corpora import Rows, documents, in_order, odd_rows, prose, terse_prose
 
 PASSAGE, ITEM = prose(500, 90), prose(501, 30)
+TERSE_PASSAGE, STOCK_PHRASE = terse_prose(502, 51), terse_prose(503, 45)
 
 
 def write_corpus(spark, folder: Path, rows: Rows, labels: Rows, items: Rows) -> str:
@@ -27,6 +28,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     toxic = [(number, f"{prose(number, 40)} stupid worthless idiot") for number in range(100, 115)]
     copies = [(200, clean[0][1]), (201, clean[1][1].replace("k", "K"))]
     sharing = [(300, f"{prose(300, 70)}<{PASSAGE}>"), (301, f"[{PASSAGE}]{prose(301, 70)}")]
+    sharing += [(302, f"{prose(302, 70)}<{TERSE_PASSAGE}>"), (303, f"[{TERSE_PASSAGE}]")]
+    clean += [(number, f"{prose(number, 70)}\n{STOCK_PHRASE}") for number in (304, 305)]
     leak = [(400, f"{prose(400, 200)} {ITEM} {prose(401, 200)}")]
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(0, 115, 2)]
     rows = clean + toxic + copies + sharing + leak + odd_rows()
@@ -46,6 +49,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     decoded = tuples(results[-1], "doc_id", "text")
     assert decoded == in_order((doc_id, text or "") for doc_id, text, _ in kept)
     assert {*clean, (300, f"{prose(300, 70)}<>"), (905, prose(905, 120))} <= set(decoded)
+    assert {(302, f"{prose(302, 70)}<>"), (303, "[]")} <= set(decoded)
 
 
 def test_empty_tables_pass_through(spark, tmp_path):
