@@ -1,7 +1,11 @@
 """The corpus pipeline on planted cases. The insults are made up for the test."""
 
+import re
+from collections import Counter
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -23,6 +27,30 @@ def write_corpus(spark, folder: Path, rows: Rows, labels: Rows, items: Rows) ->
     return str(folder)
 
 
+def words(text: bytes) -> tuple[bytes, ...]:
+    return tuple(text.split())
+
+
+def repeats(rows: Rows, units: Callable[[bytes], Sequence], length: int) -> dict[int, list[bool]]:
+    """Whether each run of ``length`` units occurs elsewhere too, for the texts where one does."""
+    split = {doc_id: units((text or "").encode()) for doc_id, text in rows}
+    runs = {
+        doc_id: [hash(own[start : start + length]) for start in range(len(own) - length + 1)]
+        for doc_id, own in split.items()
+    }
+    counts = Counter(run for own in runs.values() for run in own)
+    flags = {doc_id: [counts[run] > 1 for run in own] for doc_id, own in runs.items()}
+    return {doc_id: own for doc_id, own in flags.items() if any(own)}
+
+
+@pytest.fixture(scope="module")
+def cut_sample(spark, tables) -> tuple[Rows, Rows]:
+    """The sample documents before and after their repeated passages are cut."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tables)
+    return tuples(docs, "doc_id", "text"), tuples(cut, "doc_id", "text")
+
+
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     clean = [(number, prose(number, 80)) for number in range(100)]
     toxic = [(number, f"{prose(number, 40)} stupid worthless idiot") for number in range(100, 115)]
@@ -52,6 +80,35 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert {(302, f"{prose(302, 70)}<>"), (303, "[]")} <= set(decoded)
 
 
+def test_no_long_passage_of_the_sample_stays_repeated(cut_sample):
+    before, after = cut_sample
+    assert repeats(before, words, 51) and not repeats(after, words, 51)
+
+
+def test_the_cuts_in_the_sample_match_brute_force(cut_sample):
+    before, after = cut_sample
+    expected, length = dict(before), corpus_pipeline.MATCH_BYTES
+    for doc_id, flags in repeats(before, bytes, length).items():
+        text = expected[doc_id].encode()
+        marked = bytearray(text)
+        for run in re.finditer(b"\x01+", bytes(flags)):
+            passage = slice(run.start(), run.end() + length - 1)
+            if len(text[passage]) >= 400 or len(words(text[passage])) > 50:
+                marked[passage] = b"\xff" * len(text[passage])
+        expected[doc_id] = marked.decode(errors="ignore")
+        if not expected[doc_id]:
+            del expected[doc_id]
+    assert after == in_order(expected.items())
+
+
+@pytest.mark.xfail(strict=True, reason="overlapping matches with different texts form one passage")
+def test_only_texts_with_a_long_passage_that_recurs_in_one_piece_are_cut(cut_sample):
+    before, after = cut_sample
+    # The first and last of a passage's 51 words may match only in part.
+    sharing = repeats(before, words, 49) | repeats(before, bytes, 400)
+    assert {doc_id for doc_id, _ in set(before) - set(after)} <= set(sharing)
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert (result.count(), result.columns) == (0, ["doc_id", "ids", "offsets", "n_tokens", "text"])
