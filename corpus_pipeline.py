@@ -44,8 +44,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages of over 50 words or of 400 bytes or more, and keep ``n_chars`` right.
 
-    Shorter ones, such as licence lines, stay, as does anything under ``MATCH_BYTES``. Documents
-    that lose all their text go. Null and empty texts stay as they are.
+    Shorter ones, such as licence lines, stay, as does anything under ``MATCH_BYTES``. Matches that
+    overlap by about that much count as one passage, even if they are with different documents.
+    Documents that lose all their text go. Null and empty texts stay as they are.
     """
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return remove_repeats(docs, MATCH_BYTES, length_column=length_column, only=is_long_passage)
