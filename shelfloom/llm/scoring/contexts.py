@@ -1,10 +1,11 @@
-"""Texts as sequences of binary decisions, and the hashed contexts in which these are counted."""
+"""Texts as sequences of binary decisions, and the contexts in which these are counted."""
 
 import heapq
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 from shelfloom.llm.arrays import Texts, octets, offsets_of, owners_of, scramble
 
@@ -12,6 +13,12 @@ END = 256
 N_SYMBOLS = END + 1
 # A transition is a symbol together with the byte before it, as ``byte * N_SYMBOLS + symbol``.
 N_TRANSITIONS = 256 * N_SYMBOLS
+# An event is a symbol in a context. From the top, its 64 bits are 45 that tell the context, 2 for
+# the context's table, 8 for its last byte, and the symbol. With symbol 0, it is the context's key.
+SYMBOL_BITS = 9
+SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
+_TABLE_SHIFT = SYMBOL_BITS + 8
+_CONTEXT_SHIFT = _TABLE_SHIFT + 2
 
 # The contexts that are counted over the corpus: these numbers of bytes, and the word so far,
 # which is told by its length and last eight bytes.
@@ -76,9 +83,9 @@ def _huffman_paths(counts: np.ndarray) -> list[list[int]]:
     return paths
 
 
-def table_sizes(slot_bits: int) -> list[int]:
-    """The slots in each context's table. A short context cannot fill a large one."""
-    return [1 << min(slot_bits, 8 * order + 4) for order in ORDERS] + [1 << slot_bits]
+def transitions_of(events: np.ndarray) -> np.ndarray:
+    """The transition that each event makes."""
+    return (events >> SYMBOL_BITS & 255) * N_SYMBOLS + (events & SYMBOL_MASK)
 
 
 class Sequences:
@@ -94,18 +101,24 @@ class Sequences:
             self._last_eight[self._places(n_own)] &= np.uint64(2**64 - 256 ** (8 - n_own))
         self.transitions = padded[7:] * np.int32(N_SYMBOLS) + self.symbols
 
-    def slots(self, sizes: list[int]) -> list[np.ndarray]:
-        """For each table, the slot of every symbol's context, to which a node's number is added."""
+    def contexts(self) -> np.ndarray:
+        """For each table, the key of every symbol's context: exact for orders, a hash for words."""
         positions = np.arange(len(self.symbols), dtype=np.uint32)
         follows_blank = self._last_eight < np.uint64(ord(" ") + 1 << 56)
         in_word = positions - np.maximum.accumulate(positions * follows_blank)
         contexts = [self._last_eight >> np.uint64(64 - 8 * order) for order in ORDERS]
         word = self._last_eight >> 64 - 8 * in_word.clip(1, 8)
-        contexts.append(word ^ in_word.astype(np.uint64) << 57)
-        return [
-            ((context * _MULTIPLIER >> 32) * np.uint64(size - N_SYMBOLS) >> 32).view(np.int64)
-            for context, size in zip(contexts, sizes)
-        ]
+        contexts.append(scramble(scramble(word) + in_word))
+        keys = np.stack(contexts)
+        keys *= _MULTIPLIER << np.uint64(_CONTEXT_SHIFT)
+        keys |= np.arange(N_TABLES, dtype=np.uint64)[:, None] << _TABLE_SHIFT
+        keys |= self._last_eight >> 56 << SYMBOL_BITS
+        return keys.view(np.int64)
+
+    def distinct_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys, and for each table the place among them of every symbol's context."""
+        coded = pa.array(self.contexts().ravel()).dictionary_encode()
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(N_TABLES, -1)
 
     def recalled(self) -> np.ndarray:
         """The transition that last followed each one's long context in its text, or -1."""

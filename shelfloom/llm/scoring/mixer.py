@@ -12,13 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from shelfloom.llm.arrays import Texts, chunks, offsets_of, ranges
 from shelfloom.llm.scoring.contexts import N_TABLES, DecisionTrees, Sequences
-
-_LOG_ODDS_UNIT = 1024
-_PSEUDO_COUNT = 0.4
-_CONFIDENT_COUNT = 48
+from shelfloom.llm.scoring.tables import LOG_ODDS_UNIT, MAX_LOG_ODDS, Tables, entries_for
 
 # A gate's bits say whether the long order is confident, the word is, and a byte was recalled.
 # The weights start from these, for the short order, the long order, the word and the recall.
@@ -36,8 +34,7 @@ _FIRST_WEIGHTS = np.array(
     np.float32,
 )
 _N_GATES = len(_FIRST_WEIGHTS)
-_MAX_LOG_ODDS = 12
-_N_LEVELS = 2 * _MAX_LOG_ODDS + 1
+_N_LEVELS = 2 * MAX_LOG_ODDS + 1
 # Steps are gradients divided by the squared gradients so far, which start from these.
 _MIXER_INERTIA = 120.0
 _MAP_INERTIA = 200.0
@@ -46,14 +43,6 @@ _LAST_BLOCK_BYTES = 1024
 _BYTES_AT_ONCE = 1 << 14
 
 
-def predictions_of(counts: np.ndarray) -> np.ndarray:
-    """Table entries from alternating counts of zeros and ones: log-odds, and a confidence bit."""
-    zeros, ones = counts[::2], counts[1::2]
-    log_odds = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-    scaled = (log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS) * _LOG_ODDS_UNIT).astype(np.int16)
-    return scaled & ~1 | (zeros + ones >= _CONFIDENT_COUNT)
-
-
 class _Learner:
     """The weights and refinement maps of some texts. Each text has a weight set for every gate."""
 
@@ -70,8 +59,8 @@ class _Learner:
         starts = offsets_of(sizes)[:-1]
         weighted = np.repeat(self._weights[:, sets], sizes, axis=1)
         weighted *= inputs
-        mixed = weighted.sum(axis=0).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        levels = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.intp)
+        mixed = weighted.sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        levels = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.intp)
         levels += np.repeat(sets // _N_GATES * _N_LEVELS, sizes)
         mixed += self._corrections.take(levels, mode="wrap")
         signs = (2 * bits - 1).astype(np.float32)
@@ -92,19 +81,28 @@ class _Learner:
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The corpus's decision trees, and a table of ``predictions_of`` for each counted context."""
+    """The corpus's decision trees, the ``tables`` of its frequent contexts, and all others.
+
+    ``rare`` has the ``followers`` of every other ``context``; it is None if there is none.
+    """
 
     trees: DecisionTrees
-    tables: list[np.ndarray]
+    tables: Tables
+    rare: DataFrame | None = None
 
-    def bits(self, texts: Texts) -> np.ndarray:
-        """The bits that it takes to code each text and its end."""
+    def bits(self, texts: Texts, joined: Tables | None = None) -> np.ndarray:
+        """The bits that it takes to code each text and its end, given their rare contexts."""
+        if joined is None and self.rare is not None:
+            raise ValueError("the rare contexts of the texts must be joined first")
         sequences = Sequences(texts)
-        slots, all_recalled = sequences.slots(list(map(len, self.tables))), sequences.recalled()
+        (keys, codes), all_recalled = sequences.distinct_contexts(), sequences.recalled()
+        bounds, table = entries_for(keys, [self.tables, joined] if joined else [self.tables])
+        starts, lasts = bounds[:-1], bounds[1:] - 1
+        is_confident = table.take(starts) & 1
         learner, nats = _Learner(len(texts)), np.zeros(len(texts) * _N_GATES)
         for owners, positions in _blocks(sequences.offsets):
-            own, recalled = [slot.take(positions) for slot in slots], all_recalled.take(positions)
-            gates = self.tables[1].take(own[1]) & 1 | (self.tables[2].take(own[2]) & 1) << 1
+            own, recalled = [code.take(positions) for code in codes], all_recalled.take(positions)
+            gates = is_confident.take(own[1]) | is_confident.take(own[2]) << 1
             gates += (recalled >= 0) * np.int16(4)
             # Bytes that share a weight set are put side by side, so that sums run over slices.
             order = np.argsort(gates.astype(np.uint8), kind="stable")
@@ -113,10 +111,13 @@ class ContextMixer:
 
             nodes = (steps >> 1).astype(np.intp)
             inputs = np.zeros((N_TABLES + 1, len(steps)), np.float32)
-            for stated, table, slot in zip(inputs, self.tables, own):
-                entries = slot.take(order).take(places, mode="wrap")
-                stated[:] = table.take(np.add(entries, nodes, out=entries), mode="wrap")
-            inputs[:N_TABLES] *= 1 / _LOG_ODDS_UNIT
+            for stated, code in zip(inputs, own):
+                contexts = code.take(order).astype(np.intp)
+                entries = starts.take(contexts).take(places, mode="wrap")
+                entries += nodes
+                np.minimum(entries, lasts.take(contexts).take(places, mode="wrap"), out=entries)
+                stated[:] = table.take(entries, mode="wrap")
+            inputs[:N_TABLES] *= 1 / LOG_ODDS_UNIT
             first = offsets[np.count_nonzero(recalled < 0)]
             depths = np.arange(first, len(steps)) - offsets.take(places[first:])
             expected = recalled.take(order.take(places[first:]))

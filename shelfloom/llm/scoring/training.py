@@ -1,7 +1,7 @@
-"""Counting the bits of all training texts in their hashed contexts."""
+"""Counting the symbols of all training texts, apart for every context that occurs."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,42 +12,70 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, offsets_of
-from shelfloom.llm.corpus import arrow_schema, text_runs
-from shelfloom.llm.scoring.contexts import N_TRANSITIONS, DecisionTrees, Sequences, table_sizes
-from shelfloom.llm.scoring.mixer import ContextMixer, predictions_of
+from shelfloom.llm.arrays import Texts
+from shelfloom.llm.corpus import Columns, arrow_schema, text_runs
+from shelfloom.llm.scoring.contexts import (
+    N_TABLES,
+    N_TRANSITIONS,
+    SYMBOL_MASK,
+    DecisionTrees,
+    Sequences,
+    transitions_of,
+)
+from shelfloom.llm.scoring.mixer import ContextMixer
+from shelfloom.llm.scoring.tables import Tables, packed_followers, slots_needed
+from shelfloom.sources.scratch import materialize_as_table
+
+# Distinct events in order, and how often each occurred.
+Tally = tuple[np.ndarray, np.ndarray]
 
-_MIN_SLOT_BITS = 16
-_TRANSITION_BITS = N_TRANSITIONS.bit_length()
 _COUNTING_BATCH_BYTES = 1 << 20
-
-# Counters are shuffled in compressed pages. Those from the tasks of one team are added up first,
-# so that no task has to read a page from every other task of a very large corpus.
+_EVENTS_AT_ONCE = 1 << 20
+_CONTEXTS = "context long, followers binary, count long, n_slots long"
+# A broadcast context's key and offset take as much room as this many entries.
+_KEY_SLOTS = 8
+
+# Tallies are shuffled in compressed pages, which are ranges of keys and get more with the corpus.
+# Those from the tasks of one team are added up first, so that no task has to read a page from
+# every other task of a very large corpus.
 _PAGES = "page int, team int, data binary"
-_PAGE_COUNTERS = 1 << 15
+_BYTES_PER_PAGE = 1 << 20
+_MIN_PAGE_BITS = 10
 _BYTES_PER_TEAM = 1 << 37
 
 
 def train_mixer(texts: DataFrame, max_slot_bits: int) -> ContextMixer:
-    """The model of the binary column ``text``.
+    """The model of the binary column ``text``, in which every context has counts of its own.
 
-    Its tables have about a slot per byte of the corpus, up to two to the power ``max_slot_bits``.
-    Beyond that size all bits are still counted, and rare contexts share slots.
+    The most frequent contexts are held in memory, in two to the power ``max_slot_bits`` slots for
+    each table on average. All others stay in a Spark table, so the bound changes no score.
     """
     transitions = _transition_counts(texts)
     n_symbols = int(transitions.sum())
     trees = DecisionTrees.of(transitions)
-    sizes = table_sizes(max(min(n_symbols.bit_length(), max_slot_bits), _MIN_SLOT_BITS))
 
+    page_bits = max((n_symbols // _BYTES_PER_PAGE).bit_length(), _MIN_PAGE_BITS)
     n_teams = max(1, math.ceil(n_symbols / _BYTES_PER_TEAM))
-    pages = _counted_pages(texts, trees, sizes, n_teams)
+    pages = _counted_pages(texts, page_bits, n_teams)
     if n_teams > 1:
-        pages = _added_up(pages, _packed).withColumn("team", F.lit(0))
-    finished = _added_up(pages, lambda counts: predictions_of(counts).tobytes())
-    entries = np.zeros((2 * sum(sizes) // _PAGE_COUNTERS, _PAGE_COUNTERS // 2), np.int16)
-    for page, _, data in finished.collect():
-        entries[page] = np.frombuffer(data, np.int16)
-    return ContextMixer(trees, np.split(entries.ravel(), np.cumsum(sizes)[:-1]))
+        pages = _added_up(pages, lambda page, tally: ([page], [0], [_packed(*tally)]), _PAGES)
+    contexts = _added_up(pages, lambda _, tally: _by_context(trees, *tally), _CONTEXTS)
+    contexts = materialize_as_table(contexts)
+
+    too_rare = _highest_rare_count(contexts, N_TABLES << max_slot_bits)
+    is_rare = F.col("count") <= too_rare
+    frequent = contexts.where(~is_rare).select("context", "followers").toArrow()
+    tables = Tables.of(trees, *(column.combine_chunks() for column in frequent.columns))
+    rare = contexts.where(is_rare).select("context", "followers") if too_rare else None
+    return ContextMixer(trees, tables, rare)
+
+
+def _highest_rare_count(contexts: DataFrame, n_slots: int) -> int:
+    """The lowest count such that all contexts with a higher one fit into ``n_slots``."""
+    # There are at most about the square root of twice the number of events different counts.
+    spectrum = contexts.groupBy("count").agg(F.sum(F.col("n_slots") + _KEY_SLOTS)).collect()
+    each, sizes = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 2).T
+    return int(each[np.cumsum(sizes) > n_slots].max(initial=0))
 
 
 def _transition_counts(texts: DataFrame) -> np.ndarray:
@@ -66,60 +94,84 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
     return (run for rows in batches for run in text_runs(rows["text"], _COUNTING_BATCH_BYTES))
 
 
-def _counted_pages(
-    texts: DataFrame, trees: DecisionTrees, sizes: list[int], n_teams: int
-) -> DataFrame:
+def _counted_pages(texts: DataFrame, page_bits: int, n_teams: int) -> DataFrame:
     schema = arrow_schema(_PAGES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The counters are large, so first give back what earlier tasks left in this worker.
+        # The tallies are large, so first give back what earlier tasks left in this worker.
         pa.default_memory_pool().release_unused()
         team = TaskContext.get().partitionId() % n_teams
-        counts, n_counted = np.zeros(2 * sum(sizes), np.uint32), 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for page, own in enumerate(counts.reshape(-1, _PAGE_COUNTERS)):
-                if own.any():
-                    yield pa.record_batch([[page], [team], [_packed(own)]], schema=schema)
-                    own.fill(0)
-
-        for run in _runs(batches):
-            sequences = Sequences(run)
-            for table_start, slots in zip(offsets_of(np.array(sizes)), sequences.slots(sizes)):
-                events = slots << _TRANSITION_BITS | sequences.transitions
-                events, repeats = np.unique(events, return_counts=True)
-                steps, places, _ = trees.walk(events & (1 << _TRANSITION_BITS) - 1)
-                counters = 2 * (table_start + (events >> _TRANSITION_BITS))
-                np.add.at(counts, counters[places] + steps, repeats.astype(np.uint32)[places])
-            # Hand the counters over long before one of them could overflow.
-            if (n_counted := n_counted + len(sequences.symbols)) > 1 << 30:
-                yield from flush()
-                n_counted = 0
-        yield from flush()
+        tallies = (
+            np.unique(keys | sequences.symbols, return_counts=True)
+            for sequences in map(Sequences, _runs(batches))
+            for keys in sequences.contexts()
+        )
+        for events, counts in _sums(tallies, _EVENTS_AT_ONCE):
+            pages = events >> 64 - page_bits
+            firsts = _firsts(pages)
+            data = list(map(_packed, np.split(events, firsts[1:]), np.split(counts, firsts[1:])))
+            yield pa.record_batch([pages[firsts], [team] * len(data), data], schema=schema)
 
     return texts.select("text").mapInArrow(count, _PAGES)
 
 
-def _added_up(pages: DataFrame, finish: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """One row per page and team. Pages stream through, so a task holds only a running sum."""
-    schema = arrow_schema(_PAGES)
+def _added_up(pages: DataFrame, finish: Callable[[int, Tally], Columns], schema: str) -> DataFrame:
+    """What ``finish`` makes of each team's page. A task holds only one page's running sum."""
+    batch_schema = arrow_schema(schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (page, team), own in groupby(rows, itemgetter(0, 1)):
-            total = sum(_unpacked(data) for _, _, data in own)
-            yield pa.record_batch([[page], [team], [finish(total)]], schema=schema)
+        for (page, _), own in groupby(rows, itemgetter(0, 1)):
+            (total,) = _sums(_unpacked(data) for _, _, data in own)
+            yield pa.record_batch(list(finish(page, total)), schema=batch_schema)
 
     dealt = pages.repartition("page", "team").sortWithinPartitions("page", "team")
-    return dealt.mapInArrow(add, _PAGES)
+    return dealt.mapInArrow(add, schema)
+
+
+def _by_context(trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> Columns:
+    keys = events & ~SYMBOL_MASK
+    firsts = _firsts(keys)
+    return (
+        keys[firsts],
+        packed_followers(events, counts, firsts),
+        np.add.reduceat(counts, firsts),
+        slots_needed(trees, transitions_of(events), firsts),
+    )
+
+
+def _sums(tallies: Iterable[Tally], max_events: float = math.inf) -> Iterator[Tally]:
+    """The sum of ``tallies``, handed over and begun anew whenever it exceeds ``max_events``."""
+    held, n_added = [], 0
+    for tally in tallies:
+        held.append(tally)
+        if (n_added := n_added + len(tally[0])) > _EVENTS_AT_ONCE:
+            held, n_added = [_merged(held)], 0
+            if len(held[0][0]) > max_events:
+                yield held.pop()
+    if held:
+        yield _merged(held)
+
+
+def _merged(tallies: list[Tally]) -> Tally:
+    events, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(events, kind="stable")
+    events = events[order]
+    firsts = _firsts(events)
+    return events[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts with their bytes regrouped by significance, since the high ones are nearly all 0."""
-    planes = counts.astype(counts.dtype.newbyteorder("<")).view(np.uint8).reshape(len(counts), -1).T
+def _packed(events: np.ndarray, counts: np.ndarray) -> bytes:
+    """A tally with its bytes regrouped by significance, since a count's high ones are mostly 0."""
+    planes = np.stack([events, counts], axis=1).astype("<i8").view(np.uint8).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, _PAGE_COUNTERS)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+def _unpacked(data: bytes) -> Tally:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(16, -1)
+    return tuple(planes.T.copy().view("<i8").T)

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,33 @@ def test_adding_counts_in_teams_gives_the_same_tables(spark, model, monkeypatch)
     assert all(map(np.array_equal, mixer.tables, model.mixer.tables))
 
 
+@pytest.mark.parametrize("max_slot_bits", [0, 12])
+def test_the_broadcast_bound_changes_no_score(spark, model, max_slot_bits):
+    small = LanguageModel.fit(documents(spark, CORPUS + odd_rows()), max_slot_bits)
+    table = documents(spark, [*CORPUS[:5], (70, prose(70, 300)), (71, "qxzj"), *odd_rows()])
+    found, expected = (tuples(own.score(table), "doc_id", "bits") for own in (small, model))
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-6)
+    assert small.mixer.rare.count() > 0
+    assert small.score(documents(spark, [])).count() == 0
+
+
+def test_every_context_keeps_counts_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(training, "_EVENTS_AT_ONCE", 500)
+    # Made-up gibberish, in which most contexts occur once.
+    rows = [(n, np.random.default_rng(n).bytes(300).hex(" ", 3)) for n in range(20)]
+    followers = defaultdict(Counter)
+    for _, text in rows:
+        for at, symbol in enumerate([*text.encode(), 256]):
+            word = text[:at].rpartition(" ")[2] or text[:at][-1:]
+            for context in enumerate([text[:at][-2:], text[:at][-4:], word]):
+                followers[context][symbol] += 1
+    rare = training.train_mixer(documents(spark, rows).select(text_bytes()), 0).rare.collect()
+    found = [np.frombuffer(row.followers, "<i8").tolist() for row in rare]
+    found = [[divmod(value, 512)[::-1] for value in own] for own in found]
+    assert sorted(found) == sorted(sorted(own.items()) for own in followers.values())
+
+
 def test_odd_rows_are_scored_by_both_models(spark, model):
     rows = [(1, " KA\x0bLo  unseen É\x1c \n"), (2, "x" * 3000), *odd_rows()]
     scores = model.score(documents(spark, rows)).collect()
