@@ -10,12 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, to_lists
+from shelfloom.llm.arrays import Texts, ranges, to_lists
 from shelfloom.llm.corpus import Columns, doc_id, map_texts, text_runs, valid_text
 from shelfloom.llm.toxicity.label_model import N_VOTES, LabelModel
 from shelfloom.llm.toxicity.mining import mine_lexicons
 from shelfloom.llm.toxicity.regression import fit_soft_labels, sigmoid
-from shelfloom.llm.toxicity.voters import ABSTAIN, TOXIC, VOTERS, Panel, Terms, votes_of
+from shelfloom.llm.toxicity.voters import (
+    ABSTAIN,
+    TOXIC,
+    VOTERS,
+    WINDOW_WORDS,
+    Panel,
+    Terms,
+    votes_of,
+)
 
 _STEM_LENGTH = 5
 _STEM_BUCKETS = 1 << 16
@@ -27,7 +35,11 @@ _PLACE_VALUES = N_VOTES ** np.arange(len(VOTERS))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the frequencies of hashed word stems, and for each voter's vote and density."""
+    """Weights for the frequencies of hashed word stems, and for each voter's vote and density.
+
+    Votes and densities are those of a text's densest window, and a stem's frequency is the mean of
+    the whole text's and its most abusive window's, so no amount of clean text can hide a passage.
+    """
 
     panel: Panel
     label_model: LabelModel
@@ -116,17 +128,24 @@ def _features(texts: Texts, panel: Panel) -> tuple[np.ndarray, ...]:
     """The votes, and the features as entries of text, feature and value that are to be added up."""
     terms = Terms.of(texts)
     hits = panel.hits(texts, terms)
-    votes, per_word = votes_of(hits, terms.counts), 1 / (1 + _UNIT_FREQUENCY * terms.counts)
-    of_voters = np.hstack([votes == TOXIC, votes == ABSTAIN, np.tanh(hits * per_word[:, None])])
+    votes, (starts, sizes) = votes_of(hits, terms.counts), panel.passages(terms)
+    densities = np.tanh(hits * _per_word(np.minimum(terms.counts, WINDOW_WORDS))[:, None])
+    of_voters = np.hstack([votes == TOXIC, votes == ABSTAIN, densities])
+    of_stems = _per_word(terms.counts)[terms.owners] / 2
+    of_stems[ranges(starts, sizes)] += np.repeat(_per_word(sizes) / 2, sizes)
     owners, places = np.nonzero(of_voters)
     return (
         votes,
         np.concatenate([terms.owners, owners]),
         np.concatenate([terms.hashes[_STEM_LENGTH] & _STEM_BUCKETS - 1, _STEM_BUCKETS + places]),
-        np.concatenate([per_word[terms.owners], of_voters[owners, places]]),
+        np.concatenate([of_stems, of_voters[owners, places]]),
     )
 
 
+def _per_word(n_words: np.ndarray) -> np.ndarray:
+    return 1 / (1 + _UNIT_FREQUENCY * n_words)
+
+
 def _examples(texts: DataFrame, panel: Panel, label_model: LabelModel) -> DataFrame:
     """Each text's sparse features, with its posterior probability of being toxic as ``label``."""
 

@@ -5,9 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, Words, offsets_of
+from shelfloom.llm.arrays import Texts, Words, offsets_of, owners_of
 from shelfloom.llm.corpus import Columns, map_texts
-from shelfloom.llm.toxicity.voters import TERM_LENGTHS, WHOLE_WORD, Terms, is_convincing
+from shelfloom.llm.toxicity.voters import (
+    TERM_LENGTHS,
+    WHOLE_WORD,
+    Terms,
+    densest_hits,
+    is_convincing,
+)
 from shelfloom.sources.scratch import materialize_as_table
 
 # A term must be this many times likelier in a toxic text, with this log-likelihood ratio.
@@ -69,7 +75,9 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
         for length, hashes in terms.hashes.items():
             coded = pa.array(hashes).dictionary_encode()
             pairs = terms.owners << 32 | coded.indices.to_numpy()
-            pairs, hits = np.unique(pairs, return_counts=True)
+            places = np.argsort(pairs, kind="stable")
+            pairs, repeats = np.unique(pairs, return_counts=True)
+            hits = densest_hits(owners_of(repeats), places, terms.counts[pairs >> 32])
             is_counted = is_convincing(hits, terms.counts[pairs >> 32]) | (length == WHOLE_WORD)
             owners, codes = np.divmod(pairs[is_counted], 1 << 32)
             n_texts = np.bincount(codes)

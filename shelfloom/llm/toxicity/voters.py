@@ -1,5 +1,6 @@
 """Cheap, noisy and overlapping opinions on whether a text is toxic."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfloom.llm.arrays import SpanHashes, Texts, Words, owners_of
+from shelfloom.llm.arrays import SpanHashes, Texts, Words, offsets_of, owners_of
 
 CLEAN, ABSTAIN, TOXIC = range(3)
 
@@ -57,7 +58,9 @@ VOTERS = (
 )
 
 _ADDRESS_REACH = 3
-# A voter abstains on a lone hit, and on hits that are lost in a long text.
+# A long text is judged by its densest run of this many words, wherever that starts.
+WINDOW_WORDS = 500
+# A voter abstains on a lone hit, and on hits that are thinly spread everywhere.
 _MIN_HITS = 2
 _MIN_DENSITY = 0.008
 
@@ -92,8 +95,8 @@ class Panel:
         self._second_person = hashed(SECOND_PERSON)
 
     def hits(self, texts: Texts, terms: Terms) -> np.ndarray:
-        """How often each voter's words or pattern occur in each text."""
-        flags = [_is_in(terms.hashes[length], lexicon) for length, lexicon in self._lexicons]
+        """How often each voter's words or pattern occur in each text's densest window."""
+        flags = self._flags(terms)
         is_abusive = np.logical_or.reduce(flags)
         pronouns = np.flatnonzero(_is_in(terms.hashes[WHOLE_WORD], self._second_person))[:, None]
         following = np.minimum(pronouns + 1 + np.arange(_ADDRESS_REACH), len(is_abusive) - 1)
@@ -101,15 +104,41 @@ class Panel:
         is_addressed[following[terms.owners[following] == terms.owners[pronouns]]] = True
         flags += [is_abusive, is_abusive & is_addressed]
 
-        strings = texts.to_arrow().view(pa.large_string())
-        of_words = [np.bincount(terms.owners[flag], minlength=len(texts)) for flag in flags]
-        of_patterns = [pc.count_substring_regex(strings, regex) for regex in PATTERNS.values()]
+        places = map(np.flatnonzero, flags)
+        of_words = [densest_hits(terms.owners[own], own, terms.counts) for own in places]
+        of_patterns = [_pattern_hits(texts, terms.counts, regex) for regex in PATTERNS.values()]
         return np.column_stack([*of_words, *of_patterns])
 
+    def passages(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and size of each text's most abusive window; without abuse, the text's."""
+        offsets = offsets_of(terms.counts)
+        starts, sizes = offsets[:-1].copy(), terms.counts.copy()
+        places = np.flatnonzero(np.logical_or.reduce(self._flags(terms)))
+        owners = terms.owners[places]
+        order = np.argsort(-_window_hits(owners, places), kind="stable")
+        texts, best = np.unique(owners[order], return_index=True)
+        sizes[texts] = np.minimum(sizes[texts], WINDOW_WORDS)
+        starts[texts] = np.minimum(places[order[best]], offsets[texts + 1] - sizes[texts])
+        return starts, sizes
+
+    def _flags(self, terms: Terms) -> list[np.ndarray]:
+        return [_is_in(terms.hashes[length], lexicon) for length, lexicon in self._lexicons]
+
+
+def densest_hits(owners: np.ndarray, places: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Per text, the most hits in one window, or its mean per window if that is higher.
+
+    Hits are given in order, by their text and the number of their word.
+    """
+    most = np.bincount(owners, minlength=len(n_words)) * WINDOW_WORDS
+    most = most / np.maximum(n_words, WINDOW_WORDS)
+    np.maximum.at(most, owners, _window_hits(owners, places).astype(float))
+    return most
+
 
 def is_convincing(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Whether so many hits in a text of so many words make a voter call it toxic."""
-    return hits >= np.maximum(_MIN_HITS, _MIN_DENSITY * n_words)
+    """Whether so many ``densest_hits`` in a text of so many words make a voter call it toxic."""
+    return hits >= np.maximum(_MIN_HITS, _MIN_DENSITY * np.minimum(n_words, WINDOW_WORDS))
 
 
 def votes_of(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -121,5 +150,25 @@ def votes_of(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.select([is_convincing(hits, n_words[:, None]), is_unsure], [TOXIC, ABSTAIN], CLEAN)
 
 
+def _window_hits(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The number of hits in the window that starts at each hit."""
+    keys = owners << 32 | places
+    return np.searchsorted(keys, keys + WINDOW_WORDS) - np.arange(len(keys))
+
+
+def _pattern_hits(texts: Texts, n_words: np.ndarray, regex: str) -> np.ndarray:
+    strings = texts.to_arrow().view(pa.large_string())
+    hits = pc.count_substring_regex(strings, regex).to_numpy().astype(float)
+    # Only in a long text with several matches does it matter where they stand.
+    for number in np.flatnonzero((hits > 1) & (n_words > WINDOW_WORDS)):
+        text = Texts.of(strings[number : number + 1])
+        cuts = np.array([0, *(match.start() for match in re.finditer(regex.encode(), text.data))])
+        # Words are spans of the lower case, whose letters may have other lengths.
+        words, starts = Words.of(text), Texts(text.data, cuts).lower().offsets[1:]
+        places = np.searchsorted(words.stops, starts, "right")
+        (hits[number],) = densest_hits(np.zeros_like(places), places, words.counts)
+    return hits
+
+
 def _is_in(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
     return pc.is_in(hashes, pa.array(lexicon, pa.int64())).to_numpy(zero_copy_only=False)

@@ -11,6 +11,7 @@ import pytest
 
 from shelfloom.llm import queries
 from shelfloom.llm.arrays import Texts
+from shelfloom.llm.toxicity import voters
 from shelfloom.llm.toxicity.classifier import ToxicityModel
 from shelfloom.llm.toxicity.label_model import LabelModel
 from shelfloom.llm.toxicity.voters import CLEAN, TERM_LENGTHS, TOXIC, VOTERS, Panel, Terms
@@ -80,6 +81,26 @@ def test_built_in_voters_suffice_without_labels(spark):
     assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(0, 200, 8))
 
 
+@pytest.mark.parametrize("sign, voter", [("idiot", "any_lexicon"), ("f**k", "masked_spelling")])
+def test_a_voter_tells_a_dense_passage_from_scattered_hits(sign, voter):
+    panel = Panel(dict.fromkeys(TERM_LENGTHS, np.empty(0, np.int64)))
+    dense = "İİ " * 9_999 + f"{sign} ka " * 20 + "lo " * 10_000
+    batch = Texts.of(pa.array([dense, f"{sign} {'ka ' * 1000}" * 20]))
+    terms = Terms.of(batch)
+    votes = voters.votes_of(panel.hits(batch, terms), terms.counts)[:, VOTERS.index(voter)]
+    assert (votes == TOXIC).tolist() == [True, False]
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    insults = ["idiot", "moron", "scum", "trash"]
+    rows = [(n, abusive(n, insults) if n % 8 == 0 else prose(n, 60)) for n in range(200)]
+    words, passage = prose(500, 20_000).split(), " ka lo ".join(insults * 37)
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 9_876, len(words))]
+    table = documents(spark, list(enumerate([*texts, " ".join(words)])))
+    scores = tuples(ToxicityModel.fit(documents(spark, rows)).score(table))
+    assert [score >= 0.5 for _, score in scores] == [True, True, True, False]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_model_of_nothing_finds_nothing(spark, rows):
     model = ToxicityModel.fit(documents(spark, rows))
