@@ -20,8 +20,7 @@ SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _TABLE_SHIFT = SYMBOL_BITS + 8
 _CONTEXT_SHIFT = _TABLE_SHIFT + 2
 
-# The contexts that are counted over the corpus: these numbers of bytes, and the word so far,
-# which is told by its length and last eight bytes.
+# The contexts that are counted over the corpus: these numbers of bytes, and the word so far.
 ORDERS = (2, 4)
 N_TABLES = len(ORDERS) + 1
 # The context under which a text's own earlier bytes are recalled.
@@ -108,6 +107,12 @@ class Sequences:
         in_word = positions - np.maximum.accumulate(positions * follows_blank)
         contexts = [self._last_eight >> np.uint64(64 - 8 * order) for order in ORDERS]
         word = self._last_eight >> 64 - 8 * in_word.clip(1, 8)
+        # Each pass doubles the bytes covered, for the words that are still longer.
+        reach, longer = 8, np.flatnonzero(in_word > 8)
+        while len(longer):
+            word[longer] = scramble(scramble(word[longer - reach]) * _MULTIPLIER + word[longer])
+            reach *= 2
+            longer = longer[in_word[longer] > reach]
         contexts.append(scramble(scramble(word) + in_word))
         keys = np.stack(contexts)
         keys *= _MULTIPLIER << np.uint64(_CONTEXT_SHIFT)

@@ -19,26 +19,15 @@ from shelfloom.llm.scoring.contexts import N_TABLES, DecisionTrees, Sequences
 from shelfloom.llm.scoring.tables import LOG_ODDS_UNIT, MAX_LOG_ODDS, Tables, entries_for
 
 # A gate's bits say whether the long order is confident, the word is, and a byte was recalled.
-# The weights start from these, for the short order, the long order, the word and the recall.
-_FIRST_WEIGHTS = np.array(
-    [
-        [0.45, 0.7, 0.3, 0.0],
-        [0.15, 0.7, 0.6, 0.0],
-        [0.25, 0.8, 0.3, 0.0],
-        [0.00, 0.7, 0.4, 0.0],
-        [0.30, 0.1, 0.1, 5.0],
-        [0.15, 0.1, 0.4, 4.0],
-        [0.10, 0.2, 0.4, 4.0],
-        [0.05, 0.4, 0.3, 3.5],
-    ],
-    np.float32,
-)
-_N_GATES = len(_FIRST_WEIGHTS)
+_N_GATES = 8
+# The weights of the short order, the long order, the word and the recall before any fit: the
+# counted contexts are averaged, and a recalled bit is taken to be right 99 times in 100.
+PRIOR_WEIGHTS = np.tile(np.float32([*[1 / N_TABLES] * N_TABLES, np.log(99)]), (_N_GATES, 1))
 _N_LEVELS = 2 * MAX_LOG_ODDS + 1
 # Steps are gradients divided by the squared gradients so far, which start from these.
 _MIXER_INERTIA = 120.0
 _MAP_INERTIA = 200.0
-_FIRST_BLOCK_BYTES = 128
+_FIRST_BLOCK_BYTES = 64
 _LAST_BLOCK_BYTES = 1024
 _BYTES_AT_ONCE = 1 << 14
 
@@ -46,8 +35,8 @@ _BYTES_AT_ONCE = 1 << 14
 class _Learner:
     """The weights and refinement maps of some texts. Each text has a weight set for every gate."""
 
-    def __init__(self, n_texts: int) -> None:
-        self._weights = np.tile(_FIRST_WEIGHTS.T, n_texts)
+    def __init__(self, first_weights: np.ndarray, n_texts: int) -> None:
+        self._weights = np.tile(first_weights.T, n_texts)
         self._mixer_inertia = np.full(n_texts * _N_GATES, _MIXER_INERTIA)
         self._corrections = np.zeros(n_texts * _N_LEVELS, np.float32)
         self._map_inertia = np.full(n_texts * _N_LEVELS, _MAP_INERTIA, np.float32)
@@ -84,14 +73,41 @@ class ContextMixer:
     """The corpus's decision trees, the ``tables`` of its frequent contexts, and all others.
 
     ``rare`` has the ``followers`` of every other ``context``; it is None if there is none.
+    Every text starts from the same ``weights``, a row for each gate.
     """
 
     trees: DecisionTrees
     tables: Tables
+    weights: np.ndarray
     rare: DataFrame | None = None
 
     def bits(self, texts: Texts, joined: Tables | None = None) -> np.ndarray:
         """The bits that it takes to code each text and its end, given their rare contexts."""
+        learner, nats = _Learner(self.weights, len(texts)), np.zeros(len(texts) * _N_GATES)
+        for sets, sizes, inputs, bits in self._decisions(texts, joined):
+            nats[sets] += learner.predict_and_learn(sets, sizes, inputs, bits)
+        return nats.reshape(-1, _N_GATES).sum(axis=1) / np.log(2)
+
+    def derivatives(
+        self, texts: Texts, joined: Tables | None = None
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The cost in nats without adaptation, and per gate its downward slopes and curvatures."""
+        cost, slopes = 0.0, np.zeros(self.weights.shape)
+        curvatures = np.zeros((*slopes.shape, slopes.shape[1]))
+        for sets, sizes, inputs, bits in self._decisions(texts, joined):
+            bounds = offsets_of(sizes)[np.searchsorted(sets % _N_GATES, np.arange(_N_GATES + 1))]
+            for gate in np.flatnonzero(np.diff(bounds)):
+                own = slice(bounds[gate], bounds[gate + 1])
+                signed = inputs[:, own] * (2.0 * bits[own] - 1)
+                costs = np.logaddexp(0, -(self.weights[gate] @ signed))
+                errors = -np.expm1(-costs)
+                cost += costs.sum()
+                slopes[gate] += signed @ errors
+                curvatures[gate] += signed * (errors * (1 - errors)) @ signed.T
+        return cost, slopes, curvatures
+
+    def _decisions(self, texts: Texts, joined: Tables | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Block by block: the weight sets in order of gate, their sizes, the inputs and bits."""
         if joined is None and self.rare is not None:
             raise ValueError("the rare contexts of the texts must be joined first")
         sequences = Sequences(texts)
@@ -99,7 +115,6 @@ class ContextMixer:
         bounds, table = entries_for(keys, [self.tables, joined] if joined else [self.tables])
         starts, lasts = bounds[:-1], bounds[1:] - 1
         is_confident = table.take(starts) & 1
-        learner, nats = _Learner(len(texts)), np.zeros(len(texts) * _N_GATES)
         for owners, positions in _blocks(sequences.offsets):
             own, recalled = [code.take(positions) for code in codes], all_recalled.take(positions)
             gates = is_confident.take(own[1]) | is_confident.take(own[2]) << 1
@@ -125,8 +140,7 @@ class ContextMixer:
 
             firsts = np.append(0, np.flatnonzero(sets[1:] != sets[:-1]) + 1)
             sizes = np.diff(offsets[firsts], append=len(steps))
-            nats[sets[firsts]] += learner.predict_and_learn(sets[firsts], sizes, inputs, steps & 1)
-        return nats.reshape(-1, _N_GATES).sum(axis=1) / np.log(2)
+            yield sets[firsts], sizes, inputs, steps & 1
 
 
 def _blocks(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

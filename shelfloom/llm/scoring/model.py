@@ -1,24 +1,20 @@
 """A language model of a corpus: context mixing over its bytes, beside a word-count baseline."""
 
+import gc
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, chunks, to_lists
+from shelfloom.llm.arrays import Texts, chunks
 from shelfloom.llm.corpus import Columns, doc_id, map_texts, text_bytes
-from shelfloom.llm.scoring.contexts import Sequences
+from shelfloom.llm.scoring.lookup import MIXING_BATCH_BYTES, with_contexts
 from shelfloom.llm.scoring.mixer import ContextMixer
-from shelfloom.llm.scoring.tables import Tables
 from shelfloom.llm.scoring.training import train_mixer
 from shelfloom.llm.scoring.unigrams import LOOKUP_COLUMNS, WORD_BATCH_BYTES, Unigrams, look_up
-from shelfloom.sources.scratch import materialize_as_table
-
-_MIXING_BATCH_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -41,7 +37,11 @@ class LanguageModel:
         bytes a slot, and the words that are looked up without a join. Neither changes any result.
         """
         texts = documents.select(text_bytes())
-        return cls(train_mixer(texts, max_slot_bits), Unigrams.fit(texts, n_frequent_words))
+        model = cls(train_mixer(texts, max_slot_bits), Unigrams.fit(texts, n_frequent_words))
+        # Spark frees the disk that counting shuffled to only once its plans are garbage-collected.
+        gc.collect()
+        documents.sparkSession._jvm.System.gc()
+        return model
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and what each model makes of its text, with its end.
@@ -54,52 +54,21 @@ class LanguageModel:
         so ids may be null or repeated. Other columns are ignored, and an empty table gives no
         rows. A model that was fitted on no rows knows no token and has a ``base_score`` of 0.
         """
-        trees = self.mixer.trees
-        learned = tuple(self.mixer.tables), self.unigrams.frequent
-        tables, words = map(documents.sparkSession.sparkContext.broadcast, learned)
+        texts, shared = with_contexts(documents.select(doc_id(), text_bytes()), self.mixer)
+        words = documents.sparkSession.sparkContext.broadcast(self.unigrams.frequent)
+        weights = self.mixer.weights
 
         def mix(rows: pa.RecordBatch) -> np.ndarray:
-            mixer, joined = ContextMixer(trees, Tables(*tables.value)), None
-            if "joined" in rows.column_names:
-                joined = Tables.of(trees, *rows["joined"].flatten().flatten())
-            return mixer.bits(Texts.of(rows["text"]), joined)
+            return shared.mixer(weights).bits(Texts.of(rows["text"]), shared.joined(rows))
 
         def compute(texts: Texts, rows: pa.RecordBatch) -> Columns:
-            parts = chunks(texts.lengths, _MIXING_BATCH_BYTES)
+            parts = chunks(texts.lengths, MIXING_BATCH_BYTES)
             bits = np.concatenate([mix(rows[part]) for part in parts])
             return rows["doc_id"], texts.lengths, bits, *look_up(texts, words.value)
 
         schema = f"doc_id long, n_bytes long, bits double, {LOOKUP_COLUMNS}"
-        texts = documents.select(doc_id(), text_bytes())
-        if self.mixer.rare is not None:
-            texts = _with_rare_contexts(texts, tables, self.mixer.rare)
         scored = self.unigrams.complete(map_texts(texts, compute, schema, WORD_BATCH_BYTES))
         bits = F.col("bits")
         return scored.withColumns(
             {"score": -math.log10(2) * bits, "bits_per_byte": bits / (F.col("n_bytes") + 1)}
         )
-
-
-def _with_rare_contexts(texts: DataFrame, tables: Broadcast, rare: DataFrame) -> DataFrame:
-    """Add ``joined``: the rows of ``rare`` for a text's contexts, or null if there are none."""
-
-    def compute(batch: Texts, rows: pa.RecordBatch) -> Columns:
-        sequences = Sequences(batch)
-        keys, codes = sequences.distinct_contexts()
-        missing = np.flatnonzero((Tables(*tables.value).find(keys) < 0).take(codes))
-        owners = np.searchsorted(sequences.offsets, missing % codes.shape[1], "right") - 1
-        pairs = np.sort(owners << 32 | codes.take(missing))
-        owners, wanted = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
-        return rows["doc_id"], rows["text"], to_lists(offsets, keys[wanted])
-
-    schema = "doc_id long, text binary, wanted array<long>"
-    asking = map_texts(texts, compute, schema, _MIXING_BATCH_BYTES)
-    rows = materialize_as_table(asking.withColumn("number", F.monotonically_increasing_id()))
-    found = (
-        rows.select("number", F.explode("wanted").alias("context"))
-        .join(rare, "context")
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("context", "followers")).alias("joined"))
-    )
-    return rows.join(found, "number", "left").select("doc_id", "text", "joined")

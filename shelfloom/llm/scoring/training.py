@@ -22,9 +22,10 @@ from shelfloom.llm.scoring.contexts import (
     Sequences,
     transitions_of,
 )
-from shelfloom.llm.scoring.mixer import ContextMixer
+from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS, ContextMixer
 from shelfloom.llm.scoring.tables import Tables, packed_followers, slots_needed
-from shelfloom.sources.scratch import materialize_as_table
+from shelfloom.llm.scoring.weights import fit_weights
+from shelfloom.sources.scratch import cached, materialize_as_table
 
 # Distinct events in order, and how often each occurred.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -34,6 +35,8 @@ _EVENTS_AT_ONCE = 1 << 20
 _CONTEXTS = "context long, followers binary, count long, n_slots long"
 # A broadcast context's key and offset take as much room as this many entries.
 _KEY_SLOTS = 8
+_WEIGHT_FOLDS = 32
+_FITTING_TASK_BYTES = 1 << 22
 
 # Tallies are shuffled in compressed pages, which are ranges of keys and get more with the corpus.
 # Those from the tasks of one team are added up first, so that no task has to read a page from
@@ -49,25 +52,50 @@ def train_mixer(texts: DataFrame, max_slot_bits: int) -> ContextMixer:
 
     The most frequent contexts are held in memory, in two to the power ``max_slot_bits`` slots for
     each table on average. All others stay in a Spark table, so the bound changes no score.
+
+    The starting weights are fitted on an inner fold of the texts, whose own counts are taken out
+    for that fit. Otherwise a context that was seen once would seem never to be wrong.
     """
     transitions = _transition_counts(texts)
     n_symbols = int(transitions.sum())
     trees = DecisionTrees.of(transitions)
-
+    contexts = materialize_as_table(_counted_contexts(texts, trees, n_symbols))
+
+    n_in_fold = n_symbols // _WEIGHT_FOLDS
+    in_fold = texts.select("text").where(F.xxhash64("text") % _WEIGHT_FOLDS == 0)
+    n_tasks = 1 + n_in_fold // _FITTING_TASK_BYTES
+    with cached(in_fold.repartition(n_tasks)) as fold:
+        taken_out = _counted_contexts(fold, trees, n_in_fold, sign=-1)
+        taken_out = taken_out.select("context", F.col("followers").alias("own"))
+        others = contexts.join(taken_out, "context")
+        others = others.withColumn("followers", F.concat("followers", "own")).drop("own")
+        with cached(others):
+            unfitted = _mixer_of(trees, others, PRIOR_WEIGHTS, max_slot_bits)
+            weights = fit_weights(fold.distinct().repartition(n_tasks), unfitted)
+    return _mixer_of(trees, contexts, weights, max_slot_bits)
+
+
+def _counted_contexts(
+    texts: DataFrame, trees: DecisionTrees, n_symbols: int, sign: int = 1
+) -> DataFrame:
+    """A row for every context of texts that have about ``n_symbols``, each counted as ``sign``."""
     page_bits = max((n_symbols // _BYTES_PER_PAGE).bit_length(), _MIN_PAGE_BITS)
     n_teams = max(1, math.ceil(n_symbols / _BYTES_PER_TEAM))
     pages = _counted_pages(texts, page_bits, n_teams)
     if n_teams > 1:
         pages = _added_up(pages, lambda page, tally: ([page], [0], [_packed(*tally)]), _PAGES)
-    contexts = _added_up(pages, lambda _, tally: _by_context(trees, *tally), _CONTEXTS)
-    contexts = materialize_as_table(contexts)
+    return _added_up(pages, lambda _, own: _by_context(trees, own[0], sign * own[1]), _CONTEXTS)
+
 
+def _mixer_of(
+    trees: DecisionTrees, contexts: DataFrame, weights: np.ndarray, max_slot_bits: int
+) -> ContextMixer:
     too_rare = _highest_rare_count(contexts, N_TABLES << max_slot_bits)
     is_rare = F.col("count") <= too_rare
     frequent = contexts.where(~is_rare).select("context", "followers").toArrow()
     tables = Tables.of(trees, *(column.combine_chunks() for column in frequent.columns))
     rare = contexts.where(is_rare).select("context", "followers") if too_rare else None
-    return ContextMixer(trees, tables, rare)
+    return ContextMixer(trees, tables, weights, rare)
 
 
 def _highest_rare_count(contexts: DataFrame, n_slots: int) -> int:

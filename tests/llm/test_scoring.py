@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,10 @@ import pytest
 
 from shelfloom.llm import queries
 from shelfloom.llm.arrays import Texts
-from shelfloom.llm.corpus import text_bytes
+from shelfloom.llm.corpus import is_held_out, text_bytes
 from shelfloom.llm.scoring import training
+from shelfloom.llm.scoring.contexts import Sequences
+from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS
 from shelfloom.llm.scoring.model import LanguageModel
 from tests.builders import tuples
 from tests.llm.corpora import documents, odd_rows, prose
@@ -99,6 +102,27 @@ def test_every_context_keeps_counts_of_its_own(spark, monkeypatch):
     assert sorted(found) == sorted(sorted(own.items()) for own in followers.values())
 
 
+def test_the_starting_weights_are_learned_from_the_training_texts(spark, tables, model):
+    table = spark.read.parquet(f"{tables}/documents.parquet")
+    mixer = training.train_mixer(table.where(~is_held_out(10)).select(text_bytes()), 23)
+    unseen = [row.text for row in table.where(is_held_out(10)).collect()]
+    for others in (PRIOR_WEIGHTS, model.mixer.weights):
+        assert bits(mixer, unseen).sum() < bits(replace(mixer, weights=others), unseen).sum()
+
+
+def test_a_text_of_a_hundred_bytes_adapts_the_model(model):
+    texts = Texts.of(pa.array([prose(100, 50)[:100][::-1]]))
+    assert model.mixer.bits(texts)[0] < 0.999 * model.mixer.derivatives(texts)[0] / math.log(2)
+
+
+@pytest.mark.parametrize("n_shared", [8, 16, 100])
+def test_the_word_context_is_the_whole_word(n_shared):
+    texts = Texts.of(pa.array([start + "x" * n_shared for start in ("a", "b", "ka lo a")]))
+    sequences = Sequences(texts)
+    first, other, same = sequences.contexts()[-1, sequences.offsets[1:] - 1]
+    assert first == same != other
+
+
 def test_odd_rows_are_scored_by_both_models(spark, model):
     rows = [(1, " KA\x0bLo  unseen É\x1c \n"), (2, "x" * 3000), *odd_rows()]
     scores = model.score(documents(spark, rows)).collect()
