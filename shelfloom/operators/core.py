@@ -37,8 +37,9 @@ def core(reviews: DataFrame, min_degree: int = 5) -> DataFrame:
         of_fringe = hot_nodes.join(links, degrees.where(in_fringe), ["other"])
         fringe = of_fringe.groupBy("node", "degree").agg(F.collect_list("other").alias("others"))
         fallen = _cascade(fringe, min_degree, math.ceil(n_fringe / FRINGE_NODES_PER_TASK))
-        standing = degrees.join(fallen, "node", "left_anti")
-        degrees, (n_short, n_fringe) = stored_with(_reduced(standing, fallen), census)
+        standing = _reduced(degrees.join(fallen, "node", "left_anti"), fallen)
+        # A node that lost all its edges at once has no link by which to enter the next fringe.
+        degrees, (n_short, n_fringe) = stored_with(standing.where(F.col("degree") > 0), census)
         if n_short:
             gone = fallen.select("node")
             links = hot_nodes.join(links, gone, ["other"], "left_anti")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfloom.operators.core import core
+from shelfloom.operators.core import _cascade, core
 from shelfloom.operators.grouping import components
 from tests.builders import cleaned_reviews, review, tuples
 from tests.effort import measured
@@ -48,5 +48,21 @@ def test_a_long_tail_does_not_cost_a_pass_over_the_core_per_step(spark):
     assert len(dense) < effort.rows_read < 20 * len(dense)
 
 
+def test_peeling_ends_when_a_node_loses_all_its_edges_at_once(spark, monkeypatch):
+    cascades = []
+
+    def counted(*arguments):
+        cascades.append(arguments)
+        assert len(cascades) < 3
+        return _cascade(*arguments)
+
+    monkeypatch.setattr("shelfloom.operators.core._cascade", counted)
+    square = [review(user, product) for user in "ab" for product in "xy"]
+    fad = [review(f"passer-by{number}", "fad") for number in range(6)]
+    collector = [review("collector", f"rarity{number}") for number in range(6)]
+    remaining = core(cleaned_reviews(spark, square + fad + collector), min_degree=2)
+    assert tuples(remaining) == [(user, product, 2, 2) for user in "ab" for product in "xy"]
+
+
 def test_the_core_may_be_empty(spark):
     assert core(cleaned_reviews(spark, chain("c", 5))).isEmpty()
