@@ -5,5 +5,6 @@ with the items of its closest cells. ``tuning`` measures on a sample of the quer
 that takes. ``tiles`` cuts the comparisons into tasks of bounded size. Neighbours can be missed, but
 the scores of those found are exact.
 
-Vectors lie in ``buckets`` and ``weights`` list columns, beside a unique string ``id``.
+Vectors lie in ``buckets`` and ``weights`` list columns, beside a unique string ``id``. They are
+stored and shuffled in the form of the index's ``Packing``, in which queries may also be given.
 """

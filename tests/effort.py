@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Effort:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -29,3 +30,4 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
             stage = context.statusStore().lastStageAttempt(number)
             effort.rows_read += stage.inputRecords()
             effort.rows_shuffled += stage.shuffleWriteRecords()
+            effort.bytes_shuffled += stage.shuffleWriteBytes()
