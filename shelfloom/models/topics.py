@@ -1,11 +1,12 @@
 """Topics of catalog text, by online latent Dirichlet allocation."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.functions.catalog import combined_text
@@ -20,6 +21,7 @@ from shelfloom.sources.scratch import materialize, materialize_with
 # Each step of the online algorithm learns from this share of the products, however many they are.
 _BATCH_SHARE = 0.5
 _MIN_TASK_PRODUCTS = 500
+_MAX_TASK_PRODUCTS = 250_000
 
 
 @dataclass(frozen=True)
@@ -47,41 +49,66 @@ class Topics:
         """
         texts = word_tokenizer("text").transform(products.withColumn("text", combined_text()))
         texts, n_products = materialize_with(texts.select("parent_asin", "words"), F.count("*"))
-        words = _telling_words(texts, n_buckets, max(2, n_products * max_share))
+        frequencies = materialize(_shared_words(texts))
+        words = _telling_words(frequencies, n_buckets, max(2, n_products * max_share))
         commonest = words.where(F.col("rank") <= n_buckets)
-        vocabulary = commonest.toArrow().sort_by("rank").to_pydict()
-        if buckets := vocabulary["bucket"]:
-            counter = CountVectorizerModel.from_vocabulary(buckets, "buckets", "features")
+        if vocabulary := commonest.toArrow().sort_by("rank")["word"].to_pylist():
+            counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
             allocation = LDA(
                 k=k, maxIter=iterations, subsamplingRate=_BATCH_SHARE, learningOffset=1.0, seed=0
             )
-            n_tasks = partitions_for(texts.sparkSession, n_products, _MIN_TASK_PRODUCTS)
-            counts = counter.transform(_hashed(texts, words, n_tasks)).drop("buckets")
+            if len(vocabulary) == n_buckets:
+                texts = _with_bucket_names(texts, frequencies, words, n_buckets)
+            n_tasks = _learning_tasks(texts.sparkSession, n_products)
+            counts = counter.transform(texts).drop("words").repartition(n_tasks, "parent_asin")
             counts = materialize(counts.sortWithinPartitions("parent_asin"))
             model = allocation.fit(counts)
             shares = vector_to_array("topicDistribution").alias("shares")
             mixes = model.transform(counts).select("parent_asin", shares)
             leading = largest(model.topicsMatrix().toArray().T, n_terms)
-            terms = [[vocabulary["word"][place] for place in topic] for topic in leading]
+            terms = [[vocabulary[place] for place in topic] for topic in leading]
         else:
             mixes = texts.select("parent_asin", F.lit([0.0] * k).alias("shares"))
             terms = [[] for _ in range(k)]
         return cls(terms, _describe(mixes, terms))
 
 
-def _telling_words(texts: DataFrame, n_buckets: int, max_products: float) -> DataFrame:
+def _learning_tasks(spark: SparkSession, n_products: int) -> int:
+    """As few as keep all cores busy: at every step, each task sends a words-by-topics matrix."""
+    cores = spark.sparkContext.defaultParallelism
+    n_waves = max(1, math.ceil(n_products / (cores * _MAX_TASK_PRODUCTS)))
+    return min(cores * n_waves, partitions_for(spark, n_products, _MIN_TASK_PRODUCTS))
+
+
+def _shared_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of two or more products, and their ``count``."""
     frequencies = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = frequencies.count().where(F.col("count").between(2, max_products))
+    return frequencies.count().where(F.col("count") >= 2)
+
+
+def _telling_words(frequencies: DataFrame, n_buckets: int, max_products: float) -> DataFrame:
+    telling = frequencies.where(F.col("count") <= max_products)
     ranked = number_rows(telling.orderBy(F.desc("count"), "word"), "rank")
-    return ranked.withColumn("bucket", (F.col("rank") % n_buckets).cast("string"))
+    return ranked.withColumn("bucket", F.col("rank") % n_buckets)
+
 
+def _with_bucket_names(
+    texts: DataFrame, frequencies: DataFrame, words: DataFrame, n_buckets: int
+) -> DataFrame:
+    """For each use of a telling word that names no bucket, add the word that names its bucket.
 
-def _hashed(texts: DataFrame, words: DataFrame, n_tasks: int) -> DataFrame:
-    """Each product with the ``buckets`` of its telling ``words``."""
-    used = texts.select("parent_asin", F.posexplode_outer("words").alias("place", "word"))
-    joined = salted_join(used, words, ["word"], ["parent_asin", "place"], "left")
-    products = joined.repartition(n_tasks, "parent_asin").groupBy("parent_asin")
-    return products.agg(F.collect_list("bucket").alias("buckets"))
+    None of the ``n_buckets`` most frequent words is such a one, so their uses are not shuffled.
+    """
+    is_name = F.col("rank") <= n_buckets
+    names = words.where(is_name).select("bucket", F.col("word").alias("name"))
+    renamed = words.where(~is_name).join(F.broadcast(names), "bucket").select("word", "name")
+    frequent = frequencies.orderBy(F.desc("count"), "word").limit(n_buckets).select("word")
+    used = texts.select("parent_asin", F.posexplode("words").alias("place", "word"))
+    rare = materialize(used.join(F.broadcast(frequent), "word", "left_anti"))
+    joined = salted_join(rare, renamed, ["word"], ["parent_asin", "place"])
+    added = joined.groupBy("parent_asin").agg(F.collect_list("name").alias("names"))
+    extended = F.coalesce(F.concat("words", "names"), "words").alias("words")
+    return texts.join(added, "parent_asin", "left").select("parent_asin", extended)
 
 
 def _describe(mixes: DataFrame, terms: list[list[str]]) -> DataFrame:

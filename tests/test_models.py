@@ -26,6 +26,7 @@ from shelfloom.plans import learning
 from shelfloom.plans.features_sql import PRODUCT_FEATURES
 from shelfloom.plans.inputs import read_catalog, read_products, read_reviews
 from shelfloom.plans.recommendations_sql import POPULARITY_BACKTEST
+from shelfloom.session import configured
 from shelfloom.settings import HOLDOUT_START
 from tests.builders import (
     cleaned_catalog,
@@ -37,6 +38,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_same_table, run_sql, unit_matrix
+from tests.effort import measured
 
 PAIR = ["user_id", "parent_asin"]
 
@@ -334,6 +336,24 @@ def test_a_theme_of_rare_words_is_found_beside_thousands_of_common_ones(spark):
     assert ["odd", "quaint", "rare", "scarce"] in map(sorted, topics.terms)
 
 
+def test_topics_shuffle_neither_single_words_nor_a_matrix_per_partition(spark, monkeypatch):
+    monkeypatch.setattr("shelfloom.models.topics._MIN_TASK_PRODUCTS", 1)
+    texts = [" ".join(f"w{(n * 20 + place) % 4000}" for place in range(200)) for n in range(200)]
+    catalog = cleaned_catalog(spark, [record(f"p{n}", text) for n, text in enumerate(texts)])
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}), measured(spark) as effort:
+        topics = Topics.fit(catalog, k=2, iterations=2)
+    assert effort.rows_shuffled < 200 * len(texts)
+    assert topics.products.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_words_beyond_the_buckets_count_for_the_word_that_names_theirs(spark):
+    texts = ["soap " * 9] * 30 + ["razor " * 9] * 20 + ["foam " * 9] * 3 + ["blade " * 9] * 2
+    rows = [record(f"p{n}", f"the {text}") for n, text in enumerate([*texts, "unique"])]
+    topics = Topics.fit(cleaned_catalog(spark, rows), 2, 1, n_buckets=2, max_share=0.6)
+    found = {row.parent_asin: row.main_topic_terms for row in topics.products.collect()}
+    assert [found[f"p{n}"] for n in (0, 30, 50, 53, 55)] == [["soap"], ["razor"]] * 2 + [None]
+
+
 def test_topics_recover_separate_vocabularies(spark):
     themes = ["soap foam bath rinse", "blade razor shave trim"]
     rows = [record(f"p{n}", themes[n % 2], features=[themes[n % 2]] * 3) for n in range(60)]
