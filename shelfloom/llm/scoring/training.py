@@ -35,6 +35,8 @@ _EVENTS_AT_ONCE = 1 << 20
 _CONTEXTS = "context long, followers binary, count long, n_slots long"
 # A broadcast context's key and offset take as much room as this many entries.
 _KEY_SLOTS = 8
+_TABLE_PIECES = "contexts binary, offsets binary, entries binary"
+_TABLE_TASKS = 12
 _WEIGHT_FOLDS = 32
 _FITTING_TASK_BYTES = 1 << 22
 
@@ -70,8 +72,8 @@ def train_mixer(texts: DataFrame, max_slot_bits: int) -> ContextMixer:
         others = contexts.join(taken_out, "context")
         others = others.withColumn("followers", F.concat("followers", "own")).drop("own")
         with cached(others):
-            unfitted = _mixer_of(trees, others, PRIOR_WEIGHTS, max_slot_bits)
-            weights = fit_weights(fold.distinct().repartition(n_tasks), unfitted)
+            examples = fold.distinct().repartition(n_tasks)
+            weights = fit_weights(examples, _mixer_of(trees, others, PRIOR_WEIGHTS, max_slot_bits))
     return _mixer_of(trees, contexts, weights, max_slot_bits)
 
 
@@ -92,12 +94,34 @@ def _mixer_of(
 ) -> ContextMixer:
     too_rare = _highest_rare_count(contexts, N_TABLES << max_slot_bits)
     is_rare = F.col("count") <= too_rare
-    frequent = contexts.where(~is_rare).select("context", "followers").toArrow()
-    tables = Tables.of(trees, *(column.combine_chunks() for column in frequent.columns))
+    tables = _gathered_tables(trees, contexts.where(~is_rare))
     rare = contexts.where(is_rare).select("context", "followers") if too_rare else None
     return ContextMixer(trees, tables, weights, rare)
 
 
+def _gathered_tables(trees: DecisionTrees, contexts: DataFrame) -> Tables:
+    """Tables take many times their size to build, so tasks do that and send them piece by piece."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            piece = [[zstandard.compress(p.tobytes(), 1)] for p in Tables.of(trees, *batch.columns)]
+            yield pa.record_batch(piece, names=Tables._fields)
+
+    dealt = contexts.select("context", "followers").repartitionByRange(_TABLE_TASKS, "context")
+    pieces = dealt.sortWithinPartitions("context").mapInArrow(build, _TABLE_PIECES)
+    n_contexts, n_slots = contexts.agg(F.count("*"), F.zeroifnull(F.sum("n_slots"))).first()
+    keys, offsets = np.empty(n_contexts, np.int64), np.zeros(n_contexts + 1, np.int64)
+    entries, stop = np.empty(n_slots, np.int16), 0
+    for row in pieces.toLocalIterator(prefetchPartitions=True):
+        parts = map(zstandard.decompress, row)
+        piece = Tables(*map(np.frombuffer, parts, (keys.dtype, offsets.dtype, entries.dtype)))
+        start, stop = stop, stop + len(piece.contexts)
+        keys[start:stop] = piece.contexts
+        offsets[start : stop + 1] = offsets[start] + piece.offsets
+        entries[offsets[start] : offsets[stop]] = piece.entries
+    return Tables(keys, offsets, entries)
+
+
 def _highest_rare_count(contexts: DataFrame, n_slots: int) -> int:
     """The lowest count such that all contexts with a higher one fit into ``n_slots``."""
     # There are at most about the square root of twice the number of events different counts.

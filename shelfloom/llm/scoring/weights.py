@@ -36,7 +36,7 @@ def fit_weights(texts: DataFrame, mixer: ContextMixer) -> np.ndarray:
             step = np.linalg.solve(curvatures, slopes[..., None])[..., 0]
             if (step * slopes).sum() / 2 <= _TOLERANCE * cost:
                 break
-    shared.frequent.unpersist()
+    shared.frequent.destroy()
     return (weights + step).astype(np.float32)
 
 

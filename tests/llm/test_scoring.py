@@ -1,6 +1,7 @@
 """Context mixing as a proper distribution that learns, and the baseline against plain counting."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -102,6 +103,19 @@ def test_every_context_keeps_counts_of_its_own(spark, monkeypatch):
     assert sorted(found) == sorted(sorted(own.items()) for own in followers.values())
 
 
+def test_gathering_the_tables_takes_little_more_memory_than_they_fill(spark, model):
+    # Made-up gibberish, which has many different contexts.
+    rows = [(n, np.random.default_rng(n).bytes(5000).hex(" ", 4)) for n in range(40)]
+    texts, trees = documents(spark, rows).select(text_bytes()), model.mixer.trees
+    contexts = training._counted_contexts(texts, trees, 450_000).localCheckpoint()
+    tracemalloc.start()
+    tables = training._mixer_of(trees, contexts, PRIOR_WEIGHTS, 23).tables
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (np.diff(tables.contexts.astype(object)) > 0).all()
+    assert peak < 1.35 * sum(part.nbytes for part in tables)
+
+
 def test_the_starting_weights_are_learned_from_the_training_texts(spark, tables, model):
     table = spark.read.parquet(f"{tables}/documents.parquet")
     mixer = training.train_mixer(table.where(~is_held_out(10)).select(text_bytes()), 23)
