@@ -4,7 +4,7 @@ They apply one operator to a whole table. Where the operator's output is as larg
 they return digests of it, which are enough to compare two runs or two implementations.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfloom.llm.chat import rotate_perspectives
@@ -30,16 +30,23 @@ LANGUAGE_MODEL_FOLDS = 10
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how much of it lies in repeated 400-byte strings, and a digest of the rest."""
-    spans = repeated_spans(read_corpus_table(spark, folder, "documents"))
-    zero = F.lit(0).cast("long")
-    n_removed = F.aggregate("removed", zero, lambda n, span: n + span["stop"] - span["start"])
+    """Per document, how much of it lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` also counts the repeated passages of over 50 words that are shorter.
+    """
+    spans = repeated_spans(read_corpus_table(spark, folder, "documents"), with_long_passages=True)
+
+    def bytes_in(name: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate(name, zero, lambda n, span: n + span["stop"] - span["start"])
+
     return spans.select(
         "doc_id",
         "n_bytes",
-        n_removed.alias("n_removed"),
+        bytes_in("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        bytes_in("long_passages").alias("n_passage_bytes"),
     )
 
 

@@ -38,6 +38,8 @@ from shelfloom.sources.scratch import materialize_as_table
 
 MIN_LENGTH = 400
 MIN_WORDS = 51
+# That many words take more bytes than this, unless they average fewer than three letters.
+PASSAGE_MATCH_BYTES = 200
 MAX_PIECES_PER_CORE = 500
 
 _PLACE = "key_id long, key_hash long, start long"
@@ -50,7 +52,10 @@ _WINDOWS_PER_STRETCH = 1 << 17
 
 
 def repeated_spans(
-    documents: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES_PER_CORE
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_pieces: int = MAX_PIECES_PER_CORE,
+    with_long_passages: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans and the ``kept`` bytes.
 
@@ -59,15 +64,25 @@ def repeated_spans(
     unless that is shorter. Null texts are empty, long ones are read whole, ids may be null or
     repeated, other columns are ignored, and an empty table gives an empty one. ``max_pieces``
     bounds a suffix array's size and never changes the result.
+
+    A passage of many short words can be shorter than ``min_length``. On request, a second search
+    with shorter matches adds ``long_passages``: the maximal spans of the repeated passages that
+    ``is_long_passage`` accepts. It changes no other column.
     """
     texts = documents.select(doc_id(), text_bytes())
-    text, runs = F.col("row.text"), F.col("kept_runs")
-    rows = _with_passages(texts, min_length, max_pieces)
-    return rows.withColumn("kept_runs", _gaps(F.col("passages"), F.col("n_bytes"))).select(
+    text, runs, n_bytes = F.col("row.text"), F.col("kept_runs"), F.col("n_bytes")
+    lengths, further = {"passages": min_length}, []
+    if with_long_passages:
+        lengths["finer"] = PASSAGE_MATCH_BYTES
+        long_ones = F.filter("finer", lambda span: is_long_passage(_bytes_in(text, span)))
+        further.append(_gaps(_gaps(long_ones, n_bytes), n_bytes).alias("long_passages"))
+    rows = _with_passages(texts, max_pieces, **lengths)
+    return rows.withColumn("kept_runs", _gaps(F.col("passages"), n_bytes)).select(
         "row.doc_id",
         "n_bytes",
-        _gaps(runs, F.col("n_bytes")).alias("removed"),
+        _gaps(runs, n_bytes).alias("removed"),
         _concatenate(text, runs).cast("binary").alias("kept"),
+        *further,
     )
 
 
@@ -96,8 +111,8 @@ def remove_repeats(
 
     kept = _concatenate(text, F.transform(_gaps(passages, F.col("n_bytes")), whole_characters))
     as_bytes = F.col("row.text").cast("string").cast("binary")
-    rows = _with_passages(documents, min_length, max_pieces).withColumn("bytes", _once(as_bytes))
-    cut = rows.withColumn("kept", _once(kept))
+    rows = _with_passages(documents, max_pieces, passages=min_length)
+    cut = rows.withColumn("bytes", _once(as_bytes)).withColumn("kept", _once(kept))
     is_whole = F.octet_length("kept") == F.col("n_bytes")
     shortened = F.col("row").withField("text", F.col("kept"))
     if length_column:
@@ -123,22 +138,28 @@ def _once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _with_passages(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    """Each input ``row`` with its ``n_bytes`` and the byte spans of its repeated ``passages``."""
-    if length < 1 or max_pieces < 1:
+def _with_passages(documents: DataFrame, max_pieces: int, **lengths: int) -> DataFrame:
+    """Each input ``row``, its ``n_bytes`` and, per named match length, its repeated passages."""
+    if min(max_pieces, *lengths.values()) < 1:
         raise ValueError("min_length and max_pieces must be positive")
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    rows = with_row_key(documents)
+    for name, length in lengths.items():
+        unique = _unique_windows(documents, length, max_pieces)
+        joined = rows.join(unique.hint("shuffle_hash"), ROW_KEY, "left")
+        rows = joined.withColumn(name, _covered_bytes(n_bytes, length)).drop("unique")
+    return rows.select("row", n_bytes.alias("n_bytes"), *lengths)
+
+
+def _unique_windows(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
+    """Per row key, the runs of ``unique`` windows of ``length`` bytes."""
     texts = documents.select(*row_key(), text_bytes())
     screened = materialize_as_table(_merged(_runs_with_unique_core(texts, length)))
     width = _power_of_two(length // 3)
     undecided = texts.join(screened.hint("shuffle_hash"), ROW_KEY, "left")
     pieces = _cut_pieces(_stretches(undecided, length), length, width)
     runs = screened.select(*ROW_KEY, F.inline("unique"))
-    unique = materialize_as_table(_merged(runs.union(_sorted_out(pieces, width, max_pieces))))
-
-    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    passages = _covered_bytes(n_bytes, length).alias("passages")
-    joined = with_row_key(documents).join(unique.hint("shuffle_hash"), ROW_KEY, "left")
-    return joined.select("row", n_bytes.alias("n_bytes"), passages)
+    return materialize_as_table(_merged(runs.union(_sorted_out(pieces, width, max_pieces))))
 
 
 def _power_of_two(at_most: int) -> int:

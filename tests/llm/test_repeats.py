@@ -32,6 +32,19 @@ def brute_force(rows: Rows, length: int) -> list[tuple]:
     return in_order(results)
 
 
+def passage_bytes(rows: Rows) -> dict[int, int]:
+    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
+    windows = [[hash(t[at : at + 200]) for at in range(len(t) - 199)] for t in texts.values()]
+    counts, results = Counter(window for own in windows for window in own), {}
+    for (doc_id, text), own in zip(texts.items(), windows):
+        covered = np.zeros(len(text), bool)
+        edges = np.flatnonzero(np.diff([0, *(counts[window] > 1 for window in own), 0]))
+        for start, stop in zip(edges[::2], edges[1::2] + 199):
+            covered[start:stop] |= stop - start >= 400 or len(text[start:stop].split()) > 50
+        results[doc_id] = int(covered.sum())
+    return results
+
+
 def found(spark, rows: Rows, **options) -> list[tuple]:
     result = repeated_spans(documents(spark, rows), **options).collect()
     return in_order((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), r.kept) for r in result)
@@ -109,4 +122,16 @@ def test_the_query_matches_brute_force(spark, tables):
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(rows, 400)
     ]
+    in_passages = passage_bytes(rows)
+    expected = [(*row, in_passages[row[0]]) for row in expected]
     assert tuples(queries.suffix_array_dedup(spark, tables)) == in_order(expected)
+
+
+def test_the_query_reports_passages_of_over_fifty_words_in_under_400_bytes(spark, tmp_path):
+    long_one, short_one = terse_prose(1, 51), terse_prose(3, 50)
+    texts = [f"{a}{passage}{b}" for passage in (long_one, short_one) for a, b in ("<>", "[]")]
+    documents(spark, list(enumerate([*texts, None]))).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.suffix_array_dedup(spark, str(tmp_path))
+    sizes = [len(long_one.encode())] * 2 + [0] * 3
+    expected = [(number, 0, size) for number, size in enumerate(sizes)]
+    assert tuples(result, "doc_id", "n_removed", "n_passage_bytes") == expected
