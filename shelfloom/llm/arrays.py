@@ -1,12 +1,15 @@
 """Batches of texts and ragged lists as flat NumPy arrays, for the steps that run inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Item = TypeVar("Item")
+
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -24,6 +27,13 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def firsts_of(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    is_first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_first[1:])
+    return np.flatnonzero(is_first)
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges of the given starts and lengths, one after another."""
     offsets = offsets_of(lengths)
@@ -39,6 +49,24 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def grouped(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each of which ends once its sizes add up to ``limit``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        if (total := total + size(item)) >= limit:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def to_binaries(values: np.ndarray, firsts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the runs of ``values`` that start at ``firsts``, as an Arrow column."""
+    runs = Texts(values.view(np.uint8), values.itemsize * np.append(firsts, len(values)))
+    return runs.to_arrow().cast(pa.binary())
+
+
 def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Flat ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -99,6 +99,12 @@ def text_runs(strings: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[Tex
     return (Texts.of(strings[part]) for part in chunks(Texts.of(strings).lengths, batch_bytes))
 
 
+def row_runs(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, in runs that hold about ``batch_bytes`` of ``text``."""
+    for batch in batches:
+        yield from (batch[part] for part in chunks(Texts.of(batch["text"]).lengths, batch_bytes))
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     """The schema of the batches that a task must return for a Spark ``schema``."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

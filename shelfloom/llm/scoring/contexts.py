@@ -1,6 +1,7 @@
 """Texts as sequences of binary decisions, and the contexts in which these are counted."""
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -29,6 +30,8 @@ _RAREST_SHARE = 2**-14
 _PRIOR_COUNT = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# Hashing takes many passes, which are fast if their arrays stay in the processor's cache.
+_HASHES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,14 @@ class DecisionTrees:
     """For each byte, a Huffman tree over what may follow: some 3 bits to predict instead of 8.
 
     A transition's path is ``lengths[transition]`` entries of ``steps`` from ``starts[transition]``.
-    A step is twice its node plus its bit. The nodes passed most often have the lowest numbers.
+    A step is twice its node plus its bit. The nodes passed most often have the lowest numbers,
+    and each path ends at its highest node, which is in ``last_nodes``.
     """
 
     starts: np.ndarray
     lengths: np.ndarray
     steps: np.ndarray
+    last_nodes: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray) -> "DecisionTrees":
@@ -50,7 +55,8 @@ class DecisionTrees:
         usual = (by_byte.sum(axis=0) + 1) / (counts.sum() + N_SYMBOLS)
         paths = [path for row in by_byte for path in _huffman_paths(row + _PRIOR_COUNT * usual)]
         lengths = np.array(list(map(len, paths)))
-        return cls(offsets_of(lengths)[:-1], lengths, np.fromiter(chain(*paths), np.int16))
+        offsets, steps = offsets_of(lengths), np.fromiter(chain(*paths), np.int16)
+        return cls(offsets[:-1], lengths, steps, steps[offsets[1:] - 1] >> 1)
 
     def walk(self, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The steps of all ``transitions`` in a row, which one each is of, and their offsets."""
@@ -87,6 +93,23 @@ def transitions_of(events: np.ndarray) -> np.ndarray:
     return (events >> SYMBOL_BITS & 255) * N_SYMBOLS + (events & SYMBOL_MASK)
 
 
+def _keys(table: int, contexts: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
+    keys = contexts * (_MULTIPLIER << np.uint64(_CONTEXT_SHIFT))
+    keys |= table << _TABLE_SHIFT
+    keys |= last_bytes << SYMBOL_BITS
+    return keys.view(np.int64)
+
+
+def _order_keys(table: int, contexts: np.ndarray) -> np.ndarray:
+    wide = contexts.astype(np.uint64)
+    return _keys(table, wide, wide >> 8 * (ORDERS[table] - 1))
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(np.ascontiguousarray(values)).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
 class Sequences:
     """A batch of texts as ``symbols``, each text closed by ``END``."""
 
@@ -102,36 +125,28 @@ class Sequences:
 
     def contexts(self) -> np.ndarray:
         """For each table, the key of every symbol's context: exact for orders, a hash for words."""
-        positions = np.arange(len(self.symbols), dtype=np.uint32)
-        follows_blank = self._last_eight < np.uint64(ord(" ") + 1 << 56)
-        in_word = positions - np.maximum.accumulate(positions * follows_blank)
-        contexts = [self._last_eight >> np.uint64(64 - 8 * order) for order in ORDERS]
-        word = self._last_eight >> 64 - 8 * in_word.clip(1, 8)
-        # Each pass doubles the bytes covered, for the words that are still longer.
-        reach, longer = 8, np.flatnonzero(in_word > 8)
-        while len(longer):
-            word[longer] = scramble(scramble(word[longer - reach]) * _MULTIPLIER + word[longer])
-            reach *= 2
-            longer = longer[in_word[longer] > reach]
-        contexts.append(scramble(scramble(word) + in_word))
-        keys = np.stack(contexts)
-        keys *= _MULTIPLIER << np.uint64(_CONTEXT_SHIFT)
-        keys |= np.arange(N_TABLES, dtype=np.uint64)[:, None] << _TABLE_SHIFT
-        keys |= self._last_eight >> 56 << SYMBOL_BITS
-        return keys.view(np.int64)
-
-    def distinct_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys, and for each table the place among them of every symbol's context."""
-        coded = pa.array(self.contexts().ravel()).dictionary_encode()
-        return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(N_TABLES, -1)
+        keys = np.empty((N_TABLES, len(self.symbols)), np.int64)
+        keys[-1] = self._word_keys()
+        for table, contexts in enumerate(map(self._last_bytes, ORDERS)):
+            for part in self._parts():
+                keys[table, part] = _order_keys(table, contexts[part])
+        return keys
+
+    def distinct_contexts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each table, its distinct keys and the place among them of every symbol's context."""
+        for table, order in enumerate(ORDERS):
+            contexts, codes = _distinct(self._last_bytes(order))
+            yield _order_keys(table, contexts), codes
+        yield _distinct(self._word_keys())
 
     def recalled(self) -> np.ndarray:
         """The transition that last followed each one's long context in its text, or -1."""
         n_further = _RECALL_ORDER - 8
-        further = np.roll(self._last_eight, n_further)
-        further[np.concatenate(list(map(self._places, range(n_further))))] = 0
-        keys = scramble(further * _MULTIPLIER + self._last_eight) & ~_LOW_HALF
-        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys = np.roll(self._last_eight, n_further)
+        keys[np.concatenate(list(map(self._places, range(n_further))))] = 0
+        for part in self._parts():
+            hashes = scramble(keys[part] * _MULTIPLIER + self._last_eight[part])
+            keys[part] = hashes & ~_LOW_HALF | np.arange(part.start, part.stop, dtype=np.uint64)
         for own in np.split(keys, self.offsets[1:-1]):
             own.sort()
         is_repeat = keys[1:] ^ keys[:-1] <= _LOW_HALF
@@ -141,6 +156,34 @@ class Sequences:
         recalled[keys[repeats + 1] & _LOW_HALF] = self.transitions[keys[repeats] & _LOW_HALF]
         return recalled
 
+    def _word_keys(self) -> np.ndarray:
+        in_word = np.arange(len(self.symbols), dtype=np.uint32)
+        follows_blank = self._last_eight < np.uint64(ord(" ") + 1 << 56)
+        in_word -= np.maximum.accumulate(in_word * follows_blank, dtype=np.uint32)
+        word = np.empty_like(self._last_eight)
+        for part in self._parts():
+            word[part] = self._last_eight[part] >> 64 - 8 * in_word[part].clip(1, 8)
+        # Each pass doubles the bytes covered, for the words that are still longer.
+        reach, longer = 8, np.flatnonzero(in_word > 8)
+        while len(longer):
+            word[longer] = scramble(scramble(word[longer - reach]) * _MULTIPLIER + word[longer])
+            reach *= 2
+            longer = longer[in_word[longer] > reach]
+        keys = word.view(np.int64)
+        for part in self._parts():
+            hashes = scramble(scramble(word[part]) + in_word[part])
+            keys[part] = _keys(N_TABLES - 1, hashes, self._last_eight[part] >> 56)
+        return keys
+
+    def _last_bytes(self, order: int) -> np.ndarray:
+        """The ``order`` bytes before each symbol, as integers of that width."""
+        return self._last_eight.view(f"<u{order}").reshape(-1, 8 // order)[:, -1]
+
+    def _parts(self) -> Iterator[slice]:
+        """The positions of all symbols, in short stretches."""
+        for start in range(0, len(self.symbols), _HASHES_AT_ONCE):
+            yield slice(start, min(start + _HASHES_AT_ONCE, len(self.symbols)))
+
     def _places(self, position: int) -> np.ndarray:
         """Where the symbol at ``position`` stands, for each text that is long enough."""
         return (self.offsets[:-1] + position)[np.diff(self.offsets) > position]

@@ -1,65 +1,161 @@
-"""Bringing a mixer to the texts: its frequent contexts by broadcast, and all others by a join."""
+"""Bringing a mixer to the texts: its frequent contexts by broadcast, and all others by shuffle.
 
+Texts are dealt into bundles of bounded size. Each bundle asks the pages for the rare contexts that
+it holds, and meets the answers in the task that mixes it. Requests and answers travel packed, many
+to a row, and every task streams them, so it holds one page or the contexts of one bundle at a time.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts
-from shelfloom.llm.corpus import Columns, map_texts
-from shelfloom.llm.scoring.contexts import DecisionTrees, Sequences
+from shelfloom.llm.arrays import Texts, chunks, firsts_of, grouped, ranges, to_binaries
+from shelfloom.llm.corpus import row_runs
+from shelfloom.llm.scoring.contexts import SYMBOL_MASK, DecisionTrees, Sequences
 from shelfloom.llm.scoring.mixer import ContextMixer
+from shelfloom.llm.scoring.pages import Pages, unpacked
 from shelfloom.llm.scoring.tables import Tables
 
-MIXING_BATCH_BYTES = 1 << 19
+_MIXING_BATCH_BYTES = 1 << 19
+_BUNDLE_BYTES = 1 << 21
+_RECORDS_AT_ONCE = 1 << 18
+_REQUEST = np.dtype([("context", "<i8"), ("bundle", "<i4")])
+_ANSWER = np.dtype([("event", "<i8"), ("count", "<i8")])
+# The ``data`` for the page or the bundle that has the number ``key``.
+_PARCELS = "key int, data binary"
+
+# The key that each of some records is sent to, and the records.
+Addressed = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class SharedTables:
-    """The part of a mixer that every task holds."""
+    """The part of a mixer that every task holds, and whether that has every context."""
 
     trees: DecisionTrees
     frequent: Broadcast
+    is_whole: bool
 
     def mixer(self, weights: np.ndarray) -> ContextMixer:
         """The mixer that starts every text from ``weights``."""
         return ContextMixer(self.trees, Tables(*self.frequent.value), weights)
 
-    def joined(self, rows: pa.RecordBatch) -> Tables | None:
-        """The rare contexts that came with ``rows``."""
-        if "joined" not in rows.column_names:
-            return None
-        return Tables.of(self.trees, *rows["joined"].flatten().flatten())
+    def runs(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, Tables | None]]:
+        """A partition of ``with_contexts`` in short runs of rows, each with its rare contexts."""
+        if self.is_whole:
+            yield from ((run, None) for run in row_runs(batches, _MIXING_BATCH_BYTES))
+            return
+        for data, rows in _meetings(batches):
+            answers = np.frombuffer(data, _ANSWER)
+            events, firsts = np.unique(answers["event"], return_index=True)
+            joined = Tables.of(self.trees, events, answers["count"][firsts])
+            yield from ((run, joined) for run in row_runs(rows, _MIXING_BATCH_BYTES))
 
 
 def with_contexts(texts: DataFrame, mixer: ContextMixer) -> tuple[DataFrame, SharedTables]:
-    """The rows, with the rare contexts of their ``text`` as ``joined``, and the other contexts.
+    """The rows among the rare contexts of their ``text``, and the tables whose ``runs`` read them.
 
-    ``texts`` is read twice instead of being stored, so it must give the same rows each time.
+    ``texts`` is read again instead of being stored, so it must give the same rows each time.
+    Rows that are equal in every column share a bundle, whose task streams them.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(tuple(mixer.tables))
-    shared = SharedTables(mixer.trees, frequent)
-    if mixer.rare is None:
+    shared = SharedTables(mixer.trees, frequent, is_whole=mixer.pages is None)
+    if shared.is_whole:
         return texts, shared
+    (n_symbols,) = texts.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()
+    bundle = F.pmod(F.xxhash64(*texts.columns), F.lit(1 + n_symbols // _BUNDLE_BYTES))
+    rows = texts.withColumn("key", bundle.cast("int"))
+    answers = _answers(_requests(rows, frequent, mixer.pages.n_bits), mixer.pages)
+    # The texts of a run are mixed side by side, which is fastest if they are about equally long.
+    return _brought_together(answers, rows, F.length("text")), shared
+
+
+def _requests(rows: DataFrame, frequent: Broadcast, page_bits: int) -> DataFrame:
+    """Parcels for the pages, which say what contexts the broadcast lacks for which bundles."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+        tables = Tables(*frequent.value)
+        for run in row_runs(batches, _MIXING_BATCH_BYTES):
+            sequences = Sequences(Texts.of(run["text"]))
+            bundle_of = run["key"].to_numpy().astype(np.int64)
+            for keys, codes in sequences.distinct_contexts():
+                missing = np.flatnonzero((tables.find(keys) < 0).take(codes))
+                owners = np.searchsorted(sequences.offsets, missing, "right") - 1
+                pairs = np.sort(bundle_of[owners] << 32 | codes.take(missing))
+                bundles, own = np.divmod(pairs[firsts_of(pairs)], 1 << 32)
+                yield keys[own] >> 64 - page_bits, np.rec.fromarrays([keys[own], bundles], _REQUEST)
+
+    texts = rows.select("key", "text")
+    return texts.mapInArrow(lambda batches: _parcels(wanted(batches)), _PARCELS)
+
+
+def _answers(requests: DataFrame, pages: Pages) -> DataFrame:
+    """Parcels for the bundles, with the count of every event in the contexts they asked for."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+        for page, parcels in _meetings(batches):
+            if not page:
+                continue
+            events, counts = map(np.ascontiguousarray, unpacked(page))
+            for rows in parcels:
+                asked = Texts.of(rows["data"]).data.view(_REQUEST)
+                starts = np.searchsorted(events, asked["context"])
+                sizes = np.searchsorted(events, asked["context"] | SYMBOL_MASK) - starts
+                for part in chunks(sizes, _RECORDS_AT_ONCE):
+                    own = ranges(starts[part], sizes[part])
+                    records = np.rec.fromarrays([events[own], counts[own]], _ANSWER)
+                    yield np.repeat(asked["bundle"][part], sizes[part]), records
+
+    met = _brought_together(pages.table.select(F.col("page").alias("key"), "data"), requests)
+    return met.mapInArrow(lambda batches: _parcels(found(batches)), _PARCELS)
+
+
+def _parcels(addressed: Iterable[Addressed]) -> Iterator[pa.RecordBatch]:
+    """Gather a bounded number of records at a time, and put those for one key into one row."""
+    for held in grouped(addressed, lambda each: len(each[0]), _RECORDS_AT_ONCE):
+        keys, records = map(np.concatenate, zip(*held))
+        if len(keys):
+            order = np.argsort(keys, kind="stable")
+            keys = keys.take(order).astype(np.int32)
+            firsts = firsts_of(keys)
+            data = to_binaries(records.take(order), firsts)
+            yield pa.record_batch({"key": keys[firsts], "data": data})
+
+
+def _brought_together(parcels: DataFrame, rows: DataFrame, *order: Column) -> DataFrame:
+    """Both, with the ``data`` for each ``key`` as ``held`` right before its rows in ``order``.
+
+    A join would repeat the data for every row.
+    """
+    both = parcels.withColumnRenamed("data", "held").unionByName(rows, allowMissingColumns=True)
+    return both.repartition("key").sortWithinPartitions("key", F.isnull("held"), *order)
+
+
+def _meetings(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[bytes, Iterator[pa.RecordBatch]]]:
+    """For each key of ``_brought_together`` that has rows: its data end to end, and the rows."""
+
+    def slices() -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch["key"].to_numpy().astype(np.int64)
+            is_row = batch["held"].is_null().to_numpy(zero_copy_only=False)
+            for start, stop in pairwise([*firsts_of(2 * keys + is_row), len(batch)]):
+                yield keys[start], is_row[start], batch[start:stop]
 
-    def compute(batch: Texts, rows: pa.RecordBatch) -> Columns:
-        sequences = Sequences(batch)
-        keys, codes = sequences.distinct_contexts()
-        missing = np.flatnonzero((Tables(*frequent.value).find(keys) < 0).take(codes))
-        owners = np.searchsorted(sequences.offsets, missing % codes.shape[1], "right") - 1
-        pairs = np.sort(owners << 32 | codes.take(missing))
-        owners, wanted = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        return rows["digest"].take(owners), keys[wanted]
-
-    # Rows with the same digest get each other's contexts as well, which changes no prediction.
-    rows = texts.withColumn("digest", F.xxhash64(*texts.columns))
-    found = (
-        map_texts(rows, compute, "digest long, context long", MIXING_BATCH_BYTES)
-        .join(mixer.rare, "context")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("context", "followers")).alias("joined"))
-    )
-    return rows.join(found, "digest", "left").drop("digest"), shared
+    for _, of_key in groupby(slices(), itemgetter(0)):
+        data = b""
+        for are_rows, own in groupby(of_key, itemgetter(1)):
+            if are_rows:
+                yield data, map(itemgetter(2), own)
+            else:
+                data = b"".join(Texts.of(rows["held"]).data.tobytes() for _, _, rows in own)

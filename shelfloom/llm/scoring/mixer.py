@@ -14,12 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfloom.llm.arrays import Texts, chunks, offsets_of, ranges
+from shelfloom.llm.arrays import Texts, chunks, firsts_of, offsets_of, ranges
 from shelfloom.llm.scoring.contexts import N_TABLES, DecisionTrees, Sequences
+from shelfloom.llm.scoring.pages import Pages
 from shelfloom.llm.scoring.tables import LOG_ODDS_UNIT, MAX_LOG_ODDS, Tables, entries_for
 
 # A gate's bits say whether the long order is confident, the word is, and a byte was recalled.
 _N_GATES = 8
+_RECALL_GATE = 4
 # The weights of the short order, the long order, the word and the recall before any fit: the
 # counted contexts are averaged, and a recalled bit is taken to be right 99 times in 100.
 PRIOR_WEIGHTS = np.tile(np.float32([*[1 / N_TABLES] * N_TABLES, np.log(99)]), (_N_GATES, 1))
@@ -72,14 +74,19 @@ class _Learner:
 class ContextMixer:
     """The corpus's decision trees, the ``tables`` of its frequent contexts, and all others.
 
-    ``rare`` has the ``followers`` of every other ``context``; it is None if there is none.
+    ``pages`` has the counts of every other context; it is None if there is none.
     Every text starts from the same ``weights``, a row for each gate.
     """
 
     trees: DecisionTrees
     tables: Tables
     weights: np.ndarray
-    rare: DataFrame | None = None
+    pages: Pages | None = None
+
+    @property
+    def rare(self) -> DataFrame | None:
+        """The ``followers`` of every ``context`` that the tables lack, or None if there is none."""
+        return self.pages and self.pages.rare_contexts()
 
     def bits(self, texts: Texts, joined: Tables | None = None) -> np.ndarray:
         """The bits that it takes to code each text and its end, given their rare contexts."""
@@ -106,39 +113,51 @@ class ContextMixer:
                 curvatures[gate] += signed * (errors * (1 - errors)) @ signed.T
         return cost, slopes, curvatures
 
+    def _entries(
+        self, sequences: Sequences, sources: list[Tables]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each table: where the entries of every symbol's context start, and the entries.
+
+        These cover all the nodes that the symbols pass, so no step has to check its bounds.
+        """
+        last_nodes = self.trees.last_nodes.take(sequences.transitions)
+        for keys, codes in sequences.distinct_contexts():
+            highest = np.zeros(len(keys), last_nodes.dtype)
+            np.maximum.at(highest, codes, last_nodes)
+            starts, table = entries_for(keys, highest + 1, sources)
+            yield starts.take(codes), table
+
     def _decisions(self, texts: Texts, joined: Tables | None) -> Iterator[tuple[np.ndarray, ...]]:
         """Block by block: the weight sets in order of gate, their sizes, the inputs and bits."""
-        if joined is None and self.rare is not None:
+        if joined is None and self.pages is not None:
             raise ValueError("the rare contexts of the texts must be joined first")
         sequences = Sequences(texts)
-        (keys, codes), all_recalled = sequences.distinct_contexts(), sequences.recalled()
-        bounds, table = entries_for(keys, [self.tables, joined] if joined else [self.tables])
-        starts, lasts = bounds[:-1], bounds[1:] - 1
-        is_confident = table.take(starts) & 1
+        sources = [self.tables, joined] if joined else [self.tables]
+        counted, all_recalled = list(self._entries(sequences, sources)), sequences.recalled()
+        all_gates = (all_recalled >= 0) * np.uint8(_RECALL_GATE)
+        for bit, (starts, table) in enumerate(counted[1:]):
+            all_gates += ((table & 1) << bit).astype(np.uint8).take(starts)
         for owners, positions in _blocks(sequences.offsets):
-            own, recalled = [code.take(positions) for code in codes], all_recalled.take(positions)
-            gates = is_confident.take(own[1]) | is_confident.take(own[2]) << 1
-            gates += (recalled >= 0) * np.int16(4)
+            gates = all_gates.take(positions)
             # Bytes that share a weight set are put side by side, so that sums run over slices.
-            order = np.argsort(gates.astype(np.uint8), kind="stable")
-            sets = (owners * _N_GATES + gates).take(order)
-            steps, places, offsets = self.trees.walk(sequences.transitions.take(positions[order]))
+            order = np.argsort(gates, kind="stable")
+            sets, positions = (owners * _N_GATES + gates).take(order), positions.take(order)
+            steps, places, offsets = self.trees.walk(sequences.transitions.take(positions))
 
             nodes = (steps >> 1).astype(np.intp)
-            inputs = np.zeros((N_TABLES + 1, len(steps)), np.float32)
-            for stated, code in zip(inputs, own):
-                contexts = code.take(order).astype(np.intp)
-                entries = starts.take(contexts).take(places, mode="wrap")
+            inputs = np.empty((N_TABLES + 1, len(steps)), np.float32)
+            for stated, (starts, table) in zip(inputs, counted):
+                entries = starts.take(positions).take(places, mode="wrap")
                 entries += nodes
-                np.minimum(entries, lasts.take(contexts).take(places, mode="wrap"), out=entries)
                 stated[:] = table.take(entries, mode="wrap")
-            inputs[:N_TABLES] *= 1 / LOG_ODDS_UNIT
-            first = offsets[np.count_nonzero(recalled < 0)]
+                stated *= 1 / LOG_ODDS_UNIT
+            first = offsets[np.count_nonzero(gates < _RECALL_GATE)]
             depths = np.arange(first, len(steps)) - offsets.take(places[first:])
-            expected = recalled.take(order.take(places[first:]))
+            expected = all_recalled.take(positions.take(places[first:]))
+            inputs[-1, :first] = 0
             inputs[-1, first:] = self.trees.directions(expected, depths, nodes[first:])
 
-            firsts = np.append(0, np.flatnonzero(sets[1:] != sets[:-1]) + 1)
+            firsts = firsts_of(sets)
             sizes = np.diff(offsets[firsts], append=len(steps))
             yield sets[firsts], sizes, inputs, steps & 1
 

@@ -3,10 +3,8 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from shelfloom.llm.arrays import Texts, chunks, offsets_of
+from shelfloom.llm.arrays import chunks, firsts_of, offsets_of, ranges
 from shelfloom.llm.scoring.contexts import SYMBOL_BITS, SYMBOL_MASK, DecisionTrees, transitions_of
 
 LOG_ODDS_UNIT = 1024
@@ -15,7 +13,6 @@ MAX_LOG_ODDS = 12
 _PSEUDO_COUNT = 0.4
 _CONFIDENT_COUNT = 48
 _SLOTS_AT_ONCE = 1 << 16
-_NO_EVIDENCE = pa.scalar(bytes(2), pa.large_binary())
 
 
 class Tables(NamedTuple):
@@ -29,13 +26,11 @@ class Tables(NamedTuple):
     entries: np.ndarray
 
     @classmethod
-    def of(cls, trees: DecisionTrees, contexts: pa.Array, followers: pa.Array) -> "Tables":
-        """From contexts, which may repeat, and their ``packed_followers``."""
-        keys, firsts = np.unique(contexts.to_numpy(), return_index=True)
-        packed = Texts.of(followers.take(firsts))
-        counted, bounds = packed.data.view("<i8"), packed.offsets // 8
-        n_followers = np.diff(bounds)
-        transitions = transitions_of(np.repeat(keys, n_followers) | counted & SYMBOL_MASK)
+    def of(cls, trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> "Tables":
+        """From distinct events in order, and how often each occurred."""
+        bounds = np.append(firsts_of(events >> SYMBOL_BITS), len(events))
+        keys, n_followers = events[bounds[:-1]] & ~SYMBOL_MASK, np.diff(bounds)
+        transitions = transitions_of(events)
         sizes = slots_needed(trees, transitions, bounds[:-1])
         offsets = offsets_of(sizes)
         entries = np.zeros(offsets[-1], np.int16)
@@ -44,7 +39,7 @@ class Tables(NamedTuple):
             start, stop = offsets[part.start], offsets[part.stop]
             steps, places, _ = trees.walk(transitions[own])
             counters = np.repeat(2 * (offsets[part] - start), n_followers[part])[places] + steps
-            repeats = (counted[own] >> SYMBOL_BITS)[places]
+            repeats = counts[own][places]
             entries[start:stop] = _predictions(np.bincount(counters, repeats, 2 * (stop - start)))
         return cls(keys, offsets, entries)
 
@@ -58,28 +53,30 @@ class Tables(NamedTuple):
         return places
 
 
-def entries_for(keys: np.ndarray, sources: list[Tables]) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and entries of ``keys``. A context that no source has predicts nothing."""
-    found = []
-    for tables in sources:
-        places = tables.find(keys)
-        rows = Texts(tables.entries.view(np.uint8), 2 * tables.offsets).to_arrow()
-        found.append(rows.take(pa.array(places, mask=places < 0)))
-    own = Texts.of(pc.coalesce(*found, _NO_EVIDENCE))
-    return own.offsets // 2, own.data.view(np.int16)
-
+def entries_for(
+    keys: np.ndarray, sizes: np.ndarray, sources: list[Tables]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries of each key start, and the entries of its first ``sizes`` nodes.
 
-def packed_followers(events: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """Per context, whose events start at ``firsts``: each symbol and its count, in eight bytes."""
-    counted = (counts << SYMBOL_BITS | events & SYMBOL_MASK).astype("<i8")
-    packed = Texts(counted.view(np.uint8), 8 * np.append(firsts, len(events)))
-    return packed.to_arrow().cast(pa.binary())
+    A context that no source has predicts nothing.
+    """
+    offsets, missing = offsets_of(sizes), np.arange(len(keys))
+    entries = np.zeros(offsets[-1], np.int16)
+    for tables in sources:
+        places = tables.find(keys.take(missing))
+        own, missing, places = missing[places >= 0], missing[places < 0], places[places >= 0]
+        starts = tables.offsets.take(places)
+        lengths = np.minimum(tables.offsets.take(places + 1) - starts, sizes.take(own))
+        shifts = offsets.take(own) - starts
+        for part in chunks(lengths, _SLOTS_AT_ONCE):
+            slots = ranges(starts[part], lengths[part])
+            entries[slots + np.repeat(shifts[part], lengths[part])] = tables.entries.take(slots)
+    return offsets[:-1], entries
 
 
 def slots_needed(trees: DecisionTrees, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The number of entries of each context, whose ``transitions`` start at ``firsts``."""
-    last_steps = trees.steps[trees.starts[transitions] + trees.lengths[transitions] - 1]
-    return np.maximum.reduceat(last_steps >> 1, firsts).astype(np.int64) + 2
+    return np.maximum.reduceat(trees.last_nodes.take(transitions), firsts).astype(np.int64) + 2
 
 
 def _predictions(counts: np.ndarray) -> np.ndarray:

@@ -12,30 +12,31 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts
+from shelfloom.llm.arrays import Texts, firsts_of, to_lists
 from shelfloom.llm.corpus import Columns, arrow_schema, text_runs
 from shelfloom.llm.scoring.contexts import (
     N_TABLES,
     N_TRANSITIONS,
-    SYMBOL_MASK,
+    SYMBOL_BITS,
     DecisionTrees,
     Sequences,
     transitions_of,
 )
 from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS, ContextMixer
-from shelfloom.llm.scoring.tables import Tables, packed_followers, slots_needed
+from shelfloom.llm.scoring.pages import Pages, Tally, context_counts, packed, rows_of, unpacked
+from shelfloom.llm.scoring.tables import Tables, slots_needed
 from shelfloom.llm.scoring.weights import fit_weights
 from shelfloom.sources.scratch import cached, materialize_as_table
 
-# Distinct events in order, and how often each occurred.
-Tally = tuple[np.ndarray, np.ndarray]
-
 _COUNTING_BATCH_BYTES = 1 << 20
 _EVENTS_AT_ONCE = 1 << 20
-_CONTEXTS = "context long, followers binary, count long, n_slots long"
+# With a page's tally: for each count, how many of its contexts have it and what slots they need.
+_CONTEXTS = (
+    "page int, data binary, spectrum array<struct<count: long, n_contexts: long, n_slots: long>>"
+)
 # A broadcast context's key and offset take as much room as this many entries.
 _KEY_SLOTS = 8
-_TABLE_PIECES = "contexts binary, offsets binary, entries binary"
+_TABLE_PIECES = "page int, contexts binary, offsets binary, entries binary"
 _TABLE_TASKS = 12
 _WEIGHT_FOLDS = 32
 _FITTING_TASK_BYTES = 1 << 22
@@ -67,53 +68,85 @@ def train_mixer(texts: DataFrame, max_slot_bits: int) -> ContextMixer:
     in_fold = texts.select("text").where(F.xxhash64("text") % _WEIGHT_FOLDS == 0)
     n_tasks = 1 + n_in_fold // _FITTING_TASK_BYTES
     with cached(in_fold.repartition(n_tasks)) as fold:
-        taken_out = _counted_contexts(fold, trees, n_in_fold, sign=-1)
-        taken_out = taken_out.select("context", F.col("followers").alias("own"))
-        others = contexts.join(taken_out, "context")
-        others = others.withColumn("followers", F.concat("followers", "own")).drop("own")
+        others = _taken_out(trees, contexts, _counted_contexts(fold, trees, n_symbols))
         with cached(others):
             examples = fold.distinct().repartition(n_tasks)
             weights = fit_weights(examples, _mixer_of(trees, others, PRIOR_WEIGHTS, max_slot_bits))
     return _mixer_of(trees, contexts, weights, max_slot_bits)
 
 
-def _counted_contexts(
-    texts: DataFrame, trees: DecisionTrees, n_symbols: int, sign: int = 1
-) -> DataFrame:
-    """A row for every context of texts that have about ``n_symbols``, each counted as ``sign``."""
+def _counted_contexts(texts: DataFrame, trees: DecisionTrees, n_symbols: int) -> DataFrame:
+    """The counts of all contexts of ``texts``, in the pages of a corpus of about ``n_symbols``."""
     page_bits = max((n_symbols // _BYTES_PER_PAGE).bit_length(), _MIN_PAGE_BITS)
     n_teams = max(1, math.ceil(n_symbols / _BYTES_PER_TEAM))
     pages = _counted_pages(texts, page_bits, n_teams)
     if n_teams > 1:
-        pages = _added_up(pages, lambda page, tally: ([page], [0], [_packed(*tally)]), _PAGES)
-    return _added_up(pages, lambda _, own: _by_context(trees, own[0], sign * own[1]), _CONTEXTS)
+        pages = _added_up(pages, lambda page, tally: ([page], [0], [packed(*tally)]), _PAGES)
+    contexts = _added_up(pages, lambda page, tally: _page_row(trees, page, *tally), _CONTEXTS)
+    return contexts.withColumn("page_bits", F.lit(page_bits))
+
+
+def _taken_out(trees: DecisionTrees, contexts: DataFrame, part: DataFrame) -> DataFrame:
+    """The contexts of a ``part`` of the texts, with the counts that all other texts gave them."""
+    schema = f"{_CONTEXTS}, page_bits int"
+    batch_schema = arrow_schema(schema)
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page, page_bits, data, own_data in rows_of(batches):
+            (events, counts), (own_events, own_counts) = unpacked(data), unpacked(own_data)
+            counts[np.searchsorted(events, own_events)] -= own_counts
+            keys, own_keys = events >> SYMBOL_BITS, own_events >> SYMBOL_BITS
+            is_own = own_keys.take(np.searchsorted(own_keys, keys), mode="clip") == keys
+            if (is_kept := is_own & (counts > 0)).any():
+                row = _page_row(trees, page, events[is_kept], counts[is_kept])
+                yield pa.record_batch([*row, [page_bits]], schema=batch_schema)
+
+    # The planner cannot tell how large pages are, so it must not choose to broadcast them.
+    own = part.select("page", F.col("data").alias("own")).hint("merge")
+    both = contexts.select("page", "page_bits", "data").join(own, "page")
+    return both.mapInArrow(subtract, schema)
 
 
 def _mixer_of(
     trees: DecisionTrees, contexts: DataFrame, weights: np.ndarray, max_slot_bits: int
 ) -> ContextMixer:
-    too_rare = _highest_rare_count(contexts, N_TABLES << max_slot_bits)
-    is_rare = F.col("count") <= too_rare
-    tables = _gathered_tables(trees, contexts.where(~is_rare))
-    rare = contexts.where(is_rare).select("context", "followers") if too_rare else None
-    return ContextMixer(trees, tables, weights, rare)
+    # There are at most about the square root of twice the number of events different counts.
+    spectrum = contexts.select(F.inline("spectrum")).groupBy("count").sum("n_contexts", "n_slots")
+    falling = sorted(spectrum.collect(), reverse=True)
+    each, n_contexts, n_slots = np.array(falling, np.int64).reshape(-1, 3).T
+    fits = np.cumsum(n_slots + _KEY_SLOTS * n_contexts) <= N_TABLES << max_slot_bits
+    too_rare = int(each[~fits].max(initial=0))
+    with cached(_table_pieces(trees, contexts, too_rare)) as pieces:
+        tables = _gathered_tables(pieces, n_contexts[fits].sum(), n_slots[fits].sum())
+    if not too_rare:
+        return ContextMixer(trees, tables, weights)
+    (page_bits,) = contexts.select("page_bits").first()
+    pages = Pages(contexts.select("page", "data"), page_bits, too_rare)
+    return ContextMixer(trees, tables, weights, pages)
+
+
+def _table_pieces(trees: DecisionTrees, contexts: DataFrame, too_rare: int) -> DataFrame:
+    """Per page, the tables of the contexts that occurred more than ``too_rare`` times."""
+    schema = arrow_schema(_TABLE_PIECES)
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page, data in rows_of(batches):
+            events, counts = unpacked(data)
+            if (is_frequent := context_counts(events, counts) > too_rare).any():
+                tables = Tables.of(trees, events[is_frequent], counts[is_frequent])
+                piece = [[zstandard.compress(part.tobytes(), 1)] for part in tables]
+                yield pa.record_batch([[page], *piece], schema=schema)
 
-def _gathered_tables(trees: DecisionTrees, contexts: DataFrame) -> Tables:
-    """Tables take many times their size to build, so tasks do that and send them piece by piece."""
+    return contexts.select("page", "data").mapInArrow(build, _TABLE_PIECES)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            piece = [[zstandard.compress(p.tobytes(), 1)] for p in Tables.of(trees, *batch.columns)]
-            yield pa.record_batch(piece, names=Tables._fields)
 
-    dealt = contexts.select("context", "followers").repartitionByRange(_TABLE_TASKS, "context")
-    pieces = dealt.sortWithinPartitions("context").mapInArrow(build, _TABLE_PIECES)
-    n_contexts, n_slots = contexts.agg(F.count("*"), F.zeroifnull(F.sum("n_slots"))).first()
+def _gathered_tables(pieces: DataFrame, n_contexts: int, n_slots: int) -> Tables:
+    """Tables take many times their size to build, so tasks do that and send them piece by piece."""
+    in_order = pieces.repartitionByRange(_TABLE_TASKS, "page").sortWithinPartitions("page")
     keys, offsets = np.empty(n_contexts, np.int64), np.zeros(n_contexts + 1, np.int64)
     entries, stop = np.empty(n_slots, np.int16), 0
-    for row in pieces.toLocalIterator(prefetchPartitions=True):
-        parts = map(zstandard.decompress, row)
+    for row in in_order.toLocalIterator(prefetchPartitions=True):
+        parts = map(zstandard.decompress, row[1:])
         piece = Tables(*map(np.frombuffer, parts, (keys.dtype, offsets.dtype, entries.dtype)))
         start, stop = stop, stop + len(piece.contexts)
         keys[start:stop] = piece.contexts
@@ -122,14 +155,6 @@ def _gathered_tables(trees: DecisionTrees, contexts: DataFrame) -> Tables:
     return Tables(keys, offsets, entries)
 
 
-def _highest_rare_count(contexts: DataFrame, n_slots: int) -> int:
-    """The lowest count such that all contexts with a higher one fit into ``n_slots``."""
-    # There are at most about the square root of twice the number of events different counts.
-    spectrum = contexts.groupBy("count").agg(F.sum(F.col("n_slots") + _KEY_SLOTS)).collect()
-    each, sizes = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 2).T
-    return int(each[np.cumsum(sizes) > n_slots].max(initial=0))
-
-
 def _transition_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_TRANSITIONS, np.int64)
@@ -160,8 +185,8 @@ def _counted_pages(texts: DataFrame, page_bits: int, n_teams: int) -> DataFrame:
         )
         for events, counts in _sums(tallies, _EVENTS_AT_ONCE):
             pages = events >> 64 - page_bits
-            firsts = _firsts(pages)
-            data = list(map(_packed, np.split(events, firsts[1:]), np.split(counts, firsts[1:])))
+            firsts = firsts_of(pages)
+            data = list(map(packed, np.split(events, firsts[1:]), np.split(counts, firsts[1:])))
             yield pa.record_batch([pages[firsts], [team] * len(data), data], schema=schema)
 
     return texts.select("text").mapInArrow(count, _PAGES)
@@ -172,24 +197,21 @@ def _added_up(pages: DataFrame, finish: Callable[[int, Tally], Columns], schema:
     batch_schema = arrow_schema(schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (page, _), own in groupby(rows, itemgetter(0, 1)):
-            (total,) = _sums(_unpacked(data) for _, _, data in own)
+        for (page, _), own in groupby(rows_of(batches), itemgetter(0, 1)):
+            (total,) = _sums(unpacked(data) for _, _, data in own)
             yield pa.record_batch(list(finish(page, total)), schema=batch_schema)
 
     dealt = pages.repartition("page", "team").sortWithinPartitions("page", "team")
     return dealt.mapInArrow(add, schema)
 
 
-def _by_context(trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> Columns:
-    keys = events & ~SYMBOL_MASK
-    firsts = _firsts(keys)
-    return (
-        keys[firsts],
-        packed_followers(events, counts, firsts),
-        np.add.reduceat(counts, firsts),
-        slots_needed(trees, transitions_of(events), firsts),
-    )
+def _page_row(trees: DecisionTrees, page: int, events: np.ndarray, counts: np.ndarray) -> Columns:
+    firsts = firsts_of(events >> SYMBOL_BITS)
+    each, places = np.unique(np.add.reduceat(counts, firsts), return_inverse=True)
+    n_slots = np.bincount(places, slots_needed(trees, transitions_of(events), firsts))
+    fields = [each, np.bincount(places), n_slots.astype(np.int64)]
+    spectrum = pa.StructArray.from_arrays(fields, ["count", "n_contexts", "n_slots"])
+    return [page], [packed(events, counts)], to_lists([0, len(each)], spectrum)
 
 
 def _sums(tallies: Iterable[Tally], max_events: float = math.inf) -> Iterator[Tally]:
@@ -209,21 +231,5 @@ def _merged(tallies: list[Tally]) -> Tally:
     events, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(events, kind="stable")
     events = events[order]
-    firsts = _firsts(events)
+    firsts = firsts_of(events)
     return events[firsts], np.add.reduceat(counts[order], firsts)
-
-
-def _firsts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
-
-
-def _packed(events: np.ndarray, counts: np.ndarray) -> bytes:
-    """A tally with its bytes regrouped by significance, since a count's high ones are mostly 0."""
-    planes = np.stack([events, counts], axis=1).astype("<i8").view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> Tally:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(16, -1)
-    return tuple(planes.T.copy().view("<i8").T)

@@ -1,14 +1,14 @@
 """Fitting the weights from which the mixer starts every text, by Newton's method."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfloom.llm.arrays import Texts
-from shelfloom.llm.corpus import Columns, map_texts
-from shelfloom.llm.scoring.lookup import MIXING_BATCH_BYTES, SharedTables, with_contexts
+from shelfloom.llm.scoring.lookup import SharedTables, with_contexts
 from shelfloom.llm.scoring.mixer import ContextMixer
 from shelfloom.sources.scratch import cached
 
@@ -45,13 +45,14 @@ def _derivatives(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """``ContextMixer.derivatives``, added up over all tasks."""
 
-    def compute(texts: Texts, batch: pa.RecordBatch) -> Columns:
-        parts = shared.mixer(weights).derivatives(texts, shared.joined(batch))
-        sums = np.concatenate(parts, axis=None)
-        return np.arange(len(sums)), sums
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, joined in shared.runs(batches):
+            parts = shared.mixer(weights).derivatives(Texts.of(run["text"]), joined)
+            sums = np.concatenate(parts, axis=None)
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
     n_gates, n_inputs = weights.shape
-    partial = map_texts(rows, compute, "place long, value double", MIXING_BATCH_BYTES)
+    partial = rows.mapInArrow(compute, "place long, value double")
     places, totals = partial.groupBy("place").sum("value").toArrow()
     sums = np.zeros(1 + weights.size * (1 + n_inputs))
     sums[places.to_numpy()] = totals.to_numpy()

@@ -9,15 +9,18 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfloom.llm import queries
 from shelfloom.llm.arrays import Texts
 from shelfloom.llm.corpus import is_held_out, text_bytes
-from shelfloom.llm.scoring import training
+from shelfloom.llm.scoring import lookup, training
 from shelfloom.llm.scoring.contexts import Sequences
 from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS
 from shelfloom.llm.scoring.model import LanguageModel
+from shelfloom.session import configured
 from tests.builders import tuples
+from tests.effort import measured
 from tests.llm.corpora import documents, odd_rows, prose
 
 CORPUS = [(number, prose(number, 200)) for number in range(60)]
@@ -28,6 +31,11 @@ def model(spark) -> LanguageModel:
     return LanguageModel.fit(documents(spark, CORPUS + odd_rows()), n_frequent_words=50)
 
 
+@pytest.fixture(scope="module")
+def model_without_broadcast(spark) -> LanguageModel:
+    return LanguageModel.fit(documents(spark, CORPUS + odd_rows()), max_slot_bits=0)
+
+
 def bits(mixer, texts: list) -> np.ndarray:
     return mixer.bits(Texts.of(pa.array(texts)))
 
@@ -87,6 +95,54 @@ def test_the_broadcast_bound_changes_no_score(spark, model, max_slot_bits):
     assert small.score(documents(spark, [])).count() == 0
 
 
+def test_rare_contexts_are_not_shuffled_as_a_row_per_text(spark, model_without_broadcast):
+    def rows_shuffled(n_texts: int) -> int:
+        table = documents(spark, [(n, prose(n, 50)) for n in range(n_texts)], 1)
+        with measured(spark) as effort:
+            texts = table.select("doc_id", text_bytes())
+            rows, _ = lookup.with_contexts(texts, model_without_broadcast.mixer)
+            rows.write.format("noop").mode("overwrite").save()
+        return effort.rows_shuffled
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(300) - rows_shuffled(60) < 2 * (300 - 60)
+
+
+def test_the_sizes_of_bundles_and_batches_change_no_score(
+    spark, model, model_without_broadcast, monkeypatch
+):
+    # Made-up strings, of which the training texts have next to no context.
+    rows = [*CORPUS[:9], (70, "QXZJ"), (71, "\x01\x02"), *odd_rows(), *odd_rows()[:3]]
+    expected = tuples(model.score(documents(spark, rows)), "doc_id", "bits")
+    monkeypatch.setattr(lookup, "_BUNDLE_BYTES", 50_000)
+    monkeypatch.setattr(lookup, "_RECORDS_AT_ONCE", 20)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = tuples(model_without_broadcast.score(documents(spark, rows)), "doc_id", "bits")
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-6)
+
+
+def test_a_bundle_without_rare_contexts_is_scored(spark):
+    table = documents(spark, [*((n, "ka lo") for n in range(100, 200)), *CORPUS[:1]])
+    small, whole = LanguageModel.fit(table, 10), LanguageModel.fit(table)
+    (row,) = small.score(documents(spark, [(1, "ka lo")])).collect()
+    assert small.mixer.rare.count() > 0
+    assert row.bits == pytest.approx(bits(whole.mixer, ["ka lo"])[0], rel=1e-6)
+
+
+def test_tasks_get_long_texts_in_small_batches(spark, monkeypatch):
+    def largest_batch(texts, _) -> int:
+        sizes = texts.mapInArrow(
+            lambda batches: (pa.record_batch({"size": [own.nbytes]}) for own in batches),
+            "size long",
+        )
+        return sizes.agg(F.max("size")).first()[0]
+
+    monkeypatch.setattr("shelfloom.llm.scoring.model.train_mixer", largest_batch)
+    table = spark.range(0, 2000, 1, 1).select(F.lit("ka lo " * 2000).alias("text"))
+    assert LanguageModel.fit(table).mixer < 5 << 20
+
+
 def test_every_context_keeps_counts_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(training, "_EVENTS_AT_ONCE", 500)
     # Made-up gibberish, in which most contexts occur once.
