@@ -34,6 +34,12 @@ def firsts_of(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of ``values``, and the place among them of each value."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges of the given starts and lengths, one after another."""
     offsets = offsets_of(lengths)

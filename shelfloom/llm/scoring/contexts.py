@@ -3,12 +3,12 @@
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 
-from shelfloom.llm.arrays import Texts, octets, offsets_of, owners_of, scramble
+from shelfloom.llm.arrays import Texts, chunks, octets, offsets_of, owners_of, scramble
 
 END = 256
 N_SYMBOLS = END + 1
@@ -29,7 +29,7 @@ _RECALL_ORDER = 12
 _RAREST_SHARE = 2**-14
 _PRIOR_COUNT = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_HALF = np.uint64(0xFFFFFFFF)
+_MAX_SLOT_BITS = 22
 # Hashing takes many passes, which are fast if their arrays stay in the processor's cache.
 _HASHES_AT_ONCE = 1 << 14
 
@@ -66,13 +66,17 @@ class DecisionTrees:
         entries += np.arange(len(places))
         return self.steps.take(entries, mode="wrap"), places, offsets
 
-    def directions(
-        self, transitions: np.ndarray, depths: np.ndarray, nodes: np.ndarray
-    ) -> np.ndarray:
-        """1 or -1 for the bit that each transition takes at a node; 0 if it never gets there."""
-        last = self.lengths.take(transitions) - 1
-        steps = self.steps.take(self.starts.take(transitions) + np.minimum(depths, last))
-        return (steps >> 1 == nodes) * (2 * (steps & 1) - 1)
+    def directions(self, expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
+        """Per step of the ``actual`` transitions: 1 or -1 for the bit of the ``expected`` one.
+
+        It is 0 at the nodes to which the expected one never gets.
+        """
+        taken, places, offsets = self.walk(actual)
+        starts = self.starts.take(expected)
+        lasts = (starts + self.lengths.take(expected) - 1).take(places)
+        entries = (starts - offsets[:-1]).take(places) + np.arange(len(places))
+        steps = self.steps.take(np.minimum(entries, lasts))
+        return (steps >> 1 == taken >> 1) * (2 * (steps & 1) - 1)
 
 
 def _huffman_paths(counts: np.ndarray) -> list[list[int]]:
@@ -95,19 +99,24 @@ def transitions_of(events: np.ndarray) -> np.ndarray:
 
 def _keys(table: int, contexts: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
     keys = contexts * (_MULTIPLIER << np.uint64(_CONTEXT_SHIFT))
-    keys |= table << _TABLE_SHIFT
-    keys |= last_bytes << SYMBOL_BITS
+    keys |= last_bytes << SYMBOL_BITS | table << _TABLE_SHIFT
     return keys.view(np.int64)
 
 
-def _order_keys(table: int, contexts: np.ndarray) -> np.ndarray:
-    wide = contexts.astype(np.uint64)
-    return _keys(table, wide, wide >> 8 * (ORDERS[table] - 1))
+def _order_keys(table: int, last_eight: np.ndarray) -> np.ndarray:
+    return _keys(table, last_eight >> 64 - 8 * ORDERS[table], last_eight >> 56)
+
+
+def order_events(table: int, grams: np.ndarray) -> np.ndarray:
+    """The event in the ``table`` of an order for each of some ``Sequences.grams``."""
+    return _order_keys(table, grams.view(np.uint64)) | grams & SYMBOL_MASK
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coded = pa.array(np.ascontiguousarray(values)).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+def slots_of(values: np.ndarray, n_bits: int) -> np.ndarray:
+    """A hash of ``n_bits`` for each 64-bit value."""
+    hashes = values.view(np.uint64) * _MULTIPLIER
+    hashes >>= 64 - n_bits
+    return hashes.view(np.int64)
 
 
 class Sequences:
@@ -116,53 +125,30 @@ class Sequences:
     def __init__(self, texts: Texts) -> None:
         self.symbols = np.insert(texts.data.astype(np.int16), texts.offsets[1:], END)
         self.offsets = texts.offsets + np.arange(len(texts) + 1)
-        padded = np.append(np.zeros(8, np.uint8), self.symbols[:-1].astype(np.uint8))
-        self._last_eight = octets(padded).copy()
-        # No context may reach into another text.
-        for n_own in range(8):
-            self._last_eight[self._places(n_own)] &= np.uint64(2**64 - 256 ** (8 - n_own))
-        self.transitions = padded[7:] * np.int32(N_SYMBOLS) + self.symbols
+        self._padded = np.append(np.zeros(8, np.uint8), self.symbols[:-1].astype(np.uint8))
+        self.transitions = self._padded[7:] * np.int32(N_SYMBOLS) + self.symbols
 
     def contexts(self) -> np.ndarray:
         """For each table, the key of every symbol's context: exact for orders, a hash for words."""
-        keys = np.empty((N_TABLES, len(self.symbols)), np.int64)
-        keys[-1] = self._word_keys()
-        for table, contexts in enumerate(map(self._last_bytes, ORDERS)):
-            for part in self._parts():
-                keys[table, part] = _order_keys(table, contexts[part])
-        return keys
+        orders = [_order_keys(table, self._last_eight) for table in range(len(ORDERS))]
+        return np.stack([*orders, self.word_keys()])
 
-    def distinct_contexts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each table, its distinct keys and the place among them of every symbol's context."""
-        for table, order in enumerate(ORDERS):
-            contexts, codes = _distinct(self._last_bytes(order))
-            yield _order_keys(table, contexts), codes
-        yield _distinct(self._word_keys())
+    def histories(self, part: slice) -> np.ndarray:
+        """The bytes of the longest order before each symbol, at the top of an integer."""
+        return self._last_eight[part].view(np.int64) & -(256 ** (8 - max(ORDERS)))
 
-    def recalled(self) -> np.ndarray:
-        """The transition that last followed each one's long context in its text, or -1."""
-        n_further = _RECALL_ORDER - 8
-        keys = np.roll(self._last_eight, n_further)
-        keys[np.concatenate(list(map(self._places, range(n_further))))] = 0
-        for part in self._parts():
-            hashes = scramble(keys[part] * _MULTIPLIER + self._last_eight[part])
-            keys[part] = hashes & ~_LOW_HALF | np.arange(part.start, part.stop, dtype=np.uint64)
-        for own in np.split(keys, self.offsets[1:-1]):
-            own.sort()
-        is_repeat = keys[1:] ^ keys[:-1] <= _LOW_HALF
-        is_repeat[self.offsets[1:-1] - 1] = False
-        repeats = np.flatnonzero(is_repeat)
-        recalled = np.full(len(keys), -1, np.int32)
-        recalled[keys[repeats + 1] & _LOW_HALF] = self.transitions[keys[repeats] & _LOW_HALF]
-        return recalled
+    def grams(self, part: slice) -> np.ndarray:
+        """Each symbol below its history, which together decide its events in all orders."""
+        return self.histories(part) | self.symbols[part]
 
-    def _word_keys(self) -> np.ndarray:
+    def word_keys(self) -> np.ndarray:
+        """The key of the word so far at every symbol, or of the blank that the symbol follows."""
+        last_bytes = self._padded[7:]
         in_word = np.arange(len(self.symbols), dtype=np.uint32)
-        follows_blank = self._last_eight < np.uint64(ord(" ") + 1 << 56)
-        in_word -= np.maximum.accumulate(in_word * follows_blank, dtype=np.uint32)
+        in_word -= np.maximum.accumulate(in_word * (last_bytes <= ord(" ")), dtype=np.uint32)
         word = np.empty_like(self._last_eight)
-        for part in self._parts():
-            word[part] = self._last_eight[part] >> 64 - 8 * in_word[part].clip(1, 8)
+        for part in self.parts():
+            np.right_shift(self._last_eight[part], 64 - 8 * in_word[part].clip(1, 8), word[part])
         # Each pass doubles the bytes covered, for the words that are still longer.
         reach, longer = 8, np.flatnonzero(in_word > 8)
         while len(longer):
@@ -170,20 +156,58 @@ class Sequences:
             reach *= 2
             longer = longer[in_word[longer] > reach]
         keys = word.view(np.int64)
-        for part in self._parts():
+        for part in self.parts():
             hashes = scramble(scramble(word[part]) + in_word[part])
-            keys[part] = _keys(N_TABLES - 1, hashes, self._last_eight[part] >> 56)
+            keys[part] = _keys(N_TABLES - 1, hashes, last_bytes[part].astype(np.uint32))
         return keys
 
-    def _last_bytes(self, order: int) -> np.ndarray:
-        """The ``order`` bytes before each symbol, as integers of that width."""
-        return self._last_eight.view(f"<u{order}").reshape(-1, 8 // order)[:, -1]
+    def recalled(self) -> np.ndarray:
+        """The transition that last followed each one's long context in its text, or -1."""
+        n_further = _RECALL_ORDER - 8
+        keys = np.roll(self._last_eight, n_further)
+        keys[np.concatenate(list(map(self._places, range(n_further))))] = 0
+        for part in self.parts():
+            keys[part] = scramble(keys[part] * _MULTIPLIER + self._last_eight[part]) >> 32
+        recalled, lengths = np.full(len(keys), -1, np.int32), np.diff(self.offsets)
+        for texts in chunks(lengths, _HASHES_AT_ONCE):
+            part = slice(self.offsets[texts.start], self.offsets[texts.stop])
+            earlier, later = _repeats(keys[part], lengths[texts])
+            recalled[part][later] = self.transitions[part][earlier]
+        return recalled
 
-    def _parts(self) -> Iterator[slice]:
+    def parts(self, size: int = _HASHES_AT_ONCE) -> Iterator[slice]:
         """The positions of all symbols, in short stretches."""
-        for start in range(0, len(self.symbols), _HASHES_AT_ONCE):
-            yield slice(start, min(start + _HASHES_AT_ONCE, len(self.symbols)))
+        for start in range(0, len(self.symbols), size):
+            yield slice(start, min(start + size, len(self.symbols)))
+
+    @cached_property
+    def _last_eight(self) -> np.ndarray:
+        last_eight = octets(self._padded).copy()
+        # No context may reach into another text.
+        for n_own in range(8):
+            last_eight[self._places(n_own)] &= np.uint64(2**64 - 256 ** (8 - n_own))
+        return last_eight
 
     def _places(self, position: int) -> np.ndarray:
         """Where the symbol at ``position`` stands, for each text that is long enough."""
         return (self.offsets[:-1] + position)[np.diff(self.offsets) > position]
+
+
+def _repeats(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a 32-bit hash stands, and where it comes next within the same one of some texts."""
+    n_bits = len(hashes).bit_length()
+    keys = np.repeat(np.arange(len(lengths), dtype=np.uint64) << 32, lengths) | hashes
+    # Most keys have a slot to themselves, so they cannot repeat and need not be sorted.
+    slot_bits = min(n_bits + 3, _MAX_SLOT_BITS)
+    slots = slots_of(keys, slot_bits)
+    places = np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    holders = np.empty(1 << slot_bits, places.dtype)
+    holders[slots] = places
+    rivals = holders.take(slots, mode="wrap")
+    is_shared = rivals != places
+    is_shared[rivals[is_shared]] = True
+    shared = np.flatnonzero(is_shared)
+    in_order = np.sort(keys.take(shared) << n_bits | shared.view(np.uint64))
+    repeats = np.flatnonzero((in_order[1:] ^ in_order[:-1]) < 2**n_bits)
+    places = in_order.view(np.int64) & (2**n_bits - 1)
+    return places.take(repeats), places.take(repeats + 1)

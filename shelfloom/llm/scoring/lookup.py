@@ -5,8 +5,9 @@ it holds, and meets the answers in the task that mixes it. Requests and answers
 to a row, and every task streams them, so it holds one page or the contexts of one bundle at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -16,16 +17,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfloom.llm.arrays import Texts, chunks, firsts_of, grouped, ranges, to_binaries
+from shelfloom.llm.arrays import Texts, chunks, distinct, firsts_of, grouped, ranges, to_binaries
 from shelfloom.llm.corpus import row_runs
-from shelfloom.llm.scoring.contexts import SYMBOL_MASK, DecisionTrees, Sequences
+from shelfloom.llm.scoring.contexts import (
+    SYMBOL_MASK,
+    DecisionTrees,
+    Sequences,
+    order_events,
+    slots_of,
+)
+from shelfloom.llm.scoring.index import Index
 from shelfloom.llm.scoring.mixer import ContextMixer
 from shelfloom.llm.scoring.pages import Pages, unpacked
+from shelfloom.llm.scoring.predictors import Predictors
 from shelfloom.llm.scoring.tables import Tables
 
 _MIXING_BATCH_BYTES = 1 << 19
 _BUNDLE_BYTES = 1 << 21
 _RECORDS_AT_ONCE = 1 << 18
+_SYMBOLS_AT_ONCE = 1 << 16
+_FOUND_BITS = 18
 _REQUEST = np.dtype([("context", "<i8"), ("bundle", "<i4")])
 _ANSWER = np.dtype([("event", "<i8"), ("count", "<i8")])
 # The ``data`` for the page or the bundle that has the number ``key``.
@@ -49,16 +60,17 @@ class SharedTables:
 
     def runs(
         self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, Tables | None]]:
-        """A partition of ``with_contexts`` in short runs of rows, each with its rare contexts."""
+    ) -> Iterator[tuple[pa.RecordBatch, Predictors]]:
+        """A partition of ``with_contexts`` in short runs of rows, each with all its contexts."""
+        predictors = Predictors(self.trees, Tables(*self.frequent.value))
         if self.is_whole:
-            yield from ((run, None) for run in row_runs(batches, _MIXING_BATCH_BYTES))
+            yield from ((run, predictors) for run in row_runs(batches, _MIXING_BATCH_BYTES))
             return
         for data, rows in _meetings(batches):
             answers = np.frombuffer(data, _ANSWER)
             events, firsts = np.unique(answers["event"], return_index=True)
-            joined = Tables.of(self.trees, events, answers["count"][firsts])
-            yield from ((run, joined) for run in row_runs(rows, _MIXING_BATCH_BYTES))
+            predictors.join(Tables.of(self.trees, events, answers["count"][firsts]))
+            yield from ((run, predictors) for run in row_runs(rows, _MIXING_BATCH_BYTES))
 
 
 def with_contexts(texts: DataFrame, mixer: ContextMixer) -> tuple[DataFrame, SharedTables]:
@@ -79,20 +91,52 @@ def with_contexts(texts: DataFrame, mixer: ContextMixer) -> tuple[DataFrame, Sha
     return _brought_together(answers, rows, F.length("text")), shared
 
 
+class _RareContexts:
+    """Tells which contexts the frequent tables lack. Those found lately are not sought again."""
+
+    def __init__(self, frequent: Tables) -> None:
+        self._index = Index(frequent.contexts)
+        self._histories, self._words = np.full((2, 1 << _FOUND_BITS), -1)
+
+    def of(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Stretch by stretch, the positions of the symbols in a rare context, and its key."""
+        word_keys = sequences.word_keys()
+        for part in sequences.parts(_SYMBOLS_AT_ONCE):
+            missing, keys = self._lacking(self._words, word_keys[part], np.asarray)
+            yield part.start + missing, keys
+            histories = sequences.histories(part)
+            missing, keys = self._lacking(self._histories, histories, partial(order_events, 1))
+            yield part.start + missing, keys
+            # The end of a frequent context is frequent as well.
+            keys = order_events(0, histories[missing])
+            is_rare = self._index.find(keys) < 0
+            yield part.start + missing[is_rare], keys[is_rare]
+
+    def _lacking(
+        self, found: np.ndarray, contexts: np.ndarray, keys_of: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        slots = slots_of(contexts, _FOUND_BITS)
+        unsure = np.flatnonzero(found.take(slots, mode="wrap") != contexts)
+        keys = keys_of(contexts.take(unsure))
+        is_rare = self._index.find(keys) < 0
+        frequent = unsure[~is_rare]
+        found[slots.take(frequent)] = contexts.take(frequent)
+        return unsure[is_rare], keys[is_rare]
+
+
 def _requests(rows: DataFrame, frequent: Broadcast, page_bits: int) -> DataFrame:
     """Parcels for the pages, which say what contexts the broadcast lacks for which bundles."""
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-        tables = Tables(*frequent.value)
+        rare = _RareContexts(Tables(*frequent.value))
         for run in row_runs(batches, _MIXING_BATCH_BYTES):
             sequences = Sequences(Texts.of(run["text"]))
-            bundle_of = run["key"].to_numpy().astype(np.int64)
-            for keys, codes in sequences.distinct_contexts():
-                missing = np.flatnonzero((tables.find(keys) < 0).take(codes))
-                owners = np.searchsorted(sequences.offsets, missing, "right") - 1
-                pairs = np.sort(bundle_of[owners] << 32 | codes.take(missing))
-                bundles, own = np.divmod(pairs[firsts_of(pairs)], 1 << 32)
-                yield keys[own] >> 64 - page_bits, np.rec.fromarrays([keys[own], bundles], _REQUEST)
+            missing, lacked = map(np.concatenate, zip(*rare.of(sequences)))
+            keys, codes = distinct(lacked)
+            owners = np.searchsorted(sequences.offsets, missing, "right") - 1
+            pairs = np.sort(run["key"].to_numpy().astype(np.int64)[owners] << 32 | codes)
+            bundles, own = np.divmod(pairs[firsts_of(pairs)], 1 << 32)
+            yield keys[own] >> 64 - page_bits, np.rec.fromarrays([keys[own], bundles], _REQUEST)
 
     texts = rows.select("key", "text")
     return texts.mapInArrow(lambda batches: _parcels(wanted(batches)), _PARCELS)

@@ -10,14 +10,16 @@ score never depends on which texts are processed together.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfloom.llm.arrays import Texts, chunks, firsts_of, offsets_of, ranges
+from shelfloom.llm.arrays import Texts, chunks, firsts_of, ranges
 from shelfloom.llm.scoring.contexts import N_TABLES, DecisionTrees, Sequences
 from shelfloom.llm.scoring.pages import Pages
-from shelfloom.llm.scoring.tables import LOG_ODDS_UNIT, MAX_LOG_ODDS, Tables, entries_for
+from shelfloom.llm.scoring.predictors import Predictors
+from shelfloom.llm.scoring.tables import LOG_ODDS_UNIT, MAX_LOG_ODDS, Tables
 
 # A gate's bits say whether the long order is confident, the word is, and a byte was recalled.
 _N_GATES = 8
@@ -31,7 +33,20 @@ _MIXER_INERTIA = 120.0
 _MAP_INERTIA = 200.0
 _FIRST_BLOCK_BYTES = 64
 _LAST_BLOCK_BYTES = 1024
-_BYTES_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 15
+
+
+class _Block(NamedTuple):
+    """Runs of ``bits`` between ``bounds``, one for each of the weight ``sets``, in order of gate.
+
+    ``inputs`` has a row for each table. Only the last bits have a ``recall``; for others it is 0.
+    """
+
+    sets: np.ndarray
+    bounds: np.ndarray
+    inputs: np.ndarray
+    recall: np.ndarray
+    bits: np.ndarray
 
 
 class _Learner:
@@ -43,26 +58,31 @@ class _Learner:
         self._corrections = np.zeros(n_texts * _N_LEVELS, np.float32)
         self._map_inertia = np.full(n_texts * _N_LEVELS, _MAP_INERTIA, np.float32)
 
-    def predict_and_learn(
-        self, sets: np.ndarray, sizes: np.ndarray, inputs: np.ndarray, bits: np.ndarray
-    ) -> np.ndarray:
+    def predict_and_learn(self, block: _Block) -> np.ndarray:
         """The cost in nats of runs of bits, one per weight set, predicted before any is seen."""
-        starts = offsets_of(sizes)[:-1]
-        weighted = np.repeat(self._weights[:, sets], sizes, axis=1)
+        sets, bounds, inputs, recall, bits = block
+        starts, sizes, first = bounds[:-1], bounds[1:] - bounds[:-1], len(bits) - len(recall)
+        weights, n_plain = self._weights.take(sets, axis=1), starts.searchsorted(first)
+        weighted = weights[:-1].repeat(sizes, axis=1)
         weighted *= inputs
-        mixed = weighted.sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-        levels = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.intp)
-        levels += np.repeat(sets // _N_GATES * _N_LEVELS, sizes)
+        mixed = _total(weighted, weights[-1, n_plain:].repeat(sizes[n_plain:]) * recall)
+        mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
+        levels = (mixed + (MAX_LOG_ODDS + 0.5)).astype(np.int32)
+        levels += (sets // _N_GATES * _N_LEVELS).astype(np.int32).repeat(sizes)
+        levels = levels.astype(np.intp)
         mixed += self._corrections.take(levels, mode="wrap")
         signs = (2 * bits - 1).astype(np.float32)
-        odds = np.exp(mixed * signs)
-        errors = signs / (1 + odds)
-
-        gradients = np.multiply(inputs, errors, out=weighted)
-        slopes = np.add.reduceat(gradients, starts, axis=1)
-        squares = np.square(gradients, out=gradients).sum(axis=0)
+        mixed *= signs
+        odds = np.exp(mixed, out=mixed)
+        errors = np.divide(signs, 1 + odds, out=signs)
+
+        gradients, of_recall = np.multiply(inputs, errors, out=weighted), recall * errors[first:]
+        slopes = np.zeros_like(weights)
+        slopes[:-1] = np.add.reduceat(gradients, starts, axis=1)
+        slopes[-1, n_plain:] = np.add.reduceat(of_recall, starts[n_plain:] - first)
+        squares = _total(np.square(gradients, out=gradients), np.square(of_recall))
         self._mixer_inertia[sets] += np.add.reduceat(squares, starts)
-        self._weights[:, sets] += slopes / self._mixer_inertia[sets]
+        self._weights[:, sets] = weights + slopes / self._mixer_inertia[sets]
         shifts = np.zeros_like(self._corrections)
         np.add.at(shifts, levels, errors)
         np.add.at(self._map_inertia, levels, np.square(errors))
@@ -70,6 +90,14 @@ class _Learner:
         return np.add.reduceat(np.log(1 + 1 / odds), starts)
 
 
+def _total(rows: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sum of ``rows`` and of a shorter row that ends where they do."""
+    total = rows[0] + rows[1]
+    for row in (*rows[2:], last):
+        total[len(total) - len(row) :] += row
+    return total
+
+
 @dataclass(frozen=True)
 class ContextMixer:
     """The corpus's decision trees, the ``tables`` of its frequent contexts, and all others.
@@ -88,21 +116,22 @@ class ContextMixer:
         """The ``followers`` of every ``context`` that the tables lack, or None if there is none."""
         return self.pages and self.pages.rare_contexts()
 
-    def bits(self, texts: Texts, joined: Tables | None = None) -> np.ndarray:
+    def bits(self, texts: Texts, predictors: Predictors | None = None) -> np.ndarray:
         """The bits that it takes to code each text and its end, given their rare contexts."""
         learner, nats = _Learner(self.weights, len(texts)), np.zeros(len(texts) * _N_GATES)
-        for sets, sizes, inputs, bits in self._decisions(texts, joined):
-            nats[sets] += learner.predict_and_learn(sets, sizes, inputs, bits)
+        for block in self._decisions(texts, predictors):
+            nats[block.sets] += learner.predict_and_learn(block)
         return nats.reshape(-1, _N_GATES).sum(axis=1) / np.log(2)
 
     def derivatives(
-        self, texts: Texts, joined: Tables | None = None
+        self, texts: Texts, predictors: Predictors | None = None
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The cost in nats without adaptation, and per gate its downward slopes and curvatures."""
         cost, slopes = 0.0, np.zeros(self.weights.shape)
         curvatures = np.zeros((*slopes.shape, slopes.shape[1]))
-        for sets, sizes, inputs, bits in self._decisions(texts, joined):
-            bounds = offsets_of(sizes)[np.searchsorted(sets % _N_GATES, np.arange(_N_GATES + 1))]
+        for sets, offsets, counted, recall, bits in self._decisions(texts, predictors):
+            inputs = np.vstack([counted, np.pad(recall, (len(bits) - len(recall), 0))])
+            bounds = offsets[np.searchsorted(sets % _N_GATES, np.arange(_N_GATES + 1))]
             for gate in np.flatnonzero(np.diff(bounds)):
                 own = slice(bounds[gate], bounds[gate + 1])
                 signed = inputs[:, own] * (2.0 * bits[own] - 1)
@@ -113,53 +142,26 @@ class ContextMixer:
                 curvatures[gate] += signed * (errors * (1 - errors)) @ signed.T
         return cost, slopes, curvatures
 
-    def _entries(
-        self, sequences: Sequences, sources: list[Tables]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each table: where the entries of every symbol's context start, and the entries.
-
-        These cover all the nodes that the symbols pass, so no step has to check its bounds.
-        """
-        last_nodes = self.trees.last_nodes.take(sequences.transitions)
-        for keys, codes in sequences.distinct_contexts():
-            highest = np.zeros(len(keys), last_nodes.dtype)
-            np.maximum.at(highest, codes, last_nodes)
-            starts, table = entries_for(keys, highest + 1, sources)
-            yield starts.take(codes), table
-
-    def _decisions(self, texts: Texts, joined: Tables | None) -> Iterator[tuple[np.ndarray, ...]]:
-        """Block by block: the weight sets in order of gate, their sizes, the inputs and bits."""
-        if joined is None and self.pages is not None:
+    def _decisions(self, texts: Texts, predictors: Predictors | None) -> Iterator[_Block]:
+        if predictors is None and self.pages is not None:
             raise ValueError("the rare contexts of the texts must be joined first")
         sequences = Sequences(texts)
-        sources = [self.tables, joined] if joined else [self.tables]
-        counted, all_recalled = list(self._entries(sequences, sources)), sequences.recalled()
-        all_gates = (all_recalled >= 0) * np.uint8(_RECALL_GATE)
-        for bit, (starts, table) in enumerate(counted[1:]):
-            all_gates += ((table & 1) << bit).astype(np.uint8).take(starts)
+        counted = (predictors or Predictors(self.trees, self.tables)).predict(sequences)
+        all_recalled = sequences.recalled()
+        all_gates = counted.confident + (all_recalled >= 0) * np.uint8(_RECALL_GATE)
         for owners, positions in _blocks(sequences.offsets):
             gates = all_gates.take(positions)
             # Bytes that share a weight set are put side by side, so that sums run over slices.
             order = np.argsort(gates, kind="stable")
             sets, positions = (owners * _N_GATES + gates).take(order), positions.take(order)
-            steps, places, offsets = self.trees.walk(sequences.transitions.take(positions))
-
-            nodes = (steps >> 1).astype(np.intp)
-            inputs = np.empty((N_TABLES + 1, len(steps)), np.float32)
-            for stated, (starts, table) in zip(inputs, counted):
-                entries = starts.take(positions).take(places, mode="wrap")
-                entries += nodes
-                stated[:] = table.take(entries, mode="wrap")
-                stated *= 1 / LOG_ODDS_UNIT
-            first = offsets[np.count_nonzero(gates < _RECALL_GATE)]
-            depths = np.arange(first, len(steps)) - offsets.take(places[first:])
-            expected = all_recalled.take(positions.take(places[first:]))
-            inputs[-1, :first] = 0
-            inputs[-1, first:] = self.trees.directions(expected, depths, nodes[first:])
+            offsets, inputs, bits = counted.steps(positions)
 
+            recalling = positions[np.count_nonzero(gates < _RECALL_GATE) :]
+            expected, actual = all_recalled.take(recalling), sequences.transitions.take(recalling)
+            recall = self.trees.directions(expected, actual).astype(np.float32)
             firsts = firsts_of(sets)
-            sizes = np.diff(offsets[firsts], append=len(steps))
-            yield sets[firsts], sizes, inputs, steps & 1
+            bounds = offsets.take(np.append(firsts, len(sets)))
+            yield _Block(sets.take(firsts), bounds, inputs, recall, bits)
 
 
 def _blocks(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

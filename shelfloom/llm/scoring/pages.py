@@ -57,7 +57,7 @@ def context_counts(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def packed(events: np.ndarray, counts: np.ndarray) -> bytes:
     """A tally with its bytes regrouped by significance, since a count's high ones are mostly 0."""
     planes = np.stack([events, counts], axis=1).astype("<i8").view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def unpacked(data: bytes) -> Tally:

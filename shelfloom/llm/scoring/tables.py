@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfloom.llm.arrays import chunks, firsts_of, offsets_of, ranges
+from shelfloom.llm.arrays import chunks, firsts_of, offsets_of
 from shelfloom.llm.scoring.contexts import SYMBOL_BITS, SYMBOL_MASK, DecisionTrees, transitions_of
 
 LOG_ODDS_UNIT = 1024
@@ -43,35 +43,15 @@ class Tables(NamedTuple):
             entries[start:stop] = _predictions(np.bincount(counters, repeats, 2 * (stop - start)))
         return cls(keys, offsets, entries)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key among the contexts, or -1."""
-        places = np.full(len(keys), -1)
-        if len(self.contexts):
-            order = np.argsort(keys)
-            places[order] = np.searchsorted(self.contexts, keys[order])
-            places[self.contexts.take(places, mode="clip") != keys] = -1
-        return places
-
-
-def entries_for(
-    keys: np.ndarray, sizes: np.ndarray, sources: list[Tables]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where the entries of each key start, and the entries of its first ``sizes`` nodes.
-
-    A context that no source has predicts nothing.
-    """
-    offsets, missing = offsets_of(sizes), np.arange(len(keys))
-    entries = np.zeros(offsets[-1], np.int16)
-    for tables in sources:
-        places = tables.find(keys.take(missing))
-        own, missing, places = missing[places >= 0], missing[places < 0], places[places >= 0]
-        starts = tables.offsets.take(places)
-        lengths = np.minimum(tables.offsets.take(places + 1) - starts, sizes.take(own))
-        shifts = offsets.take(own) - starts
-        for part in chunks(lengths, _SLOTS_AT_ONCE):
-            slots = ranges(starts[part], lengths[part])
-            entries[slots + np.repeat(shifts[part], lengths[part])] = tables.entries.take(slots)
-    return offsets[:-1], entries
+    def at(self, places: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The entry of each node in the context at its owner's place. Place -1 predicts nothing."""
+        if not len(self.contexts):
+            return np.zeros(len(nodes), np.int16)
+        # For place -1 the last slot is -1 as well, which holds the closing 0 of the last context.
+        lasts = self.offsets.take(places + 1) - 1
+        slots = self.offsets.take(places).take(owners)
+        slots += nodes
+        return self.entries.take(np.minimum(slots, lasts.take(owners), out=slots))
 
 
 def slots_needed(trees: DecisionTrees, transitions: np.ndarray, firsts: np.ndarray) -> np.ndarray:

@@ -17,9 +17,12 @@ from shelfloom.llm.corpus import Columns, arrow_schema, text_runs
 from shelfloom.llm.scoring.contexts import (
     N_TABLES,
     N_TRANSITIONS,
+    ORDERS,
     SYMBOL_BITS,
     DecisionTrees,
     Sequences,
+    order_events,
+    slots_of,
     transitions_of,
 )
 from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS, ContextMixer
@@ -30,6 +33,8 @@ from shelfloom.sources.scratch import cached, materialize_as_table
 
 _COUNTING_BATCH_BYTES = 1 << 20
 _EVENTS_AT_ONCE = 1 << 20
+_GRAM_SLOT_BITS = 19
+_NO_GRAM = -1
 # With a page's tally: for each count, how many of its contexts have it and what slots they need.
 _CONTEXTS = (
     "page int, data binary, spectrum array<struct<count: long, n_contexts: long, n_slots: long>>"
@@ -178,12 +183,7 @@ def _counted_pages(texts: DataFrame, page_bits: int, n_teams: int) -> DataFrame:
         # The tallies are large, so first give back what earlier tasks left in this worker.
         pa.default_memory_pool().release_unused()
         team = TaskContext.get().partitionId() % n_teams
-        tallies = (
-            np.unique(keys | sequences.symbols, return_counts=True)
-            for sequences in map(Sequences, _runs(batches))
-            for keys in sequences.contexts()
-        )
-        for events, counts in _sums(tallies, _EVENTS_AT_ONCE):
+        for events, counts in _sums(_tallies(_runs(batches)), _EVENTS_AT_ONCE):
             pages = events >> 64 - page_bits
             firsts = firsts_of(pages)
             data = list(map(packed, np.split(events, firsts[1:]), np.split(counts, firsts[1:])))
@@ -192,6 +192,47 @@ def _counted_pages(texts: DataFrame, page_bits: int, n_teams: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, _PAGES)
 
 
+class _GramCounter:
+    """Counts grams without sorting them. A slot belongs to the first gram that comes to it."""
+
+    def __init__(self) -> None:
+        # A gram and its count lie side by side. The last slot takes the counts that go nowhere.
+        self._slots = np.zeros(2 * (1 + (1 << _GRAM_SLOT_BITS)), np.int64)
+        self._slots[::2] = _NO_GRAM
+
+    def add(self, grams: np.ndarray) -> np.ndarray:
+        """Count ``grams``, but for those whose slot is another's, which are returned."""
+        places = 2 * slots_of(grams, _GRAM_SLOT_BITS)
+        others = np.flatnonzero(self._slots.take(places, mode="wrap") != grams)
+        new = others[self._slots[places[others]] == _NO_GRAM]
+        self._slots[places[new]] = grams[new]
+        others = others[self._slots[places[others]] != grams[others]]
+        places[others] = len(self._slots) - 2
+        np.add.at(self._slots[1:], places, 1)
+        return grams[others]
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The grams that have a slot, and their counts."""
+        taken = 2 * np.flatnonzero(self._slots[::2] != _NO_GRAM)
+        return self._slots[taken], self._slots[taken + 1]
+
+
+def _tallies(runs: Iterable[Texts]) -> Iterator[Tally]:
+    """Tallies that hold every event of ``runs`` between them."""
+    counter = _GramCounter()
+    for sequences in map(Sequences, runs):
+        yield np.unique(sequences.word_keys() | sequences.symbols, return_counts=True)
+        others = [counter.add(sequences.grams(part)) for part in sequences.parts()]
+        yield from _order_tallies(*np.unique(np.concatenate(others), return_counts=True))
+    yield from _order_tallies(*counter.counted())
+
+
+def _order_tallies(grams: np.ndarray, counts: np.ndarray) -> Iterator[Tally]:
+    if len(grams):
+        for table in range(len(ORDERS)):
+            yield _merged([(order_events(table, grams), counts)], "quicksort")
+
+
 def _added_up(pages: DataFrame, finish: Callable[[int, Tally], Columns], schema: str) -> DataFrame:
     """What ``finish`` makes of each team's page. A task holds only one page's running sum."""
     batch_schema = arrow_schema(schema)
@@ -227,9 +268,10 @@ def _sums(tallies: Iterable[Tally], max_events: float = math.inf) -> Iterator[Ta
         yield _merged(held)
 
 
-def _merged(tallies: list[Tally]) -> Tally:
+def _merged(tallies: list[Tally], kind: str = "stable") -> Tally:
+    """The sum of ``tallies``. The stable ``kind`` of sort is the fastest if each is in order."""
     events, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(events, kind="stable")
+    order = np.argsort(events, kind=kind)
     events = events[order]
     firsts = firsts_of(events)
     return events[firsts], np.add.reduceat(counts[order], firsts)

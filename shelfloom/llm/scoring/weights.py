@@ -46,8 +46,8 @@ def _derivatives(
     """``ContextMixer.derivatives``, added up over all tasks."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, joined in shared.runs(batches):
-            parts = shared.mixer(weights).derivatives(Texts.of(run["text"]), joined)
+        for run, predictors in shared.runs(batches):
+            parts = shared.mixer(weights).derivatives(Texts.of(run["text"]), predictors)
             sums = np.concatenate(parts, axis=None)
             yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 

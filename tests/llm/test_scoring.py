@@ -5,6 +5,7 @@ import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from shelfloom.llm import queries
 from shelfloom.llm.arrays import Texts
 from shelfloom.llm.corpus import is_held_out, text_bytes
-from shelfloom.llm.scoring import lookup, training
+from shelfloom.llm.scoring import lookup, predictors, training, unigrams
 from shelfloom.llm.scoring.contexts import Sequences
+from shelfloom.llm.scoring.index import Index
 from shelfloom.llm.scoring.mixer import PRIOR_WEIGHTS
 from shelfloom.llm.scoring.model import LanguageModel
 from shelfloom.session import configured
@@ -193,6 +195,75 @@ def test_the_word_context_is_the_whole_word(n_shared):
     assert first == same != other
 
 
+def test_the_tables_are_not_read_again_for_every_run_of_texts(model):
+    reads = []
+
+    class Watched(np.ndarray):
+        def take(self, places, **options):
+            reads.append(len(places))
+            return np.asarray(self).take(places, **options)
+
+    tables = model.mixer.tables._replace(entries=model.mixer.tables.entries.view(Watched))
+    shared = lookup.SharedTables(model.mixer.trees, SimpleNamespace(value=tables), is_whole=True)
+    batches = (pa.record_batch({"text": [prose(seed, 20_000)]}) for seed in range(100, 110))
+    n_read = []
+    for run, contexts in shared.runs(batches):
+        reads.clear()
+        shared.mixer(PRIOR_WEIGHTS).bits(Texts.of(run["text"]), contexts)
+        n_read.append(sum(reads))
+    assert 0 < n_read[-1] < n_read[0] / 3
+
+
+def test_forgetting_and_displacing_events_changes_no_score(model, monkeypatch):
+    texts = [prose(seed, 400) for seed in range(100, 104)]
+    expected = [bits(model.mixer, [text])[0] for text in texts]
+    monkeypatch.setattr(predictors, "_SLOT_BITS", 6)
+    monkeypatch.setattr(predictors, "_KEPT_BYTES", 30_000)
+    monkeypatch.setattr(predictors, "_SYMBOLS_AT_ONCE", 100)
+    kept = predictors.Predictors(model.mixer.trees, model.mixer.tables)
+    assert [model.mixer.bits(Texts.of(pa.array([text])), kept)[0] for text in texts] == expected
+
+
+@pytest.mark.parametrize("slot_bits", [1, 8, 19])
+def test_grams_without_a_slot_are_counted_too(monkeypatch, slot_bits):
+    monkeypatch.setattr(training, "_GRAM_SLOT_BITS", slot_bits)
+    runs = [Texts.of(pa.array([text for _, text in rows])) for rows in (CORPUS, odd_rows())]
+    events = [own.contexts() | own.symbols for own in map(Sequences, runs)]
+    expected = np.unique(np.concatenate(events, axis=None), return_counts=True)
+    (found,) = training._sums(training._tallies(runs))
+    assert all(map(np.array_equal, found, expected))
+
+
+def test_a_symbol_recalls_what_last_followed_its_twelve_bytes_in_its_own_text():
+    texts = [prose(1, 30) * 3, "", prose(1, 30), "x" * 100, prose(2, 12_000), "ka"]
+    sequences, expected = Sequences(Texts.of(pa.array(texts))), []
+    for text in map(str.encode, texts):
+        followers = {}
+        for at in range(len(text) + 1):
+            context = text[max(at - 12, 0) : at]
+            expected.append(followers.get(context, -1))
+            followers[context] = sequences.transitions[len(expected) - 1]
+    assert sequences.recalled().tolist() == expected
+
+
+@pytest.mark.parametrize("n_spread", [0, 1, 1000])
+def test_the_index_finds_spread_and_crowded_keys(n_spread):
+    spread = np.random.default_rng(0).integers(-(2**63), 2**63, n_spread)
+    keys = np.unique(np.append(spread, [-(2**63), *range(-60, 60, 3), 2**63 - 1]))
+    sought = np.concatenate([keys, keys ^ 1, keys ^ 1 << 62])
+    places = {key: place for place, key in enumerate(keys.tolist())}
+    assert Index(keys).find(sought).tolist() == [places.get(key, -1) for key in sought.tolist()]
+    assert (Index(keys[:0]).find(sought) == -1).all()
+
+
+def test_a_word_that_shares_its_hash_is_left_to_the_join(monkeypatch):
+    monkeypatch.setattr(unigrams, "_hashes", lambda words: Texts.of(words).lengths)
+    frequent = unigrams.FrequentWords(pa.table({"word": [b"kalomirute", b"ka"], "count": [3, 5]}))
+    n_words, gain, rare = frequent.look_up(Texts.of(pa.array(["kalomirute kalomiruka Ka van"])))
+    assert (n_words.tolist(), rare.to_pylist()) == ([4], [[b"kalomiruka", b"van"]])
+    assert gain == pytest.approx([math.log10(31) + math.log10(51)])
+
+
 def test_odd_rows_are_scored_by_both_models(spark, model):
     rows = [(1, " KA\x0bLo  unseen É\x1c \n"), (2, "x" * 3000), *odd_rows()]
     scores = model.score(documents(spark, rows)).collect()
